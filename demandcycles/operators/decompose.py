@@ -7,11 +7,13 @@ keys or more finely, so the whole decomposition costs one shuffle.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from demandcycles.functions.weeks import CYCLE
+from demandcycles.columns import WEEK
+from demandcycles.functions.weeks import CYCLE, weeks_between
 from demandcycles.operators.series import by_week, whole_series
 
 # Below these, a variance or a deviation is floating-point noise around a constant.
@@ -87,6 +89,24 @@ def decompose(series: DataFrame, keys: Sequence[str], value: str, period: int =
     )
 
 
+def seasonal_profiles(
+    cycle: DataFrame, keys: Sequence[str], value: str, origin: date, period: int = CYCLE
+) -> DataFrame:
+    """One period of each series as the array ``values``, with mean 0 and deviation 1: its shape alone.
+
+    A week's slot is its distance from the Monday ``origin`` modulo the period, so that series of
+    different ages line up. Flat series, and those without exactly one period of rows, are left out.
+    """
+    slot = F.pmod(weeks_between(F.lit(origin), WEEK), F.lit(period))
+    profiles = cycle.groupBy(*keys).agg(
+        F.sort_array(F.collect_list(F.struct(slot, value)))[value].alias("values"),
+        F.avg(value).alias("mean"),
+        F.stddev_pop(value).alias("deviation"),
+    )
+    usable = profiles.where((F.size("values") == period) & (F.col("deviation") >= MIN_DEVIATION))
+    return usable.select(*keys, F.transform("values", lambda x: (x - F.col("mean")) / F.col("deviation")).alias("values"))
+
+
 def component_strength(decomposed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Score from 0 to 1 how much of each series' variation is season, and how much is trend.
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandcycles.columns import WEEK
+from demandcycles.operators.series import on_calendar, week_points
 
 # A wide table names its columns in the plan, so their number has to be bounded.
 MAX_WIDE_COLUMNS = 10_000
@@ -44,6 +45,13 @@ def pad_series(
     return present.unionByName(padding.withColumn("is_padding", F.lit(True)))
 
 
+def dense_panel(series: DataFrame, keys: Sequence[str], value: str, calendar: Column) -> DataFrame:
+    """One row per series and week of the sorted array ``calendar``, with 0 where the series has none."""
+    packed = series.groupBy(*keys).agg(week_points(value).alias("points")).withColumn(WEEK, calendar)
+    dense = packed.withColumn(value, on_calendar(F.col("points"), F.col(WEEK)))
+    return dense.select(*keys, F.inline(F.arrays_zip(WEEK, value)))
+
+
 def z_score(keys: Sequence[str], value: str) -> Column:
     """A value in population deviations from its series' mean; 0 throughout a constant series."""
     whole = Window.partitionBy(*keys)

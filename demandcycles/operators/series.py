@@ -98,9 +98,14 @@ def pack_series(series: DataFrame, keys: Sequence[str], value: str, calendar: Co
     The array covers the series' own life, or else the weeks in the array ``calendar``, which must
     include all weeks of the series. Its length is bounded by the calendar, not by the data.
     """
-    points = F.collect_list(F.struct(F.col(WEEK).alias("week"), F.col(value).cast("double").alias("value")))
     weeks = mondays(F.min(WEEK), F.max(WEEK)) if calendar is None else calendar
-    return series.groupBy(*keys).agg(F.array_min(weeks).alias("first_week"), on_calendar(points, weeks).alias("values"))
+    values = on_calendar(week_points(value), weeks)
+    return series.groupBy(*keys).agg(F.array_min(weeks).alias("first_week"), values.alias("values"))
+
+
+def week_points(value: str) -> Column:
+    """Aggregate the rows of a series into an array of ``(week, value)``, in no particular order."""
+    return F.collect_list(F.struct(F.col(WEEK).alias("week"), F.col(value).cast("double").alias("value")))
 
 
 def on_calendar(points: Column, calendar: Column) -> Column:

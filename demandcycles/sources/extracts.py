@@ -30,6 +30,11 @@ def read_lines(spark: SparkSession, folder: str, line_end: str | None = None) ->
     return spark.read.schema(LINE_SCHEMA).text(folder, lineSep=line_end, recursiveFileLookup=True)
 
 
+def data_lines(lines: DataFrame) -> DataFrame:
+    """The lines that are neither empty nor a header."""
+    return lines.where((F.col(LINE) != "") & ~F.col(LINE).startswith(_HEADER_START))
+
+
 def parse_lines(lines: DataFrame, mondays_only: bool = False) -> DataFrame:
     """Judge and type every ``raw_line`` but headers and empty lines. Works on streams too.
 
@@ -39,7 +44,7 @@ def parse_lines(lines: DataFrame, mondays_only: bool = False) -> DataFrame:
     """
     line = F.col(LINE)
     names = DEMAND_FIGURES.names
-    fields = lines.where((line != "") & ~line.startswith(_HEADER_START)).select(LINE, _split(line).alias("fields"))
+    fields = data_lines(lines).select(LINE, _split(line).alias("fields"))
     texts = fields.select(
         LINE,
         F.size("fields").eqNullSafe(len(names)).alias("well_formed"),

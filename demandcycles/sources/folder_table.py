@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from demandcycles.columns import WEEK
+from demandcycles.runtime import new_folder
 from demandcycles.sources.files import Folder
 from demandcycles.sources.storage_types import column_named
 from demandcycles.sources.table import conform
@@ -68,6 +69,14 @@ class FolderTable:
         self._version: _Version | None = None
         self._own_loads: dict[str, int] = {}
 
+    @classmethod
+    def fresh(cls, spark: SparkSession, name: str, split: Split | None = None) -> FolderTable:
+        """A table at an unused path inside the cluster's shared folder."""
+        return cls(spark, new_folder(spark, name), split)
+
+    def __repr__(self) -> str:
+        return f"FolderTable({self.path!r})"
+
     def exists(self) -> bool:
         """Whether the table has been created."""
         return self._latest() is not None

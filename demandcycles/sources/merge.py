@@ -7,16 +7,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandcycles.sources.folder_table import FolderTable, Load
 
 
+def same_key(keys: Sequence[str]) -> list[Column]:
+    """The join condition between frames aliased ``stored`` and ``changed``; null equals null."""
+    return [F.col(f"stored.{key}").eqNullSafe(F.col(f"changed.{key}")) for key in keys]
+
+
 def upsert(
     table: FolderTable, rows: DataFrame, keys: Sequence[str], changed: DataFrame | None = None, load: Load | None = None
 ) -> None:
-    """Replace the stored rows of every changed key by that key's ``rows``; null keys equal each other.
+    """Replace the stored rows of every changed key by that key's ``rows``.
 
     ``changed`` lists the keys and defaults to ``rows``; a changed key without rows is deleted. Both
     frames are read more than once, so pass cached or materialised ones.
@@ -24,8 +29,7 @@ def upsert(
     table.create_if_absent(rows.schema)
     changed = (rows if changed is None else changed).select(*keys)
     touched = table.partitions_of(changed)
-    same_key = [F.col(f"stored.{key}").eqNullSafe(F.col(f"changed.{key}")) for key in keys]
-    kept = table.read(touched).alias("stored").join(changed.alias("changed"), same_key, "left_anti")
+    kept = table.read(touched).alias("stored").join(changed.alias("changed"), same_key(keys), "left_anti")
     table.replace(kept.unionByName(rows), touched, load)
 
 
