@@ -75,17 +75,15 @@ def decompose(series: DataFrame, keys: Sequence[str], value: str, period: int =
     The season is the mean of value minus trend per position in the cycle, centred so that one
     period sums to 0. Positions count weeks from the start of the series; they are not ISO weeks.
     """
-    detrended = F.col(value) - F.col("trend")
-    phased = (
-        extrapolate_trend(moving_trend(series, keys, value, period), keys, period)
-        .withColumn("phase", F.col("week_no") % period)
-        .withColumn("phase_mean", F.avg(detrended).over(Window.partitionBy("phase", *keys)))
-    )
-    centre = F.avg(F.when(F.col("week_no") < period, F.col("phase_mean"))).over(whole_series(keys))
+    detrended, phase = F.col(value) - F.col("trend"), F.col("week_no") % period
+    # The centre is taken while the rows are still in time order, each weighted by its share of its phase.
+    rows_in_phase = F.ceil((F.col("n_weeks") - phase) / period)
     return (
-        phased.withColumn("seasonal", F.col("phase_mean") - centre)
+        extrapolate_trend(moving_trend(series, keys, value, period), keys, period)
+        .withColumn("centre", F.sum(detrended / rows_in_phase).over(whole_series(keys)) / period)
+        .withColumn("seasonal", F.avg(detrended - F.col("centre")).over(Window.partitionBy(*keys, phase)))
         .withColumn("resid", detrended - F.col("seasonal"))
-        .drop("phase", "phase_mean")
+        .drop("centre")
     )
 
 

@@ -171,14 +171,15 @@ def _map_series(
     compute: Callable[[pa.RecordBatch, np.ndarray, np.ndarray], Columns],
     schema: Sequence[str],
 ) -> DataFrame:
-    """Hand ``compute`` chunks of series, sorted by length, as a matrix of weeks by series."""
+    """Hand ``compute`` chunks of series of similar length, sorted by it, as a matrix of weeks by series."""
 
     def by_chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             all_lengths = list_lengths(batch["values"])
             waiting = np.argsort(all_lengths, kind="stable")
             while waiting.size:
-                size = max(1, _CHUNK_CELLS // all_lengths[waiting[-1]])
+                longest = all_lengths[waiting[-1]]
+                size = np.clip(_CHUNK_CELLS // longest, 1, np.count_nonzero(4 * all_lengths[waiting] > longest))
                 waiting, taken = waiting[:-size], waiting[-size:]
                 chunk = batch.take(taken)
                 # Unstable weights may overflow on long series; they lose the comparison of errors.

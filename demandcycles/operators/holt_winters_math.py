@@ -1,6 +1,6 @@
 """The additive Holt-Winters recursion (Winters 1960), vectorised over the series of one task.
 
-Time is the first axis of every array. Each week::
+``y`` is a matrix of weeks by series, padded behind each series' length. Each week::
 
     error  = y - (level + trend + term)
     level += trend + alpha * error
@@ -21,6 +21,9 @@ _LANES = 4096
 # The least-squares search starts from all weights in multiples of this step.
 _COARSE_STEP = 0.1
 
+# Weights that magnify an error by more than this are solved too roughly to rule out other weights.
+_MAX_GROWTH = 1e3
+
 
 class State(NamedTuple):
     """Level, trend and season terms of many series; ``season[0]`` belongs to the next week."""
@@ -57,84 +60,95 @@ def run(y: np.ndarray, lengths: np.ndarray, weights: np.ndarray, start: State) -
     return errors, State(level, trend, np.take_along_axis(season, upcoming, axis=0))
 
 
+def squared_sum(errors: np.ndarray) -> np.ndarray:
+    """The sum of squares over time."""
+    return np.einsum("t...,t...->...", errors, errors)
+
+
 def choose_weights(y: np.ndarray, lengths: np.ndarray, grid: np.ndarray, start: State) -> np.ndarray:
     """Per series, the first row of ``grid`` with the least squared error at six decimals."""
     if len(grid) == 1:
         return grid.repeat(len(lengths), axis=0)
-    sse = [squared_sum(run(y, lengths, part.T[:, :, None], start)[0]) for part in _in_parts(grid, len(lengths))]
-    return grid[np.nan_to_num(np.concatenate(sse), nan=np.inf).round(6).argmin(axis=0)]
+    parts = np.array_split(grid, min(len(grid), 1 + len(grid) * len(lengths) // _LANES))
+    sse = np.concatenate([squared_sum(run(y, lengths, part.T[:, :, None], start)[0]) for part in parts])
+    return grid[np.nan_to_num(sse, nan=np.inf).round(6).argmin(axis=0)]
 
 
 def least_squares(y: np.ndarray, lengths: np.ndarray, period: int, refinements: int) -> tuple[np.ndarray, State]:
     """Weights and starting states with the least squared error, for series sorted by length.
 
-    All admissible weights on the coarse lattice are tried. Each refinement then halves the step
-    and tries the neighbours of each series' best weights; series that agree share that work.
+    The best admissible weights on the coarse lattice are found exactly, by branch and bound. Each
+    refinement then halves the step and tries the neighbours of each series' best weights.
     """
-    n_series, origin = len(lengths), y[0]
-    weights, sse, starts = np.zeros((n_series, 3)), np.full(n_series, np.inf), np.zeros((n_series, period + 1))
-
-    def try_weights(candidates: np.ndarray, series: np.ndarray) -> None:
-        values = np.ascontiguousarray(y[: lengths[series].max(), series] - origin[series])
-        for part in _in_parts(_admissible(candidates), len(series)):
-            for candidate, error, start in zip(part, *_best_starts(values, lengths[series], part, period)):
-                better = error < sse[series] * (1 - 1e-9) - 1e-15
-                won = series[better]
-                weights[won], sse[won], starts[won] = candidate, error[better], start.T[better]
-
-    axis = np.arange(0, 1 + _COARSE_STEP / 2, _COARSE_STEP)
-    try_weights(np.array(list(itertools.product(axis, repeat=3))), np.arange(n_series))
+    (n_weeks, n_series), origin = y.shape, y[0]
+    weights, starts = np.zeros((n_series, 3)), np.zeros((n_series, period + 1))
+    to_beat = np.full(n_series, np.inf)
+    weeks = np.arange(n_weeks)
+    spectra = np.fft.rfft(np.vstack([(y - origin).T, weeks % period == 0, weeks + 1]), 128 * (n_weeks // 64 + 1))
+
+    def search(candidates: np.ndarray, wanted: np.ndarray) -> None:
+        impulses = run(weeks == 0, np.array(n_weeks), candidates.T, State(0.0, 0.0, np.zeros(period)))[0].T
+        noise = _noise_spectra(candidates, n_weeks, period)
+        at_least = np.where(wanted, 0.0, np.inf)
+        for position, (candidate, impulse) in enumerate(zip(candidates, impulses)):
+            series = np.flatnonzero(at_least[:, position] < to_beat)
+            if not series.size:
+                continue
+            errors = np.fft.irfft(spectra[[*series, -2, -1]] * np.fft.rfft(impulse, 2 * spectra.shape[1] - 2))
+            sse, start = _best_starts(errors[:, :n_weeks], lengths[series], period)
+            better = sse < to_beat[series]
+            won = series[better]
+            weights[won], starts[won], to_beat[won] = candidate, start[better], sse[better] * (1 - 1e-9) - 1e-15
+            if np.abs(impulse).max() < _MAX_GROWTH:
+                bounds = np.outer(sse, (noise[position] / noise[position:]).min(axis=1))
+                at_least[series, position:] = np.fmax(at_least[series, position:], bounds)
+
+    # Weights that move only the level usually win, so they go first; after them large weights bound best.
+    lattice = np.array(list(itertools.product(np.linspace(1, 0, round(1 / _COARSE_STEP) + 1).round(12), repeat=3)))
+    lattice = lattice[_admissible(lattice)]
+    level_only = ~lattice[:, 1:].any(axis=1)
+    search(np.concatenate([lattice[level_only][::-1], lattice[~level_only]]), np.ones((n_series, len(lattice)), bool))
     for halvings in range(1, refinements + 1):
-        moves = np.concatenate([np.eye(3), -np.eye(3)]) * _COARSE_STEP / 2**halvings
-        centres, centre_of = np.unique(weights, axis=0, return_inverse=True)
-        for position, centre in enumerate(centres):
-            try_weights(centre + moves, np.flatnonzero(centre_of == position))
+        nearby = (weights[:, None] + np.vstack([np.eye(3), -np.eye(3)]) * _COARSE_STEP / 2**halvings).round(12)
+        candidates = np.unique(nearby[_admissible(nearby)], axis=0)
+        search(candidates, (nearby[:, :, None] == candidates).all(axis=3).any(axis=1))
 
+    # In floating point 1 - 0.9 is just below 0.1; the bounds are to hold there too.
+    weights[:, :2] = np.minimum(weights[:, :2], 1 - weights[:, 2:])
     terms = starts[:, :period].T
     return weights, State(origin + terms.mean(axis=0), starts[:, period], terms - terms.mean(axis=0))
 
 
-def squared_sum(errors: np.ndarray) -> np.ndarray:
-    """The sum of squares over time."""
-    return np.einsum("t...,t...->...", errors, errors)
-
+def _best_starts(errors: np.ndarray, lengths: np.ndarray, period: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each series' least squared error under one set of weights, and the season terms and trend that reach it.
 
-def _best_starts(y: np.ndarray, lengths: np.ndarray, weights: np.ndarray, period: int) -> tuple[np.ndarray, np.ndarray]:
-    """The least squared error per weights and series, and the season terms and trend that reach it.
-
-    With the weights fixed, the errors are linear in the starting state, so this is a regression.
-    Its design is the same for all series: the errors that a pure trend would leave, and those of
-    one pulse per period, shifted once for each season term.
+    The rows of ``errors`` are the errors from a zero state: of each series, of one pulse per period
+    and of a pure trend. Errors are linear in the starting state, so this is a regression of the first
+    on the last two, the pulse shifted once for each season term. All series share that design.
     """
-    n_weeks, n_series = y.shape
-    weeks = np.arange(n_weeks)
-    probes = np.column_stack([y, weeks % period == 0, weeks + 1])
-    at_rest = State(0.0, 0.0, np.zeros(period))
-    errors = run(probes, np.array(n_weeks), weights.T[:, :, None], at_rest)[0].transpose(1, 0, 2)
-    pulse = np.pad(errors[:, :, -2], [(0, 0), (period - 1, 0)])
-    shifted = np.lib.stride_tricks.sliding_window_view(pulse, period, axis=1)[:, :, ::-1]
-    design = np.concatenate([shifted, errors[:, :, -1:]], axis=2)
-
-    sse, starts = np.empty((len(weights), n_series)), np.empty((len(weights), period + 1, n_series))
-    gram, covered = 0.0, 0
-    ridge = 1 + 1e-13 * np.eye(period + 1)
+    shifted = np.lib.stride_tricks.sliding_window_view(np.pad(errors[-2], (period - 1, 0)), period)[:, ::-1]
+    design = np.column_stack([shifted, errors[-1]])
+    alive = np.arange(len(design)) < lengths[:, None]
+    starts = np.where(alive, errors[:-2], 0.0) @ design
+    gram, covered, ridge = 0.0, 0, 1 + 1e-13 * np.eye(period + 1)
     for length, first, count in zip(*np.unique(lengths, return_index=True, return_counts=True)):
-        gram, covered = gram + design[:, covered:length].mT @ design[:, covered:length], length
-        series = slice(first, first + count)
-        x, target = design[:, :length], errors[:, :length, series]
-        starts[:, :, series] = solved = np.linalg.solve(gram * ridge, x.mT @ target)
-        left_over = x @ solved
-        left_over -= target
-        sse[:, series] = squared_sum(left_over.transpose(1, 0, 2))
-    return sse, starts
+        gram, covered = gram + design[covered:length].T @ design[covered:length], length
+        starts[first : first + count] = np.linalg.solve(gram * ridge, starts[first : first + count].T).T
+    return squared_sum(np.where(alive, errors[:-2] - starts @ design.T, 0.0).T), starts
 
 
-def _admissible(weights: np.ndarray) -> np.ndarray:
-    weights = weights.round(12) + 0.0
-    alpha, beta, gamma = weights.T
-    return weights[(beta >= 0) & (beta <= alpha) & (gamma >= 0) & (alpha + gamma <= 1)]
+def _noise_spectra(weights: np.ndarray, n_weeks: int, period: int) -> np.ndarray:
+    """The spectrum of the noise that each set of weights takes a series to have.
+
+    The least squared error is a generalised least-squares residual under that noise. So if one
+    spectrum is nowhere below ``k`` times another, the other's error is at least ``k`` times this one's.
+    """
+    size = period * (n_weeks // period + 1)
+    lag = np.exp(2j * np.pi * (np.arange(size // 2 + 1) + 0.5) / size)
+    alpha, beta, gamma = weights.T[:, :, None]
+    return np.abs(1 + alpha * lag / (1 - lag) * (1 + beta / (1 - lag)) + gamma * lag**period / (1 - lag**period)) ** 2
 
 
-def _in_parts(weights: np.ndarray, n_series: int) -> list[np.ndarray]:
-    size = max(1, _LANES // max(n_series, 64))
-    return [weights[first : first + size] for first in range(0, len(weights), size)]
+def _admissible(weights: np.ndarray) -> np.ndarray:
+    alpha, beta, gamma = np.moveaxis(weights, -1, 0)
+    return (beta >= 0) & (beta <= alpha) & (gamma >= 0) & (alpha + gamma <= 1)

@@ -44,8 +44,7 @@ def approx_top_correlated(vectors: Vectors, places: int = 5, slack: float = 0.02
 
     key = vectors.key
     distinct, copies = split_copies(vectors, keep=places + 1)
-    to_unit = F.arrow_udf(lambda values: to_lists(unit_rows(values)), "array<double>", F.ArrowUDFType.SCALAR)
-    units = materialize(distinct.rows.select(key, to_unit("values").alias("values")))
+    units = materialize(distinct.rows.select(key, F.arrow_udf(_to_unit, "array<double>")("values").alias("values")))
     count = distinct.largest_group
     n_cells = math.ceil(min(_CELLS_PER_BLOCK * count / vectors.block_size, 4 * math.sqrt(count), MAX_CELLS))
     centres, sizes = _train_cells(units, key, n_cells)
@@ -55,6 +54,10 @@ def approx_top_correlated(vectors: Vectors, places: int = 5, slack: float = 0.02
     return restore_copies(rank_partners(found, [key], places), copies, key)
 
 
+def _to_unit(values: pa.Array) -> pa.Array:
+    return to_lists(unit_rows(values))
+
+
 def _representatives(units: DataFrame, key: str, count: int, seed: int) -> pa.Table:
     """At most ``count`` series, picked by hash so that every run picks the same ones."""
     draw = F.xxhash64(F.lit(seed), key)

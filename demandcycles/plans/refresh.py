@@ -36,6 +36,8 @@ TOTAL, CLUSTERS = "total", "cluster"
 # What stands for the cluster where a row belongs to the total curve.
 ALL_CLUSTERS = "ALL"
 
+TABLE_NAMES = ("total_curve", "cluster_curves", "quarantined_rows", "rejected_series")
+
 
 @dataclass(frozen=True)
 class RefreshSettings:
@@ -59,22 +61,21 @@ class RefreshSettings:
 
 @dataclass(frozen=True)
 class RefreshTargets:
-    """The two result tables, and the two reports on rows and series that a run could not use."""
+    """The two result tables, and the two reports on rows and series that a run could not use.
+
+    ``cluster_column`` is what the table of cluster curves calls the cluster.
+    """
 
     total: Table
     clusters: Table
     quarantine: Table
     rejections: Table
-
-    @classmethod
-    def named(cls, table: Callable[[str], Table]) -> RefreshTargets:
-        """The four tables under their usual names, wherever ``table`` keeps a table of that name."""
-        return cls(table("total_curve"), table("cluster_curves"), table("quarantined_rows"), table("rejected_series"))
+    cluster_column: str = CLUSTER
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str) -> RefreshTargets:
         """The four tables as subfolders of ``folder``."""
-        return cls.named(lambda name: FolderTable(spark, f"{folder}/{name}"))
+        return cls(*[FolderTable(spark, f"{folder}/{name}") for name in TABLE_NAMES])
 
     def read_total(self) -> DataFrame:
         """The stored total curve, with its values as doubles."""
@@ -82,7 +83,8 @@ class RefreshTargets:
 
     def read_clusters(self) -> DataFrame:
         """The stored cluster curves, with their values as doubles."""
-        return self.clusters.read().select(CLUSTER, WEEK, F.col("seasonality").cast("double"))
+        cluster = F.col(self.cluster_column).alias(CLUSTER)
+        return self.clusters.read().select(cluster, WEEK, F.col("seasonality").cast("double"))
 
     def read_curves(self) -> DataFrame:
         """Both stored tables in one frame, told apart by ``curve``."""
@@ -121,7 +123,8 @@ def refresh(
     rejections = [_labelled(curve, curves.rejected) for curve, (curves, _) in results.items()]
     targets.rejections.replace(reduce(DataFrame.unionByName, rejections).withColumn("run_date", F.lit(settings.run_date)))
     for curve, (curves, table) in results.items():
-        publish(to_storage_types(curves.rows.drop("is_future")), table)
+        rows = curves.rows.drop("is_future").withColumnRenamed(CLUSTER, targets.cluster_column)
+        publish(to_storage_types(rows), table)
         if after_write:
             after_write(curve)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, DoubleType, FloatType, IntegralType, StringType, StructField
@@ -13,8 +15,9 @@ FRACTION_TYPE = DecimalType(36, 15)
 INTEGER_TYPE = DecimalType(18, 0)
 TEXT_LENGTH = 600
 
-# The field metadata under which a text column carries its limit into a table's definition.
-MAX_LENGTH = "max_length"
+# The field metadata in which a text column carries its limit: ours, and that of Spark's table readers.
+_MAX_LENGTH = "max_length"
+_DECLARED_TEXT_TYPE = "__CHAR_VARCHAR_TYPE_STRING"
 
 
 def to_storage_types(rows: DataFrame) -> DataFrame:
@@ -27,7 +30,7 @@ def to_storage_types(rows: DataFrame) -> DataFrame:
         refusal = F.raise_error(f"a value of {field.name} does not fit its stored type")
         stored = F.when(_misfit(field), refusal).otherwise(_stored(field))
         is_text = isinstance(field.dataType, StringType)
-        return stored.alias(field.name, metadata={MAX_LENGTH: TEXT_LENGTH} if is_text else {})
+        return stored.alias(field.name, metadata={_MAX_LENGTH: TEXT_LENGTH} if is_text else {})
 
     return rows.select(*[checked(field) for field in rows.schema])
 
@@ -50,9 +53,15 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def text_limit(field: StructField) -> int | None:
+    """The most characters that a column may hold, by this policy or by its table's ``VARCHAR`` type."""
+    declared = re.fullmatch(r"(?:var)?char\((\d+)\)", field.metadata.get(_DECLARED_TEXT_TYPE, ""))
+    return int(declared[1]) if declared else field.metadata.get(_MAX_LENGTH)
+
+
 def column_definition(field: StructField) -> str:
     """A column as ``CREATE TABLE`` states it; text with a limit is ``VARCHAR``."""
-    limit = field.metadata.get(MAX_LENGTH)
+    limit = text_limit(field)
     return f"{quoted(field.name)} " + (f"VARCHAR({limit})" if limit else field.dataType.simpleString())
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from demandcycles.sources.schemas import SchemaMismatch
-from demandcycles.sources.storage_types import MAX_LENGTH, column_named
+from demandcycles.sources.storage_types import column_named, text_limit
 
 
 class Table(Protocol):
@@ -37,7 +37,7 @@ def conform(rows: DataFrame, definition: StructType, table: str) -> DataFrame:
         missing, unknown = sorted(defined - offered), sorted(offered - defined)
         raise SchemaMismatch(f"load of {table} refused: missing columns {missing}, unknown columns {unknown}")
     for field in definition:
-        if limit := field.metadata.get(MAX_LENGTH):
+        if limit := text_limit(field):
             text = column_named(field.name)
             refusal = F.raise_error(f"a value of {field.name} is longer than {limit} characters")
             rows = rows.withColumn(field.name, F.when(F.length(text) > limit, refusal).otherwise(text))

@@ -13,6 +13,14 @@ from demandcycles.runtime import materialize
 from demandcycles.sources.extracts import LINE_SCHEMA
 from demandcycles.sources.folder_table import Load
 
+# State that is never evicted outgrows the heap; these session settings keep it in RocksDB instead.
+LARGE_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class Feed:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable, Mapping, Sequence
-from datetime import date, timedelta
+from datetime import date, datetime, time, timedelta
 from pathlib import Path
 
 import duckdb
@@ -13,6 +13,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
+from demandcycles.operators.tiles import BLOCK_SIZE, Vectors
+from demandcycles.sources.schemas import WEEKLY_DEMAND
+
 FIRST_MONDAY = date(2016, 1, 4)
 
 TABLES = (
@@ -47,6 +50,31 @@ def series_frame(spark: SparkSession, values: Mapping[str, Iterable], start: dat
     return spark.createDataFrame(rows, "name string, begin_of_week date, y double")
 
 
+def demand_row(number: int, sales: float | None, stock: int | None = 1, **changes) -> tuple:
+    """A row of weekly demand for week ``number``, loaded the Monday after; ``changes`` override columns."""
+    loaded_at = datetime.combine(week(number + 1), time(3))
+    sales = None if sales is None else float(sales)
+    row = dict(zip(WEEKLY_DEMAND.names, (1, week(number), "Garden", "Pots", sales, sales, 1, stock, loaded_at)))
+    return tuple((row | changes).values())
+
+
+def seasonal_demand(n_weeks: int, **changes) -> list[tuple]:
+    """Demand rows with a straight trend and a sawtooth season."""
+    return [demand_row(number, 100 + 0.5 * number + number % 52, **changes) for number in range(n_weeks)]
+
+
+def vectors_of(spark: SparkSession, matrices, block_size: int = BLOCK_SIZE, partitions: int = 2) -> Vectors:
+    """The rows of a matrix keyed by their position as ``id``, or those of several matrices by ``team``."""
+    is_grouped = isinstance(matrices, dict)
+    rows = [
+        (team, position, [float(value) for value in row])
+        for team, matrix in (matrices if is_grouped else {"": matrices}).items()
+        for position, row in enumerate(matrix)
+    ]
+    frame = spark.createDataFrame(rows, "team string, id long, values array<double>").repartition(partitions)
+    return Vectors.of(frame if is_grouped else frame.drop("team"), "id", ["team"] if is_grouped else [], block_size)
+
+
 def in_time_order(rows: DataFrame, column: str, key: str = "name") -> dict:
     """One column of a result, as a list per series."""
     result: dict = {}
