@@ -124,14 +124,14 @@ def _refresh(given: argparse.Namespace) -> None:
     if given.source_database:
         demand = DatabaseTable(spark, _database(given.source_database), given.demand_table).read_as(CURVE_INPUT)
     else:
-        demand = spark.table(given.demand_table) if given.demand_table else _warehouse(spark, given).weekly_demand()
+        demand = spark.table(given.demand_table) if given.demand_table else _warehouse(spark, given).weekly_demand
 
     rules = mapping = None
     if given.beauty_lookups:
         rules, mapping = presets.beauty_rules(spark), presets.beauty_cluster_map(spark)
     elif CLUSTERS in settings.curves:
-        rules = _warehouse(spark, given).recode_rules()
-        mapping = None if settings.recluster else _warehouse(spark, given).cluster_map()
+        rules = _warehouse(spark, given).recode_rules
+        mapping = None if settings.recluster else _warehouse(spark, given).cluster_map
 
     def table(name: str) -> Table:
         if given.target:
@@ -171,7 +171,7 @@ def _stream(given: argparse.Namespace) -> None:
         case "extract_ingest":
             job = demand_streams.start_extract_ingest(feed, table("rows"), table("bad_lines"), table("sums", BY_YEAR))
         case "cluster_weekly":
-            rules, mapping = _warehouse(spark, given).recode_rules(), _warehouse(spark, given).cluster_map()
+            rules, mapping = _warehouse(spark, given).recode_rules, _warehouse(spark, given).cluster_map
             job = demand_streams.start_cluster_weekly(feed, rules, mapping, table("sums", BY_YEAR))
         case "total_curve":
             job = demand_streams.start_total_curve(feed, table("total_curve"), table("rejected_series"))

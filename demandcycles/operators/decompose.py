@@ -101,8 +101,9 @@ def seasonal_profiles(
         F.avg(value).alias("mean"),
         F.stddev_pop(value).alias("deviation"),
     )
-    usable = profiles.where((F.size("values") == period) & (F.col("deviation") >= MIN_DEVIATION))
-    return usable.select(*keys, F.transform("values", lambda x: (x - F.col("mean")) / F.col("deviation")).alias("values"))
+    mean, deviation = F.col("mean"), F.col("deviation")
+    usable = profiles.where((F.size("values") == period) & (deviation >= MIN_DEVIATION))
+    return usable.select(*keys, F.transform("values", lambda value: (value - mean) / deviation).alias("values"))
 
 
 def component_strength(decomposed: DataFrame, keys: Sequence[str]) -> DataFrame:

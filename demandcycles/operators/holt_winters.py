@@ -106,7 +106,8 @@ def advance(models: DataFrame, series: DataFrame, keys: Sequence[str], value: st
     def run_on(chunk: pa.RecordBatch, y: np.ndarray, lengths: np.ndarray) -> Columns:
         weights = np.array([chunk[name] for name in Weights._fields])
         level, trend, season = (chunk[f"final_{part}"] for part in math.State._fields)
-        errors, final = math.run(y, lengths, weights, math.State(level.to_numpy(), trend.to_numpy(), to_matrix(season).T))
+        stored = math.State(level.to_numpy(), trend.to_numpy(), to_matrix(season).T)
+        errors, final = math.run(y, lengths, weights, stored)
         return {**_state_columns("final", final), "sse": chunk["sse"].to_numpy() + math.squared_sum(errors)}
 
     kept = [name for name in models.columns if name != "sse" and not name.startswith("final_")]
@@ -191,4 +192,5 @@ def _map_series(
 
 
 def _state_columns(prefix: str, state: math.State) -> Columns:
-    return {f"{prefix}_level": state.level, f"{prefix}_trend": state.trend, f"{prefix}_season": to_lists(state.season.T)}
+    level, trend, season = state
+    return {f"{prefix}_level": level, f"{prefix}_trend": trend, f"{prefix}_season": to_lists(season.T)}

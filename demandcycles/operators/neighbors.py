@@ -19,27 +19,31 @@ from pyspark.sql import functions as F
 from demandcycles.operators.arrays import Columns, declared, map_groups, to_lists, to_matrix
 from demandcycles.operators.kmeans import centre_distances, nearest_cells, nearest_centre
 from demandcycles.operators.similarity import best_partners, partner_schema, rank_partners, top_correlated, unit_rows
-from demandcycles.operators.tiles import Vectors, restore_copies, split_copies, stripes
+from demandcycles.operators.tiles import Vectors, restore_copies, split_copies, spread_tiles, stripes
 from demandcycles.runtime import materialize
 
 # The centres are broadcast, so their number is bounded: 44 MB for series of 167 weeks.
 MAX_CELLS = 32_768
 
-_CELLS_PER_BLOCK = 8
+# Up to this many blocks, the exact search is cheaper than building the cells.
+_EXACT_BLOCKS = 3
+
+_CELLS_PER_BLOCK = 6
 _TRAINING_PASSES = 3
 _PILOTS = 512
 _PILOT_DEPTH = 8
+_TILE_KEY = ("cell", "tile")
 
 
 def approx_top_correlated(vectors: Vectors, places: int = 5, slack: float = 0.02, recall: float = 0.96) -> DataFrame:
     """About each varying series' ``places`` most correlated partners, with their true ``correlation``.
 
     The search is made wide enough that, among the pilots, the share ``recall`` of all places is at
-    most ``slack`` below the exact value. Series that fit one tile are simply searched exactly.
+    most ``slack`` below the exact value. Series that fit a few tiles are searched exactly.
     """
     if vectors.groups:
         raise ValueError("the approximate search runs over all series; use top_correlated within groups")
-    if vectors.largest_group <= vectors.block_size:
+    if vectors.most_blocks <= _EXACT_BLOCKS:
         return top_correlated(vectors, places)
 
     key = vectors.key
@@ -50,8 +54,9 @@ def approx_top_correlated(vectors: Vectors, places: int = 5, slack: float = 0.02
     centres, sizes = _train_cells(units, key, n_cells)
     n_probes = _probes_needed(units, key, centres, places, slack, recall)
     probing = materialize(_with_probes(units, key, centres, sizes, n_probes, places))
-    found = _search_cells(probing, key, places, vectors.block_size, partner_schema(vectors))
-    return restore_copies(rank_partners(found, [key], places), copies, key)
+    tiles = spread_tiles(_cell_tiles(probing, key, vectors.block_size), _TILE_KEY, len(centres))
+    found = map_groups(tiles, _TILE_KEY, lambda tile: _search_tile(tile, key, places), partner_schema(vectors))
+    return restore_copies(rank_partners(found.drop(*_TILE_KEY), [key], places), copies, key)
 
 
 def _to_unit(values: pa.Array) -> pa.Array:
@@ -92,7 +97,8 @@ def _probes_needed(units: DataFrame, key: str, centres: np.ndarray, places: int,
     schema = ", ".join([*declared(units, key, neighbor_id=key), "correlation double, cell bigint"])
     partners = rank_partners(units.mapInArrow(search, schema), [key], depth).toArrow().sort_by("place")
     pilot_of = pc.index_in(partners[key], pilots[key]).to_numpy()
-    all_correlations, all_probes = partners["correlation"].to_numpy(), nearness[pilot_of, partners["cell"].to_numpy()] + 1
+    all_correlations = partners["correlation"].to_numpy()
+    all_probes = nearness[pilot_of, partners["cell"].to_numpy()] + 1
 
     # A place is good once the search has reached as many partners within the slack of its exact value.
     needed = []
@@ -102,7 +108,9 @@ def _probes_needed(units: DataFrame, key: str, centres: np.ndarray, places: int,
     return int(np.quantile(needed, recall, method="higher"))
 
 
-def _with_probes(units: DataFrame, key: str, centres: np.ndarray, sizes: np.ndarray, n_probes: int, places: int) -> DataFrame:
+def _with_probes(
+    units: DataFrame, key: str, centres: np.ndarray, sizes: np.ndarray, n_probes: int, places: int
+) -> DataFrame:
     """Add ``cells``, nearest first: ``n_probes`` of them, or more if those could not fill all places."""
     shared = units.sparkSession.sparkContext.broadcast((centres, sizes))
     widest = min(len(sizes), max(n_probes, places + 1))
@@ -121,8 +129,8 @@ def _with_probes(units: DataFrame, key: str, centres: np.ndarray, sizes: np.ndar
     return units.mapInArrow(probe, ", ".join([*declared(units, key, "values"), "cells array<bigint>"]))
 
 
-def _search_cells(probing: DataFrame, key: str, places: int, block_size: int, schema: list[str]) -> DataFrame:
-    """Compare each cell's visitors with its members. A crowded cell is cut into blocks of both."""
+def _cell_tiles(probing: DataFrame, key: str, block_size: int) -> DataFrame:
+    """Bring each cell's visitors and members together. A crowded cell is cut into blocks of both."""
     visits = probing.select(key, "values", F.posexplode("cells").alias("nearness", "cell"))
     is_member = F.col("nearness") == 0
     blocks = visits.groupBy("cell").agg(
@@ -135,17 +143,16 @@ def _search_cells(probing: DataFrame, key: str, places: int, block_size: int, sc
     row, column = F.pmod(F.xxhash64(key), height), F.pmod(F.xxhash64(key), width)
     as_visitor = F.sequence(row * width, row * width + width - 1)
     as_member = F.sequence(column, height * width - 1, width)
-    tiles = (
+    return (
         visits.join(F.broadcast(blocks), "cell")
         .withColumn("tile", F.explode(F.when(is_member, F.array_union(as_visitor, as_member)).otherwise(as_visitor)))
         .withColumns({"is_visitor": F.floor(tile / width) == row, "is_member": is_member & (tile % width == column)})
-        .select("cell", "tile", key, "values", "is_visitor", "is_member")
+        .select(*_TILE_KEY, key, "values", "is_visitor", "is_member")
     )
 
-    def search(rows: pa.Table) -> Columns:
-        visitors, members = rows.filter(rows["is_visitor"]), rows.filter(rows["is_member"]).sort_by(key)
-        if not (visitors.num_rows and members.num_rows):
-            return {key: rows[key][:0], "neighbor_id": rows[key][:0], "correlation": np.empty(0)}
-        return best_partners(visitors, members, key, places)
 
-    return map_groups(tiles, ["cell", "tile"], search, schema).drop("cell", "tile")
+def _search_tile(tile: pa.Table, key: str, places: int) -> Columns:
+    visitors, members = tile.filter(tile["is_visitor"]), tile.filter(tile["is_member"]).sort_by(key)
+    if not (visitors.num_rows and members.num_rows):
+        return {key: tile[key][:0], "neighbor_id": tile[key][:0], "correlation": np.empty(0)}
+    return best_partners(visitors, members, key, places)

@@ -39,6 +39,15 @@ def finished_mondays(rows: DataFrame, run_date: date, since: date | None = None)
     return history_from(complete_weeks(rows, run_date), since).where(is_monday(WEEK))
 
 
+def fold_history(rows: DataFrame, since: date) -> DataFrame:
+    """Date all rows before the Monday ``since`` on the week before it.
+
+    For a job that needs only the later values, and to know which series had begun by then. The
+    earlier rows then collapse into one per series before they are shuffled.
+    """
+    return rows.withColumn(WEEK, F.when(F.col(WEEK) < since, monday_of(since, -1)).otherwise(F.col(WEEK)))
+
+
 def countable(rows: DataFrame, measure: str) -> Column:
     """A measure of ``rows`` as it counts in a sum: null and non-finite values are 0."""
     if isinstance(rows.schema[measure].dataType, IntegralType):

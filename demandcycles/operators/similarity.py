@@ -72,9 +72,8 @@ def correlation_pairs(vectors: Vectors) -> DataFrame:
 
     schema = [*declared(vectors.rows, one=key, other=key), "correlation double"]
     small_tiles = replace(vectors, block_size=min(vectors.block_size, 512))
-    return map_tiles(small_tiles, correlate, schema, both_ways=False).select(
-        *vectors.groups, F.least("one", "other").alias("key_a"), F.greatest("one", "other").alias("key_b"), "correlation"
-    )
+    ordered = [F.least("one", "other").alias("key_a"), F.greatest("one", "other").alias("key_b")]
+    return map_tiles(small_tiles, correlate, schema, both_ways=False).select(*vectors.groups, *ordered, "correlation")
 
 
 def distance_rows(vectors: Vectors) -> Vectors:
@@ -122,7 +121,7 @@ def top_correlated(vectors: Vectors, places: int = 5) -> DataFrame:
         found = map_tiles(members, lambda left, right: best_partners(left, right, key, places), partner_schema(members))
         return rank_partners(found, [key, *members.groups], places)
 
-    if vectors.largest_group <= vectors.block_size:
+    if vectors.most_blocks == 1:
         return search(vectors)
     # A copy behind the first ``places + 1`` is nobody's partner and has the partners of the last of those.
     distinct, copies = split_copies(vectors, keep=places + 1)
@@ -164,7 +163,7 @@ def correlation_groups(vectors: Vectors, threshold: float = 0.9) -> DataFrame:
         }
 
     schema = [*declared(vectors.rows, node=key, other=key), "n_members bigint", "n_blocks int"]
-    if vectors.largest_group <= vectors.block_size:
+    if vectors.most_blocks == 1:
         forests = map_tiles(vectors, span, schema)
         return forests.select(*groups, F.col("node").alias(key), F.col("other").alias("group_id"), "n_members")
 
@@ -179,24 +178,27 @@ def correlation_groups(vectors: Vectors, threshold: float = 0.9) -> DataFrame:
 
 
 def best_pattern(series: DataFrame, key: str, patterns: DataFrame, pattern_key: str, value: str) -> DataFrame:
-    """For each series, the pattern it is most correlated with over the series' own weeks.
+    """For each series, the pattern it is most correlated with over the series' own ``n_weeks``.
 
     ``patterns`` is a small panel that has all those weeks. Patterns that are constant on them are
-    skipped, and ties go to the smaller name. ``pattern_key`` and ``correlation`` are null for a
-    constant series, and where no pattern is left.
+    skipped, and ties go to the smaller name. ``pattern_key`` and ``correlation`` are null where the
+    series ``is_constant``, and where no pattern is left.
     """
     own, pattern = F.col(value), F.col("pattern_value")
     by_week = broadcast_if_small(patterns.select(pattern_key, WEEK, own.alias("pattern_value")))
-    both_vary = (F.min(own) < F.max(own)) & (F.min(pattern) < F.max(pattern))
+    is_constant = F.min(own) == F.max(own)
     correlation = F.try_divide(F.covar_pop(own, pattern), F.stddev_pop(own) * F.stddev_pop(pattern))
     scores = (
         series.join(by_week, WEEK, "left")
         .groupBy(key, pattern_key)
-        .agg(F.when(both_vary, correlation).alias("correlation"))
+        .agg(
+            F.when(~is_constant & (F.min(pattern) < F.max(pattern)), correlation).alias("correlation"),
+            F.count("*").alias("n_weeks"),
+            is_constant.alias("is_constant"),
+        )
     )
     best = top_per_group(scores, [key], [F.round("correlation", DECIMALS).desc_nulls_last(), pattern_key], 1)
-    named = F.when(F.col("correlation").isNotNull(), F.col(pattern_key))
-    return best.select(key, named.alias(pattern_key), "correlation")
+    return best.withColumn(pattern_key, F.when(F.col("correlation").isNotNull(), F.col(pattern_key))).drop("place")
 
 
 def silhouettes(vectors: Vectors, cuts: DataFrame) -> DataFrame:
@@ -206,8 +208,12 @@ def silhouettes(vectors: Vectors, cuts: DataFrame) -> DataFrame:
     passes on only the summed distances from a series to each cluster.
     """
     key, groups = vectors.key, vectors.groups
-    labels = cuts.groupBy(*groups, key).agg(F.sort_array(F.collect_list(F.struct("n_clusters", "cluster_no"))).alias("cuts"))
-    labelled = vectors.rows.join(labels, [*groups, key]).select(*groups, key, "values", "cuts.n_clusters", "cuts.cluster_no")
+    labelled = (
+        cuts.groupBy(*groups, key)
+        .agg(F.sort_array(F.collect_list(F.struct("n_clusters", "cluster_no"))).alias("cuts"))
+        .join(vectors.rows, [*groups, key])
+        .select(*groups, key, "values", "cuts.n_clusters", "cuts.cluster_no")
+    )
 
     def add_up(left: pa.Table, right: pa.Table) -> Columns:
         sizes = to_matrix(left["n_clusters"])[0]
@@ -226,10 +232,10 @@ def silhouettes(vectors: Vectors, cuts: DataFrame) -> DataFrame:
             "n_members": is_member.sum(axis=0)[column],
         }
 
-    schema = [*declared(labelled, key), "n_clusters int, cluster_no int, is_own boolean, distance double, n_members double"]
+    sums = "n_clusters int, cluster_no int, is_own boolean, distance double, n_members double"
     is_own, own, nearest = F.col("is_own"), F.col("own"), F.col("nearest")
     return (
-        map_tiles(replace(vectors, rows=labelled), add_up, schema)
+        map_tiles(replace(vectors, rows=labelled), add_up, [*declared(labelled, key), sums])
         .groupBy(*groups, key, "n_clusters", "cluster_no", "is_own")
         .agg(F.try_divide(F.sum("distance"), F.sum("n_members") - is_own.cast("int")).alias("mean"))
         .groupBy(*groups, key, "n_clusters")

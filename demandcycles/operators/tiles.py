@@ -14,21 +14,18 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandcycles.operators.arrays import Columns, map_groups
 from demandcycles.operators.ranking import top_per_group
-from demandcycles.runtime import broadcast_if_small, materialize
+from demandcycles.runtime import broadcast_if_small, materialize, task_count
 
-BLOCK_SIZE = 8192
+BLOCK_SIZE = 4096
 
 # Rows of a tile that are multiplied at a time, which bounds the memory of a task.
 _STRIPE_ROWS = 256
 
-# Vectors that agree to twelve decimals differ by rounding noise only, and count as copies.
-_COPY_RESOLUTION = 1e12
-
 TileFunction = Callable[[pa.Table, pa.Table], Columns]
 
 
@@ -45,6 +42,11 @@ class Vectors:
     largest_group: int
     block_size: int = BLOCK_SIZE
 
+    @property
+    def most_blocks(self) -> int:
+        """The number of blocks in the largest group."""
+        return max(1, math.ceil(self.largest_group / self.block_size))
+
     @classmethod
     def of(cls, rows: DataFrame, key: str, groups: Sequence[str] = (), block_size: int = BLOCK_SIZE) -> Vectors:
         """Materialise ``rows`` and measure their groups."""
@@ -53,19 +55,15 @@ class Vectors:
         return cls(rows, key, tuple(groups), largest or 0, block_size)
 
 
-def split_copies(vectors: Vectors, keep: int = 1) -> tuple[Vectors, DataFrame]:
+def split_copies(vectors: Vectors, keep: int = 1, compared: Column | str = "values") -> tuple[Vectors, DataFrame]:
     """Keep the ``keep`` smallest keys of every set of equal vectors, so that copies cost no comparisons.
 
     The second result lists the other keys, each with the last kept one of its set as ``stand_in``.
+    Only a 128-bit fingerprint of ``compared`` is shuffled to find the sets.
     """
     key, sets = vectors.key, [*vectors.groups, "fingerprint"]
-    rounded = F.transform("values", lambda value: F.rint(value * _COPY_RESOLUTION) + 0.0)
-    marked = (
-        vectors.rows.select(*vectors.groups, key, rounded.alias("rounded"))
-        .withColumn("fingerprint", F.struct(F.xxhash64("rounded"), F.xxhash64(F.lit(1), "rounded")))
-        .drop("rounded")
-    )
-    marked = materialize(marked)
+    fingerprint = F.struct(F.xxhash64(compared), F.xxhash64(F.lit(1), compared))
+    marked = materialize(vectors.rows.select(*vectors.groups, key, fingerprint.alias("fingerprint")))
     last_kept = top_per_group(marked, sets, [key], keep).where(F.col("place") == keep)
     copies = marked.join(materialize(last_kept.select(*sets, F.col(key).alias("stand_in"))), sets)
     copies = materialize(copies.where(F.col(key) > F.col("stand_in")).select(*vectors.groups, key, "stand_in"))
@@ -106,8 +104,16 @@ def map_tiles(vectors: Vectors, compare: TileFunction, schema: Sequence[str], bo
         .withColumns({"low_block": F.least("block", "other_block"), "high_block": F.greatest("block", "other_block")})
         .drop("other_block")
     )
-    compared = map_groups(tiles, [*vectors.groups, "low_block", "high_block"], compare_blocks, schema)
-    return compared.drop("low_block", "high_block")
+    tile_key = [*vectors.groups, "low_block", "high_block"]
+    if vectors.most_blocks > 1:
+        tiles = spread_tiles(tiles, tile_key, vectors.most_blocks**2)
+    return map_groups(tiles, tile_key, compare_blocks, schema).drop("low_block", "high_block")
+
+
+def spread_tiles(rows: DataFrame, tile_key: Sequence[str], n_tiles: int) -> DataFrame:
+    """Give full tiles about a task each. Spark sizes tasks by bytes and would pile them up."""
+    usual = task_count(rows.sparkSession)
+    return rows.repartition(min(max(n_tiles, usual), 8 * usual), *tile_key)
 
 
 def stripes(n_rows: int) -> Iterator[slice]:
@@ -117,7 +123,7 @@ def stripes(n_rows: int) -> Iterator[slice]:
 
 def _with_block_counts(vectors: Vectors) -> DataFrame:
     rows, groups, size = vectors.rows, list(vectors.groups), vectors.block_size
-    if not groups or vectors.largest_group <= size:
-        return rows.withColumn("n_blocks", F.lit(max(1, math.ceil(vectors.largest_group / size))))
+    if not groups or vectors.most_blocks == 1:
+        return rows.withColumn("n_blocks", F.lit(vectors.most_blocks))
     counts = rows.groupBy(*groups).agg(F.ceil(F.count("*") / size).cast("int").alias("n_blocks"))
     return rows.join(broadcast_if_small(counts.where(F.col("n_blocks") > 1)), groups, "left").fillna({"n_blocks": 1})

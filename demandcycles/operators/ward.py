@@ -110,8 +110,8 @@ def ward_tree(points: Vectors, max_task_points: int = MAX_TASK_POINTS) -> WardTr
     # Passes do not finish in the order of height, so the steps are numbered afterwards.
     order = [F.round(F.col("height") ** 2, _DECIMALS).asc_nulls_last(), F.col("merged_into"), F.col(key)]
     stepped = number_rows(materialize(reduce(DataFrame.unionByName, ended)), groups, order, "step")
-    counts = points.rows.groupBy(*groups).count()
-    counted = stepped.join(materialize(counts), list(groups)) if groups else stepped.withColumn("count", counts.scalar())
+    counts = materialize(points.rows.groupBy(*groups).count())
+    counted = stepped.join(counts, list(groups)) if groups else stepped.withColumn("count", counts.scalar())
     members = counted.withColumns(
         {"clusters_left": (F.col("count") - F.col("step")).cast("int"), "step": F.col("step").cast("int")}
     )
@@ -207,12 +207,12 @@ def _merge_in_task(
 
 
 def _merge_copies(points: Vectors) -> tuple[Vectors, DataFrame]:
-    """Merge equal points at height 0, which would otherwise take one pass per copy.
+    """Merge points that are equal but for rounding at height 0, which would otherwise take one pass per copy.
 
     Returns the distinct points as clusters, and the merges of the copies.
     """
     key, groups = points.key, points.groups
-    distinct, copies = split_copies(points)
+    distinct, copies = split_copies(points, compared=F.transform("values", lambda x: F.round(x, _DECIMALS)))
     counts = copies.groupBy(*groups, F.col("stand_in").alias(key)).count()
     size = F.col("size") + F.coalesce("count", F.lit(0))
     clusters = _singletons(distinct).join(counts, [*groups, key], "left").withColumn("size", size).drop("count")
@@ -284,4 +284,6 @@ def _cut(members: DataFrame, key: str, groups: Sequence[str], cuts: Sequence[int
             "n_members": np.concatenate(sizes),
         }
 
-    return map_groups(members, groups, label, [*declared(members, key), "n_clusters int, cluster_no int, n_members bigint"])
+    return map_groups(
+        members, groups, label, [*declared(members, key), "n_clusters int, cluster_no int, n_members bigint"]
+    )

@@ -15,7 +15,7 @@ from demandcycles.operators.panel import dense_panel, observed_weeks
 from demandcycles.operators.series import weekly_sums
 from demandcycles.operators.similarity import aligned_vectors, best_pattern, silhouettes, varies
 from demandcycles.operators.tiles import Vectors
-from demandcycles.operators.ward import correlation_tree
+from demandcycles.operators.ward import WardTree, correlation_tree
 from demandcycles.runtime import materialize
 
 N_CLUSTERS = 8
@@ -28,12 +28,17 @@ def category_vectors(sums: DataFrame, groups: Sequence[str] = (), keep_constant:
     return Vectors.of(vectors if keep_constant else vectors.where(varies()), CATEGORY, groups)
 
 
+def category_tree(sums: DataFrame, groups: Sequence[str] = ()) -> WardTree:
+    """The merge tree of the categories that are not constant, by Ward's method on correlation distances."""
+    return correlation_tree(category_vectors(sums, groups))
+
+
 def learn_clusters(sums: DataFrame, n_clusters: int = N_CLUSTERS, groups: Sequence[str] = ()) -> DataFrame:
     """A mapping from category to ``cluster_name`` that groups the categories whose demand moves together.
 
     Constant categories are left out. With ``groups``, such as the shop, each is clustered alone.
     """
-    clusters = correlation_tree(category_vectors(sums, groups)).cut(n_clusters)
+    clusters = category_tree(sums, groups).cut(n_clusters)
     return clusters.select(*groups, CATEGORY, cluster_label(F.col("cluster_no")).alias(CLUSTER))
 
 
@@ -42,7 +47,9 @@ def cut_quality(sums: DataFrame, cuts: Sequence[int]) -> DataFrame:
     vectors = category_vectors(sums)
     tree = correlation_tree(vectors).stored()
     clusters = materialize(tree.cut(*cuts))
-    sizes = clusters.groupBy("n_clusters").agg(F.min("n_members").alias("min_size"), F.max("n_members").alias("max_size"))
+    sizes = clusters.groupBy("n_clusters").agg(
+        F.min("n_members").alias("min_size"), F.max("n_members").alias("max_size")
+    )
     scores = silhouettes(vectors, clusters).groupBy("n_clusters").agg(F.avg("silhouette").alias("silhouette"))
     scored = sizes.join(tree.within_squares(*cuts), "n_clusters").join(scores, "n_clusters")
     return scored.where(F.col("n_clusters") < vectors.largest_group)
@@ -78,4 +85,4 @@ def suggest_clusters(sums: DataFrame, mapping: DataFrame) -> DataFrame:
     resembles = best_pattern(panel(unmapped, CATEGORY), CATEGORY, panel(clusters, CLUSTER), CLUSTER, FEATURE)
     sales = unmapped.groupBy(CATEGORY).agg(F.sum("qty_capped").alias("sales"))
     share = F.try_divide("sales", sums.agg(F.sum("qty_capped")).scalar())
-    return sales.withColumn("sales_share", share).join(resembles, CATEGORY)
+    return sales.withColumn("sales_share", share).join(resembles.select(CATEGORY, CLUSTER, "correlation"), CATEGORY)

@@ -1,4 +1,4 @@
-"""Weekly demand summed by category and by cluster: the input of every curve and clustering."""
+"""Weekly demand summed by shop, category and cluster: the input of every curve and clustering."""
 
 from __future__ import annotations
 
@@ -7,15 +7,20 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from demandcycles.columns import CATEGORY, CLUSTER, LEVELS, SALES_AND_STOCK
+from demandcycles.columns import CATEGORY, CLUSTER, LEVELS, SALES_AND_STOCK, SHOP
 from demandcycles.operators.categories import attach_clusters, normalize_categories
-from demandcycles.operators.series import weekly_sums
+from demandcycles.operators.series import finished_mondays, weekly_sums
 
 # Where history starts, by default, for the cluster curves and for learning the clusters.
 CURVES_SINCE = date(2016, 1, 1)
 CLUSTERING_SINCE = date(2018, 1, 1)
 
 
+def shop_sums(demand: DataFrame, run_date: date) -> DataFrame:
+    """Sales and stock per shop and finished week."""
+    return weekly_sums(finished_mondays(demand, run_date), [SHOP], SALES_AND_STOCK)
+
+
 def category_sums(
     demand: DataFrame, rules: DataFrame, keys: Sequence[str] = (), measures: Sequence[str] = SALES_AND_STOCK
 ) -> DataFrame:
@@ -31,7 +36,8 @@ def cluster_sums(
     measures: Sequence[str] = SALES_AND_STOCK,
 ) -> DataFrame:
     """Sums per ``keys``, cluster and week. Categories that ``mapping`` does not list count nowhere."""
-    return weekly_sums(attach_clusters(_categorized(demand, rules, keys, measures), mapping), [*keys, CLUSTER], measures)
+    members = attach_clusters(_categorized(demand, rules, keys, measures), mapping)
+    return weekly_sums(members, [*keys, CLUSTER], measures)
 
 
 def _categorized(demand: DataFrame, rules: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:

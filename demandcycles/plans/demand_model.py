@@ -8,28 +8,28 @@ quarters, each seen only through the sku sales before it.
 
 from __future__ import annotations
 
-from datetime import date
+from collections.abc import Iterable
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandcycles.columns import CATEGORY, CLUSTER, SALES_AND_STOCK, SKU, WEEK
 from demandcycles.functions.measures import sales_per_item
-from demandcycles.functions.vectors import array_mean, array_sum
+from demandcycles.functions.vectors import array_mean
 from demandcycles.functions.weeks import CYCLE, add_weeks, monday_of, mondays, weeks_between
 from demandcycles.operators.categories import attach_clusters
-from demandcycles.operators.series import finished_mondays, history_from, pack_series, weekly_sums
+from demandcycles.operators.series import history_from, pack_series, weekly_sums
 from demandcycles.plans.curves import demand_curves, sparse_curves
-from demandcycles.plans.demand import CURVES_SINCE, category_sums
-from demandcycles.plans.skus import sku_clusters, sku_sales
+from demandcycles.plans.demand import CURVES_SINCE
+from demandcycles.plans.snapshot import Snapshot
 from demandcycles.runtime import broadcast_if_small, materialize
 
 HORIZON = 13
 TRAINING_QUARTERS = 4
 
+# In the order of the model's coefficients.
 FEATURES = (
     "quarter_level",
     "year_level",
@@ -51,34 +51,34 @@ _NOISE_EXPONENT = 1.5
 _MIN_CURVE_SHARE = 0.1
 
 
-def model_inputs(
-    demand: DataFrame, sku_weeks: DataFrame, catalog: DataFrame, rules: DataFrame, mapping: DataFrame, origin: date
-) -> DataFrame:
-    """One row per sku with its sales and its three curves, all from the weeks before the Monday ``origin``."""
-    sums = materialize(category_sums(finished_mondays(demand, origin), rules))
+def model_inputs(snapshot: Snapshot) -> DataFrame:
+    """One row per sku with its sales and its three curves. The ``origin`` is the Monday of the run date."""
+    origin, sums = monday_of(snapshot.run_date), materialize(snapshot.category_sums())
     first, last = monday_of(origin, -_CURVE_HISTORY), monday_of(origin, HORIZON - 1)
 
-    def as_arrays(curves: DataFrame, keys: list[str], name: str) -> DataFrame:
+    def as_arrays(curves: DataFrame, key: str, name: str) -> DataFrame:
         covered = curves.where(F.col(WEEK).between(first, last)).withColumn(name, F.greatest("seasonality", F.lit(0.0)))
-        return pack_series(covered, keys, name, mondays(first, last)).select(*keys, F.col("values").alias(name))
-
-    by_cluster = weekly_sums(attach_clusters(history_from(sums, CURVES_SINCE), mapping), [CLUSTER], SALES_AND_STOCK)
-    total = as_arrays(_level_plus_season(weekly_sums(sums, [], SALES_AND_STOCK), []), [], "total_curve")
-    categories = as_arrays(_level_plus_season(sums, [CATEGORY]), [CATEGORY], "category_curve")
-    clusters = as_arrays(demand_curves(by_cluster, [CLUSTER], fit="grid").rows, [CLUSTER], "cluster_curve")
+        packed = pack_series(covered, [key], name, mondays(first, last))
+        return broadcast_if_small(packed.select(key, F.col("values").alias(name)))
+
+    members = attach_clusters(history_from(sums, CURVES_SINCE), snapshot.cluster_map)
+    by_cluster = weekly_sums(members, [CLUSTER], SALES_AND_STOCK)
+    clusters = as_arrays(demand_curves(by_cluster, [CLUSTER], fit="grid").rows, CLUSTER, "cluster_curve")
+    categories = as_arrays(_level_plus_season(sums), CATEGORY, "category_curve")
+    total = categories.where(F.col(CATEGORY).isNull()).select("category_curve")
     return (
-        pack_series(sku_sales(sku_weeks, origin), [SKU], "qty")
-        .join(sku_clusters(catalog, rules, mapping), SKU, "left")
-        .join(broadcast_if_small(categories), CATEGORY, "left")
-        .join(broadcast_if_small(clusters), CLUSTER, "left")
+        snapshot.packed_sku_series()
+        .join(snapshot.sku_clusters(), SKU, "left")
+        .join(categories, CATEGORY, "left")
+        .join(clusters, CLUSTER, "left")
         .withColumns({"total_curve": total.scalar(), "origin": F.lit(origin)})
     )
 
 
-def train(inputs: DataFrame) -> PipelineModel:
+def train(inputs: DataFrame) -> LinearRegressionModel:
     """Fit the blend on the last quarters of :func:`model_inputs`."""
-    examples = _examples(inputs, range(1, TRAINING_QUARTERS + 1))
     size = 1 + sum(F.col(name) for name in FEATURES) / len(FEATURES)
+    examples = _examples(inputs, range(1, TRAINING_QUARTERS + 1))
     weighted = examples.select(*FEATURES, "actual", (size**-_NOISE_EXPONENT).alias("weight"))
 
     # A weak prior towards the plain average keeps the fit defined when features coincide.
@@ -88,78 +88,92 @@ def train(inputs: DataFrame) -> PipelineModel:
         F.lit(1.0).alias("weight"),
     )
     blend = LinearRegression(labelCol="actual", weightCol="weight", fitIntercept=False, solver="normal")
-    pipeline = Pipeline(stages=[VectorAssembler(inputCols=list(FEATURES), outputCol="features"), blend])
-    return pipeline.fit(materialize(weighted).unionByName(prior))
+    return blend.fit(_with_feature_vector(materialize(weighted).unionByName(prior)))
 
 
-def predict(model: PipelineModel, inputs: DataFrame) -> DataFrame:
+def predict(model: LinearRegressionModel, inputs: DataFrame) -> DataFrame:
     """The ``forecast`` for the quarter from the origin, for the skus that had a row the week before it."""
-    forecast = F.greatest("prediction", F.lit(0.0)).alias("forecast")
-    return model.transform(_examples(inputs, [0])).select(SKU, WEEK, forecast)
+    predicted = model.transform(_with_feature_vector(_examples(inputs, [0])))
+    return predicted.select(SKU, WEEK, F.greatest("prediction", F.lit(0.0)).alias("forecast"))
+
+
+def _with_feature_vector(examples: DataFrame) -> DataFrame:
+    return examples.withColumn("features", array_to_vector(F.array(*FEATURES)))
 
 
-def _level_plus_season(sums: DataFrame, keys: list[str]) -> DataFrame:
-    """The additive seasonal curve on top of the series' mean, so that its ratios mean something."""
+def _level_plus_season(sums: DataFrame) -> DataFrame:
+    """Each category's seasonal curve on top of its mean, so that ratios make sense; the chain's has a null key."""
+    total = weekly_sums(sums, [], SALES_AND_STOCK)
+    series = sums.unionByName(total, allowMissingColumns=True)
     span = weeks_between(F.min(WEEK), F.max(WEEK)) + 1
-    levels = sums.groupBy(*keys).agg((F.sum(sales_per_item()) / span).alias("level"))
-    curves = sparse_curves(sums, keys)
-    levelled = curves.join(levels, keys) if keys else curves.withColumn("level", levels.scalar())
+    levels = series.groupBy(F.col(CATEGORY).alias("of_category")).agg((F.sum(sales_per_item()) / span).alias("level"))
+    levelled = sparse_curves(series, [CATEGORY]).join(levels, F.col(CATEGORY).eqNullSafe(F.col("of_category")))
     return levelled.withColumn("seasonality", F.col("level") + F.col("smooth_seasonality"))
 
 
-def _examples(inputs: DataFrame, quarters_back: range | list[int]) -> DataFrame:
+def _examples(inputs: DataFrame, quarters_back: Iterable[int]) -> DataFrame:
     """Features and ``actual`` for every week of these quarters, for the skus on sale when each began."""
-    age, step, weeks_back = F.col("age"), F.col("step"), F.col("weeks_back")
-    n_years = F.floor(age / CYCLE).cast("int")
+    step, weeks_back = F.col("step"), F.col("weeks_back")
+
+    def shaped(curve: str, scale: str, fallback: Column) -> Column:
+        return F.coalesce(F.col(scale) * F.get(curve, _CURVE_HISTORY - weeks_back + step), fallback)
+
+    def own(offset: int) -> Column:
+        return F.col("own_scale") * F.get("own_pattern", step + 1 + offset)
+
+    by_total = shaped("total_curve", "total_scale", F.col("year_level"))
+    by_category = shaped("category_curve", "category_scale", by_total)
+    weeks = _quarter_starts(inputs, quarters_back).withColumn("step", F.explode(F.lit(list(range(HORIZON)))))
+    return weeks.select(
+        SKU,
+        add_weeks("origin", step - weeks_back).alias(WEEK),
+        F.coalesce(F.get("values", F.col("age") + step), F.lit(0.0)).alias("actual"),
+        "quarter_level",
+        "year_level",
+        by_total.alias("by_total"),
+        by_category.alias("by_category"),
+        shaped("cluster_curve", "cluster_scale", by_category).alias("by_cluster"),
+        shaped("cluster_curve", "late_scale", by_category).alias("by_cluster_lately"),
+        F.coalesce(own(0), by_category).alias("own_week"),
+        F.coalesce((own(-1) + own(1)) / 2, by_category).alias("own_adjacent_weeks"),
+    )
+
+
+def _quarter_starts(inputs: DataFrame, quarters_back: Iterable[int]) -> DataFrame:
+    """What is known of a sku when a quarter begins: its ``age``, its levels, and how it scales each curve.
+
+    ``own_pattern`` is its mean over earlier years for the quarter's weeks and one more at either end.
+    """
+    age, n_years = F.col("age"), F.floor(F.col("age") / CYCLE).cast("int")
 
     def sales_mean(weeks: Column | int) -> Column:
         span = F.least(F.lit(weeks), age)
         return F.greatest(array_mean(F.slice("values", age - span + 1, span)), F.lit(0.0))
 
     def curve_mean(curve: str, weeks: Column) -> Column:
-        return array_mean(F.slice(curve, _CURVE_HISTORY - weeks_back - weeks + 1, weeks))
+        return array_mean(F.slice(curve, _CURVE_HISTORY - F.col("weeks_back") - weeks + 1, weeks))
 
-    def scale(curve: str, weeks: int) -> Column:
+    def scale(level: str, curve: str, weeks: int) -> Column:
         floor = _MIN_CURVE_SHARE * curve_mean(curve, F.lit(CYCLE))
-        return F.try_divide(sales_mean(weeks), F.greatest(curve_mean(curve, F.least(F.lit(weeks), age)), floor))
-
-    def shaped(curve: str, scale_name: str, fallback: Column) -> Column:
-        return F.coalesce(F.col(scale_name) * F.get(curve, _CURVE_HISTORY - weeks_back + step), fallback)
+        return F.try_divide(level, F.greatest(curve_mean(curve, F.least(F.lit(weeks), age)), floor))
 
-    def own_pattern(offset: int) -> Column:
-        first = age - CYCLE * n_years + F.pmod(step + offset, F.lit(CYCLE))
-        same_weeks = F.transform(F.sequence(first, age - 1, F.lit(CYCLE)), lambda week: F.get("values", week))
-        return F.col("own_scale") * F.greatest(array_sum(same_weeks), F.lit(0.0)) / n_years
+    def same_week_mean(step: Column) -> Column:
+        weeks = F.sequence(age - CYCLE * n_years + F.pmod(step, F.lit(CYCLE)), age - 1, F.lit(CYCLE))
+        return F.greatest(array_mean(F.transform(weeks, lambda week: F.get("values", week))), F.lit(0.0))
 
-    starts = (
+    return (
         inputs.withColumn("weeks_back", F.explode(F.lit([quarter * HORIZON for quarter in quarters_back])))
-        .withColumn("age", weeks_between("first_week", "origin") - weeks_back)
+        .withColumn("age", weeks_between("first_week", "origin") - F.col("weeks_back"))
         .where(age.between(1, F.size("values")))
+        .withColumns({"quarter_level": sales_mean(HORIZON), "year_level": sales_mean(CYCLE)})
         .withColumns(
             {
-                "quarter_level": sales_mean(HORIZON),
-                "year_level": sales_mean(CYCLE),
-                "total_scale": scale("total_curve", CYCLE),
-                "category_scale": scale("category_curve", CYCLE),
-                "cluster_scale": scale("cluster_curve", CYCLE),
-                "late_scale": scale("cluster_curve", HORIZON),
-                "own_scale": F.try_divide(sales_mean(CYCLE), sales_mean(CYCLE * n_years)),
+                "total_scale": scale("year_level", "total_curve", CYCLE),
+                "category_scale": scale("year_level", "category_curve", CYCLE),
+                "cluster_scale": scale("year_level", "cluster_curve", CYCLE),
+                "late_scale": scale("quarter_level", "cluster_curve", HORIZON),
+                "own_scale": F.try_divide("year_level", sales_mean(CYCLE * n_years)),
+                "own_pattern": F.when(n_years > 0, F.transform(F.sequence(F.lit(-1), F.lit(HORIZON)), same_week_mean)),
             }
         )
     )
-    by_total = shaped("total_curve", "total_scale", F.col("year_level"))
-    by_category = shaped("category_curve", "category_scale", by_total)
-    has_pattern = F.col("own_scale").isNotNull()
-    return starts.withColumn("step", F.explode(F.lit(list(range(HORIZON))))).select(
-        SKU,
-        add_weeks("origin", step - weeks_back).alias(WEEK),
-        F.coalesce(F.get("values", age + step), F.lit(0.0)).alias("actual"),
-        "quarter_level",
-        "year_level",
-        by_total.alias("by_total"),
-        by_category.alias("by_category"),
-        shaped("cluster_curve", "cluster_scale", by_category).alias("by_cluster"),
-        shaped("cluster_curve", "late_scale", by_category).alias("by_cluster_lately"),
-        F.when(has_pattern, own_pattern(0)).otherwise(by_category).alias("own_week"),
-        F.when(has_pattern, (own_pattern(-1) + own_pattern(1)) / 2).otherwise(by_category).alias("own_adjacent_weeks"),
-    )

@@ -47,7 +47,9 @@ def store_typed(rows: DataFrame, table: Table, quarantine: Table) -> None:
 def quality_report(demand: DataFrame, run_date: date) -> DataFrame:
     """Per shop, the rows that a refresh on ``run_date`` would lose, count twice or be distorted by."""
     is_late = F.datediff(F.to_date("loaded_at"), WEEK) >= LATE_AFTER_DAYS
-    distinct = demand.groupBy(*DEMAND_FIGURES.names).agg(F.count("*").alias("copies"), F.count_if(is_late).alias("late"))
+    distinct = demand.groupBy(*DEMAND_FIGURES.names).agg(
+        F.count("*").alias("copies"), F.count_if(is_late).alias("late")
+    )
 
     def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("copies")).otherwise(0))

@@ -120,8 +120,9 @@ def refresh(
     if CLUSTERS in settings.curves:
         results[CLUSTERS] = _cluster_curves(sums, rules, cluster_map, settings), targets.clusters
 
-    rejections = [_labelled(curve, curves.rejected) for curve, (curves, _) in results.items()]
-    targets.rejections.replace(reduce(DataFrame.unionByName, rejections).withColumn("run_date", F.lit(settings.run_date)))
+    reports = [_labelled(curve, curves.rejected) for curve, (curves, _) in results.items()]
+    rejections = reduce(DataFrame.unionByName, reports)
+    targets.rejections.replace(rejections.withColumn("run_date", F.lit(settings.run_date)))
     for curve, (curves, table) in results.items():
         rows = curves.rows.drop("is_future").withColumnRenamed(CLUSTER, targets.cluster_column)
         publish(to_storage_types(rows), table)

@@ -47,7 +47,8 @@ def merge_restatements(table: FolderTable, restatements: DataFrame) -> None:
     winners = materialize(latest_restatements(restatements).drop("n_versions"))
     restated = table.read(table.partitions_of(winners)).where(F.col("restatement_id").isNotNull())
     stored, offered = (F.struct(*[f"{side}.{name}" for name in _PRECEDENCE]) for side in ("stored", "changed"))
-    news = winners.alias("changed").join(restated.alias("stored"), [*same_key(FIGURE_KEY), stored >= offered], "left_anti")
+    is_outdated = [*same_key(FIGURE_KEY), stored >= offered]
+    news = winners.alias("changed").join(restated.alias("stored"), is_outdated, "left_anti")
     upsert(table, materialize(news), FIGURE_KEY)
 
 

@@ -12,7 +12,15 @@ from demandcycles.columns import CATEGORY, CLUSTER, LEVELS, SKU, WEEK
 from demandcycles.functions.measures import finite_or_null, finite_or_zero, log_scale
 from demandcycles.functions.weeks import CYCLE, monday_of, mondays, week_start
 from demandcycles.operators.categories import attach_clusters, normalize_categories
-from demandcycles.operators.series import complete_weeks, finished_mondays, pack_series, weekly_sums
+from demandcycles.operators.series import (
+    complete_weeks,
+    fill_week_gaps,
+    finished_mondays,
+    fold_history,
+    history_from,
+    pack_series,
+    weekly_sums,
+)
 from demandcycles.operators.similarity import varies
 from demandcycles.runtime import broadcast_if_small, task_count
 
@@ -31,6 +39,12 @@ def sku_sales(sku_weeks: DataFrame, run_date: date, since: date | None = None) -
     return weekly_sums(finished_mondays(sku_weeks, run_date, since), [SKU], ["qty"])
 
 
+def recent_series(sku_weeks: DataFrame, run_date: date, since: date) -> DataFrame:
+    """The part of each sku's gap-free series from the Monday ``since`` on, even if that begins in a gap."""
+    sales = weekly_sums(fold_history(finished_mondays(sku_weeks, run_date), since), [SKU], ["qty"])
+    return history_from(fill_week_gaps(sales, [SKU], ["qty"]), since)
+
+
 def log_units() -> Column:
     """ln(1 + qty), or 0 where returns make that undefined."""
     return F.coalesce(log_scale(F.col("qty")), F.lit(0.0))
@@ -86,7 +100,9 @@ def curve_feed(skus: DataFrame, total: DataFrame, cluster_curves: DataFrame, run
     )
 
 
-def scaled_cluster_forecast(sku_weeks: DataFrame, skus: DataFrame, cluster_curves: DataFrame, run_date: date) -> DataFrame:
+def scaled_cluster_forecast(
+    sku_weeks: DataFrame, skus: DataFrame, cluster_curves: DataFrame, run_date: date
+) -> DataFrame:
     """A year's forecast for each mapped sku: its cluster's curve times the sku's own ``factor``.
 
     The factor is the sku's sales over the curve's, in last year's weeks with stock. One such week is

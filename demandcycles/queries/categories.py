@@ -4,18 +4,17 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandcycles.columns import CATEGORY, CLUSTER, LEVELS, MEASURES, SALES_AND_STOCK, SHOP, SKU, WEEK
 from demandcycles.functions import names
 from demandcycles.functions.measures import demand_feature, sales_per_item
 from demandcycles.operators import categories, panel
-from demandcycles.operators.series import finished_mondays
 from demandcycles.plans.clusters import FEATURE
-from demandcycles.plans.demand import CLUSTERING_SINCE, category_sums, cluster_sums
+from demandcycles.plans.demand import CLUSTERING_SINCE, category_sums
 from demandcycles.plans.ingest import plain_figures
-from demandcycles.plans.skus import sku_categories
+from demandcycles.plans.snapshot import Snapshot
 from demandcycles.queries import RUN_DATE
 from demandcycles.runtime import materialize
 from demandcycles.sources.folder_table import FolderTable
@@ -27,14 +26,14 @@ SPARSE_MARKER = "Advent"
 
 def category_key(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every pair of levels that occurs, with its plain key and row count; different pairs may share a key."""
-    pairs = Warehouse(spark, sf_dir).weekly_demand().groupBy(*LEVELS).agg(F.count("*").alias("n_rows"))
+    pairs = Warehouse(spark, sf_dir).weekly_demand.groupBy(*LEVELS).agg(F.count("*").alias("n_rows"))
     return pairs.select(*LEVELS, names.category_key(*LEVELS).alias("plain_key"), "n_rows")
 
 
 def normalize_categories(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every demand row, whatever its week, with the one category key that its levels and the rules give."""
     warehouse = Warehouse(spark, sf_dir)
-    rows = categories.normalize_categories(plain_figures(warehouse.weekly_demand()), warehouse.recode_rules())
+    rows = categories.normalize_categories(plain_figures(warehouse.weekly_demand), warehouse.recode_rules)
     return rows.select(SHOP, WEEK, *LEVELS, CATEGORY, *MEASURES)
 
 
@@ -42,23 +41,23 @@ def recode_by_rules(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every catalogued sku with its plain key and the category that the rules make of it."""
     warehouse = Warehouse(spark, sf_dir)
     plain_key = names.category_key(*LEVELS)
-    skus = warehouse.sku_catalog().select(SKU, plain_key.alias("plain_key"), plain_key.alias(CATEGORY))
-    return categories.recode_by_rules(skus, warehouse.recode_rules())
+    skus = warehouse.sku_catalog.select(SKU, plain_key.alias("plain_key"), plain_key.alias(CATEGORY))
+    return categories.recode_by_rules(skus, warehouse.recode_rules)
 
 
 def recode_rule_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What each rule catches among all demand rows, and how much of that no higher rule takes away."""
     warehouse = Warehouse(spark, sf_dir)
-    return categories.audit_rules(warehouse.weekly_demand(), warehouse.recode_rules())
+    return categories.audit_rules(warehouse.weekly_demand, warehouse.recode_rules)
 
 
 def static_category_clusters(spark: SparkSession, sf_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """The categories that occur and that the lookup lists, with their cluster, their weeks and their row count."""
-    warehouse = Warehouse(spark, sf_dir)
-    rows = finished_mondays(warehouse.weekly_demand(), run_date).withColumn("n_rows", F.lit(1))
-    weeks = category_sums(rows, warehouse.recode_rules(), measures=["n_rows"])
+    snapshot = Snapshot(spark, sf_dir, run_date)
+    rows = snapshot.finished_demand().withColumn("n_rows", F.lit(1))
+    weeks = category_sums(rows, snapshot.recode_rules, measures=["n_rows"])
     return (
-        categories.attach_clusters(weeks, warehouse.cluster_map())
+        categories.attach_clusters(weeks, snapshot.cluster_map)
         .groupBy(CATEGORY, CLUSTER)
         .agg(F.min(WEEK).alias("first_week"), F.max(WEEK).alias("last_week"), F.sum("n_rows").alias("n_rows"))
     )
@@ -67,62 +66,61 @@ def static_category_clusters(spark: SparkSession, sf_dir: str, *, run_date: date
 def static_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The hand-kept cluster of every sku whose category the lookup lists."""
     warehouse = Warehouse(spark, sf_dir)
-    skus = sku_categories(warehouse.sku_catalog(), warehouse.recode_rules())
-    return categories.attach_clusters(skus, warehouse.cluster_map()).select(SKU, CATEGORY, CLUSTER)
+    skus = categories.normalize_categories(warehouse.sku_catalog, warehouse.recode_rules)
+    return categories.attach_clusters(skus, warehouse.cluster_map).select(SKU, CATEGORY, CLUSTER)
 
 
 def attach_clusters(spark: SparkSession, sf_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """The demand rows behind each hand-kept cluster, for drilling down from its curve."""
-    warehouse = Warehouse(spark, sf_dir)
-    rows = plain_figures(finished_mondays(warehouse.weekly_demand(), run_date))
-    rows = categories.normalize_categories(rows, warehouse.recode_rules())
-    return categories.attach_clusters(rows, warehouse.cluster_map()).select(CLUSTER, CATEGORY, SHOP, WEEK, *MEASURES)
+    snapshot = Snapshot(spark, sf_dir, run_date)
+    rows = categories.normalize_categories(plain_figures(snapshot.finished_demand()), snapshot.recode_rules)
+    return categories.attach_clusters(rows, snapshot.cluster_map).select(CLUSTER, CATEGORY, SHOP, WEEK, *MEASURES)
 
 
 def distinct_keys(spark: SparkSession, sf_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """Each shop's range: the distinct categories it has reported, with their cluster or null."""
-    warehouse = Warehouse(spark, sf_dir)
-    pairs = finished_mondays(warehouse.weekly_demand(), run_date).select(SHOP, *LEVELS).distinct()
-    ranges = categories.normalize_categories(pairs, warehouse.recode_rules()).select(SHOP, CATEGORY).distinct()
-    return categories.attach_clusters(ranges, warehouse.cluster_map(), keep_unmapped=True).select(SHOP, CATEGORY, CLUSTER)
+    snapshot = Snapshot(spark, sf_dir, run_date)
+    pairs = snapshot.finished_demand().select(SHOP, *LEVELS).distinct()
+    ranges = categories.normalize_categories(pairs, snapshot.recode_rules).select(SHOP, CATEGORY).distinct()
+    return categories.attach_clusters(ranges, snapshot.cluster_map, keep_unmapped=True).select(SHOP, CATEGORY, CLUSTER)
 
 
 def keys_matching(spark: SparkSession, sf_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """When each shop carried each Advent category: the first and last week of every year's season."""
-    sparse = _shop_category_sums(spark, sf_dir, run_date).where(F.col(CATEGORY).contains(SPARSE_MARKER))
+    sparse = Snapshot(spark, sf_dir, run_date).category_sums(SHOP).where(_is_sparse())
     seasons = sparse.groupBy(SHOP, CATEGORY, F.year(WEEK).alias("week_year"))
     return seasons.agg(F.min(WEEK).alias("first_week"), F.max(WEEK).alias("last_week"), F.count("*").alias("n_weeks"))
 
 
 def week_key_grid(spark: SparkSession, sf_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """A planning grid: every week that the chain has seen, for each shop and Advent category it carries."""
-    present = materialize(_shop_category_sums(spark, sf_dir, run_date).select(SHOP, CATEGORY, WEEK))
-    sparse = present.where(F.col(CATEGORY).contains(SPARSE_MARKER))
-    return panel.week_key_grid(sparse, [SHOP, CATEGORY], panel.observed_weeks(present))
+    snapshot = Snapshot(spark, sf_dir, run_date)
+    rows = categories.normalize_categories(snapshot.finished_demand(), snapshot.recode_rules)
+    return panel.week_key_grid(rows.where(_is_sparse()), [SHOP, CATEGORY], panel.observed_weeks(rows))
 
 
 def pad_sparse_keys(spark: SparkSession, sf_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
-    """Each shop's Advent categories alone, as all-year series with zeros in the weeks they were not stocked."""
-    return merge_padded(spark, sf_dir, run_date=run_date).where(F.col(CATEGORY).contains(SPARSE_MARKER))
+    """The skus of Advent categories as all-year series, with zeros in every other week that the sku feed has."""
+    snapshot = Snapshot(spark, sf_dir, run_date)
+    sales = materialize(snapshot.sku_sales().join(snapshot.sku_categories().where(_is_sparse()), SKU, "left_semi"))
+    return panel.pad_series(sales, [SKU], ["qty"], calendar=panel.observed_weeks(snapshot.sku_sales()))
 
 
 def merge_padded(spark: SparkSession, sf_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """Sales and stock per shop, category and week, with the zero rows of the Advent categories merged in."""
-    sums = materialize(_shop_category_sums(spark, sf_dir, run_date))
-    return panel.pad_series(sums, [SHOP, CATEGORY], SALES_AND_STOCK, only=F.col(CATEGORY).contains(SPARSE_MARKER))
+    sums = materialize(Snapshot(spark, sf_dir, run_date).category_sums(SHOP))
+    return panel.pad_series(sums, [SHOP, CATEGORY], SALES_AND_STOCK, only=_is_sparse())
 
 
 def pad_sparse_categories(spark: SparkSession, sf_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """The chain's sums per category and week, with zero rows for Advent categories in every other week seen."""
-    warehouse = Warehouse(spark, sf_dir)
-    rows = finished_mondays(warehouse.weekly_demand(), run_date)
-    sums = materialize(category_sums(rows, warehouse.recode_rules(), measures=MEASURES))
-    return panel.pad_series(sums, [CATEGORY], MEASURES, only=F.col(CATEGORY).contains(SPARSE_MARKER))
+    sums = materialize(Snapshot(spark, sf_dir, run_date).category_sums(measures=MEASURES))
+    return panel.pad_series(sums, [CATEGORY], MEASURES, only=_is_sparse())
 
 
 def category_feature_panel(spark: SparkSession, sf_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """The dense panel that clustering works on: log sales per item by category and week, with its z-score."""
-    features = _category_features(spark, sf_dir, run_date)
+    features = _category_features(Snapshot(spark, sf_dir, run_date))
     dense = panel.dense_panel(features, [CATEGORY], FEATURE, panel.observed_weeks(features))
     return dense.withColumn("z_score", panel.z_score([CATEGORY], FEATURE))
 
@@ -130,7 +128,7 @@ def category_feature_panel(spark: SparkSession, sf_dir: str, *, run_date: date =
 def category_week_matrix(spark: SparkSession, sf_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """Store log sales per item with one column per category, and a legend; ``cells`` lists them in key order."""
     matrix, legend = FolderTable.fresh(spark, "category_matrix"), FolderTable.fresh(spark, "category_matrix_legend")
-    wide, columns = panel.pivot_panel(_category_features(spark, sf_dir, run_date), CATEGORY, FEATURE)
+    wide, columns = panel.pivot_panel(_category_features(Snapshot(spark, sf_dir, run_date)), CATEGORY, FEATURE)
     legend.replace(columns)
     matrix.replace(wide)
     stored = matrix.read()
@@ -139,19 +137,15 @@ def category_week_matrix(spark: SparkSession, sf_dir: str, *, run_date: date = R
 
 def pivot_panel(spark: SparkSession, sf_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """Weekly sales per item with one column per hand-kept cluster, for a spreadsheet; 0 where undefined."""
-    warehouse = Warehouse(spark, sf_dir)
-    rows = finished_mondays(warehouse.weekly_demand(), run_date)
-    sums = cluster_sums(rows, warehouse.recode_rules(), warehouse.cluster_map())
-    wide, legend = panel.pivot_panel(materialize(sums.withColumn("sales_norm", sales_per_item())), CLUSTER, "sales_norm")
+    ratios = materialize(Snapshot(spark, sf_dir, run_date).cluster_sums().withColumn("sales_norm", sales_per_item()))
+    wide, legend = panel.pivot_panel(ratios, CLUSTER, "sales_norm")
     return wide.toDF(WEEK, *[column[CLUSTER] for column in legend.collect()])
 
 
-def _shop_category_sums(spark: SparkSession, sf_dir: str, run_date: date) -> DataFrame:
-    warehouse = Warehouse(spark, sf_dir)
-    return category_sums(finished_mondays(warehouse.weekly_demand(), run_date), warehouse.recode_rules(), [SHOP])
+def _is_sparse() -> Column:
+    return F.col(CATEGORY).contains(SPARSE_MARKER)
 
 
-def _category_features(spark: SparkSession, sf_dir: str, run_date: date) -> DataFrame:
-    warehouse = Warehouse(spark, sf_dir)
-    rows = finished_mondays(warehouse.weekly_demand(), run_date, CLUSTERING_SINCE)
-    return materialize(category_sums(rows, warehouse.recode_rules()).select(CATEGORY, WEEK, demand_feature().alias(FEATURE)))
+def _category_features(snapshot: Snapshot) -> DataFrame:
+    sums = snapshot.category_sums(since=CLUSTERING_SINCE)
+    return materialize(sums.select(CATEGORY, WEEK, demand_feature().alias(FEATURE)))

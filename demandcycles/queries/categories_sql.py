@@ -1,6 +1,6 @@
 """The results of :mod:`demandcycles.queries.categories`, in DuckDB's SQL."""
 
-from demandcycles.queries.shared_sql import CATEGORY_PANEL, DEMAND, FIGURES, MEASURE_SUMS, SKUS
+from demandcycles.queries.shared_sql import CATEGORY_PANEL, DEMAND, FIGURES, MEASURE_SUMS, SKU_ROWS, SKUS
 
 _IS_SPARSE = "contains(category_level, 'Advent')"
 
@@ -51,7 +51,13 @@ SELECT shop_id, category_level, begin_of_week, coalesce(sum(sales), 0) AS qty_ca
     coalesce(sum(stock), 0)::BIGINT AS num_instock_items, count(week) = 0 AS is_padding
 FROM finished FULL JOIN ({WEEK_KEY_GRID}) USING (shop_id, category_level, begin_of_week) GROUP BY ALL"""
 
-PAD_SPARSE_KEYS = f"FROM ({MERGE_PADDED}) WHERE {_IS_SPARSE}"
+PAD_SPARSE_KEYS = f"""
+WITH {SKU_ROWS}, {SKUS},
+grid AS (
+    FROM (SELECT DISTINCT sku_id FROM sku_rows JOIN skus USING (sku_id) WHERE {_IS_SPARSE}),
+        (SELECT DISTINCT week FROM sku_rows))
+SELECT sku_id, week AS begin_of_week, coalesce(sum(units), 0) AS qty, count(units) = 0 AS is_padding
+FROM grid LEFT JOIN sku_rows USING (sku_id, week) GROUP BY sku_id, week"""
 
 PAD_SPARSE_CATEGORIES = f"""
 WITH {DEMAND},

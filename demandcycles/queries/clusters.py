@@ -10,12 +10,11 @@ from pyspark.sql import functions as F
 from demandcycles.columns import CATEGORY, CLUSTER, SHOP
 from demandcycles.functions import measures, names
 from demandcycles.operators.categories import attach_clusters
-from demandcycles.operators.series import finished_mondays
 from demandcycles.operators.similarity import correlation_pairs, top_correlated
-from demandcycles.operators.ward import correlation_tree
 from demandcycles.plans import clusters
-from demandcycles.plans.demand import CLUSTERING_SINCE, category_sums
-from demandcycles.plans.shops import seasonal_types, shop_sums
+from demandcycles.plans.demand import CLUSTERING_SINCE
+from demandcycles.plans.shops import seasonal_types
+from demandcycles.plans.snapshot import Snapshot
 from demandcycles.queries import RUN_DATE
 from demandcycles.runtime import materialize
 from demandcycles.sources.warehouse import Warehouse
@@ -33,8 +32,8 @@ def shop_category_clusters(spark: SparkSession, sf_dir: str, *, run_date: date =
 
 def cluster_categories(spark: SparkSession, sf_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """Every category with its hand-kept and its learned cluster side by side; null where it has none."""
-    sums = materialize(_recent_sums(spark, sf_dir, run_date))
-    listed = attach_clusters(sums.select(CATEGORY).distinct(), Warehouse(spark, sf_dir).cluster_map(), keep_unmapped=True)
+    sums, lookup = materialize(_recent_sums(spark, sf_dir, run_date)), Warehouse(spark, sf_dir).cluster_map
+    listed = attach_clusters(sums.select(CATEGORY).distinct(), lookup, keep_unmapped=True)
     learned = clusters.learn_clusters(sums).withColumnRenamed(CLUSTER, "learned_cluster")
     return listed.withColumnRenamed(CLUSTER, "static_cluster").join(learned, CATEGORY, "left")
 
@@ -61,22 +60,22 @@ def correlation_distance(spark: SparkSession, sf_dir: str, *, run_date: date = R
 
 def ward_merge_tree(spark: SparkSession, sf_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """The full merge tree of the categories, from which any number of clusters can be cut."""
-    return correlation_tree(clusters.category_vectors(_recent_sums(spark, sf_dir, run_date))).merges()
+    return clusters.category_tree(_recent_sums(spark, sf_dir, run_date)).merges()
 
 
 def ward_linkage(spark: SparkSession, sf_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """The merge tree of every shop's own categories."""
-    return correlation_tree(clusters.category_vectors(_recent_sums(spark, sf_dir, run_date, SHOP), [SHOP])).merges()
+    return clusters.category_tree(_recent_sums(spark, sf_dir, run_date, SHOP), [SHOP]).merges()
 
 
 def ward_clusters(spark: SparkSession, sf_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """A nested grouping of the categories into 4, 8 and 16 clusters, all cut from one tree."""
-    return correlation_tree(clusters.category_vectors(_recent_sums(spark, sf_dir, run_date))).cut(4, 8, 16)
+    return clusters.category_tree(_recent_sums(spark, sf_dir, run_date)).cut(4, 8, 16)
 
 
 def cluster_label(spark: SparkSession, sf_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """A legend of the learned clusters: the name each is published under, its first category and its size."""
-    members = correlation_tree(clusters.category_vectors(_recent_sums(spark, sf_dir, run_date))).cut(clusters.N_CLUSTERS)
+    members = clusters.category_tree(_recent_sums(spark, sf_dir, run_date)).cut(clusters.N_CLUSTERS)
     named = members.groupBy(names.cluster_label(F.col("cluster_no")).alias(CLUSTER))
     return named.agg(F.min(CATEGORY).alias("first_category"), F.count("*").alias("n_members"))
 
@@ -89,20 +88,18 @@ def ward_cut_quality(spark: SparkSession, sf_dir: str, *, run_date: date = RUN_D
 def cluster_mapping_drift(spark: SparkSession, sf_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """How the hand-kept clusters overlap with freshly learned ones, to see where the lookup has gone stale."""
     learned = learned_category_clusters(spark, sf_dir, run_date=run_date)
-    return clusters.mapping_drift(Warehouse(spark, sf_dir).cluster_map(), learned)
+    return clusters.mapping_drift(Warehouse(spark, sf_dir).cluster_map, learned)
 
 
 def unmapped_category_suggestions(spark: SparkSession, sf_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """The categories that the hand-kept lookup drops, with their sales and the cluster they resemble most."""
-    return clusters.suggest_clusters(_recent_sums(spark, sf_dir, run_date), Warehouse(spark, sf_dir).cluster_map())
+    return clusters.suggest_clusters(_recent_sums(spark, sf_dir, run_date), Warehouse(spark, sf_dir).cluster_map)
 
 
 def shop_ward_clusters(spark: SparkSession, sf_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """All shops in eight seasonal types, by Ward's method on the shape of their coming year."""
-    return seasonal_types(shop_sums(Warehouse(spark, sf_dir).weekly_demand(), run_date), run_date, clusters.N_CLUSTERS)
+    return seasonal_types(Snapshot(spark, sf_dir, run_date).shop_sums(), run_date, clusters.N_CLUSTERS)
 
 
 def _recent_sums(spark: SparkSession, sf_dir: str, run_date: date, *keys: str) -> DataFrame:
-    warehouse = Warehouse(spark, sf_dir)
-    rows = finished_mondays(warehouse.weekly_demand(), run_date, CLUSTERING_SINCE)
-    return category_sums(rows, warehouse.recode_rules(), keys)
+    return Snapshot(spark, sf_dir, run_date).category_sums(*keys, since=CLUSTERING_SINCE)

@@ -18,13 +18,15 @@ SERIES_CORRELATION = f"""
 WITH {CATEGORY_PANEL},
 shop_panel AS (
     SELECT shop_id, category_level, week, coalesce(y, 0) AS y
-    FROM (SELECT DISTINCT shop_id, category_level FROM recent) JOIN (SELECT DISTINCT shop_id, week FROM recent) USING (shop_id)
+    FROM (SELECT DISTINCT shop_id, category_level FROM recent)
+    JOIN (SELECT DISTINCT shop_id, week FROM recent) USING (shop_id)
     LEFT JOIN (SELECT shop_id, category_level, week, {FEATURE} AS y FROM recent GROUP BY ALL)
     USING (shop_id, category_level, week)),
 pairs AS (
     SELECT shop_id, a.category_level, b.category_level AS partner, {CORRELATION} AS correlation
     FROM shop_panel a JOIN shop_panel b USING (shop_id, week) WHERE a.category_level <> b.category_level GROUP BY ALL)
-SELECT *, row_number() OVER (PARTITION BY shop_id, category_level ORDER BY round(correlation, 9) DESC, partner)::INT AS place
+SELECT *, row_number() OVER (PARTITION BY shop_id, category_level ORDER BY round(correlation, 9) DESC,
+    partner)::INT AS place
 FROM pairs WHERE correlation IS NOT NULL QUALIFY place <= 3"""
 
 UNMAPPED_CATEGORY_SUGGESTIONS = f"""

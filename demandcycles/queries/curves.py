@@ -14,23 +14,23 @@ from demandcycles.operators import decompose as decomposition
 from demandcycles.operators import series, smooth
 from demandcycles.operators.ranking import top_per_group
 from demandcycles.plans.curves import curves_by_target, demand_curves, sparse_curves, total_curves
-from demandcycles.plans.demand import CURVES_SINCE, category_sums, cluster_sums
-from demandcycles.plans.shops import deseasonalize, shop_sums, store_curves
+from demandcycles.plans.demand import CURVES_SINCE
+from demandcycles.plans.shops import deseasonalize, store_curves
+from demandcycles.plans.snapshot import Snapshot
 from demandcycles.queries import RUN_DATE
 from demandcycles.runtime import materialize
 from demandcycles.sources.folder_table import FolderTable
-from demandcycles.sources.warehouse import Warehouse
 
 
 def total_curve_by_target(spark: SparkSession, sf_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """The total curve of sales, sales per item, their logarithms and stock, each on its own scale."""
-    rows = series.finished_mondays(Warehouse(spark, sf_dir).weekly_demand(), run_date)
-    return curves_by_target(series.weekly_sums(rows, [], SALES_AND_STOCK)).drop("is_future")
+    totals = series.weekly_sums(Snapshot(spark, sf_dir, run_date).finished_demand(), [], SALES_AND_STOCK)
+    return curves_by_target(totals).drop("is_future")
 
 
 def shop_seasonal_curves(spark: SparkSession, sf_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """Store every shop's own seasonal curve; a shop with a broken series is reported and stops no other."""
-    sums = materialize(shop_sums(Warehouse(spark, sf_dir).weekly_demand(), run_date))
+    sums = materialize(Snapshot(spark, sf_dir, run_date).shop_sums())
     table = FolderTable.fresh(spark, "shop_curves")
     store_curves(total_curves(sums, [SHOP]), table, FolderTable.fresh(spark, "rejected_shops"))
     return table.read()
@@ -38,14 +38,12 @@ def shop_seasonal_curves(spark: SparkSession, sf_dir: str, *, run_date: date = R
 
 def deseasonalized_shop_demand(spark: SparkSession, sf_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """Every shop's weekly sales per item less the chain's seasonal curve, so that weeks can be compared."""
-    return deseasonalize(shop_sums(Warehouse(spark, sf_dir).weekly_demand(), run_date))
+    return deseasonalize(Snapshot(spark, sf_dir, run_date).shop_sums())
 
 
 def category_seasonal_curves(spark: SparkSession, sf_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """A seasonal curve for every category, three years ahead, including those stocked only in season."""
-    warehouse = Warehouse(spark, sf_dir)
-    sums = category_sums(series.finished_mondays(warehouse.weekly_demand(), run_date), warehouse.recode_rules())
-    return sparse_curves(sums, [CATEGORY], smooth.CurveShape(years=3))
+    return sparse_curves(Snapshot(spark, sf_dir, run_date).category_sums(), [CATEGORY], smooth.CurveShape(years=3))
 
 
 def category_peak_weeks(spark: SparkSession, sf_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
@@ -64,7 +62,7 @@ def category_peak_weeks(spark: SparkSession, sf_dir: str, *, run_date: date = RU
 
 def shop_cluster_demand_curves(spark: SparkSession, sf_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """Store a Holt-Winters demand curve for every shop and hand-kept cluster, each with a model of its own."""
-    sums = materialize(_cluster_sums(Warehouse(spark, sf_dir), run_date, SHOP))
+    sums = materialize(Snapshot(spark, sf_dir, run_date).cluster_sums(SHOP, since=CURVES_SINCE))
     table = FolderTable.fresh(spark, "shop_cluster_curves")
     store_curves(demand_curves(sums, [SHOP, CLUSTER]), table, FolderTable.fresh(spark, "rejected_shop_clusters"))
     return table.read()
@@ -72,12 +70,13 @@ def shop_cluster_demand_curves(spark: SparkSession, sf_dir: str, *, run_date: da
 
 def cluster_curves_grid(spark: SparkSession, sf_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """Demand curves of the hand-kept clusters that are exactly repeatable, their weights coming from a grid."""
-    return demand_curves(_cluster_sums(Warehouse(spark, sf_dir), run_date), [CLUSTER], fit="grid").rows
+    sums = Snapshot(spark, sf_dir, run_date).cluster_sums(since=CURVES_SINCE)
+    return demand_curves(sums, [CLUSTER], fit="grid").rows
 
 
 def shape_output(spark: SparkSession, sf_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """Next year's demand in units per cluster, laid out for export and stamped with its target and run date."""
-    sums = _cluster_sums(Warehouse(spark, sf_dir), run_date)
+    sums = Snapshot(spark, sf_dir, run_date).cluster_sums(since=CURVES_SINCE)
     curves = demand_curves(sums, [CLUSTER], "log_sales", smooth.CurveShape(years=1), fit="grid").rows
     stamps = [F.lit("log_sales").alias("target"), F.lit(run_date).alias("run_date")]
     return curves.where("is_future").select(WEEK, "seasonality", F.col(CLUSTER).alias("cluster"), *stamps)
@@ -86,7 +85,7 @@ def shape_output(spark: SparkSession, sf_dir: str, *, run_date: date = RUN_DATE)
 def decompose(spark: SparkSession, sf_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """Trend, season and residual of log sales per item for every shop and hand-kept cluster."""
     keys, value = [SHOP, CLUSTER], "log_sales_norm"
-    sums = _cluster_sums(Warehouse(spark, sf_dir), run_date, SHOP).withColumn(value, demand_feature())
+    sums = Snapshot(spark, sf_dir, run_date).cluster_sums(SHOP, since=CURVES_SINCE).withColumn(value, demand_feature())
     parts = decomposition.decompose(series.fill_week_gaps(sums, keys, [value]), keys, value)
     return parts.select(*keys, WEEK, value, "trend", "seasonal", "resid")
 
@@ -106,7 +105,8 @@ def extrapolate_trend(spark: SparkSession, sf_dir: str, *, run_date: date = RUN_
 
 def centered_mean(spark: SparkSession, sf_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """Each shop's weekly sales with their centred means over a month (4 weeks) and a quarter (13 weeks)."""
-    means = {"month_mean": smooth.centered_mean([SHOP], "sales", 4), "quarter_mean": smooth.centered_mean([SHOP], "sales", 13)}
+    windows = {"month_mean": 4, "quarter_mean": 13}
+    means = {name: smooth.centered_mean([SHOP], "sales", window) for name, window in windows.items()}
     return _shop_sales(spark, sf_dir, run_date).withColumns(means)
 
 
@@ -122,12 +122,7 @@ def repeat_cycle(spark: SparkSession, sf_dir: str, *, run_date: date = RUN_DATE)
     return extended.where(F.col("horizon") > 0)
 
 
-def _cluster_sums(warehouse: Warehouse, run_date: date, *keys: str) -> DataFrame:
-    rows = series.finished_mondays(warehouse.weekly_demand(), run_date, CURVES_SINCE)
-    return cluster_sums(rows, warehouse.recode_rules(), warehouse.cluster_map(), keys)
-
-
 def _shop_sales(spark: SparkSession, sf_dir: str, run_date: date) -> DataFrame:
     """Each shop's weekly ``sales``, with 0 for the weeks in which it was shut."""
-    sums = shop_sums(Warehouse(spark, sf_dir).weekly_demand(), run_date).withColumnRenamed("qty_capped", "sales")
+    sums = Snapshot(spark, sf_dir, run_date).shop_sums().withColumnRenamed("qty_capped", "sales")
     return series.fill_week_gaps(sums, [SHOP], ["sales"]).select(SHOP, WEEK, "sales")

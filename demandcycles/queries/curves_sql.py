@@ -18,7 +18,8 @@ TOTAL_CURVE_BY_TARGET = f"""
 WITH {DEMAND},
 totals AS (SELECT week, sum(sales) AS sales, sum(stock)::DOUBLE AS num_instock_items FROM finished GROUP BY ALL),
 series AS (
-    FROM (SELECT *, sales / nullif(num_instock_items, 0) AS sales_norm, if(sales > -1, ln(1 + sales), NULL) AS log_sales,
+    FROM (SELECT *, sales / nullif(num_instock_items, 0) AS sales_norm,
+        if(sales > -1, ln(1 + sales), NULL) AS log_sales,
         if(sales_norm > -1, ln(1 + sales_norm), NULL) AS log_sales_norm FROM totals)
     UNPIVOT INCLUDE NULLS (y FOR k IN (sales, num_instock_items, sales_norm, log_sales, log_sales_norm))),
 {CURVE}
@@ -38,7 +39,8 @@ FROM finished LEFT JOIN curve USING (week) GROUP BY shop_id, week, smooth_season
 
 CATEGORY_SEASONAL_CURVES = f"""
 WITH {DEMAND},
-sums AS (SELECT category_level AS k, week, coalesce(sum(sales) / nullif(sum(stock), 0), 0) AS y FROM finished GROUP BY ALL),
+sums AS (SELECT category_level AS k, week, coalesce(sum(sales) / nullif(sum(stock), 0), 0) AS y
+    FROM finished GROUP BY ALL),
 {GAP_FREE}, horizon AS (SELECT 156), {CURVE_TO_HORIZON}
 SELECT k AS category_level, week AS begin_of_week, smooth_seasonality, is_future FROM curve"""
 
@@ -61,7 +63,8 @@ UNION ALL SELECT k, week, exp(predicted) - 1, true FROM forecasts"""
 
 SHAPE_OUTPUT = f"""
 WITH RECURSIVE {DEMAND},
-sums AS (SELECT cluster_name AS k, week, if(sum(sales) > -1, ln(1 + sum(sales)), NULL) AS y FROM {_CLUSTERED} GROUP BY ALL),
+sums AS (SELECT cluster_name AS k, week, if(sum(sales) > -1, ln(1 + sum(sales)), NULL) AS y
+    FROM {_CLUSTERED} GROUP BY ALL),
 {GAP_FREE}, {GRID_WEIGHTS}, {HOLT_WINTERS}
 SELECT week AS begin_of_week, exp(predicted) - 1 AS seasonality, k AS cluster, 'log_sales' AS target,
     DATE '2021-03-17' AS run_date
@@ -83,7 +86,8 @@ SELECT k AS shop_id, week AS begin_of_week, trend, mean IS NULL AS is_extended F
 
 CENTERED_MEAN = f"""
 WITH {_SHOP_SALES}
-SELECT k AS shop_id, week AS begin_of_week, y AS sales, if(count(*) OVER four = 4, avg(y) OVER four, NULL) AS month_mean,
+SELECT k AS shop_id, week AS begin_of_week, y AS sales,
+    if(count(*) OVER four = 4, avg(y) OVER four, NULL) AS month_mean,
     if(count(*) OVER thirteen = 13, avg(y) OVER thirteen, NULL) AS quarter_mean
 FROM series
 WINDOW four AS (PARTITION BY k ORDER BY week ROWS BETWEEN 2 PRECEDING AND 1 FOLLOWING),
@@ -97,6 +101,7 @@ FROM series WINDOW five AS (PARTITION BY k ORDER BY week ROWS BETWEEN 2 PRECEDIN
 
 REPEAT_CYCLE = f"""
 WITH {_SHOP_SALES},
-ends AS (SELECT k, max(week) AS last_week, unnest(range(1, 157))::INT AS horizon FROM series GROUP BY k HAVING count(*) >= 52)
+ends AS (SELECT k, max(week) AS last_week, unnest(range(1, 157))::INT AS horizon
+    FROM series GROUP BY k HAVING count(*) >= 52)
 SELECT ends.k AS shop_id, last_week + 7 * horizon AS begin_of_week, horizon, y AS sales
 FROM ends JOIN series ON series.k = ends.k AND week = last_week + 7 * ((horizon - 1) % 52 - 51)"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml import PipelineModel
+from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,12 +16,11 @@ from demandcycles.operators.holt_winters import DEFAULT_WEIGHTS, Weights
 from demandcycles.plans import demand_model
 from demandcycles.plans.curves import demand_curves, total_curves
 from demandcycles.plans.demand import CURVES_SINCE, cluster_sums
-from demandcycles.plans.skus import curve_feed, scaled_cluster_forecast, sku_clusters, sku_sales
+from demandcycles.plans.skus import curve_feed, scaled_cluster_forecast
+from demandcycles.plans.snapshot import Snapshot
 from demandcycles.queries import RUN_DATE
-from demandcycles.queries.curves import cluster_curves_grid
 from demandcycles.runtime import materialize, new_folder
 from demandcycles.sources.folder_table import FolderTable
-from demandcycles.sources.warehouse import Warehouse
 
 HORIZON = 2 * CYCLE
 QUARTER = CYCLE // 4
@@ -29,46 +28,45 @@ QUARTER = CYCLE // 4
 
 def future_weeks(spark: SparkSession, sf_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """The calendar that a forecast has to fill: the 104 Mondays after each sku's own last week."""
-    bounds = series.series_bounds(series.finished_mondays(Warehouse(spark, sf_dir).sku_weeks(), run_date), [SKU])
+    bounds = series.series_bounds(Snapshot(spark, sf_dir, run_date).sku_sales(), [SKU])
     return series.future_weeks(bounds, HORIZON).select(SKU, "horizon", WEEK)
 
 
 def seasonal_naive_forecast(spark: SparkSession, sf_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """Every series of a year or more, extended two years by repeating its last 52 weeks."""
-    sales = series.fill_week_gaps(sku_sales(Warehouse(spark, sf_dir).sku_weeks(), run_date), [SKU], ["qty"])
-    return series.repeat_cycle(sales, [SKU], "qty", HORIZON)
+    return series.repeat_cycle(Snapshot(spark, sf_dir, run_date).sku_series(), [SKU], "qty", HORIZON)
 
 
 def holt_winters_fitted(spark: SparkSession, sf_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """One-step-ahead predictions over every sku's history, with the default weights."""
-    models = holt_winters.fit_on_grid(_packed_sales(spark, sf_dir, run_date), [DEFAULT_WEIGHTS], keep_history=True)
-    weeks = holt_winters.predictions(models, [SKU])
+    sales = Snapshot(spark, sf_dir, run_date).packed_sku_series()
+    weeks = holt_winters.predictions(holt_winters.fit_on_grid(sales, [DEFAULT_WEIGHTS], keep_history=True), [SKU])
     return weeks.select(SKU, WEEK, F.col("observed").alias("qty"), F.col("predicted").alias("fitted"))
 
 
 def holt_winters_forecast(spark: SparkSession, sf_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """Store every sku's model with the default weights, and forecast two years from the stored models alone."""
     models = FolderTable.fresh(spark, "sku_models")
-    models.replace(holt_winters.fit_on_grid(_packed_sales(spark, sf_dir, run_date), [DEFAULT_WEIGHTS]))
+    models.replace(holt_winters.fit_on_grid(Snapshot(spark, sf_dir, run_date).packed_sku_series(), [DEFAULT_WEIGHTS]))
     return holt_winters.forecast(models.read(), [SKU], HORIZON)
 
 
 def holt_winters_grid_fit(spark: SparkSession, sf_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """Every sku's best weights out of 27 by squared error, with that error and the final level and trend."""
-    models = holt_winters.fit_on_grid(_packed_sales(spark, sf_dir, run_date))
+    models = holt_winters.fit_on_grid(Snapshot(spark, sf_dir, run_date).packed_sku_series())
     return models.select(SKU, "n_weeks", *Weights._fields, "sse", "final_level", "final_trend")
 
 
 def holt_winters_fit(spark: SparkSession, sf_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """Estimate every sku's weights and starting states by least squares, and store the models."""
     models = FolderTable.fresh(spark, "sku_models")
-    models.replace(holt_winters.fit_least_squares(_packed_sales(spark, sf_dir, run_date)))
+    models.replace(holt_winters.fit_least_squares(Snapshot(spark, sf_dir, run_date).packed_sku_series()))
     return models.read().select(SKU, "n_weeks", *Weights._fields, "start_level", "start_trend", "start_season", "sse")
 
 
 def append_horizon(spark: SparkSession, sf_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """One timeline per sku for stock planning: its actual sales, followed by a year from its best grid model."""
-    models = holt_winters.fit_on_grid(_packed_sales(spark, sf_dir, run_date), keep_history=True)
+    models = holt_winters.fit_on_grid(Snapshot(spark, sf_dir, run_date).packed_sku_series(), keep_history=True)
     weeks = holt_winters.predictions(models, [SKU], CYCLE)
     return weeks.select(SKU, WEEK, F.coalesce("observed", "predicted").alias("qty"), "is_future")
 
@@ -76,7 +74,7 @@ def append_horizon(spark: SparkSession, sf_dir: str, *, run_date: date = RUN_DAT
 def forecast_backtest(spark: SparkSession, sf_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """Holt-Winters against repeating last year, per sku, on each of the last four quarters."""
     origins = [monday_of(run_date, -QUARTER * back) for back in (4, 3, 2, 1)]
-    errors = backtest(_packed_sales(spark, sf_dir, run_date), [SKU], origins, QUARTER)
+    errors = backtest(Snapshot(spark, sf_dir, run_date).packed_sku_series(), [SKU], origins, QUARTER)
     return errors.withColumnRenamed("actual", "actual_qty")
 
 
@@ -86,8 +84,7 @@ def forecast_intervals(spark: SparkSession, sf_dir: str, *, run_date: date = RUN
     It covers the skus that had two years of history by then and are still on sale.
     """
     held_out = CYCLE // 2
-    origin = monday_of(run_date, -held_out)
-    sales = series.fill_week_gaps(sku_sales(Warehouse(spark, sf_dir).sku_weeks(), run_date), [SKU], ["qty"])
+    origin, sales = monday_of(run_date, -held_out), Snapshot(spark, sf_dir, run_date).sku_series()
     ranges = forecast_with_ranges(series.complete_weeks(sales, origin), [SKU], "qty", held_out)
     actuals = series.history_from(sales, origin).withColumn("n_weeks", F.count("*").over(series.whole_series([SKU])))
     actuals = actuals.where(F.col("n_weeks") == held_out).select(SKU, WEEK, F.col("qty").alias("actual"))
@@ -96,36 +93,27 @@ def forecast_intervals(spark: SparkSession, sf_dir: str, *, run_date: date = RUN
 
 def sku_curve_feed(spark: SparkSession, sf_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """Store, for every catalogued sku and each of the next 104 weeks, the total curve and its cluster's curve."""
-    warehouse, feed = Warehouse(spark, sf_dir), FolderTable.fresh(spark, "sku_curve_feed")
-    rules, mapping = warehouse.recode_rules(), warehouse.cluster_map()
-    rows = series.finished_mondays(warehouse.weekly_demand(), run_date)
-    sums = materialize(series.weekly_sums(rows, LEVELS, SALES_AND_STOCK))
+    snapshot, feed = Snapshot(spark, sf_dir, run_date), FolderTable.fresh(spark, "sku_curve_feed")
+    sums = materialize(series.weekly_sums(snapshot.finished_demand(), LEVELS, SALES_AND_STOCK))
+    by_cluster = cluster_sums(series.history_from(sums, CURVES_SINCE), snapshot.recode_rules, snapshot.cluster_map)
     total = total_curves(series.weekly_sums(sums, [], SALES_AND_STOCK))
-    clusters = demand_curves(cluster_sums(series.history_from(sums, CURVES_SINCE), rules, mapping), [CLUSTER], fit="grid")
-    skus = sku_clusters(warehouse.sku_catalog(), rules, mapping)
-    feed.replace(curve_feed(skus, total.rows, clusters.rows, run_date, HORIZON))
+    clusters = demand_curves(by_cluster, [CLUSTER], fit="grid")
+    feed.replace(curve_feed(snapshot.sku_clusters(), total.rows, clusters.rows, run_date, HORIZON))
     return feed.read()
 
 
 def sku_forecast_from_cluster(spark: SparkSession, sf_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """A year's forecast for every mapped sku, however young: its cluster's curve scaled to its recent sales."""
-    warehouse = Warehouse(spark, sf_dir)
-    skus = sku_clusters(warehouse.sku_catalog(), warehouse.recode_rules(), warehouse.cluster_map())
-    curves = cluster_curves_grid(spark, sf_dir, run_date=run_date)
-    return scaled_cluster_forecast(warehouse.sku_weeks(), skus, curves, run_date)
+    snapshot = Snapshot(spark, sf_dir, run_date)
+    curves = demand_curves(snapshot.cluster_sums(since=CURVES_SINCE), [CLUSTER], fit="grid")
+    return scaled_cluster_forecast(snapshot.sku_weeks, snapshot.sku_clusters(), curves.rows, run_date)
 
 
 def sku_demand_model(spark: SparkSession, sf_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """Train and store one model for all skus without the last quarter, and forecast that quarter with it."""
-    warehouse, origin = Warehouse(spark, sf_dir), monday_of(run_date, -demand_model.HORIZON)
-    sku_weeks, lookups = warehouse.sku_weeks(), (warehouse.sku_catalog(), warehouse.recode_rules(), warehouse.cluster_map())
-    inputs = materialize(demand_model.model_inputs(warehouse.weekly_demand(), sku_weeks, *lookups, origin))
-    model_folder = new_folder(spark, "sku_demand_model")
+    origin, model_folder = monday_of(run_date, -demand_model.HORIZON), new_folder(spark, "sku_demand_model")
+    inputs = materialize(demand_model.model_inputs(Snapshot(spark, sf_dir, origin)))
     demand_model.train(inputs).save(model_folder)
-    forecasts = demand_model.predict(PipelineModel.load(model_folder), inputs)
-    judged = forecasts.join(sku_sales(sku_weeks, run_date, since=origin), [SKU, WEEK], "left")
+    forecasts = demand_model.predict(LinearRegressionModel.load(model_folder), inputs)
+    judged = forecasts.join(Snapshot(spark, sf_dir, run_date).sku_sales(since=origin), [SKU, WEEK], "left")
     return judged.select(SKU, WEEK, F.coalesce("qty", F.lit(0.0)).alias("actual"), "forecast")
-
-
-def _packed_sales(spark: SparkSession, sf_dir: str, run_date: date) -> DataFrame:
-    return series.pack_series(sku_sales(Warehouse(spark, sf_dir).sku_weeks(), run_date), [SKU], "qty")

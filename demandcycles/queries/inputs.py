@@ -12,8 +12,9 @@ from demandcycles.functions import weeks
 from demandcycles.functions.measures import finite_or_null, finite_or_zero, nan_to_null
 from demandcycles.operators import series
 from demandcycles.plans import ingest, restatements
-from demandcycles.plans.demand import CLUSTERING_SINCE, CURVES_SINCE, category_sums
-from demandcycles.plans.skus import sku_categories, sku_sales, weekly_input
+from demandcycles.plans.demand import CLUSTERING_SINCE, CURVES_SINCE
+from demandcycles.plans.skus import weekly_input
+from demandcycles.plans.snapshot import Snapshot
 from demandcycles.queries import RUN_DATE
 from demandcycles.sources.extracts import LINE, data_lines
 from demandcycles.sources.folder_table import BY_YEAR, FolderTable
@@ -22,26 +23,26 @@ from demandcycles.sources.warehouse import Warehouse
 
 def scan_table(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every demand row as the jobs see it: checked against the declared schema, with NaN as null."""
-    return ingest.plain_figures(Warehouse(spark, sf_dir).weekly_demand())
+    return ingest.plain_figures(Warehouse(spark, sf_dir).weekly_demand)
 
 
 def read_complete_weeks(spark: SparkSession, sf_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """Stage all demand rows of finished weeks, on whatever weekday they are dated, in a folder split by year."""
     staged = FolderTable.fresh(spark, "complete_weeks", BY_YEAR)
-    ingest.stage_complete_weeks(Warehouse(spark, sf_dir).weekly_demand(), staged, run_date)
+    ingest.stage_complete_weeks(Warehouse(spark, sf_dir).weekly_demand, staged, run_date)
     return staged.read()
 
 
 def complete_weeks(spark: SparkSession, sf_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """The sku feed without the running week, future weeks and undated rows."""
-    rows = series.complete_weeks(Warehouse(spark, sf_dir).sku_weeks(), run_date)
+    rows = series.complete_weeks(Warehouse(spark, sf_dir).sku_weeks, run_date)
     return rows.select(SKU, WEEK, nan_to_null("qty").alias("qty"), "in_stock")
 
 
 def history_from(spark: SparkSession, sf_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """How many weeks and rows each shop contributes to the cluster curves, and how many weeks to clustering."""
-    finished = series.finished_mondays(Warehouse(spark, sf_dir).weekly_demand(), run_date)
-    shop_weeks = series.weekly_sums(series.history_from(finished, CURVES_SINCE), [SHOP], [], count_as="n_rows")
+    rows = Snapshot(spark, sf_dir, run_date).finished_demand(since=CURVES_SINCE)
+    shop_weeks = series.weekly_sums(rows, [SHOP], [], count_as="n_rows")
     return shop_weeks.groupBy(SHOP).agg(
         F.sum("n_rows").alias("n_rows"),
         F.count("*").alias("n_curve_weeks"),
@@ -52,21 +53,21 @@ def history_from(spark: SparkSession, sf_dir: str, *, run_date: date = RUN_DATE)
 def zero_fill(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The sku feed with missing and infinite quantities set to 0 and marked, for tools that cannot take them."""
     qty = F.col("qty")
-    rows = Warehouse(spark, sf_dir).sku_weeks()
+    rows = Warehouse(spark, sf_dir).sku_weeks
     return rows.select(SKU, WEEK, finite_or_zero(qty).alias("qty"), finite_or_null(qty).isNull().alias("is_filled"))
 
 
 def week_start(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each shop's deliveries by the week they arrived in: how many rows, and the oldest week among them."""
     arrival_week = weeks.week_start(F.to_date("loaded_at")).alias("arrival_week")
-    deliveries = Warehouse(spark, sf_dir).weekly_demand().groupBy(SHOP, arrival_week)
+    deliveries = Warehouse(spark, sf_dir).weekly_demand.groupBy(SHOP, arrival_week)
     return deliveries.agg(F.count("*").alias("n_rows"), F.min(WEEK).alias("oldest_week"))
 
 
 def parse_week(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The span of weeks that each export file covers, and its lines whose second field is no date."""
     week = weeks.parse_week(F.btrim(F.split_part(LINE, F.lit(","), F.lit(2)), F.lit('"')))
-    dated = data_lines(Warehouse(spark, sf_dir).demand_extract()).withColumn(WEEK, week)
+    dated = data_lines(Warehouse(spark, sf_dir).demand_extract).withColumn(WEEK, week)
     return dated.groupBy("file_name").agg(
         F.min(WEEK).alias("first_week"),
         F.max(WEEK).alias("last_week"),
@@ -77,36 +78,34 @@ def parse_week(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def demand_quality_report(spark: SparkSession, sf_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """Count, over all rows of each shop, those that a refresh would lose, count twice or be distorted by."""
-    return ingest.quality_report(Warehouse(spark, sf_dir).weekly_demand(), run_date)
+    return ingest.quality_report(Warehouse(spark, sf_dir).weekly_demand, run_date)
 
 
 def storage_types(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store all demand rows under the warehouse's type policy, and quarantine those that do not fit."""
     table, quarantine = FolderTable.fresh(spark, "typed_demand"), FolderTable.fresh(spark, "unstorable_rows")
-    ingest.store_typed(Warehouse(spark, sf_dir).weekly_demand().drop("loaded_at"), table, quarantine)
+    ingest.store_typed(Warehouse(spark, sf_dir).weekly_demand.drop("loaded_at"), table, quarantine)
     return table.read()
 
 
 def merge_restatements(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store the weekly figures of all dated rows, and let the latest correction update, insert or delete each."""
     warehouse, figures = Warehouse(spark, sf_dir), FolderTable.fresh(spark, "figures", BY_YEAR)
-    restatements.store_figures(warehouse.weekly_demand(), figures)
-    restatements.merge_restatements(figures, warehouse.demand_restatements())
+    restatements.store_figures(warehouse.weekly_demand, figures)
+    restatements.merge_restatements(figures, warehouse.demand_restatements)
     return restatements.current_figures(figures)
 
 
 def weekly_input_from_skus(spark: SparkSession, sf_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """Build and store the weekly category input from sku sales; rows of any weekday count for their week."""
     warehouse, table = Warehouse(spark, sf_dir), FolderTable.fresh(spark, "weekly_input")
-    table.replace(weekly_input(warehouse.sku_weeks(), warehouse.sku_catalog(), run_date))
+    table.replace(weekly_input(warehouse.sku_weeks, warehouse.sku_catalog, run_date))
     return table.read()
 
 
 def align_series(spark: SparkSession, sf_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """Each category's weekly units by the shops' feed and by the sku feed; null where only one has the week."""
-    warehouse = Warehouse(spark, sf_dir)
-    rules = warehouse.recode_rules()
-    shops = category_sums(series.finished_mondays(warehouse.weekly_demand(), run_date), rules, measures=["qty"])
-    skus = sku_sales(warehouse.sku_weeks(), run_date).join(sku_categories(warehouse.sku_catalog(), rules), SKU)
-    skus = series.weekly_sums(skus, [CATEGORY], ["qty"]).withColumnRenamed("qty", "sku_qty")
-    return shops.withColumnRenamed("qty", "shop_qty").join(skus, [CATEGORY, WEEK], "full")
+    snapshot = Snapshot(spark, sf_dir, run_date)
+    shops = snapshot.category_sums(measures=["qty"]).withColumnRenamed("qty", "shop_qty")
+    skus = series.weekly_sums(snapshot.sku_sales().join(snapshot.sku_categories(), SKU), [CATEGORY], ["qty"])
+    return shops.join(skus.withColumnRenamed("qty", "sku_qty"), [CATEGORY, WEEK], "full")

@@ -23,15 +23,18 @@ ZERO_FILL = """
 SELECT sku_id, begin_of_week, if(isfinite(qty), qty, 0) AS qty, isfinite(qty) IS NOT TRUE AS is_filled FROM sku_weeks"""
 
 WEEK_START = """
-SELECT shop_id, date_trunc('week', loaded_at)::DATE AS arrival_week, count(*) AS n_rows, min(begin_of_week) AS oldest_week
+SELECT shop_id, date_trunc('week', loaded_at)::DATE AS arrival_week, count(*) AS n_rows,
+    min(begin_of_week) AS oldest_week
 FROM weekly_demand GROUP BY ALL"""
 
 PARSE_WEEK = r"""
 WITH dated AS (
     SELECT file_name, trim(split_part(raw_line, ',', 2), '"') AS field,
-        if(field ~ '\d{4}-\d\d-\d\d( 00:00:00)?' AND field >= '0001', try_cast(field[:10] AS DATE), NULL) AS week
+        if(regexp_full_match(field, '\d{4}-\d\d-\d\d( 00:00:00)?') AND field >= '0001',
+            try_cast(field[:10] AS DATE), NULL) AS week
     FROM demand_extract WHERE raw_line <> '' AND NOT starts_with(raw_line, 'SHOP_ID,'))
-SELECT file_name, min(week) AS first_week, max(week) AS last_week, count(*) AS n_lines, count(*) - count(week) AS n_undated
+SELECT file_name, min(week) AS first_week, max(week) AS last_week, count(*) AS n_lines,
+    count(*) - count(week) AS n_undated
 FROM dated GROUP BY ALL"""
 
 DEMAND_QUALITY_REPORT = """
@@ -40,7 +43,8 @@ SELECT shop_id, count(*) AS n_rows,
     count(*) FILTER (isodow(begin_of_week) <> 1) AS n_off_monday,
     count(*) FILTER (begin_of_week >= DATE '2021-03-15') AS n_unfinished,
     count(*) - count(DISTINCT struct_pack(
-        begin_of_week, category_level_1, category_level_2, qty, qty_capped, num_sold_items, num_instock_items)) AS n_repeats,
+        begin_of_week, category_level_1, category_level_2, qty, qty_capped, num_sold_items,
+            num_instock_items)) AS n_repeats,
     count(*) FILTER (isfinite(qty_capped) IS NOT TRUE OR num_instock_items IS NULL) AS n_missing,
     count(*) FILTER (isfinite(qty_capped) AND qty_capped < 0) AS n_negative,
     count(*) FILTER (isfinite(qty_capped) AND qty_capped > 0 AND num_instock_items = 0) AS n_sold_without_stock,
@@ -91,5 +95,6 @@ FROM per_sku LEFT JOIN sku_catalog USING (sku_id) GROUP BY ALL"""
 ALIGN_SERIES = f"""
 WITH {DEMAND}, {SKU_ROWS}, {SKUS}
 FROM (SELECT category_level, begin_of_week, sum(units) AS shop_qty FROM finished GROUP BY ALL)
-FULL JOIN (SELECT category_level, begin_of_week, sum(units) AS sku_qty FROM sku_rows JOIN skus USING (sku_id) GROUP BY ALL)
+FULL JOIN (SELECT category_level, begin_of_week, sum(units) AS sku_qty
+    FROM sku_rows JOIN skus USING (sku_id) GROUP BY ALL)
 USING (category_level, begin_of_week)"""

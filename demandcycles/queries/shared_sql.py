@@ -7,7 +7,8 @@ FINISHED = "isodow(week) = 1 AND week < DATE '2021-03-15'"
 
 _PLAIN_KEY = "coalesce(category_level_1, '') || '_' || coalesce(category_level_2, '')"
 _RECODED_KEY = """coalesce(
-    (SELECT arg_max(new_category, rule_no) FROM recode_rules WHERE contains(lower(plain_key), match_text)), plain_key)"""
+    (SELECT arg_max(new_category, rule_no) FROM recode_rules WHERE contains(lower(plain_key), match_text)),
+        plain_key)"""
 
 # Log sales per item of a group of rows; 0 where it is undefined.
 FEATURE = """CASE WHEN sum(stock) <> 0 AND sum(sales) / sum(stock) > -1
@@ -20,7 +21,8 @@ FIGURES = """shop_id, begin_of_week, category_level_1, category_level_2, if(isna
 # `demand` is every row with countable measures, category and cluster; `finished` is those that count.
 DEMAND = f"""
 demand AS (
-    SELECT *, begin_of_week AS week, if(isfinite(qty), qty, 0) AS units, if(isfinite(qty_capped), qty_capped, 0) AS sales,
+    SELECT *, begin_of_week AS week, if(isfinite(qty), qty, 0) AS units,
+        if(isfinite(qty_capped), qty_capped, 0) AS sales,
         coalesce(num_sold_items, 0) AS sold, coalesce(num_instock_items, 0) AS stock
     FROM (SELECT *, {_RECODED_KEY} AS category_level FROM (SELECT *, {_PLAIN_KEY} AS plain_key FROM weekly_demand))
     LEFT JOIN cluster_map USING (category_level)),
@@ -32,7 +34,8 @@ MEASURE_SUMS = """sum(units) AS qty, sum(sales) AS qty_capped,
 # `skus` is the catalog with category and cluster.
 SKUS = f"""
 skus AS (
-    SELECT * FROM (SELECT *, {_RECODED_KEY} AS category_level FROM (SELECT *, {_PLAIN_KEY} AS plain_key FROM sku_catalog))
+    SELECT * FROM (SELECT *, {_RECODED_KEY} AS category_level
+        FROM (SELECT *, {_PLAIN_KEY} AS plain_key FROM sku_catalog))
     LEFT JOIN cluster_map USING (category_level))"""
 
 # `sku_rows` is the sku rows that count.
@@ -43,7 +46,8 @@ sku_rows AS (SELECT *, begin_of_week AS week, if(isfinite(qty), qty, 0) AS units
 GAP_FREE = """
 series AS (
     SELECT calendar.k, calendar.week, if(sums.week IS NULL, 0, y) AS y, sums.week IS NULL AS is_filled
-    FROM (SELECT k, unnest(generate_series(min(week), max(week), INTERVAL 7 DAY))::DATE AS week FROM sums GROUP BY k) calendar
+    FROM (SELECT k, unnest(generate_series(min(week), max(week), INTERVAL 7 DAY))::DATE AS week
+        FROM sums GROUP BY k) calendar
     LEFT JOIN sums ON sums.k = calendar.k AND sums.week = calendar.week)"""
 
 SKU_SERIES = f"{SKU_ROWS}, sums AS (SELECT sku_id AS k, week, sum(units) AS y FROM sku_rows GROUP BY ALL), {GAP_FREE}"
@@ -65,7 +69,8 @@ centred AS (
 end_lines AS (
     SELECT k,
         regr_slope(mean, t) FILTER (t < 78) AS head_slope, regr_intercept(mean, t) FILTER (t < 78) AS head_start,
-        regr_slope(mean, t) FILTER (t >= n - 79) AS tail_slope, regr_intercept(mean, t) FILTER (t >= n - 79) AS tail_start
+        regr_slope(mean, t) FILTER (t >= n - 79) AS tail_slope,
+            regr_intercept(mean, t) FILTER (t >= n - 79) AS tail_start
     FROM centred WHERE t BETWEEN 26 AND n - 28 GROUP BY k),
 trended AS (
     SELECT centred.*, t % 52 AS phase,
@@ -115,7 +120,8 @@ fitted AS (
     SELECT k, week, y, states.level + states.trend + states.season[1] AS predicted
     FROM states JOIN usable USING (k, t) SEMI JOIN models USING (k, alpha, beta, gamma)),
 forecasts AS (
-    SELECT k, h::INT AS horizon, last_week + 7 * h::INT AS week, level + h * trend + season[(h - 1) % 52 + 1] AS predicted
+    SELECT k, h::INT AS horizon, last_week + 7 * h::INT AS week,
+        level + h * trend + season[(h - 1) % 52 + 1] AS predicted
     FROM models, range(1, 105) steps(h))"""
 
 # `panel` is every category's feature on every week seen from 2018.

@@ -16,44 +16,47 @@ from demandcycles.functions.weeks import CYCLE, DECEMBER, HOLIDAYS, monday_of
 from demandcycles.operators import decompose, series
 from demandcycles.operators.ranking import top_per_group
 from demandcycles.operators.smooth import centered_mean, protect_peak
-from demandcycles.plans.skus import cap_review, item_counts, item_sketches, log_units, sku_categories, sku_sales
+from demandcycles.plans.skus import cap_review, item_counts, item_sketches, log_units, recent_series, sku_categories
+from demandcycles.plans.snapshot import Snapshot
 from demandcycles.queries import RUN_DATE
 from demandcycles.sources.warehouse import Warehouse
 
 
 def check_series(spark: SparkSession, sf_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """Whether each sku's raw rows could be decomposed as they are, and what is wrong with them if not."""
-    rows = Warehouse(spark, sf_dir).sku_weeks().where(F.col(WEEK).isNull() | (F.col(WEEK) < monday_of(run_date)))
+    rows = Warehouse(spark, sf_dir).sku_weeks.where(F.col(WEEK).isNull() | (F.col(WEEK) < monday_of(run_date)))
     return series.check_series(rows, [SKU], "qty")
 
 
 def fill_week_gaps(spark: SparkSession, sf_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """Every sku's regular weekly series, with the weeks that had no row marked as filled."""
-    return series.fill_week_gaps(sku_sales(Warehouse(spark, sf_dir).sku_weeks(), run_date), [SKU], ["qty"])
+    return Snapshot(spark, sf_dir, run_date).sku_series()
 
 
 def last_cycle(spark: SparkSession, sf_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """The reported weeks of every sku's last year on sale, be that this year or long ago."""
-    return series.last_cycle(sku_sales(Warehouse(spark, sf_dir).sku_weeks(), run_date), [SKU])
+    return series.last_cycle(Snapshot(spark, sf_dir, run_date).sku_sales(), [SKU])
 
 
 def unlog_sales(spark: SparkSession, sf_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """Each sku's mean reported week, and its typical one: the mean on the log scale, which bulk orders hardly move."""
-    skus = sku_sales(Warehouse(spark, sf_dir).sku_weeks(), run_date).groupBy(SKU)
+    skus = Snapshot(spark, sf_dir, run_date).sku_sales().groupBy(SKU)
     return skus.agg(F.avg("qty").alias("mean_qty"), unlog_scale(F.avg(log_units())).alias("typical_qty"))
 
 
 def peak_preserving_smooth(spark: SparkSession, sf_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """Every sku's sales smoothed over five weeks, sparing December, or December through 21 January."""
-    sales = fill_week_gaps(spark, sf_dir, run_date=run_date)
+    sales = Snapshot(spark, sf_dir, run_date).sku_series()
     means = sales.select(SKU, WEEK, "qty", centered_mean([SKU], "qty").alias("centered_mean"))
-    peaks = {"smooth_december": DECEMBER, "smooth_holidays": HOLIDAYS}
-    return means.withColumns({name: protect_peak(F.col("qty"), F.col("centered_mean"), days) for name, days in peaks.items()})
+    raw, mean = F.col("qty"), F.col("centered_mean")
+    return means.withColumns(
+        {"smooth_december": protect_peak(raw, mean, DECEMBER), "smooth_holidays": protect_peak(raw, mean, HOLIDAYS)}
+    )
 
 
 def decompose_series(spark: SparkSession, sf_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """Trend, 52-week season and residual of every sku with at least two years of sales."""
-    parts = decompose.decompose(fill_week_gaps(spark, sf_dir, run_date=run_date), [SKU], "qty")
+    parts = decompose.decompose(Snapshot(spark, sf_dir, run_date).sku_series(), [SKU], "qty")
     return parts.select(SKU, WEEK, "qty", "trend", "seasonal", "resid")
 
 
@@ -74,14 +77,15 @@ def trend_growth_leaders(spark: SparkSession, sf_dir: str, *, run_date: date = R
     def trend_of(weeks_ago: int) -> Column:
         return F.max(F.when(F.col(WEEK) == monday_of(run_date, -weeks_ago), F.col("trend")))
 
-    warehouse = Warehouse(spark, sf_dir)
-    trended = decompose.moving_trend(fill_week_gaps(spark, sf_dir, run_date=run_date), [SKU], "qty")
+    snapshot = Snapshot(spark, sf_dir, run_date)
+    # The trend of the last year and a week depends on the last two years and a week alone.
+    sales = recent_series(snapshot.sku_weeks, run_date, since=monday_of(run_date, -2 * CYCLE - 1))
     growth = (
-        decompose.extrapolate_trend(trended, [SKU])
+        decompose.extrapolate_trend(decompose.moving_trend(sales, [SKU], "qty"), [SKU])
         .groupBy(SKU)
         .agg(trend_of(1).alias("trend_now"), (trend_of(1) - trend_of(1 + CYCLE)).alias("growth"))
         .where(F.col("trend_now").isNotNull())
-        .join(sku_categories(warehouse.sku_catalog(), warehouse.recode_rules()), SKU)
+        .join(snapshot.sku_categories(), SKU)
     )
     leaders = top_per_group(growth, [CATEGORY], [F.round("growth", 6).desc(), SKU], 10)
     return leaders.select(CATEGORY, "place", SKU, "trend_now", "growth")
@@ -89,16 +93,13 @@ def trend_growth_leaders(spark: SparkSession, sf_dir: str, *, run_date: date = R
 
 def approx_item_counts(spark: SparkSession, sf_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """About how many different skus sold and were in stock, per category and quarter."""
-    return item_counts(_item_sketches(Warehouse(spark, sf_dir), run_date), [CATEGORY, "quarter_start"])
+    snapshot = Snapshot(spark, sf_dir, run_date)
+    sketches = item_sketches(snapshot.sku_weeks, snapshot.sku_categories(), run_date)
+    return item_counts(sketches, [CATEGORY, "quarter_start"])
 
 
 def approx_cap_quantiles(spark: SparkSession, sf_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """Approximate high quantiles of weekly sku sales per category, to review the caps on bulk orders."""
     warehouse = Warehouse(spark, sf_dir)
-    skus = sku_categories(warehouse.sku_catalog(), warehouse.recode_rules(), "qty_cap")
-    return cap_review(warehouse.sku_weeks(), skus, run_date)
-
-
-def _item_sketches(warehouse: Warehouse, run_date: date) -> DataFrame:
-    skus = sku_categories(warehouse.sku_catalog(), warehouse.recode_rules())
-    return item_sketches(warehouse.sku_weeks(), skus, run_date)
+    skus = sku_categories(warehouse.sku_catalog, warehouse.recode_rules, "qty_cap")
+    return cap_review(warehouse.sku_weeks, skus, run_date)

@@ -9,7 +9,8 @@ WITH dated AS (
 SELECT sku_id, min(monday) AS first_week, max(monday) AS last_week, count(DISTINCT monday) AS n_weeks,
     coalesce((last_week - first_week) // 7 + 1 - n_weeks, 0) AS n_missing_weeks, count(monday) - n_weeks AS n_repeats,
     count(*) - count(monday) AS n_bad_dates, count(*) FILTER (isfinite(qty) IS NOT TRUE) AS n_bad_values,
-    CASE WHEN n_bad_dates > 0 THEN 'bad_date' WHEN n_repeats > 0 THEN 'repeated_week' WHEN n_missing_weeks > 0 THEN 'gap'
+    CASE WHEN n_bad_dates > 0 THEN 'bad_date' WHEN n_repeats > 0 THEN 'repeated_week'
+        WHEN n_missing_weeks > 0 THEN 'gap'
         WHEN n_bad_values > 0 THEN 'bad_value' WHEN n_weeks < 104 THEN 'too_short' ELSE 'ok' END AS status
 FROM dated GROUP BY sku_id"""
 

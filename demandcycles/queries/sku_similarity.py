@@ -14,12 +14,12 @@ from demandcycles.operators.decompose import decompose, seasonal_profiles
 from demandcycles.operators.kmeans import kmeans
 from demandcycles.operators.neighbors import approx_top_correlated
 from demandcycles.operators.panel import dense_panel
-from demandcycles.operators.series import fill_week_gaps, finished_mondays, history_from, whole_series
 from demandcycles.operators.similarity import best_pattern, correlation_groups, top_correlated
 from demandcycles.operators.tiles import Vectors
 from demandcycles.plans.clusters import N_CLUSTERS
-from demandcycles.plans.demand import CLUSTERING_SINCE, cluster_sums
-from demandcycles.plans.skus import log_units, sku_categories, sku_clusters, sku_sales, sku_vectors
+from demandcycles.plans.demand import CLUSTERING_SINCE
+from demandcycles.plans.skus import log_units, recent_series, sku_vectors
+from demandcycles.plans.snapshot import Snapshot
 from demandcycles.queries import RUN_DATE
 from demandcycles.runtime import materialize
 from demandcycles.sources.folder_table import FolderTable
@@ -28,19 +28,19 @@ from demandcycles.sources.warehouse import Warehouse
 
 def sku_top_correlated(spark: SparkSession, sf_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """For every sku, exactly the five skus of its own category whose sales move most like its own."""
-    partners = top_correlated(_vectors_by_category(Warehouse(spark, sf_dir), run_date), places=5)
+    partners = top_correlated(_vectors_by_category(Snapshot(spark, sf_dir, run_date)), places=5)
     return partners.select(SKU, "place", CATEGORY, "neighbor_id", "correlation")
 
 
 def sku_comovement_groups(spark: SparkSession, sf_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """The skus of a category that chains of correlations from 0.9 link, so that they can be planned together."""
-    groups = correlation_groups(_vectors_by_category(Warehouse(spark, sf_dir), run_date), threshold=0.9)
+    groups = correlation_groups(_vectors_by_category(Snapshot(spark, sf_dir, run_date)), threshold=0.9)
     return groups.select(SKU, CATEGORY, "group_id", "n_members")
 
 
 def approx_sku_neighbors(spark: SparkSession, sf_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """For every sku, about the five most correlated skus of the whole range, without comparing all pairs."""
-    vectors = Vectors.of(sku_vectors(Warehouse(spark, sf_dir).sku_weeks(), run_date, CLUSTERING_SINCE), SKU)
+    vectors = Vectors.of(sku_vectors(Warehouse(spark, sf_dir).sku_weeks, run_date, CLUSTERING_SINCE), SKU)
     return approx_top_correlated(vectors, places=5).select(SKU, "place", "neighbor_id", "correlation")
 
 
@@ -49,31 +49,26 @@ def sku_nearest_cluster(spark: SparkSession, sf_dir: str, *, run_date: date = RU
 
     A sku is compared over its own weeks, of which it needs a year's worth, not all equal.
     """
-    warehouse = Warehouse(spark, sf_dir)
-    rules, mapping = warehouse.recode_rules(), warehouse.cluster_map()
-    sums = cluster_sums(finished_mondays(warehouse.weekly_demand(), run_date, CLUSTERING_SINCE), rules, mapping)
-    calendar = mondays(CLUSTERING_SINCE, monday_of(run_date, -1))
-    clusters = dense_panel(sums.withColumn("y", demand_feature()), [CLUSTER], "y", calendar)
-
-    sales = history_from(fill_week_gaps(sku_sales(warehouse.sku_weeks(), run_date), [SKU], ["qty"]), CLUSTERING_SINCE)
-    whole = whole_series([SKU])
-    is_comparable = (F.count("*").over(whole) >= CYCLE) & (F.min("y").over(whole) < F.max("y").over(whole))
-    comparable = sales.withColumn("y", log_units()).withColumn("is_comparable", is_comparable).where("is_comparable")
-
-    nearest = best_pattern(comparable, SKU, clusters, CLUSTER, "y").withColumnRenamed(CLUSTER, "nearest_cluster")
-    listed = sku_clusters(warehouse.sku_catalog(), rules, mapping).select(SKU, F.col(CLUSTER).alias("listed_cluster"))
-    return nearest.join(listed, SKU, "left")
+    snapshot = Snapshot(spark, sf_dir, run_date)
+    features = snapshot.cluster_sums(since=CLUSTERING_SINCE).withColumn("y", demand_feature())
+    clusters = dense_panel(features, [CLUSTER], "y", mondays(CLUSTERING_SINCE, monday_of(run_date, -1)))
+    sales = recent_series(snapshot.sku_weeks, run_date, CLUSTERING_SINCE).withColumn("y", log_units())
+    return (
+        best_pattern(sales, SKU, clusters, CLUSTER, "y")
+        .where((F.col("n_weeks") >= CYCLE) & ~F.col("is_constant"))
+        .select(SKU, F.col(CLUSTER).alias("nearest_cluster"), "correlation")
+        .join(snapshot.sku_clusters().select(SKU, F.col(CLUSTER).alias("listed_cluster")), SKU, "left")
+    )
 
 
 def sku_profile_clusters(spark: SparkSession, sf_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """Learn and store eight seasonal shapes across all skus by k-means, and assign each sku to one."""
-    sales = fill_week_gaps(sku_sales(Warehouse(spark, sf_dir).sku_weeks(), run_date), [SKU], ["qty"])
-    one_cycle = decompose(sales, [SKU], "qty").where(F.col("week_no") < CYCLE)
+    one_cycle = decompose(Snapshot(spark, sf_dir, run_date).sku_series(), [SKU], "qty").where(F.col("week_no") < CYCLE)
     shapes = kmeans(materialize(seasonal_profiles(one_cycle, [SKU], "seasonal", CLUSTERING_SINCE)), SKU, N_CLUSTERS)
     FolderTable.fresh(spark, "sku_shapes").replace(shapes.means.withColumnRenamed("values", "mean_profile"))
     return shapes.members
 
 
-def _vectors_by_category(warehouse: Warehouse, run_date: date) -> Vectors:
-    vectors = sku_vectors(warehouse.sku_weeks(), run_date, CLUSTERING_SINCE)
-    return Vectors.of(vectors.join(sku_categories(warehouse.sku_catalog(), warehouse.recode_rules()), SKU), SKU, [CATEGORY])
+def _vectors_by_category(snapshot: Snapshot) -> Vectors:
+    vectors = sku_vectors(snapshot.sku_weeks, snapshot.run_date, CLUSTERING_SINCE)
+    return Vectors.of(vectors.join(snapshot.sku_categories(), SKU), SKU, [CATEGORY])

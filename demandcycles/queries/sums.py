@@ -13,37 +13,29 @@ from demandcycles.functions.measures import target_value
 from demandcycles.operators import series
 from demandcycles.operators.categories import normalize_categories
 from demandcycles.operators.panel import z_score
-from demandcycles.plans.demand import CURVES_SINCE, category_sums, cluster_sums
-from demandcycles.plans.shops import shop_sums
+from demandcycles.plans.demand import CURVES_SINCE
+from demandcycles.plans.snapshot import Snapshot
 from demandcycles.queries import RUN_DATE
-from demandcycles.sources.warehouse import Warehouse
 
 
 def weekly_totals(spark: SparkSession, sf_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """The chain's four measures and row count per week."""
-    rows = series.finished_mondays(Warehouse(spark, sf_dir).weekly_demand(), run_date)
-    return series.weekly_sums(rows, [], MEASURES, count_as="n_rows")
+    return series.weekly_sums(Snapshot(spark, sf_dir, run_date).finished_demand(), [], MEASURES, count_as="n_rows")
 
 
 def category_weekly(spark: SparkSession, sf_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """The chain's four measures per recoded category and week."""
-    warehouse = Warehouse(spark, sf_dir)
-    rows = series.finished_mondays(warehouse.weekly_demand(), run_date)
-    return category_sums(rows, warehouse.recode_rules(), measures=MEASURES)
+    return Snapshot(spark, sf_dir, run_date).category_sums(measures=MEASURES)
 
 
 def cluster_weekly(spark: SparkSession, sf_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """The chain's four measures per hand-kept cluster and week, over the history of the cluster curves."""
-    warehouse = Warehouse(spark, sf_dir)
-    rows = series.finished_mondays(warehouse.weekly_demand(), run_date, CURVES_SINCE)
-    return cluster_sums(rows, warehouse.recode_rules(), warehouse.cluster_map(), measures=MEASURES)
+    return Snapshot(spark, sf_dir, run_date).cluster_sums(since=CURVES_SINCE, measures=MEASURES)
 
 
 def cluster_weekly_series(spark: SparkSession, sf_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """Gap-free weekly sales, sales per item and their logarithms for every shop and hand-kept cluster."""
-    warehouse = Warehouse(spark, sf_dir)
-    rows = series.finished_mondays(warehouse.weekly_demand(), run_date, CURVES_SINCE)
-    sums = cluster_sums(rows, warehouse.recode_rules(), warehouse.cluster_map(), [SHOP])
+    sums = Snapshot(spark, sf_dir, run_date).cluster_sums(SHOP, since=CURVES_SINCE)
     targets = ["sales", "sales_norm", "log_sales", "log_sales_norm"]
     measured = sums.withColumns({target: target_value(target, idle_as_zero=True) for target in targets})
     return series.fill_week_gaps(measured, [SHOP, CLUSTER], targets).drop("week_no")
@@ -51,26 +43,25 @@ def cluster_weekly_series(spark: SparkSession, sf_dir: str, *, run_date: date =
 
 def sales_per_item(spark: SparkSession, sf_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """Sales per item in stock for every shop, category and week; null without stock."""
-    warehouse = Warehouse(spark, sf_dir)
-    sums = category_sums(series.finished_mondays(warehouse.weekly_demand(), run_date), warehouse.recode_rules(), [SHOP])
+    sums = Snapshot(spark, sf_dir, run_date).category_sums(SHOP)
     return sums.select(SHOP, CATEGORY, WEEK, target_value("sales_norm").alias("sales_norm"))
 
 
 def log_sales(spark: SparkSession, sf_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """Each shop's weekly sales and sales per item on the log scale, where large and small shops compare."""
     logs = [target_value(target).alias(target) for target in ("log_sales", "log_sales_norm")]
-    return shop_sums(Warehouse(spark, sf_dir).weekly_demand(), run_date).select(SHOP, WEEK, *logs)
+    return Snapshot(spark, sf_dir, run_date).shop_sums().select(SHOP, WEEK, *logs)
 
 
 def standardize(spark: SparkSession, sf_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """How unusual each week's sales are for the shop, in deviations from the shop's own mean."""
-    sums = shop_sums(Warehouse(spark, sf_dir).weekly_demand(), run_date)
+    sums = Snapshot(spark, sf_dir, run_date).shop_sums()
     return sums.select(SHOP, WEEK, F.col("qty_capped").alias("sales"), z_score([SHOP], "qty_capped").alias("z_score"))
 
 
 def calendar_parts(spark: SparkSession, sf_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """Each shop's sales per calendar month; a week belongs to the month of its Monday."""
-    dated = shop_sums(Warehouse(spark, sf_dir).weekly_demand(), run_date).withColumns(weeks.calendar_parts(WEEK))
+    dated = Snapshot(spark, sf_dir, run_date).shop_sums().withColumns(weeks.calendar_parts(WEEK))
     return dated.groupBy(SHOP, "week_year", "week_month").agg(
         F.min("week_day").alias("first_monday"), F.count("*").alias("n_weeks"), F.sum("qty_capped").alias("sales")
     )
@@ -78,20 +69,19 @@ def calendar_parts(spark: SparkSession, sf_dir: str, *, run_date: date = RUN_DAT
 
 def series_bounds(spark: SparkSession, sf_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """The first and last week in which each shop reported each pair of category levels."""
-    return series.series_bounds(series.finished_mondays(Warehouse(spark, sf_dir).weekly_demand(), run_date), [SHOP, *LEVELS])
+    return series.series_bounds(Snapshot(spark, sf_dir, run_date).finished_demand(), [SHOP, *LEVELS])
 
 
 def order_series(spark: SparkSession, sf_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """Each shop and category's weekly sales as one array in time order, the form that forecasting tools take."""
-    warehouse = Warehouse(spark, sf_dir)
-    sums = category_sums(series.finished_mondays(warehouse.weekly_demand(), run_date), warehouse.recode_rules(), [SHOP])
+    sums = Snapshot(spark, sf_dir, run_date).category_sums(SHOP)
     return series.pack_series(sums, [SHOP, CATEGORY], "qty_capped").withColumnRenamed("values", "sales")
 
 
 def align_year_over_year(spark: SparkSession, sf_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """Each shop and category's weekly sales beside those 52 weeks earlier, keeping weeks that only one side has."""
-    warehouse = Warehouse(spark, sf_dir)
-    rows = normalize_categories(series.finished_mondays(warehouse.weekly_demand(), run_date), warehouse.recode_rules())
+    snapshot = Snapshot(spark, sf_dir, run_date)
+    rows = normalize_categories(snapshot.finished_demand(), snapshot.recode_rules)
     aligned = series.complete_weeks(series.align_lagged(rows, [SHOP, CATEGORY], "qty_capped"), run_date)
     growth = F.when(F.col("lagged") > 0, F.col("current") / F.col("lagged") - 1)
     return aligned.withColumn("growth", growth).withColumnsRenamed({"current": "sales", "lagged": "sales_year_ago"})

@@ -28,7 +28,8 @@ FROM series LEFT JOIN sums USING (k, week)"""
 
 SALES_PER_ITEM = f"""
 WITH {DEMAND}
-SELECT shop_id, category_level, begin_of_week, sum(sales) / nullif(sum(stock), 0) AS sales_norm FROM finished GROUP BY ALL"""
+SELECT shop_id, category_level, begin_of_week, sum(sales) / nullif(sum(stock), 0) AS sales_norm
+FROM finished GROUP BY ALL"""
 
 LOG_SALES = f"WITH {_SHOP_WEEKS} SELECT shop_id, begin_of_week, {_LOGS} FROM shop_weeks"
 

@@ -69,7 +69,7 @@ def refresh_restart_after_stop(spark: SparkSession, sf_dir: str, *, run_date: da
 def backfill_total_curves(spark: SparkSession, sf_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """Rebuild the total curve as each of the last thirteen weekly runs saw it, with each run's revision."""
     table = FolderTable.fresh(spark, "total_curves_by_run", BY_RUN_DATE)
-    backfill(Warehouse(spark, sf_dir).weekly_demand(), table, [run_date - timedelta(weeks=back) for back in range(13)])
+    backfill(Warehouse(spark, sf_dir).weekly_demand, table, [run_date - timedelta(weeks=back) for back in range(13)])
     return with_revisions(table.read())
 
 
@@ -85,7 +85,7 @@ def _run(
 ) -> RefreshTargets:
     targets = targets or RefreshTargets.in_folder(warehouse.spark, new_folder(warehouse.spark, "refresh"))
     needs_clusters = CLUSTERS in settings.curves
-    rules = warehouse.recode_rules() if needs_clusters else None
-    cluster_map = warehouse.cluster_map() if needs_clusters and not settings.recluster else None
-    refresh(warehouse.weekly_demand(), targets, settings, rules, cluster_map, after_write)
+    rules = warehouse.recode_rules if needs_clusters else None
+    cluster_map = warehouse.cluster_map if needs_clusters and not settings.recluster else None
+    refresh(warehouse.weekly_demand, targets, settings, rules, cluster_map, after_write)
     return targets

@@ -81,7 +81,8 @@ def bad_lines(parsed: DataFrame) -> DataFrame:
 def _split(line: Column) -> Column:
     """The fields of a line, still quoted; null if its quoting is broken."""
     with_quotes = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"), with_quotes)
+    is_well_quoted = line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z")
+    return F.when(~line.contains('"'), F.split(line, ",")).when(is_well_quoted, with_quotes)
 
 
 def _unquote(field: Column) -> Column:

@@ -138,7 +138,8 @@ class FolderTable:
             rows.write.parquet(f"{self.path}/{name}")
             return [name]
         split = Split(*base.split)
-        rows.withColumn(split.name, _partition_value(split)).write.parquet(f"{self.path}/{name}", partitionBy=split.name)
+        placed = rows.withColumn(split.name, _partition_value(split))
+        placed.write.partitionBy(split.name).parquet(f"{self.path}/{name}")
         return [f"{name}/{part}" for part in self._folder.names(name) if part.startswith(f"{split.name}=")]
 
     def _publish(self, changed: _Version) -> None:

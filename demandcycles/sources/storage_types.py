@@ -82,5 +82,6 @@ def _misfit(field: StructField) -> Column:
         largest = 10**INTEGER_TYPE.precision - 1
         return ~value.between(-largest, largest)
     if isinstance(field.dataType, StringType):
-        return F.length(value) > TEXT_LENGTH
+        # The length in bytes is stored, so characters are counted only in the few long texts.
+        return (F.octet_length(value) > TEXT_LENGTH) & (F.length(value) > TEXT_LENGTH)
     return F.lit(False)

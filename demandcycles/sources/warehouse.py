@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -21,35 +22,42 @@ def read_parquet(spark: SparkSession, path: str, declared: StructType) -> DataFr
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Checked readers for the input tables in ``folder``."""
+    """The input tables in ``folder``; each is listed and checked when it is first used."""
 
     spark: SparkSession
     folder: str
 
+    @cached_property
     def weekly_demand(self) -> DataFrame:
         """Sales and stock per shop, week and category; rows that share these add up."""
         return self._read("weekly_demand", schemas.WEEKLY_DEMAND)
 
+    @cached_property
     def demand_restatements(self) -> DataFrame:
         """Corrections that replace or withdraw one weekly figure each."""
         return self._read("demand_restatements", schemas.DEMAND_RESTATEMENTS)
 
+    @cached_property
     def demand_extract(self) -> DataFrame:
         """The archived lines of the franchise shops' export files."""
         return self._read("demand_extract", schemas.DEMAND_EXTRACT)
 
+    @cached_property
     def sku_weeks(self) -> DataFrame:
         """Chain-wide weekly sales of single articles."""
         return self._read("sku_weeks", schemas.SKU_WEEKS)
 
+    @cached_property
     def sku_catalog(self) -> DataFrame:
         """Category levels and weekly cap, one row per article."""
         return self._read("sku_catalog", schemas.SKU_CATALOG)
 
+    @cached_property
     def recode_rules(self) -> DataFrame:
         """Hand-kept overrides of the category key."""
         return self._read("recode_rules", schemas.RECODE_RULES)
 
+    @cached_property
     def cluster_map(self) -> DataFrame:
         """Hand-kept lookup from category key to seasonal cluster."""
         return self._read("cluster_map", schemas.CLUSTER_MAP)

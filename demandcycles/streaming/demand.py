@@ -44,10 +44,13 @@ def ingested_sums(sums: FolderTable) -> DataFrame:
 
 def start_cluster_weekly(feed: Feed, rules: DataFrame, mapping: DataFrame, table: FolderTable) -> StreamingQuery:
     """Keep sales, stock and sales per item current for every shop, cluster and week."""
+
+    def apply(changed: DataFrame, load: Load) -> None:
+        upsert(table, changed, [SHOP, CLUSTER, WEEK], load=load)
+
     sums = cluster_sums(feed.rows(WEEKLY_DEMAND).where(is_monday(WEEK)), rules, mapping, [SHOP])
     changes = sums.withColumn("sales_norm", sales_per_item(idle_as_zero=True))
-    keys = [SHOP, CLUSTER, WEEK]
-    return feed.start(changes, "cluster_weekly", "update", lambda changed, load: upsert(table, changed, keys, load=load))
+    return feed.start(changes, "cluster_weekly", "update", apply)
 
 
 def start_total_curve(

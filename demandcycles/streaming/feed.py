@@ -44,7 +44,9 @@ class Feed:
         """The text files in the inbox, line by line."""
         return self._reader().schema(LINE_SCHEMA).text(self.inbox, lineSep=line_end)
 
-    def start(self, stream: DataFrame, name: str, mode: str, apply: Callable[[DataFrame, Load], None]) -> StreamingQuery:
+    def start(
+        self, stream: DataFrame, name: str, mode: str, apply: Callable[[DataFrame, Load], None]
+    ) -> StreamingQuery:
         """Run ``stream`` in an output mode, and hand each batch to ``apply`` with its identity.
 
         The batch is materialised first. That commits the stream's state exactly once, whether

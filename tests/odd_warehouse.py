@@ -31,7 +31,9 @@ def _demand() -> list[tuple]:
             (-3, monday, "Odd", "Idle", *((0.0, 0.0, 0, 0) if n % 9 == 0 else (wave, wave + n % 3, 1, 2)), loaded),
         ]
     rows += [(-4, week(n, START), "Odd", "Young", 1.0 + n, 1.0 + n, 1, 3, _loaded(n)) for n in range(103)]
-    rows += [(-5, week(n, START), "ÉTUI", "Advent", 1.0 + n % 5, 1.0, 1, 1 + n % 4, _loaded(n, 400)) for n in range(104)]
+    rows += [
+        (-5, week(n, START), "ÉTUI", "Advent", 1.0 + n % 5, 1.0, 1, 1 + n % 4, _loaded(n, 400)) for n in range(104)
+    ]
     rows += [
         (-6, None, "Odd", "Idle", 1.0, 1.0, 1, 1, _loaded(3)),
         (-6, None, "Odd", "Idle", 1.0, 1.0, 1, 1, _loaded(3)),
@@ -73,14 +75,24 @@ def _restatements() -> list[tuple]:
     ]
 
 
-_LINES = ['7,2019-03-04,"a ""b"", c",,1,"",2,3', '7,2019-03-04,a"b,,1,1,2,3', "7,2019-02-29,a,b,1,1,2,3", " ", ",,,,,,,"]
+_LINES = [
+    '7,2019-03-04,"a ""b"", c",,1,"",2,3',
+    '7,2019-03-04,a"b,,1,1,2,3',
+    "7,2019-02-29,a,b,1,1,2,3",
+    " ",
+    ",,,,,,,",
+]
 
 ODD_ROWS = {
     "weekly_demand": _demand(),
     "demand_restatements": _restatements(),
     "demand_extract": [(-number, "odd.csv", line) for number, line in enumerate(_LINES, start=1)],
     "sku_weeks": _sku_weeks(),
-    "sku_catalog": [(sku, None, "Odd", "Idle", nan) for sku in range(-9, 0)] + [(-14, None, None, "", -inf)],
+    "sku_catalog": [
+        *[(sku, None, "Odd", "Idle", nan) for sku in range(-9, 0)],
+        (-11, "", "Odd", "Advent", 2.5),
+        (-14, None, None, "", -inf),
+    ],
     "recode_rules": [(-1, "t_l", "Flat Goods")],
     "cluster_map": [("_", "NAMELESS"), ("Odd_No Stock", "NO_STOCK"), ("Odd_Idle", "IDLE"), ("Odd_Young", "YOUNG")],
 }

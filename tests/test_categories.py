@@ -54,7 +54,13 @@ def test_without_rules_the_plain_key_stands(spark):
 
 def test_the_audit_shows_what_a_higher_rule_takes_away(spark):
     rules = spark.createDataFrame([(1, "tea", "T"), (2, "herbal", "H"), (3, "nothing", "N")], RECODE_RULES)
-    rows = [("Tea", "Black", 1.0), ("Tea", "Black", None), ("tea", "black", 2.0), ("Tea", "Herbal", 4.0), ("Mugs", None, 8.0)]
+    rows = [
+        ("Tea", "Black", 1.0),
+        ("Tea", "Black", None),
+        ("tea", "black", 2.0),
+        ("Tea", "Herbal", 4.0),
+        ("Mugs", None, 8.0),
+    ]
     assert rows_of(audit_rules(spark.createDataFrame(rows, f"{LEVELS}, qty_capped double"), rules)) == [
         (1, "T", 4, 3, 2, 3.0),
         (2, "H", 1, 1, 1, 4.0),

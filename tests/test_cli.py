@@ -31,7 +31,9 @@ def test_the_refresh_runs_from_a_database_into_its_existing_tables(spark, databa
     rows = seasonal_demand(104, category_level_1="Pflege", category_level_2="Sonnencreme")
     source = DatabaseTable(spark, database, "demand")
     source.replace(spark.createDataFrame(rows, WEEKLY_DEMAND).drop("shop_id", "loaded_at"))
-    source.execute("CREATE TABLE app.by_cluster (begin_of_week DATE, seasonality DECIMAL(31, 15), cluster VARCHAR(600))")
+    source.execute(
+        "CREATE TABLE app.by_cluster (begin_of_week DATE, seasonality DECIMAL(31, 15), cluster VARCHAR(600))"
+    )
     settings = tmp_path / "database.json"
     settings.write_text(json.dumps({"url": database.url, "fetchsize": 50}))
     options = f"""--demand-table demand --source-database {settings} --beauty-lookups --run-date {week(104)}

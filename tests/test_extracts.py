@@ -60,7 +60,9 @@ def test_rows_survive_a_trip_through_files(spark, tmp_path):
 def test_a_curve_from_files_counts_its_lines_and_sets_other_weekdays_aside(spark, tmp_path):
     lines = [f"1,{week(n)},a,b,,{n % 52},,1" for n in (0, *range(105))] + ["1,2016-01-05,a,b,,999,,1"]
     table, quarantine = FolderTable(spark, f"{tmp_path}/curve"), FolderTable(spark, f"{tmp_path}/bad")
-    curve_from_extract(spark.createDataFrame([(line,) for line in lines], "raw_line string"), table, quarantine, week(104))
+    curve_from_extract(
+        spark.createDataFrame([(line,) for line in lines], "raw_line string"), table, quarantine, week(104)
+    )
     curve = rows_of(table.read())
     assert [row[2] for row in curve] == [2] + [1] * 103 + [0] * 104 and curve[10][1] == 10 - 25.5
     assert rows_of(quarantine.read()) == [("not_monday", lines[-1])]

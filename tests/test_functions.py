@@ -34,7 +34,16 @@ def test_a_range_of_mondays_starts_on_one_and_may_be_empty(spark):
 
 def test_only_real_dates_in_the_two_formats_parse(spark):
     good = ["2020-02-29", "2020-02-29 00:00:00"]
-    bad = ["2019-02-29", "2020-2-29", "29.02.2020", " 2020-02-29", "2020-02-29\n", "2020-02-29 01:00:00", "0000-01-03", None]
+    bad = [
+        "2019-02-29",
+        "2020-2-29",
+        "29.02.2020",
+        " 2020-02-29",
+        "2020-02-29\n",
+        "2020-02-29 01:00:00",
+        "0000-01-03",
+        None,
+    ]
     assert evaluate(spark, weeks.parse_week("x"), good + bad, "string") == [date(2020, 2, 29)] * 2 + [None] * len(bad)
 
 
@@ -57,7 +66,9 @@ def test_non_finite_values(spark):
 
 
 def test_the_three_policies_for_weeks_without_stock(spark):
-    sums = spark.createDataFrame([(20.0, 10), (0.0, 0), (5.0, 0), (-4.0, 4)], "qty_capped double, num_instock_items long")
+    sums = spark.createDataFrame(
+        [(20.0, 10), (0.0, 0), (5.0, 0), (-4.0, 4)], "qty_capped double, num_instock_items long"
+    )
     policies = sums.select(
         measures.target_value("log_sales_norm"),
         measures.target_value("log_sales_norm", idle_as_zero=True),

@@ -30,24 +30,32 @@ def simulated(weights, length, period, seed):
 
 
 def test_a_small_example_worked_by_hand(spark):
-    models = holt_winters.fit_on_grid(packed(spark, {"a": [10, 20, 14, 24]}), [Weights(0.5, 0.5, 0.5)], 2, keep_history=True)
+    models = holt_winters.fit_on_grid(
+        packed(spark, {"a": [10, 20, 14, 24]}), [Weights(0.5, 0.5, 0.5)], 2, keep_history=True
+    )
     (model,) = models.collect()
     assert (model.start_level, model.start_trend, model.start_season) == (15, 2, [-5, 5])
     assert (model.final_level, model.final_trend, model.final_season) == (20.203125, 1.6171875, [-4.5625, 3.796875])
     future = [17.2578125, 27.234375, 20.4921875]
-    assert rows_of(holt_winters.forecast(models, KEYS, 3)) == [("a", n + 1, week(4 + n), y) for n, y in enumerate(future)]
-    assert in_time_order(holt_winters.predictions(models, KEYS, 3), "predicted") == {"a": [12, 22.5, 11.125, 23.90625, *future]}
+    assert rows_of(holt_winters.forecast(models, KEYS, 3)) == [
+        ("a", n + 1, week(4 + n), y) for n, y in enumerate(future)
+    ]
+    assert in_time_order(holt_winters.predictions(models, KEYS, 3), "predicted") == {
+        "a": [12, 22.5, 11.125, 23.90625, *future]
+    }
 
 
 def test_the_grid_picks_each_series_best_weights_whatever_its_length(spark):
     values = {f"s{n}": simulated((n / 10, 0.1, 0.3), 8 + 13 * n, 4, seed=n) for n in range(7)}
     skipped = {"short": [1] * 7, "undefined": [1] * 9 + [None]}
     models = holt_winters.fit_on_grid(packed(spark, {**values, "flat": [3] * 9, **skipped}).coalesce(1), period=4)
-    found, forecasts = {row.name: row for row in models.collect()}, in_time_order(holt_winters.forecast(models, KEYS, 9), "forecast")
+    found = {row.name: row for row in models.collect()}
+    forecasts = in_time_order(holt_winters.forecast(models, KEYS, 9), "forecast")
     assert found.keys() == {*values, "flat"}
     assert (found["flat"].alpha, found["flat"].beta, found["flat"].gamma, found["flat"].sse) == (0.1, 0, 0.1, 0)
     for name, y in values.items():
-        runs = {weights: brute_force.holt_winters(y, weights, *brute_force.simple_start(y, 4), 9) for weights in DEFAULT_GRID}
+        start = brute_force.simple_start(y, 4)
+        runs = {weights: brute_force.holt_winters(y, weights, *start, horizon=9) for weights in DEFAULT_GRID}
         best = min(runs, key=lambda weights: ((y - runs[weights][:-9]) ** 2).sum())
         assert (found[name].alpha, found[name].beta, found[name].gamma) == best
         np.testing.assert_allclose(forecasts[name], runs[best][-9:], rtol=1e-10)
@@ -93,7 +101,9 @@ def test_least_squares_continues_an_exact_pattern(spark):
 
 
 def test_advancing_a_model_equals_fitting_the_whole_series(spark):
-    rows = series_frame(spark, {"a": [1, 5, 2, 7, 3, 8, ..., 4, ..., 9], "b": [4, 1, 5, 2, 6, 1, 7], "ended": [1, 2, 3, 4]})
+    rows = series_frame(
+        spark, {"a": [1, 5, 2, 7, 3, 8, ..., 4, ..., 9], "b": [4, 1, 5, 2, 6, 1, 7], "ended": [1, 2, 3, 4]}
+    )
     is_old = F.col("begin_of_week") < week(6)
 
     def fit(series):

@@ -63,12 +63,14 @@ def larger():
 @pytest.fixture(scope="module")
 def sku_sales(larger):
     """Skus by weeks; NaN outside a sku's life."""
-    return frame(sku_series_sql.FILL_WEEK_GAPS, larger).pivot(index="sku_id", columns=WEEK, values="qty").reindex(columns=MONDAYS)
+    sales = frame(sku_series_sql.FILL_WEEK_GAPS, larger)
+    return sales.pivot(index="sku_id", columns=WEEK, values="qty").reindex(columns=MONDAYS)
 
 
 @pytest.fixture(scope="module")
 def chain_tree(warehouse):
-    sql = f"WITH {DEMAND} SELECT category_level, week, {FEATURE} AS y FROM finished WHERE year(week) >= 2018 GROUP BY ALL"
+    sql = f"""WITH {DEMAND}
+        SELECT category_level, week, {FEATURE} AS y FROM finished WHERE year(week) >= 2018 GROUP BY ALL"""
     return category_tree(frame(sql, warehouse))
 
 
@@ -76,10 +78,13 @@ def test_the_learned_clusters_and_their_tree(spark, warehouse, chain_tree):
     _, _, merges, cuts = chain_tree
     assert dict(rows_of(clusters.learned_category_clusters(spark, warehouse))) == labels_of(cuts)
     assert rows_of(clusters.ward_merge_tree(spark, warehouse)) == [
-        (step, left, right, pytest.approx(height, abs=1e-7), size) for step, (left, right, height, size) in enumerate(merges, 1)
+        (step, left, right, pytest.approx(height, abs=1e-7), size)
+        for step, (left, right, height, size) in enumerate(merges, 1)
     ]
     nested = rows_of(clusters.ward_clusters(spark, warehouse), "n_clusters", "category_level", "cluster_no")
-    assert nested == [(n, *member) for n in (4, 8, 16) for member in sorted(brute_force.cluster_numbers(cuts, n).items())]
+    assert nested == [
+        (n, *member) for n in (4, 8, 16) for member in sorted(brute_force.cluster_numbers(cuts, n).items())
+    ]
     legend = [(f"SEAS_CLUSTER{number}", members[0], len(members)) for number, members in enumerate(cuts[8], 1)]
     assert rows_of(clusters.cluster_label(spark, warehouse)) == legend
 
@@ -132,7 +137,9 @@ def test_the_seasonal_types_of_shops(spark, larger):
 @pytest.mark.parametrize("recluster", [False, True], ids=["hand_kept", "learned"])
 def test_the_weekly_job_stores_the_total_and_best_fitting_cluster_curves(spark, warehouse, chain_tree, recluster):
     stored = (weekly_job.refresh_curves_reclustered if recluster else weekly_job.refresh_curves)(spark, warehouse)
-    total = stored.where("curve = 'total' AND cluster_name = 'ALL'").selectExpr(WEEK, "seasonality AS smooth_seasonality")
+    total = stored.where("curve = 'total' AND cluster_name = 'ALL'").selectExpr(
+        WEEK, "seasonality AS smooth_seasonality"
+    )
     assert_matches_sql(total, weekly_job_sql.TOTAL_SEASONAL_CURVE, warehouse)
     stored = stored.where("curve = 'cluster'").drop("curve")
     if not recluster:
@@ -142,11 +149,14 @@ def test_the_weekly_job_stores_the_total_and_best_fitting_cluster_curves(spark,
     sums = frame(f"FROM ({sums_sql.CATEGORY_WEEKLY}) WHERE year({WEEK}) >= 2016", warehouse)
     usable = {}
     for cluster, rows in sums.groupby(sums.category_level.map(mapping)):
-        weeks = rows.groupby(WEEK).sum(numeric_only=True).reindex(MONDAYS, fill_value=0).loc[rows[WEEK].min() : rows[WEEK].max()]
+        life = pd.date_range(rows[WEEK].min(), rows[WEEK].max(), freq="W-MON").date
+        weeks = rows.groupby(WEEK).sum(numeric_only=True).reindex(life, fill_value=0)
         ratio = (weeks.qty_capped / weeks.num_instock_items).fillna(0).values
         if len(ratio) >= 104 and np.isfinite(ratio).all() and (ratio > -1).all():
             usable[cluster] = np.log1p(ratio)
-    found = {name: rows.seasonality.values for name, rows in stored.toPandas().sort_values(WEEK).groupby("cluster_name")}
+    found = {
+        name: rows.seasonality.values for name, rows in stored.toPandas().sort_values(WEEK).groupby("cluster_name")
+    }
     assert_best_fits(found, usable)
 
 
@@ -219,7 +229,9 @@ def test_neighbours_from_the_whole_range(spark, larger, sku_sales):
     exact = vectors.T.corr() - 3 * np.eye(len(vectors))
     rows = sku_similarity.approx_sku_neighbors(spark, larger).toPandas().sort_values(["sku_id", "place"])
     np.testing.assert_allclose(rows.correlation, -np.sort(-exact.values)[:, :5].ravel(), atol=1e-8)
-    np.testing.assert_allclose(rows.correlation, [exact.at[pair] for pair in zip(rows.sku_id, rows.neighbor_id)], atol=1e-9)
+    np.testing.assert_allclose(
+        rows.correlation, [exact.at[pair] for pair in zip(rows.sku_id, rows.neighbor_id)], atol=1e-9
+    )
 
 
 def test_skus_sit_with_the_nearest_of_eight_shapes(spark, larger):
@@ -249,4 +261,6 @@ def test_quantiles_are_real_values_of_nearly_the_right_rank(spark, larger):
     for (category, rows), (*counts, p50, p95, p99) in zip(sold.groupby("category_level"), found, strict=True):
         assert counts == [category, len(rows), (rows.qty > rows.qty_cap).sum()]
         for share, value in ((0.5, p50), (0.95, p95), (0.99, p99)):
-            assert value in rows.qty.values and (rows.qty < value).mean() - 0.002 <= share <= (rows.qty <= value).mean() + 0.002
+            assert value in rows.qty.values and (rows.qty < value).mean() - 0.002 <= share <= (
+                rows.qty <= value
+            ).mean() + 0.002

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from demandcycles.operators.smooth import CurveShape
 from demandcycles.plans.backfill import BY_RUN_DATE, backfill, with_revisions
 from demandcycles.plans.curves import demand_curves, total_curves
+from demandcycles.plans.demand import shop_sums
 from demandcycles.plans.refresh import TOTAL, RefreshSettings, RefreshTargets, refresh
-from demandcycles.plans.shops import refresh_in_database, shop_sums
+from demandcycles.plans.shops import refresh_in_database
 from demandcycles.sources.database import DatabaseTable
 from demandcycles.sources.folder_table import FolderTable
 from demandcycles.sources.schemas import CLUSTER_MAP, RECODE_RULES, WEEKLY_DEMAND, SchemaMismatch
@@ -26,7 +27,9 @@ def targets(spark, tmp_path):
 @pytest.fixture(scope="module")
 def lookups(spark):
     mapping = [("Garden_Pots", "GARDEN"), ("Garden_Young", "YOUNG"), ("Never_Seen", "EMPTY")]
-    return spark.createDataFrame([(1, "planter", "Garden_Pots")], RECODE_RULES), spark.createDataFrame(mapping, CLUSTER_MAP)
+    return spark.createDataFrame([(1, "planter", "Garden_Pots")], RECODE_RULES), spark.createDataFrame(
+        mapping, CLUSTER_MAP
+    )
 
 
 def test_the_job_stores_both_curves_and_reports_what_it_left_out(spark, targets, lookups):

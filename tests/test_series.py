@@ -46,7 +46,9 @@ def test_packing_on_a_series_own_life_or_on_a_calendar(spark):
 
 @pytest.mark.parametrize("horizon", [0, 2, 3, 7])
 def test_the_last_cycle_repeats_for_any_horizon(spark, horizon):
-    extended = series.repeat_cycle(series_frame(spark, {"a": [1, 2, 3, 4], "short": [1, 2]}), KEYS, "y", horizon, period=3)
+    extended = series.repeat_cycle(
+        series_frame(spark, {"a": [1, 2, 3, 4], "short": [1, 2]}), KEYS, "y", horizon, period=3
+    )
     values = [1, 2, 3, 4] + ([2, 3, 4] * 3)[:horizon]
     assert rows_of(extended) == [("a", week(n), max(n - 3, 0), y) for n, y in enumerate(values)]
 
@@ -55,7 +57,10 @@ def test_last_cycle_and_future_weeks_follow_each_series_own_end(spark):
     rows = series_frame(spark, {"a": [1, 2, 3], "b": [4]})
     assert in_time_order(series.last_cycle(rows, KEYS, period=2), "y") == {"a": [2, 3], "b": [4]}
     bounds = series.series_bounds(rows, KEYS)
-    assert in_time_order(series.future_weeks(bounds, 2), "begin_of_week") == {"a": [week(3), week(4)], "b": [week(1), week(2)]}
+    assert in_time_order(series.future_weeks(bounds, 2), "begin_of_week") == {
+        "a": [week(3), week(4)],
+        "b": [week(1), week(2)],
+    }
     assert series.future_weeks(bounds, 0).isEmpty()
 
 
@@ -138,4 +143,6 @@ def test_ranking_a_skewed_table(spark):
     teams = {team: [n for n in range(300) if min(n % 7, 2) == team] for team in range(3)}
     expected = [(team, place, n) for team, ids in teams.items() for place, n in enumerate(ids, start=1)]
     assert rows_of(number_rows(rows, ["team"], ["id"], "place"), "team", "place", "id") == expected
-    assert rows_of(top_per_group(rows, ["team"], ["id"], 2), "team", "place", "id") == [row for row in expected if row[1] <= 2]
+    assert rows_of(top_per_group(rows, ["team"], ["id"], 2), "team", "place", "id") == [
+        row for row in expected if row[1] <= 2
+    ]

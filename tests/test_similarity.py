@@ -61,12 +61,20 @@ def test_a_graph_too_large_for_one_task_is_contracted(spark):
     chain = np.random.default_rng(0).permutation(80).tolist()
     links = [*zip(chain, chain[1:]), *[(200, leaf) for leaf in range(100, 140)], (300, 300), (302, 301), (301, 302)]
     found = connected_components(spark.createDataFrame(links, "node long, other long"), max_task_links=30)
-    assert dict(rows_of(found, "node", "component")) == brute_force.components({n for link in links for n in link}, links)
+    assert dict(rows_of(found, "node", "component")) == brute_force.components(
+        {n for link in links for n in link}, links
+    )
 
 
 def test_the_best_pattern_is_judged_on_each_series_own_weeks(spark):
     patterns = {"rise": [1, 2, 3, 3, 3], "rise too": [2, 4, 6, 6, 6], "late": [0, 0, 0, 1, 1]}
-    series = {"up": [5, 6, 7], "down": [3, 2, 1], "step": [..., ..., 1, 2], "flat": [1, 1, 1], "none": [..., ..., ..., 1, 2]}
+    series = {
+        "up": [5, 6, 7],
+        "down": [3, 2, 1],
+        "step": [..., ..., 1, 2],
+        "flat": [1, 1, 1],
+        "none": [..., ..., ..., 1, 2],
+    }
     named = series_frame(spark, patterns).withColumnRenamed("name", "pattern")
     assert rows_of(similarity.best_pattern(series_frame(spark, series), "name", named, "pattern", "y")) == [
         ("down", "rise", pytest.approx(-1)),
@@ -79,7 +87,8 @@ def test_the_best_pattern_is_judged_on_each_series_own_weeks(spark):
 
 def test_the_approximate_search_comes_close_and_is_repeatable(spark):
     rng = np.random.default_rng(3)
-    matrix = rng.normal(size=(12, 40))[rng.integers(12, size=1500)] + rng.normal(size=(1500, 40)) * rng.uniform(0.3, 3, (1500, 1))
+    patterns = rng.normal(size=(12, 40))[rng.integers(12, size=1500)]
+    matrix = patterns + rng.normal(size=(1500, 40)) * rng.uniform(0.3, 3, (1500, 1))
     matrix[:250] = matrix[0]
     matrix[250:600] = matrix[250] + rng.normal(size=(350, 40)) * 1e-7
     exact = np.corrcoef(matrix) - 3 * np.eye(len(matrix))

@@ -50,18 +50,25 @@ def test_each_export_file_counts_once_even_if_the_job_dies_between_its_tables(fe
     inbox.mkdir()
     # The lines are made up for the test; two are faulty on purpose.
     (inbox / "first.csv").write_text("1,2019-03-04,a,b,,6,,2\n1,2019-03-05,a,b,,1,,1\ncut off\n")
-    await_death(demand.start_extract_ingest(feed, table("rows", kind=DiesAfterWriting), table("bad"), table("sums", BY_YEAR)))
+    await_death(
+        demand.start_extract_ingest(feed, table("rows", kind=DiesAfterWriting), table("bad"), table("sums", BY_YEAR))
+    )
     (inbox / "second.csv").write_text("1,2019-03-04,a,b,,,,1\n2,2018-01-01,a,b,,5,,0\n")
     demand.start_extract_ingest(feed, table("rows"), table("bad"), table("sums", BY_YEAR)).awaitTermination()
 
     assert table("rows").read().count() == 3
     assert rows_of(table("bad").read(), "status") == [("bad_fields",), ("not_monday",)]
-    assert rows_of(demand.ingested_sums(table("sums"))) == [(1, date(2019, 3, 4), 6, 3, 2, 2), (2, date(2018, 1, 1), 5, 0, 1, None)]
+    assert rows_of(demand.ingested_sums(table("sums"))) == [
+        (1, date(2019, 3, 4), 6, 3, 2, 2),
+        (2, date(2018, 1, 1), 5, 0, 1, None),
+    ]
 
 
 def test_a_late_row_updates_its_cluster_week_after_a_restart(spark, feed, table):
     lookups = spark.createDataFrame([], RECODE_RULES), spark.createDataFrame([("Garden_Pots", "C")], CLUSTER_MAP)
-    land(feed, [demand_row(0, 4, 0), demand_row(200, 0, 0), demand_row(0, 9, category_level_2="Unmapped")], WEEKLY_DEMAND)
+    land(
+        feed, [demand_row(0, 4, 0), demand_row(200, 0, 0), demand_row(0, 9, category_level_2="Unmapped")], WEEKLY_DEMAND
+    )
     await_death(demand.start_cluster_weekly(feed, *lookups, table("sums", BY_YEAR, DiesAfterWriting)))
     assert rows_of(table("sums").read(), "begin_of_week", "sales_norm") == [(week(0), None), (week(200), 0)]
     land(feed, [demand_row(0, 2, 3)], WEEKLY_DEMAND)
@@ -111,6 +118,12 @@ def test_models_run_on_with_new_weeks_and_are_repaired_by_late_ones(feed, table,
 def test_a_late_row_splits_or_closes_its_gap(feed, table):
     first, late = {1: [0, 6, 6], 2: [0, 2], 3: [4, 6]}, {1: [2], 2: [1]}
     for delivery in (first, late):
-        land(feed, [row for sku, weeks in delivery.items() for row in sku_rows(sku, dict.fromkeys(weeks, 0))], SKU_WEEKS)
+        land(
+            feed, [row for sku, weeks in delivery.items() for row in sku_rows(sku, dict.fromkeys(weeks, 0))], SKU_WEEKS
+        )
         skus.start_series_gaps(feed, table("gaps")).awaitTermination()
-    assert rows_of(table("gaps").read()) == [(1, week(1), week(1), 1), (1, week(3), week(5), 3), (3, week(5), week(5), 1)]
+    assert rows_of(table("gaps").read()) == [
+        (1, week(1), week(1), 1),
+        (1, week(3), week(5), 3),
+        (3, week(5), week(5), 1),
+    ]

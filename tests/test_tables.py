@@ -40,7 +40,9 @@ def table(request, spark, tmp_path):
 def test_loads_replace_everything_match_by_name_and_never_half_fail(spark, table):
     table.replace(typed(spark, (DAY, 1.0, 1, "old"), (DAY, 2.0, 2, "old"), (DAY, 3.0, 3, "old")))
     definition = table.read().dtypes
-    table.replace(spark.createDataFrame([("x" * 600, 7, 0.125, DAY), ("", None, None, None)], "S string, n int, x double, d date"))
+    table.replace(
+        spark.createDataFrame([("x" * 600, 7, 0.125, DAY), ("", None, None, None)], "S string, n int, x double, d date")
+    )
     expected = [(None, None, None, ""), (DAY, Decimal("0.125"), 7, "x" * 600)]
     assert rows_of(table.read()) == expected and table.read().dtypes == definition
 
@@ -84,7 +86,9 @@ def test_a_source_with_a_missing_or_mistyped_column_is_refused_by_name(spark, tm
 
 def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, tmp_path):
     table = FolderTable(spark, str(tmp_path), BY_YEAR)
-    table.replace(weekly(spark, ("a", week(0), 1), (None, week(60), 2), ("", week(60), 3), ("gone", week(120), 4), ("a", None, 5)))
+    table.replace(
+        weekly(spark, ("a", week(0), 1), (None, week(60), 2), ("", week(60), 3), ("gone", week(120), 4), ("a", None, 5))
+    )
     untouched = table.read({"2016"}).inputFiles()
     changes = weekly(spark, (None, week(60), 20), ("new", week(200), 6), ("a", None, 50))
     upsert(table, changes, ["name", "begin_of_week"], changed=changes.union(weekly(spark, ("gone", week(120), 0))))

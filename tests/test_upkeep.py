@@ -33,7 +33,11 @@ def test_the_latest_restatement_stands_however_they_are_delivered(spark, tmp_pat
 
 def test_loads_add_to_the_stored_sums_once_each(spark, tmp_path):
     rules = spark.createDataFrame([(1, "pots", "Planters")], RECODE_RULES)
-    loads = {"first": [demand_row(0, 1), demand_row(0, None)], "late": [demand_row(0, 4), demand_row(60, 8)], "empty": []}
+    loads = {
+        "first": [demand_row(0, 1), demand_row(0, None)],
+        "late": [demand_row(0, 4), demand_row(60, 8)],
+        "empty": [],
+    }
     for name in ("first", "late", "empty", "late"):
         table = FolderTable(spark, str(tmp_path), BY_YEAR)
         add_load(table, spark.createDataFrame(loads[name], WEEKLY_DEMAND), rules, Load(name))
@@ -41,7 +45,9 @@ def test_loads_add_to_the_stored_sums_once_each(spark, tmp_path):
 
 
 def test_staging_again_replaces_all_staged_years(spark, tmp_path):
-    staged, demand = FolderTable(spark, str(tmp_path), BY_YEAR), spark.createDataFrame(seasonal_demand(60), WEEKLY_DEMAND)
+    staged, demand = FolderTable(spark, str(tmp_path), BY_YEAR), spark.createDataFrame(
+        seasonal_demand(60), WEEKLY_DEMAND
+    )
     stage_complete_weeks(demand, staged, week(60))
     assert staged.partitions() == {"2016", "2017"}
     stage_complete_weeks(demand, staged, week(2))

@@ -10,7 +10,9 @@ from tests.support import rows_of, vectors_of
 
 
 def as_steps(merges):
-    return [(step, *merge[:2], pytest.approx(merge[2], abs=1e-7), merge[3]) for step, merge in enumerate(merges, start=1)]
+    return [
+        (step, *merge[:2], pytest.approx(merge[2], abs=1e-7), merge[3]) for step, merge in enumerate(merges, start=1)
+    ]
 
 
 @settings(max_examples=200, deadline=None, derandomize=True, database=None)
@@ -24,8 +26,16 @@ def test_ties_on_a_lattice_merge_in_the_order_of_names(points):
 @pytest.mark.parametrize("max_task_points", [MAX_TASK_POINTS, 3], ids=["one_task", "passes"])
 def test_a_cut_goes_by_height_and_not_by_when_a_merge_was_found(spark, max_task_points):
     tree = ward_tree(vectors_of(spark, [[0], [1], [3], [100], [110]]), max_task_points)
-    assert rows_of(tree.merges()) == as_steps([(0, 1, 1, 2), (0, 2, 2.88675135, 3), (3, 4, 10, 2), (0, 3, 160.59970942, 5)])
-    assert rows_of(tree.cut(3), "id", "cluster_no", "n_members") == [(0, 1, 3), (1, 1, 3), (2, 1, 3), (3, 2, 1), (4, 3, 1)]
+    assert rows_of(tree.merges()) == as_steps(
+        [(0, 1, 1, 2), (0, 2, 2.88675135, 3), (3, 4, 10, 2), (0, 3, 160.59970942, 5)]
+    )
+    assert rows_of(tree.cut(3), "id", "cluster_no", "n_members") == [
+        (0, 1, 3),
+        (1, 1, 3),
+        (2, 1, 3),
+        (3, 2, 1),
+        (4, 3, 1),
+    ]
 
 
 @pytest.mark.parametrize("max_task_points", [MAX_TASK_POINTS, 20], ids=["one_task", "passes"])
