@@ -20,6 +20,9 @@ from demandcycles.operators.series import by_week, whole_series
 MIN_VARIANCE = 1e-9
 MIN_DEVIATION = 1e-6
 
+# Values from this size on get running sums of their own, or they would swallow the digits of all later weeks.
+_WILD_VALUE = 1e7
+
 
 def moving_trend(series: DataFrame, keys: Sequence[str], value: str, period: int = CYCLE) -> DataFrame:
     """Add ``trend``, the centred mean over one period, with ``week_no`` and ``n_weeks``.
@@ -30,13 +33,7 @@ def moving_trend(series: DataFrame, keys: Sequence[str], value: str, period: int
     if period < 2:
         raise ValueError("a seasonal period has at least two weeks")
     outer, inner = period // 2, (period - 1) // 2
-
-    # Differences of running sums cost O(1) per row; Spark would sum a sliding frame anew each time.
-    def running(offset: int) -> Column:
-        frame = by_week(keys).rowsBetween(Window.unboundedPreceding, offset)
-        return F.coalesce(F.sum(value).over(frame), F.lit(0.0))
-
-    mean = ((running(outer) - running(-outer - 1)) + (running(inner) - running(-inner - 1))) / (2 * period)
+    mean = (_sum_around(keys, value, outer) + _sum_around(keys, value, inner)) / (2 * period)
     positioned = series.withColumns(
         {
             "week_no": F.row_number().over(by_week(keys)) - 1,
@@ -138,3 +135,17 @@ def residual_outliers(decomposed: DataFrame, keys: Sequence[str], threshold: flo
         .withColumn("expected", F.col("trend") + F.col("seasonal"))
         .withColumn("direction", F.when(score > 0, "spike").otherwise("dip"))
     )
+
+
+def _sum_around(keys: Sequence[str], value: str, reach: int) -> Column:
+    """The sum from ``reach`` weeks before a row to as many after it.
+
+    It is a difference of running sums, since Spark would add up a sliding frame anew for every row.
+    """
+
+    def running(part: Column, offset: int) -> Column:
+        return F.coalesce(F.sum(part).over(by_week(keys).rowsBetween(Window.unboundedPreceding, offset)), F.lit(0.0))
+
+    is_wild = F.abs(value) >= _WILD_VALUE
+    parts = [F.when(is_wild, F.col(value)), F.when(~is_wild, F.col(value))]
+    return sum(running(part, reach) - running(part, -reach - 1) for part in parts)

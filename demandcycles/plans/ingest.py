@@ -14,7 +14,7 @@ from demandcycles.operators.series import complete_weeks, finished_mondays, week
 from demandcycles.operators.smooth import CurveShape
 from demandcycles.plans.curves import total_curves, with_weekly_count
 from demandcycles.plans.demand import category_sums
-from demandcycles.plans.refresh import publish
+from demandcycles.plans.refresh import publish_total
 from demandcycles.runtime import cached, materialize
 from demandcycles.sources.extracts import bad_lines, good_rows, parse_lines
 from demandcycles.sources.folder_table import FolderTable, Load
@@ -83,7 +83,7 @@ def curve_from_extract(
         quarantine.replace(bad_lines(parsed))
         usable = finished_mondays(good_rows(parsed), run_date)
         sums = materialize(weekly_sums(usable, [], SALES_AND_STOCK, count_as="n_lines"))
-    publish(with_weekly_count(total_curves(sums, shape=shape).rows, sums, "n_lines"), table)
+    publish_total(with_weekly_count(total_curves(sums, shape=shape).rows, sums, "n_lines"), table)
 
 
 def add_load(table: FolderTable, rows: DataFrame, rules: DataFrame, load: Load) -> None:

@@ -103,7 +103,7 @@ def refresh(
     """Run the job on ``demand``, whichever source that was read from.
 
     Cluster curves need the recode ``rules``, and ``cluster_map`` unless clusters are learned anew.
-    If every series of a table is rejected, the table keeps its earlier content. ``after_write`` is
+    If the total series is rejected, its table keeps the earlier curve. ``after_write`` is
     told each curve as soon as its table is settled, for example to wake the jobs that read it.
     """
     check_schema(demand.schema, CURVE_INPUT, "weekly demand")
@@ -113,31 +113,33 @@ def refresh(
     sums, quarantined = _scan(demand, settings.run_date)
     targets.quarantine.replace(quarantined)
 
-    results: dict[str, tuple[Curves, Table]] = {}
+    results: dict[str, Curves] = {}
     if TOTAL in settings.curves:
-        totals = weekly_sums(sums, [], SALES_AND_STOCK)
-        results[TOTAL] = total_curves(totals, [], settings.total_target, settings.shape), targets.total
+        results[TOTAL] = total_curves(weekly_sums(sums, [], SALES_AND_STOCK), [], settings.total_target, settings.shape)
     if CLUSTERS in settings.curves:
-        results[CLUSTERS] = _cluster_curves(sums, rules, cluster_map, settings), targets.clusters
+        results[CLUSTERS] = _cluster_curves(sums, rules, cluster_map, settings)
 
-    reports = [_labelled(curve, curves.rejected) for curve, (curves, _) in results.items()]
-    rejections = reduce(DataFrame.unionByName, reports)
+    rejections = reduce(DataFrame.unionByName, [_labelled(curve, result.rejected) for curve, result in results.items()])
     targets.rejections.replace(rejections.withColumn("run_date", F.lit(settings.run_date)))
-    for curve, (curves, table) in results.items():
-        rows = curves.rows.drop("is_future").withColumnRenamed(CLUSTER, targets.cluster_column)
-        publish(to_storage_types(rows), table)
+    for curve, result in results.items():
+        stored = to_storage_types(result.rows.drop("is_future"))
+        if curve == TOTAL:
+            publish_total(stored, targets.total)
+        else:
+            targets.clusters.replace(stored.withColumnRenamed(CLUSTER, targets.cluster_column))
+        logger.info("the %s table is settled for %s", curve, settings.run_date)
         if after_write:
             after_write(curve)
 
 
-def publish(curves: DataFrame, table: Table) -> None:
-    """Create ``table`` if absent and replace its content, unless there is no curve to put there."""
-    curves = materialize(curves)
-    if curves.isEmpty():
-        logger.warning("no series was usable, so %s keeps its content", table)
-        table.create_if_absent(curves.schema)
+def publish_total(curve: DataFrame, table: Table) -> None:
+    """Create ``table`` if absent and replace its content, unless the series was rejected and has no curve."""
+    curve = materialize(curve)
+    if curve.isEmpty():
+        logger.warning("the total series is not usable, so %s keeps its content", table)
+        table.create_if_absent(curve.schema)
     else:
-        table.replace(curves)
+        table.replace(curve)
 
 
 def _scan(demand: DataFrame, run_date: date) -> tuple[DataFrame, DataFrame]:

@@ -16,6 +16,7 @@ from demandcycles.operators.smooth import CurveShape
 from demandcycles.plans.curves import total_curves, with_weekly_count
 from demandcycles.plans.demand import cluster_sums
 from demandcycles.plans.restatements import FIGURE_KEY, latest_restatements
+from demandcycles.runtime import cached
 from demandcycles.sources.extracts import bad_lines, good_rows, parse_lines
 from demandcycles.sources.folder_table import FolderTable, Load
 from demandcycles.sources.merge import accumulate, upsert
@@ -29,10 +30,11 @@ def start_extract_ingest(
 ) -> StreamingQuery:
     """Parse export files as they land: append good rows and bad lines, and add to the shops' weekly sums."""
 
-    def apply(parsed: DataFrame, load: Load) -> None:
-        quarantine.append(bad_lines(parsed), load)
-        rows.append(good_rows(parsed), load)
-        accumulate(sums, weekly_sums(good_rows(parsed), [SHOP], SALES_AND_STOCK, "n_lines"), [SHOP, WEEK], load)
+    def apply(batch: DataFrame, load: Load) -> None:
+        with cached(batch) as parsed:
+            quarantine.append(bad_lines(parsed), load)
+            rows.append(good_rows(parsed), load)
+            accumulate(sums, weekly_sums(good_rows(parsed), [SHOP], SALES_AND_STOCK, "n_lines"), [SHOP, WEEK], load)
 
     return feed.start(parse_lines(feed.lines(line_end), mondays_only=True), "extract_ingest", "append", apply)
 

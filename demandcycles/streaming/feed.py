@@ -21,6 +21,8 @@ LARGE_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+BatchFunction = Callable[[DataFrame, Load], None]
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -44,22 +46,19 @@ class Feed:
         """The text files in the inbox, line by line."""
         return self._reader().schema(LINE_SCHEMA).text(self.inbox, lineSep=line_end)
 
-    def start(
-        self, stream: DataFrame, name: str, mode: str, apply: Callable[[DataFrame, Load], None]
-    ) -> StreamingQuery:
+    def start(self, stream: DataFrame, name: str, mode: str, apply: BatchFunction) -> StreamingQuery:
         """Run ``stream`` in an output mode, and hand each batch to ``apply`` with its identity.
 
-        The batch is materialised first. That commits the stream's state exactly once, whether
-        ``apply`` then reads the batch several times or, having seen it before, not at all.
+        The batch of an aggregation is materialised first. That commits the stream's state exactly
+        once, whether ``apply`` then reads the batch several times or not at all.
         """
+
+        def handle(batch: DataFrame, number: int) -> None:
+            apply(batch if mode == "append" else materialize(batch), Load(name, number))
+
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return (
-            stream.writeStream.outputMode(mode)
-            .option("checkpointLocation", self.progress)
-            .trigger(**trigger)
-            .foreachBatch(lambda batch, number: apply(materialize(batch), Load(name, number)))
-            .start()
-        )
+        writer = stream.writeStream.outputMode(mode).option("checkpointLocation", self.progress)
+        return writer.trigger(**trigger).foreachBatch(handle).start()
 
     def _reader(self) -> DataStreamReader:
         return self.spark.readStream.options(maxBytesPerTrigger=self.max_batch_bytes, recursiveFileLookup=True)

@@ -35,6 +35,12 @@ def test_curved_series_of_any_length_match_the_literal_method(spark, period):
         np.testing.assert_allclose(np.transpose(found[name]), brute_force.decompose(y, period), atol=1e-9)
 
 
+def test_one_wild_week_does_not_blur_the_trend_far_from_it(spark):
+    y = np.r_[1e22, curved(207)]
+    trend = in_time_order(decompose(series_frame(spark, {"a": y}), KEYS, "y"), "trend")["a"]
+    np.testing.assert_allclose(trend, brute_force.decompose(y)[0], rtol=1e-9)
+
+
 def test_smoothing_spares_the_peak_and_the_ends(spark):
     raw = [0, 0, 0, 10, 20, 30, 0, -10, -5, 0, 0, 0, 0]
     rows = series_frame(spark, {"a": raw}, start=date(2019, 11, 11)).withColumn("mean", centered_mean(KEYS, "y"))

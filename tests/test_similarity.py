@@ -77,11 +77,11 @@ def test_the_best_pattern_is_judged_on_each_series_own_weeks(spark):
     }
     named = series_frame(spark, patterns).withColumnRenamed("name", "pattern")
     assert rows_of(similarity.best_pattern(series_frame(spark, series), "name", named, "pattern", "y")) == [
-        ("down", "rise", pytest.approx(-1)),
-        ("flat", None, None),
-        ("none", None, None),
-        ("step", "late", pytest.approx(1)),
-        ("up", "rise", pytest.approx(1)),
+        ("down", "rise", pytest.approx(-1), 3, False),
+        ("flat", None, None, 3, True),
+        ("none", None, None, 2, False),
+        ("step", "late", pytest.approx(1), 2, False),
+        ("up", "rise", pytest.approx(1), 3, False),
     ]
 
 
