@@ -14,7 +14,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from demandcycles import queries
-from demandcycles.columns import CLUSTER
+from demandcycles.columns import CLUSTER, SKU
 from demandcycles.functions.measures import TARGETS
 from demandcycles.functions.weeks import DECEMBER, HOLIDAYS
 from demandcycles.operators.smooth import CurveShape
@@ -24,7 +24,7 @@ from demandcycles.runtime import build_session
 from demandcycles.sources import presets
 from demandcycles.sources.catalog_table import CatalogTable
 from demandcycles.sources.database import Database, DatabaseTable
-from demandcycles.sources.folder_table import BY_YEAR, FolderTable, Split
+from demandcycles.sources.folder_table import BY_WEEK, BY_YEAR, FolderTable, Split, by_hash
 from demandcycles.sources.schemas import CURVE_INPUT
 from demandcycles.sources.table import Table
 from demandcycles.sources.warehouse import Warehouse
@@ -33,6 +33,7 @@ from demandcycles.streaming import skus as sku_streams
 from demandcycles.streaming.feed import LARGE_STATE_SETTINGS, Feed
 
 PEAKS = {"december": DECEMBER, "holidays": HOLIDAYS}
+SPLITS = {"week": BY_WEEK, "year": BY_YEAR}
 STREAMS = ("extract_ingest", "cluster_weekly", "total_curve", "restatement_upsert", "holt_winters", "series_gaps")
 
 
@@ -101,6 +102,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--target", required=True, help="folder for the job's tables and its progress")
     stream.add_argument("--warehouse", help="folder with the lookups; cluster_weekly needs it")
     stream.add_argument("--interval", help='keep running, with a batch every "10 minutes" for example')
+    stream.add_argument("--split-by", choices=SPLITS, default="week", help="how new weekly tables are partitioned")
+    stream.add_argument("--buckets", type=int, default=256, help="how many partitions new sku tables get")
     return parser
 
 
@@ -163,24 +166,25 @@ def _query(given: argparse.Namespace) -> None:
 def _stream(given: argparse.Namespace) -> None:
     spark = build_session(settings=LARGE_STATE_SETTINGS)
     feed = Feed(spark, given.inbox, f"{given.target}/progress", given.interval)
+    by_date, by_sku = SPLITS[given.split_by], by_hash(SKU, given.buckets)
 
     def table(name: str, split: Split | None = None) -> FolderTable:
         return FolderTable(spark, f"{given.target}/{name}", split)
 
     match given.name:
         case "extract_ingest":
-            job = demand_streams.start_extract_ingest(feed, table("rows"), table("bad_lines"), table("sums", BY_YEAR))
+            job = demand_streams.start_extract_ingest(feed, table("rows"), table("bad_lines"), table("sums", by_date))
         case "cluster_weekly":
             rules, mapping = _warehouse(spark, given).recode_rules, _warehouse(spark, given).cluster_map
-            job = demand_streams.start_cluster_weekly(feed, rules, mapping, table("sums", BY_YEAR))
+            job = demand_streams.start_cluster_weekly(feed, rules, mapping, table("sums", by_date))
         case "total_curve":
             job = demand_streams.start_total_curve(feed, table("total_curve"), table("rejected_series"))
         case "restatement_upsert":
-            job = demand_streams.start_restatement_upsert(feed, table("restatements", BY_YEAR))
+            job = demand_streams.start_restatement_upsert(feed, table("restatements", by_date))
         case "holt_winters":
-            job = sku_streams.start_holt_winters(feed, table("history"), table("models"))
+            job = sku_streams.start_holt_winters(feed, table("history", by_sku), table("models", by_sku))
         case _:
-            job = sku_streams.start_series_gaps(feed, table("gaps"))
+            job = sku_streams.start_series_gaps(feed, table("gaps", by_sku))
     job.awaitTermination()
 
 

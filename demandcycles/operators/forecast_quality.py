@@ -65,8 +65,29 @@ def forecast_with_ranges(
 
     The noise of counts grows with their size, but that of their square roots hardly does. So the
     roots are modelled, as each period's own level times a seasonal index that all periods share.
-    The forecast uses the latest level, and the range is a normal one around it, squared again: it
-    is wide in the peak, narrow off season and never negative.
+    The forecast uses the latest level. Its range is a normal one that allows for the noise, the error
+    of the index and the drift of the level, squared again: wide in the peak and never negative.
+    """
+    index = sum(
+        share * F.get("indexes", F.pmod(F.col("horizon") - 1 + offset, F.lit(period)))
+        for offset, share in _INDEX_SHARES.items()
+    )
+    index_error = sum(share**2 for share in _INDEX_SHARES.values()) / F.col("n_periods")
+    variance = F.col("noise") * (1 + index_error) + (F.col("drift") * index) ** 2 / 2
+    centre, margin = F.col("level") * index, NormalDist().inv_cdf((1 + coverage) / 2) * F.sqrt(variance)
+    return future_weeks(_root_models(series, keys, value, period), horizon).select(
+        *keys,
+        WEEK,
+        (centre**2).alias("forecast"),
+        (F.greatest(centre - margin, F.lit(0.0)) ** 2).alias("range_low"),
+        ((centre + margin) ** 2).alias("range_high"),
+    )
+
+
+def _root_models(series: DataFrame, keys: Sequence[str], value: str, period: int) -> DataFrame:
+    """Per series, the latest ``level``, its ``drift`` per period, the ``indexes`` and the variance of the ``noise``.
+
+    Periods are counted back from the last week, and the first index belongs to the week after it.
     """
     whole, age, root, level = whole_series(keys), F.col("age"), F.col("root"), F.col("level")
     periods = (
@@ -84,25 +105,14 @@ def forecast_with_ranges(
     phases = periods.groupBy(*keys, "n_periods", F.pmod(-age - 1, F.lit(period)).alias("phase")).agg(
         F.max(WEEK).alias(WEEK),
         F.min_by(level, age).alias("level"),
+        (-period * F.regr_slope(level, age)).alias("drift"),
         index.alias("index"),
         (F.sum(root * root) - 2 * index * F.sum(root * level) + index * index * F.sum(level * level)).alias("squares"),
     )
-    noise = F.greatest(F.sum("squares"), F.lit(0.0)) / (period * (F.col("n_periods") - 1))
-    index_noise = sum(share**2 for share in _INDEX_SHARES.values()) / F.col("n_periods")
-    models = phases.groupBy(*keys, "n_periods").agg(
+    return phases.groupBy(*keys, "n_periods").agg(
         F.max(WEEK).alias("last_week"),
         F.max(level).alias("level"),
+        F.max("drift").alias("drift"),
         F.sort_array(F.collect_list(F.struct("phase", "index")))["index"].alias("indexes"),
-        (NormalDist().inv_cdf((1 + coverage) / 2) * F.sqrt(noise * (1 + index_noise))).alias("margin"),
-    )
-    centre = level * sum(
-        share * F.get("indexes", F.pmod(F.col("horizon") - 1 + offset, F.lit(period)))
-        for offset, share in _INDEX_SHARES.items()
-    )
-    return future_weeks(models, horizon).select(
-        *keys,
-        WEEK,
-        (centre**2).alias("forecast"),
-        (F.greatest(centre - F.col("margin"), F.lit(0.0)) ** 2).alias("range_low"),
-        ((centre + F.col("margin")) ** 2).alias("range_high"),
+        (F.greatest(F.sum("squares"), F.lit(0.0)) / (period * (F.col("n_periods") - 1))).alias("noise"),
     )

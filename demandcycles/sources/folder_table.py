@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 from demandcycles.columns import WEEK
 from demandcycles.runtime import new_folder
 from demandcycles.sources.files import Folder
-from demandcycles.sources.storage_types import column_named
+from demandcycles.sources.storage_types import column_named, quoted
 from demandcycles.sources.table import conform
 
 # Readers that started on one of this many latest versions can finish undisturbed.
@@ -33,13 +33,24 @@ KEPT_VERSIONS = 10
 
 
 class Split(NamedTuple):
-    """How a table is partitioned: a folder name, and a SQL expression that gives few dates or integers."""
+    """How a table is partitioned: a folder name, and a SQL expression that gives dates or integers.
+
+    Set ``gather`` if there are many partitions. A load is then shuffled by partition, with large
+    ones split again, so that not every task writes a file into each of them.
+    """
 
     name: str
     expression: str
+    gather: bool = False
 
 
 BY_YEAR = Split("week_year", f"year({WEEK})")
+BY_WEEK = Split(WEEK, WEEK, gather=True)
+
+
+def by_hash(column: str, buckets: int) -> Split:
+    """Evenly filled partitions for a table that is changed by key and not by date."""
+    return Split("bucket", f"pmod(xxhash64({quoted(column)}), {buckets})", gather=True)
 
 
 class Load(NamedTuple):
@@ -52,7 +63,7 @@ class Load(NamedTuple):
 @dataclass(frozen=True)
 class _Version:
     schema: dict
-    split: list[str] | None
+    split: list | None
     number: int = 0
     folders: list[str] = field(default_factory=list)
     loads: dict[str, int] = field(default_factory=dict)
@@ -139,6 +150,8 @@ class FolderTable:
             return [name]
         split = Split(*base.split)
         placed = rows.withColumn(split.name, _partition_value(split))
+        if split.gather:
+            placed = placed.hint("rebalance", split.name)
         placed.write.partitionBy(split.name).parquet(f"{self.path}/{name}")
         return [f"{name}/{part}" for part in self._folder.names(name) if part.startswith(f"{split.name}=")]
 

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import date
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -84,5 +87,13 @@ def start_restatement_upsert(feed: Feed, table: FolderTable) -> StreamingQuery:
         standing = winners.where(~F.col("withdrawn")).select(*FIGURE_KEY, "restatement_id", *MEASURES, "n_versions")
         upsert(table, standing, FIGURE_KEY, changed=winners, load=load)
 
-    delivered_once = feed.rows(DEMAND_RESTATEMENTS).dropDuplicates(["restatement_id"])
-    return feed.start(latest_restatements(delivered_once), "restatement_upsert", "update", apply)
+    delivered = feed.rows(DEMAND_RESTATEMENTS).mapInArrow(_without_nearby_copies, DEMAND_RESTATEMENTS)
+    winners = latest_restatements(delivered.dropDuplicates(["restatement_id"]))
+    return feed.start(winners, "restatement_upsert", "update", apply)
+
+
+def _without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop repeats before the shuffle, which a stream's own deduplication does only after it."""
+    for batch in batches:
+        ids = batch["restatement_id"]
+        yield batch.take(pc.index_in(pc.unique(ids), ids))

@@ -1,4 +1,7 @@
-"""Streams of sku sales: Holt-Winters models and open gaps."""
+"""Streams of sku sales: Holt-Winters models and open gaps.
+
+Split their tables ``by_hash`` of the sku, so that a batch reads and rewrites only the buckets it touches.
+"""
 
 from __future__ import annotations
 
@@ -38,8 +41,9 @@ def start_holt_winters(
     """
 
     def refit(skus: DataFrame) -> DataFrame:
-        sales = weekly_sums(history.read().join(skus, SKU, "left_semi"), [SKU], ["qty"])
-        return fit_on_grid(pack_series(sales, [SKU], "qty"), [weights])
+        skus = materialize(skus)
+        rows = history.read(history.partitions_of(skus)).join(skus, SKU, "left_semi")
+        return fit_on_grid(pack_series(weekly_sums(rows, [SKU], ["qty"]), [SKU], "qty"), [weights])
 
     def apply(rows: DataFrame, load: Load) -> None:
         if models.has_applied(load):

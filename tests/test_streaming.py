@@ -5,7 +5,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from demandcycles.operators.holt_winters import DEFAULT_WEIGHTS
-from demandcycles.sources.folder_table import BY_YEAR, FolderTable
+from demandcycles.sources.folder_table import BY_WEEK, BY_YEAR, FolderTable, by_hash
 from demandcycles.sources.schemas import CLUSTER_MAP, DEMAND_RESTATEMENTS, RECODE_RULES, SKU_WEEKS, WEEKLY_DEMAND
 from demandcycles.streaming import demand, skus
 from demandcycles.streaming.feed import Feed
@@ -13,6 +13,8 @@ from tests import brute_force
 from tests.support import demand_row, rows_of, seasonal_demand, week
 from tests.test_upkeep import NEWER, OLDER
 
+BY_SKU = by_hash("sku_id", 4)
+
 
 class DiesAfterWriting(FolderTable):
     """A table whose job dies once a load is stored, before the stream has saved its progress."""
@@ -88,7 +90,7 @@ def test_a_curve_is_current_only_while_its_series_is_whole(feed, table):
 def test_an_older_restatement_neither_overwrites_nor_revives(feed, table):
     for delivery in (OLDER[1:2] + NEWER[:1], NEWER, OLDER + NEWER[2:]):
         land(feed, delivery, DEMAND_RESTATEMENTS)
-        demand.start_restatement_upsert(feed, table("latest", BY_YEAR)).awaitTermination()
+        demand.start_restatement_upsert(feed, table("latest", BY_WEEK)).awaitTermination()
     latest = rows_of(table("latest").read(), "category_level_2", "qty_capped", "restatement_id", "n_versions")
     assert latest == [(None, 20, 3, 2), ("New", 22, 5, 2)]
 
@@ -105,7 +107,7 @@ def test_models_run_on_with_new_weeks_and_are_repaired_by_late_ones(feed, table,
         land(feed, [row for sku, values in delivery.items() for row in sku_rows(sku, values)], SKU_WEEKS)
         if position == 1:
             await_death(skus.start_holt_winters(feed, table("history", kind=DiesAfterWriting), table("models")))
-        skus.start_holt_winters(feed, table("history"), table("models")).awaitTermination()
+        skus.start_holt_winters(feed, table("history", BY_SKU), table("models", BY_SKU)).awaitTermination()
 
     expected = []
     for sku, length in {1: 109, 2: 106, 3: 104, 4: 105}.items():
@@ -121,7 +123,7 @@ def test_a_late_row_splits_or_closes_its_gap(feed, table):
         land(
             feed, [row for sku, weeks in delivery.items() for row in sku_rows(sku, dict.fromkeys(weeks, 0))], SKU_WEEKS
         )
-        skus.start_series_gaps(feed, table("gaps")).awaitTermination()
+        skus.start_series_gaps(feed, table("gaps", BY_SKU)).awaitTermination()
     assert rows_of(table("gaps").read()) == [
         (1, week(1), week(1), 1),
         (1, week(3), week(5), 3),
