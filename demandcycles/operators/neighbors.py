@@ -28,14 +28,15 @@ MAX_CELLS = 32_768
 # Up to this many blocks, the exact search is cheaper than building the cells.
 _EXACT_BLOCKS = 3
 
-_CELLS_PER_BLOCK = 6
 _TRAINING_PASSES = 3
 _PILOTS = 512
 _PILOT_DEPTH = 8
 _TILE_KEY = ("cell", "tile")
 
 
-def approx_top_correlated(vectors: Vectors, places: int = 5, slack: float = 0.02, recall: float = 0.96) -> DataFrame:
+def approx_top_correlated(
+    vectors: Vectors, places: int = 5, slack: float = 0.02, recall: float = 0.96, cell_size: int = 700
+) -> DataFrame:
     """About each varying series' ``places`` most correlated partners, with their true ``correlation``.
 
     The search is made wide enough that, among the pilots, the share ``recall`` of all places is at
@@ -50,7 +51,7 @@ def approx_top_correlated(vectors: Vectors, places: int = 5, slack: float = 0.02
     distinct, copies = split_copies(vectors, keep=places + 1)
     units = materialize(distinct.rows.select(key, F.arrow_udf(_to_unit, "array<double>")("values").alias("values")))
     count = distinct.largest_group
-    n_cells = math.ceil(min(_CELLS_PER_BLOCK * count / vectors.block_size, 4 * math.sqrt(count), MAX_CELLS))
+    n_cells = math.ceil(min(count / cell_size, 4 * math.sqrt(count), MAX_CELLS))
     centres, sizes = _train_cells(units, key, n_cells)
     n_probes = _probes_needed(units, key, centres, places, slack, recall)
     probing = materialize(_with_probes(units, key, centres, sizes, n_probes, places))

@@ -1,4 +1,4 @@
-"""Top rows per group, and row numbers for groups too large for one task."""
+"""Top rows per group, and running totals for groups too large for one task."""
 
 from __future__ import annotations
 
@@ -19,19 +19,25 @@ def top_per_group(rows: DataFrame, groups: Sequence[str], order: Sequence[Column
     return rows.withColumn("place", place).where(F.col("place") <= places)
 
 
-def number_rows(rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
-    """Number all rows of each group from 1, without moving a group into one task.
+def running_total(
+    rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], name: str, weight: Column | int = 1
+) -> DataFrame:
+    """Add the sum of ``weight`` up to each row as ``name``, and that of the row's whole group as ``group_total``.
 
-    The rows are cut into sorted ranges. Each range numbers its own rows and adds the count of the
-    ranges before it.
+    With the default weight, this numbers the rows from 1. No group is moved into one task: the rows
+    are cut into sorted ranges, and each range adds the totals of those before it to its own.
     """
     ranges = materialize(rows.repartitionByRange(*groups, *order).withColumn("range_no", F.spark_partition_id()))
-    up_to_range = Window.partitionBy(*groups).orderBy("range_no")
+    of_group, total = Window.partitionBy(*groups), F.col("range_total")
     offsets = (
         ranges.groupBy(*groups, "range_no")
-        .count()
-        .select(*groups, "range_no", (F.sum("count").over(up_to_range) - F.col("count")).alias("rows_before"))
+        .agg(F.sum(F.lit(weight)).alias("range_total"))
+        .withColumn("before", F.sum(total).over(of_group.orderBy("range_no")) - total)
+        .withColumn("group_total", F.sum(total).over(of_group))
+    )
+    so_far = Window.partitionBy(*groups, "range_no").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        ranges.join(offsets, [*groups, "range_no"])
+        .withColumn(name, F.col("before") + F.sum(F.lit(weight)).over(so_far))
+        .drop("range_no", "range_total", "before")
     )
-    within_range = F.row_number().over(Window.partitionBy(*groups, "range_no").orderBy(*order))
-    numbered = ranges.join(offsets, [*groups, "range_no"]).withColumn(name, F.col("rows_before") + within_range)
-    return numbered.drop("range_no", "rows_before")

@@ -23,6 +23,10 @@ from demandcycles.runtime import broadcast_if_small, materialize, task_count
 
 BLOCK_SIZE = 4096
 
+# Every vector is shuffled once per block of its group. Beyond this many blocks, blocks grow instead, up to a limit.
+_AMPLE_BLOCKS = 128
+_MAX_BLOCK_SIZE = 32_768
+
 # Rows of a tile that are multiplied at a time, which bounds the memory of a task.
 _STRIPE_ROWS = 256
 
@@ -40,7 +44,7 @@ class Vectors:
     key: str
     groups: tuple[str, ...]
     largest_group: int
-    block_size: int = BLOCK_SIZE
+    block_size: int
 
     @property
     def most_blocks(self) -> int:
@@ -48,11 +52,12 @@ class Vectors:
         return max(1, math.ceil(self.largest_group / self.block_size))
 
     @classmethod
-    def of(cls, rows: DataFrame, key: str, groups: Sequence[str] = (), block_size: int = BLOCK_SIZE) -> Vectors:
-        """Materialise ``rows`` and measure their groups."""
+    def of(cls, rows: DataFrame, key: str, groups: Sequence[str] = (), block_size: int | None = None) -> Vectors:
+        """Materialise ``rows``, measure their groups, and choose a block size to suit them unless one is given."""
         rows = materialize(rows)
-        largest = rows.groupBy(*groups).count().agg(F.max("count")).first()[0]
-        return cls(rows, key, tuple(groups), largest or 0, block_size)
+        largest = rows.groupBy(*groups).count().agg(F.max("count")).first()[0] or 0
+        suitable = min(max(BLOCK_SIZE, largest // _AMPLE_BLOCKS), _MAX_BLOCK_SIZE)
+        return cls(rows, key, tuple(groups), largest, block_size or suitable)
 
 
 def split_copies(vectors: Vectors, keep: int = 1, compared: Column | str = "values") -> tuple[Vectors, DataFrame]:

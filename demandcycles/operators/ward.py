@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from demandcycles.functions.vectors import squared_distance
 from demandcycles.operators.arrays import Columns, declared, map_groups, to_matrix
 from demandcycles.operators.components import connected_components, join_roots
-from demandcycles.operators.ranking import number_rows
+from demandcycles.operators.ranking import running_total
 from demandcycles.operators.similarity import distance_rows, unit_distances, unit_rows
 from demandcycles.operators.tiles import Vectors, map_tiles, split_copies, stripes
 from demandcycles.runtime import broadcast_if_small, materialize
@@ -109,13 +109,10 @@ def ward_tree(points: Vectors, max_task_points: int = MAX_TASK_POINTS) -> WardTr
 
     # Passes do not finish in the order of height, so the steps are numbered afterwards.
     order = [F.round(F.col("height") ** 2, _DECIMALS).asc_nulls_last(), F.col("merged_into"), F.col(key)]
-    stepped = number_rows(materialize(reduce(DataFrame.unionByName, ended)), groups, order, "step")
-    counts = materialize(points.rows.groupBy(*groups).count())
-    counted = stepped.join(counts, list(groups)) if groups else stepped.withColumn("count", counts.scalar())
-    members = counted.withColumns(
-        {"clusters_left": (F.col("count") - F.col("step")).cast("int"), "step": F.col("step").cast("int")}
-    )
-    return WardTree(members.drop("count"), key, groups, fits_one_task=False).stored()
+    stepped = running_total(materialize(reduce(DataFrame.unionByName, ended)), groups, order, "step")
+    step = F.col("step").cast("int")
+    members = stepped.withColumns({"step": step, "clusters_left": F.col("group_total").cast("int") - step})
+    return WardTree(members.drop("group_total"), key, groups, fits_one_task=False).stored()
 
 
 def correlation_tree(vectors: Vectors, max_task_points: int = MAX_TASK_POINTS) -> WardTree:
@@ -216,7 +213,7 @@ def _merge_copies(points: Vectors) -> tuple[Vectors, DataFrame]:
     counts = copies.groupBy(*groups, F.col("stand_in").alias(key)).count()
     size = F.col("size") + F.coalesce("count", F.lit(0))
     clusters = _singletons(distinct).join(counts, [*groups, key], "left").withColumn("size", size).drop("count")
-    merges = number_rows(copies, [*groups, "stand_in"], [key], "copy_no")
+    merges = running_total(copies, [*groups, "stand_in"], [key], "copy_no")
     merges = merges.select(*groups, key, "stand_in", F.lit(0.0), F.col("copy_no") + 1)
     return replace(distinct, rows=materialize(clusters)), merges.toDF(*groups, key, *_MERGE_COLUMNS)
 

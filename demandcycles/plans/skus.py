@@ -12,6 +12,7 @@ from demandcycles.columns import CATEGORY, CLUSTER, LEVELS, SKU, WEEK
 from demandcycles.functions.measures import finite_or_null, finite_or_zero, log_scale
 from demandcycles.functions.weeks import CYCLE, monday_of, mondays, week_start
 from demandcycles.operators.categories import attach_clusters, normalize_categories
+from demandcycles.operators.ranking import running_total
 from demandcycles.operators.series import (
     complete_weeks,
     fill_week_gaps,
@@ -30,9 +31,6 @@ MIN_CURVE_SUM = 0.001
 # 2 ** 14 registers: a standard error of 0.8 % in 8 KB.
 SKETCH_BITS = 14
 
-# A quantile's rank is off by at most one in this many values.
-QUANTILE_ACCURACY = 2000
-
 
 def sku_sales(sku_weeks: DataFrame, run_date: date, since: date | None = None) -> DataFrame:
     """Units sold as ``qty``, per sku and finished week that has rows."""
@@ -155,20 +153,32 @@ def item_counts(sketches: DataFrame, keys: Sequence[str | Column]) -> DataFrame:
     return sketches.groupBy(*keys).agg(F.sum("n_rows").alias("n_rows"), *estimates)
 
 
-def cap_review(sku_weeks: DataFrame, skus: DataFrame, run_date: date) -> DataFrame:
-    """Per category, the median and high quantiles of positive weekly sales, and the rows above their cap."""
-    percents = (50, 95, 99)
-    quantiles = F.percentile_approx("qty", [percent / 100 for percent in percents], QUANTILE_ACCURACY)
-    return (
+def cap_review(
+    sku_weeks: DataFrame, skus: DataFrame, run_date: date, percents: Sequence[int] = (50, 95, 99)
+) -> DataFrame:
+    """Per category, quantiles of positive weekly sales, and the rows above their sku's ``qty_cap``.
+
+    Quantities repeat a lot, so they are counted before the join. What is left is a histogram, from
+    which the quantiles can be read exactly; a sketch would need every row to be joined.
+    """
+    qty, n_rows = F.col("qty"), F.col("n_rows")
+    over_cap = F.when(qty > finite_or_null(F.col("qty_cap")), n_rows).otherwise(0)
+    histogram = (
         finished_mondays(sku_weeks, run_date)
-        .where(finite_or_zero(F.col("qty")) > 0)
+        .where(finite_or_zero(qty) > 0)
+        .groupBy(SKU, qty)
+        .agg(F.count("*").alias("n_rows"))
         .join(skus, SKU)
-        .groupBy(CATEGORY)
-        .agg(
-            F.count("*").alias("n_values"),
-            F.count_if(F.col("qty") > finite_or_null(F.col("qty_cap"))).alias("n_over_cap"),
-            *[quantiles[position].alias(f"p{percent}") for position, percent in enumerate(percents)],
-        )
+        .groupBy(CATEGORY, qty)
+        .agg(F.sum(n_rows).alias("n_rows"), F.sum(over_cap).alias("n_over_cap"))
+    )
+    quantiles = [
+        F.min(F.when(100 * F.col("n_up_to") >= percent * F.col("group_total"), qty)).alias(f"p{percent}")
+        for percent in percents
+    ]
+    ranked = running_total(histogram, [CATEGORY], [qty], "n_up_to", weight=n_rows)
+    return ranked.groupBy(CATEGORY).agg(
+        F.sum(n_rows).alias("n_values"), F.sum("n_over_cap").alias("n_over_cap"), *quantiles
     )
 
 

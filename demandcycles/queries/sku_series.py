@@ -99,7 +99,7 @@ def approx_item_counts(spark: SparkSession, sf_dir: str, *, run_date: date = RUN
 
 
 def approx_cap_quantiles(spark: SparkSession, sf_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
-    """Approximate high quantiles of weekly sku sales per category, to review the caps on bulk orders."""
+    """The median and high quantiles of weekly sku sales per category, to review the caps on bulk orders."""
     warehouse = Warehouse(spark, sf_dir)
     skus = sku_categories(warehouse.sku_catalog, warehouse.recode_rules, "qty_cap")
     return cap_review(warehouse.sku_weeks, skus, run_date)

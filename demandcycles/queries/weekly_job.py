@@ -55,8 +55,11 @@ def refresh_restart_after_stop(spark: SparkSession, sf_dir: str, *, run_date: da
 
     warehouse = Warehouse(spark, sf_dir)
     targets = _run(warehouse, RefreshSettings(run_date - timedelta(weeks=1)))
+    rows_before = targets.clusters.read().count()
     with suppress(_DrillStop):
         _run(warehouse, RefreshSettings(run_date), targets, after_write=stop)
+    if targets.clusters.read().count() != rows_before:
+        raise RuntimeError(f"the stop did not leave {targets.clusters} as it was")
     stored = _run(warehouse, RefreshSettings(run_date), targets).read_curves()
     return stored.groupBy("curve", CLUSTER).agg(
         F.min(WEEK).alias("first_week"),

@@ -3,7 +3,7 @@
 Overwriting a Parquet folder removes the old rows before the new ones are safe. Here each load is
 written to a new subfolder, and a small version file then names the subfolders that are current::
 
-    load=5f0c.../week_year=2020/part-....parquet
+    table_load=v7-5f0c.../week_year=2020/part-....parquet
     _versions/0000000007.json
 
 A job that stops before its version file appears has changed nothing. The same file records which
@@ -31,6 +31,9 @@ from demandcycles.sources.table import conform
 # Readers that started on one of this many latest versions can finish undisturbed.
 KEPT_VERSIONS = 10
 
+# Loads are named like partitions, so that Spark reads several of them as one table.
+_LOAD_PREFIX = "table_load="
+
 
 class Split(NamedTuple):
     """How a table is partitioned: a folder name, and a SQL expression that gives dates or integers.
@@ -50,7 +53,7 @@ BY_WEEK = Split(WEEK, WEEK, gather=True)
 
 def by_hash(column: str, buckets: int) -> Split:
     """Evenly filled partitions for a table that is changed by key and not by date."""
-    return Split("bucket", f"pmod(xxhash64({quoted(column)}), {buckets})", gather=True)
+    return Split("key_bucket", f"pmod(xxhash64({quoted(column)}), {buckets})", gather=True)
 
 
 class Load(NamedTuple):
@@ -139,11 +142,11 @@ class FolderTable:
     def superseded_folders(self) -> list[str]:
         """Folders of earlier runs that the current content does not use, for a retention job to clear."""
         current = {name.split("/")[0] for name in self._existing().folders}
-        loads = [name for name in self._folder.names() if name.startswith("load=")]
+        loads = [name for name in self._folder.names() if name.startswith(_LOAD_PREFIX)]
         return [f"{self.path}/{name}" for name in loads if name not in current]
 
     def _write(self, rows: DataFrame, base: _Version) -> list[str]:
-        name = f"load=v{base.number + 1}-{uuid.uuid4().hex[:12]}"
+        name = f"{_LOAD_PREFIX}v{base.number + 1}-{uuid.uuid4().hex[:12]}"
         self._own_loads[name] = base.number
         if base.split is None:
             rows.write.parquet(f"{self.path}/{name}")

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from demandcycles.operators import panel, series
-from demandcycles.operators.ranking import number_rows, top_per_group
+from demandcycles.operators.ranking import running_total, top_per_group
 from tests.support import in_time_order, rows_of, series_frame, week
 
 KEYS = ["name"]
@@ -142,7 +142,16 @@ def test_ranking_a_skewed_table(spark):
     rows = spark.range(300).withColumn("team", F.least(F.col("id") % 7, F.lit(2)))
     teams = {team: [n for n in range(300) if min(n % 7, 2) == team] for team in range(3)}
     expected = [(team, place, n) for team, ids in teams.items() for place, n in enumerate(ids, start=1)]
-    assert rows_of(number_rows(rows, ["team"], ["id"], "place"), "team", "place", "id") == expected
+    assert rows_of(running_total(rows, ["team"], ["id"], "place"), "team", "place", "id") == expected
     assert rows_of(top_per_group(rows, ["team"], ["id"], 2), "team", "place", "id") == [
         row for row in expected if row[1] <= 2
     ]
+    totals = running_total(rows, ["team"], ["id"], "so_far", weight=F.col("id"))
+    assert rows_of(totals, "team", "so_far", "group_total") == [
+        (team, sum(teams[team][:place]), sum(teams[team])) for team, place, _ in expected
+    ]
+
+
+def test_folding_keeps_only_that_a_series_had_begun(spark):
+    folded = series.fold_history(series_frame(spark, {"a": [1, 2, ..., ..., ..., 3]}), since=week(4))
+    assert rows_of(series.weekly_sums(folded, KEYS, ["y"])) == [("a", week(3), 3), ("a", week(5), 3)]

@@ -95,7 +95,7 @@ def test_the_approximate_search_comes_close_and_is_repeatable(spark):
 
     def search(partitions):
         vectors = vectors_of(spark, matrix, block_size=200, partitions=partitions)
-        return rows_of(approx_top_correlated(vectors), "id", "place", "neighbor_id", "correlation")
+        return rows_of(approx_top_correlated(vectors, cell_size=33), "id", "place", "neighbor_id", "correlation")
 
     found = search(2)
     keys, places, neighbors, correlations = (np.reshape(column, (-1, 5)) for column in zip(*found))

@@ -110,11 +110,11 @@ def test_a_load_that_is_offered_again_counts_once(spark, tmp_path):
 def test_a_table_clears_only_its_own_old_loads(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("not the table's")
     FolderTable(spark, str(tmp_path)).replace(spark.range(1))
-    (of_earlier_run,) = tmp_path.glob("load=*")
+    (of_earlier_run,) = tmp_path.glob("table_load=*")
     table = FolderTable(spark, str(tmp_path))
     for _ in range(KEPT_VERSIONS + 2):
         table.replace(spark.range(2))
-    assert len(list(tmp_path.glob("load=*"))) == KEPT_VERSIONS + 1
+    assert len(list(tmp_path.glob("table_load=*"))) == KEPT_VERSIONS + 1
     assert of_earlier_run in map(Path, table.superseded_folders()) and (tmp_path / "notes.txt").exists()
     assert table.read().count() == 2
 
