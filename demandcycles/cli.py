@@ -149,8 +149,8 @@ def _refresh(given: argparse.Namespace) -> None:
 
 
 def _list(_: argparse.Namespace) -> None:
-    for name, query in sorted(named_queries().items()):
-        print(f"{name:32}{inspect.getdoc(query).splitlines()[0]}")
+    purposes = {name: inspect.getdoc(query).splitlines()[0] for name, query in named_queries().items()}
+    print("".join(f"{name:32}{purpose}\n" for name, purpose in sorted(purposes.items())), end="")
 
 
 def _query(given: argparse.Namespace) -> None:

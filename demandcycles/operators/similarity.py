@@ -22,28 +22,38 @@ from demandcycles.runtime import broadcast_if_small, materialize
 # Correlations are compared at this many decimals, so that rounding noise never decides a tie.
 DECIMALS = 9
 
+# A tile that returns a value for every one of its pairs has to be smaller than usual.
+_FULL_OUTPUT_BLOCK_SIZE = 512
 
-def aligned_vectors(series: DataFrame, key: str, value: str, groups: Sequence[str] = ()) -> DataFrame:
+
+def aligned_vectors(
+    series: DataFrame, key: str, value: str, groups: Sequence[str] = (), keep_constant: bool = True
+) -> DataFrame:
     """One array ``values`` per series, over all weeks seen in its group, with 0 for absent weeks."""
+    points, calendar = F.col("points"), F.col("calendar")
     packed = series.groupBy(*groups, key).agg(week_points(value).alias("points"))
-    weeks = packed.select(*groups, F.explode_outer("points.week").alias(WEEK))
+    weeks = packed.select(*groups, F.explode_outer(points["week"]).alias(WEEK))
     calendars = weeks.groupBy(*groups).agg(F.collect_set(WEEK).alias("calendar"))
     dated = packed.join(calendars, list(groups)) if groups else packed.withColumn("calendar", calendars.scalar())
-    return dated.select(*groups, key, on_calendar(F.col("points"), F.col("calendar")).alias("values"))
+    if not keep_constant:
+        # Tested on the points, since Spark would build the array again for a filter on it.
+        has_absent_weeks = F.size(points) < F.size(calendar)
+        dated = dated.where(varies(points["value"]) | (has_absent_weeks & (F.array_max(points["value"]) != 0)))
+    return dated.select(*groups, key, on_calendar(points, calendar).alias("values"))
 
 
-def varies() -> Column:
-    """Whether ``values`` is not constant. A constant series has no correlation with anything."""
-    return F.array_min("values") < F.array_max("values")
+def varies(values: Column | str = "values") -> Column:
+    """Whether an array is not constant. A constant series has no correlation with anything."""
+    return F.array_min(values) < F.array_max(values)
 
 
 def unit_rows(values: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Series centred and scaled to length 1, so that dot products are correlations; NaN if constant."""
     matrix = to_matrix(values)
-    centred = matrix - matrix[:, :1]
+    spread = np.ptp(matrix, axis=1, keepdims=True)
+    centred = (matrix - matrix[:, :1]) / np.where(spread > 0, spread, np.nan)
     centred -= centred.mean(axis=1, keepdims=True)
-    lengths = np.linalg.norm(centred, axis=1, keepdims=True)
-    return centred / np.where(lengths > 0, lengths, np.nan)
+    return centred / np.linalg.norm(centred, axis=1, keepdims=True)
 
 
 def unit_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -71,7 +81,7 @@ def correlation_pairs(vectors: Vectors) -> DataFrame:
         }
 
     schema = [*declared(vectors.rows, one=key, other=key), "correlation double"]
-    small_tiles = replace(vectors, block_size=min(vectors.block_size, 512))
+    small_tiles = replace(vectors, block_size=min(vectors.block_size, _FULL_OUTPUT_BLOCK_SIZE))
     ordered = [F.least("one", "other").alias("key_a"), F.greatest("one", "other").alias("key_b")]
     return map_tiles(small_tiles, correlate, schema, both_ways=False).select(*vectors.groups, *ordered, "correlation")
 
@@ -85,7 +95,7 @@ def distance_rows(vectors: Vectors) -> Vectors:
         return {key: left[key], "block": pa.repeat(right["block"][0], left.num_rows), "part": to_lists(distances)}
 
     schema = [*declared(vectors.rows, key), "block int", "part array<double>"]
-    small_tiles = replace(vectors, block_size=min(vectors.block_size, 1024))
+    small_tiles = replace(vectors, block_size=min(vectors.block_size, _FULL_OUTPUT_BLOCK_SIZE))
     row = F.flatten(F.sort_array(F.collect_list(F.struct("block", "part")))["part"])
     rows = map_tiles(small_tiles, measure, schema).groupBy(*groups, key).agg(row.alias("values"))
     return replace(small_tiles, rows=materialize(rows))
@@ -103,8 +113,9 @@ def best_partners(left: pa.Table, right: pa.Table, key: str, places: int) -> Col
         rows, own = np.arange(len(score)), own_position[stripe]
         score[rows[own >= 0], own[own >= 0]] = -np.inf
         for place in range(best.shape[1]):
-            best[stripe, place] = found = score.argmax(axis=1)
-            scores[stripe, place], score[rows, found] = score[rows, found], -np.inf
+            found = score.argmax(axis=1)
+            best[stripe, place], scores[stripe, place] = found, score[rows, found]
+            score[rows, found] = -np.inf
     first, second = np.nonzero(np.isfinite(scores))[0], best[np.isfinite(scores)]
     correlation = np.einsum("ij,ij->i", queries[first], candidates[second]).clip(-1, 1)
     return {key: left[key].take(first), "neighbor_id": right[key].take(second), "correlation": correlation}
@@ -168,7 +179,8 @@ def correlation_groups(vectors: Vectors, threshold: float = 0.9) -> DataFrame:
         return forests.select(*groups, F.col("node").alias(key), F.col("other").alias("group_id"), "n_members")
 
     distinct, copies = split_copies(vectors)
-    forests, is_whole = materialize(map_tiles(distinct, span, schema, both_ways=False)), F.col("n_blocks") == 1
+    forests = materialize(map_tiles(distinct, span, schema, both_ways=False))
+    is_whole = F.col("n_blocks") == 1
     across_tiles = connected_components(forests.where(~is_whole), groups)
     within_tile = forests.where(is_whole).select(*groups, "node", F.col("other").alias("component"))
     labelled = within_tile.unionByName(across_tiles).withColumnsRenamed({"node": key, "component": "group_id"})
@@ -232,10 +244,10 @@ def silhouettes(vectors: Vectors, cuts: DataFrame) -> DataFrame:
             "n_members": is_member.sum(axis=0)[column],
         }
 
-    sums = "n_clusters int, cluster_no int, is_own boolean, distance double, n_members double"
+    schema = "n_clusters int, cluster_no int, is_own boolean, distance double, n_members double"
     is_own, own, nearest = F.col("is_own"), F.col("own"), F.col("nearest")
     return (
-        map_tiles(replace(vectors, rows=labelled), add_up, [*declared(labelled, key), sums])
+        map_tiles(replace(vectors, rows=labelled), add_up, [*declared(labelled, key), schema])
         .groupBy(*groups, key, "n_clusters", "cluster_no", "is_own")
         .agg(F.try_divide(F.sum("distance"), F.sum("n_members") - is_own.cast("int")).alias("mean"))
         .groupBy(*groups, key, "n_clusters")

@@ -188,6 +188,7 @@ def _merge_in_task(
         level = 0.0
         merges = agglomerate(as_points(group["values"]), group["size"].to_numpy())
         for step, (left, right, height, size) in enumerate(merges, start=1):
+            # Rounding must not put a merge below an earlier one, be that from this task or from a pass.
             reached[left] = level = max(level, height, reached[left], reached[right])
             parents[right], steps[right], heights[right], sizes[right] = left, step, level, size
         return {
@@ -281,6 +282,5 @@ def _cut(members: DataFrame, key: str, groups: Sequence[str], cuts: Sequence[int
             "n_members": np.concatenate(sizes),
         }
 
-    return map_groups(
-        members, groups, label, [*declared(members, key), "n_clusters int, cluster_no int, n_members bigint"]
-    )
+    schema = [*declared(members, key), "n_clusters int, cluster_no int, n_members bigint"]
+    return map_groups(members, groups, label, schema)

@@ -13,7 +13,7 @@ from demandcycles.functions.names import cluster_label
 from demandcycles.operators.categories import attach_clusters
 from demandcycles.operators.panel import dense_panel, observed_weeks
 from demandcycles.operators.series import weekly_sums
-from demandcycles.operators.similarity import aligned_vectors, best_pattern, silhouettes, varies
+from demandcycles.operators.similarity import aligned_vectors, best_pattern, silhouettes
 from demandcycles.operators.tiles import Vectors
 from demandcycles.operators.ward import WardTree, correlation_tree
 from demandcycles.runtime import materialize
@@ -24,8 +24,8 @@ FEATURE = "log_sales_norm"
 
 def category_vectors(sums: DataFrame, groups: Sequence[str] = (), keep_constant: bool = False) -> Vectors:
     """Each category's log sales per item over all weeks of its group, 0 where absent or undefined."""
-    vectors = aligned_vectors(sums.withColumn(FEATURE, demand_feature()), CATEGORY, FEATURE, groups)
-    return Vectors.of(vectors if keep_constant else vectors.where(varies()), CATEGORY, groups)
+    vectors = aligned_vectors(sums.withColumn(FEATURE, demand_feature()), CATEGORY, FEATURE, groups, keep_constant)
+    return Vectors.of(vectors, CATEGORY, groups)
 
 
 def category_tree(sums: DataFrame, groups: Sequence[str] = ()) -> WardTree:

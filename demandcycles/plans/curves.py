@@ -40,16 +40,24 @@ def total_curves(
     A series with a missing week, an undefined value or under two periods is rejected; with
     ``strict`` it fails the job.
     """
-    series = sums.select(*keys, WEEK, target_value(target).alias("y"))
-    usable = accepted_series(series, keys, "y", shape.period, strict)
-    return Curves(seasonal_curve(usable, keys, "y", shape), rejected_series(series, keys, "y", shape.period))
+    curves = curves_by_target(sums, keys, [target], shape, strict)
+    return Curves(curves.rows.drop("target"), curves.rejected.drop("target"))
 
 
-def curves_by_target(sums: DataFrame, shape: CurveShape = CurveShape()) -> DataFrame:
-    """The total curve of every measure, named in ``target``. An undefined value removes only its own."""
-    values = [F.struct(F.lit(target).alias("target"), target_value(target).alias("y")) for target in TARGETS]
-    series = sums.select(WEEK, F.inline(F.array(*values)))
-    return seasonal_curve(accepted_series(series, ["target"], "y", shape.period), ["target"], "y", shape)
+def curves_by_target(
+    sums: DataFrame,
+    keys: Sequence[str] = (),
+    targets: Sequence[str] = TARGETS,
+    shape: CurveShape = CurveShape(),
+    strict: bool = False,
+) -> Curves:
+    """:func:`total_curves` for several measures, named in ``target``. An undefined value rejects only its own."""
+    values = [F.struct(F.lit(target).alias("target"), target_value(target).alias("y")) for target in targets]
+    series, series_keys = sums.select(*keys, WEEK, F.inline(F.array(*values))), [*keys, "target"]
+    usable = accepted_series(series, series_keys, "y", shape.period, strict)
+    return Curves(
+        seasonal_curve(usable, series_keys, "y", shape), rejected_series(series, series_keys, "y", shape.period)
+    )
 
 
 def sparse_curves(sums: DataFrame, keys: Sequence[str], shape: CurveShape = CurveShape()) -> DataFrame:

@@ -45,7 +45,7 @@ def recent_series(sku_weeks: DataFrame, run_date: date, since: date) -> DataFram
 
 def log_units() -> Column:
     """ln(1 + qty), or 0 where returns make that undefined."""
-    return F.coalesce(log_scale(F.col("qty")), F.lit(0.0))
+    return finite_or_zero(log_scale(F.col("qty")))
 
 
 def sku_vectors(sku_weeks: DataFrame, run_date: date, since: date) -> DataFrame:

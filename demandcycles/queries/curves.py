@@ -25,7 +25,7 @@ from demandcycles.sources.folder_table import FolderTable
 def total_curve_by_target(spark: SparkSession, sf_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """The total curve of sales, sales per item, their logarithms and stock, each on its own scale."""
     totals = series.weekly_sums(Snapshot(spark, sf_dir, run_date).finished_demand(), [], SALES_AND_STOCK)
-    return curves_by_target(totals).drop("is_future")
+    return curves_by_target(totals).rows.drop("is_future")
 
 
 def shop_seasonal_curves(spark: SparkSession, sf_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:

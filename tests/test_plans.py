@@ -74,3 +74,11 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+@pytest.mark.parametrize(("in_use", "is_reset"), [(None, True), ("file:/old/1f", True), ("hdfs://a/shared/1f", False)])
+def test_the_named_folder_wins_over_one_set_earlier(in_use, is_reset):
+    resets = []
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: in_use, setCheckpointDir=resets.append)
+    session = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared/"})
+    assert shared_folder(session) == "hdfs:///shared" and bool(resets) == is_reset
