@@ -72,6 +72,11 @@ def series_bounds(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(F.min(WEEK).alias("first_week"), F.max(WEEK).alias("last_week"))
 
 
+def series_extent() -> list[Column]:
+    """Aggregates of a series' ``first_week``, its ``last_week`` and the ``n_weeks`` that it has rows for."""
+    return [F.min(WEEK).alias("first_week"), F.max(WEEK).alias("last_week"), F.count(WEEK).alias("n_weeks")]
+
+
 def future_weeks(bounds: DataFrame, horizon: int) -> DataFrame:
     """Repeat each row for the ``horizon`` Mondays after its ``last_week``, numbered from 1."""
     steps = F.sequence(F.lit(1), F.lit(horizon)) if horizon > 0 else F.array().cast("array<int>")
@@ -177,9 +182,7 @@ def check_series(rows: DataFrame, keys: Sequence[str], value: str, period: int =
     )
     dated, n_rows = F.col(WEEK).isNotNull(), F.col("n_rows")
     counts = weeks.groupBy(*keys).agg(
-        F.min(WEEK).alias("first_week"),
-        F.max(WEEK).alias("last_week"),
-        F.count(WEEK).alias("n_weeks"),
+        *series_extent(),
         F.coalesce(weeks_between(F.min(WEEK), F.max(WEEK)) + 1 - F.count(WEEK), F.lit(0)).alias("n_missing_weeks"),
         F.sum(F.when(dated, n_rows - 1).otherwise(0)).alias("n_repeats"),
         F.sum(F.when(dated, 0).otherwise(n_rows)).alias("n_bad_dates"),
@@ -201,16 +204,7 @@ def rejected_series(
 ) -> DataFrame:
     """One row per series that cannot be modelled, with the ``reason``, its bounds and its length."""
     reason = _rejection_reason(value, period, allow_gaps, lambda aggregate: aggregate)
-    return (
-        series.groupBy(*keys)
-        .agg(
-            reason.alias("reason"),
-            F.min(WEEK).alias("first_week"),
-            F.max(WEEK).alias("last_week"),
-            F.count("*").alias("n_weeks"),
-        )
-        .where(F.col("reason").isNotNull())
-    )
+    return series.groupBy(*keys).agg(reason.alias("reason"), *series_extent()).where(F.col("reason").isNotNull())
 
 
 def accepted_series(

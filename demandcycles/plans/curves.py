@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -11,7 +12,15 @@ from pyspark.sql import functions as F
 from demandcycles.columns import WEEK
 from demandcycles.functions.measures import TARGETS, in_natural_units, sales_per_item, target_value
 from demandcycles.operators.holt_winters import fit_least_squares, fit_on_grid, predictions
-from demandcycles.operators.series import accepted_series, fill_week_gaps, pack_series, rejected_series
+from demandcycles.operators.series import (
+    accepted_series,
+    align_lagged,
+    complete_weeks,
+    fill_week_gaps,
+    history_from,
+    pack_series,
+    rejected_series,
+)
 from demandcycles.operators.smooth import CurveShape, seasonal_curve
 
 # The ways to fit a demand curve. The grid is coarser, but any SQL engine can reproduce it.
@@ -90,6 +99,21 @@ def demand_curves(
     )
 
 
+def compare_fits(sums: DataFrame, keys: Sequence[str], origin: date) -> DataFrame:
+    """How far off each kind of demand curve would have been in the year from the Monday ``origin``.
+
+    Gives each series' mean absolute error in sales per item under every one of :data:`FITS`, and under
+    repeating last year, over the ``n_weeks`` that all of them cover. Pass materialised sums.
+    """
+    sales = sums.select(*keys, WEEK, sales_per_item(idle_as_zero=True).alias("y")).where(F.col("y").isNotNull())
+    weeks = history_from(align_lagged(sales, keys, "y"), origin).withColumnRenamed("lagged", "last_year").dropna()
+    for fit in FITS:
+        curves = demand_curves(complete_weeks(sums, origin), keys, shape=CurveShape(years=1), fit=fit).rows
+        weeks = weeks.join(curves.select(*keys, WEEK, F.col("seasonality").alias(fit)), [*keys, WEEK])
+    errors = [F.avg(F.abs(F.col(method) - F.col("current"))).alias(f"mae_{method}") for method in [*FITS, "last_year"]]
+    return weeks.groupBy(*keys).agg(F.count("*").alias("n_weeks"), *errors)
+
+
 def with_weekly_count(curve: DataFrame, sums: DataFrame, count: str) -> DataFrame:
     """A chain-wide curve with the column ``count`` of the sums it came from; 0 for future weeks."""
     counted = curve.join(sums.select(WEEK, count), WEEK, "left")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from demandcycles.columns import CATEGORY, CLUSTER, LEVELS, SALES_AND_STOCK, WEEK
 from demandcycles.functions.weeks import monday_of, week_fault
 from demandcycles.operators.categories import attach_clusters, normalize_categories
-from demandcycles.operators.series import countable, history_from, weekly_sums
+from demandcycles.operators.series import countable, history_from, series_extent, weekly_sums, whole_series
 from demandcycles.operators.smooth import CurveShape
 from demandcycles.plans.clusters import N_CLUSTERS, learn_clusters
 from demandcycles.plans.curves import Curves, demand_curves, total_curves
@@ -26,7 +26,7 @@ from demandcycles.plans.demand import CLUSTERING_SINCE, CURVES_SINCE
 from demandcycles.runtime import materialize
 from demandcycles.sources.folder_table import FolderTable
 from demandcycles.sources.schemas import CURVE_INPUT, check_schema
-from demandcycles.sources.storage_types import to_storage_types
+from demandcycles.sources.storage_types import FRACTION_LIMIT, to_storage_types
 from demandcycles.sources.table import Table
 
 logger = logging.getLogger(__name__)
@@ -171,7 +171,17 @@ def _cluster_curves(sums: DataFrame, rules: DataFrame, mapping: DataFrame | None
         mapping = learn_clusters(recent, settings.n_clusters)
     members = attach_clusters(history_from(categorized, settings.curves_since), mapping)
     by_cluster = materialize(weekly_sums(members, [CLUSTER], SALES_AND_STOCK))
-    return demand_curves(by_cluster, [CLUSTER], settings.cluster_target, settings.shape, settings.cluster_fit)
+    curves = demand_curves(by_cluster, [CLUSTER], settings.cluster_target, settings.shape, settings.cluster_fit)
+    return _without_runaways(curves)
+
+
+def _without_runaways(curves: Curves) -> Curves:
+    """Reject clusters whose forecast outgrows the stored type, as a jump in the last weeks can make it do."""
+    fits = F.max(F.abs("seasonality")).over(whole_series([CLUSTER])) < FRACTION_LIMIT
+    rows = materialize(curves.rows.withColumn("fits", fits))
+    runaways = rows.where("NOT fits AND NOT is_future").groupBy(CLUSTER)
+    rejected = runaways.agg(F.lit("out_of_range").alias("reason"), *series_extent())
+    return Curves(rows.where("fits").drop("fits"), curves.rejected.unionByName(rejected))
 
 
 def _labelled(curve: str, rows: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from demandcycles.functions.weeks import CYCLE, HOLIDAYS, monday_of
 from demandcycles.operators import decompose as decomposition
 from demandcycles.operators import series, smooth
 from demandcycles.operators.ranking import top_per_group
-from demandcycles.plans.curves import curves_by_target, demand_curves, sparse_curves, total_curves
+from demandcycles.plans.curves import compare_fits, curves_by_target, demand_curves, sparse_curves, total_curves
 from demandcycles.plans.demand import CURVES_SINCE
 from demandcycles.plans.shops import deseasonalize, store_curves
 from demandcycles.plans.snapshot import Snapshot
@@ -74,6 +74,12 @@ def cluster_curves_grid(spark: SparkSession, sf_dir: str, *, run_date: date = RU
     return demand_curves(sums, [CLUSTER], fit="grid").rows
 
 
+def cluster_curve_backtest(spark: SparkSession, sf_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
+    """Which fit to run the weekly job with: each cluster's error over the last year, forecast from before it."""
+    sums = materialize(Snapshot(spark, sf_dir, run_date).cluster_sums(since=CURVES_SINCE))
+    return compare_fits(sums, [CLUSTER], origin=monday_of(run_date, -CYCLE))
+
+
 def shape_output(spark: SparkSession, sf_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """Next year's demand in units per cluster, laid out for export and stamped with its target and run date."""
     sums = Snapshot(spark, sf_dir, run_date).cluster_sums(since=CURVES_SINCE)

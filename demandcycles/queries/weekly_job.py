@@ -9,10 +9,13 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandcycles.columns import CLUSTER, WEEK
+from demandcycles.columns import CLUSTER, SALES_AND_STOCK, WEEK
+from demandcycles.operators.series import finished_mondays, weekly_sums
 from demandcycles.plans.backfill import BY_RUN_DATE, backfill, with_revisions
+from demandcycles.plans.curves import total_curves
 from demandcycles.plans.refresh import CLUSTERS, TOTAL, RefreshSettings, RefreshTargets, refresh
 from demandcycles.queries import RUN_DATE
+from demandcycles.queries.inputs import merge_restatements
 from demandcycles.runtime import new_folder
 from demandcycles.sources.folder_table import FolderTable
 from demandcycles.sources.warehouse import Warehouse
@@ -43,6 +46,18 @@ def cluster_demand_curves(spark: SparkSession, sf_dir: str, *, run_date: date =
     return _run(Warehouse(spark, sf_dir), RefreshSettings(run_date, curves=(CLUSTERS,))).read_clusters()
 
 
+def restated_total_curve(spark: SparkSession, sf_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
+    """The total curve with all restatements merged in, and its ``change`` against the curve as reported."""
+
+    def curve_of(rows: DataFrame) -> DataFrame:
+        return total_curves(weekly_sums(finished_mondays(rows, run_date), [], SALES_AND_STOCK)).rows
+
+    reported = curve_of(Warehouse(spark, sf_dir).weekly_demand).withColumnRenamed("smooth_seasonality", "reported")
+    restated = curve_of(merge_restatements(spark, sf_dir)).join(reported, WEEK, "left")
+    change = F.col("smooth_seasonality") - F.col("reported")
+    return restated.select(WEEK, "smooth_seasonality", change.alias("change"))
+
+
 def refresh_restart_after_stop(spark: SparkSession, sf_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """A recovery drill: stop the weekly job between its two writes, start it again, and list what is stored.
 

@@ -1,13 +1,22 @@
 """The results of :mod:`demandcycles.queries.weekly_job`, in DuckDB's SQL, as far as SQL can state them."""
 
 from demandcycles.queries.curves_sql import CLUSTER_CURVES_GRID
-from demandcycles.queries.shared_sql import CURVE, DEMAND
+from demandcycles.queries.inputs_sql import MERGE_RESTATEMENTS
+from demandcycles.queries.shared_sql import CURVE, DEMAND, FINISHED
 
 TOTAL_SEASONAL_CURVE = f"""
 WITH {DEMAND},
 series AS (SELECT 'ALL' AS k, week, sum(sales) / nullif(sum(stock), 0) AS y FROM finished GROUP BY ALL), {CURVE}
 SELECT week AS begin_of_week, smooth_seasonality FROM curve"""
 
+RESTATED_TOTAL_CURVE = f"""
+WITH series AS (
+    SELECT 'ALL' AS k, begin_of_week AS week, sum(qty_capped) / nullif(sum(num_instock_items), 0) AS y
+    FROM ({MERGE_RESTATEMENTS}) WHERE {FINISHED} GROUP BY ALL),
+{CURVE}
+SELECT week AS begin_of_week, curve.smooth_seasonality, curve.smooth_seasonality - reported.smooth_seasonality AS change
+FROM curve LEFT JOIN ({TOTAL_SEASONAL_CURVE}) reported ON reported.begin_of_week = curve.week"""
+
 REFRESH_JOB = f"""
 SELECT 'total' AS curve, 'ALL' AS cluster_name, begin_of_week, smooth_seasonality AS seasonality
 FROM ({TOTAL_SEASONAL_CURVE})

@@ -15,6 +15,9 @@ FRACTION_TYPE = DecimalType(36, 15)
 INTEGER_TYPE = DecimalType(18, 0)
 TEXT_LENGTH = 600
 
+# A fractional number fits if its size is below this.
+FRACTION_LIMIT = 10.0 ** (FRACTION_TYPE.precision - FRACTION_TYPE.scale)
+
 # The field metadata in which a text column carries its limit: ours, and that of Spark's table readers.
 _MAX_LENGTH = "max_length"
 _DECLARED_TEXT_TYPE = "__CHAR_VARCHAR_TYPE_STRING"
@@ -77,7 +80,7 @@ def _stored(field: StructField) -> Column:
 def _misfit(field: StructField) -> Column:
     value = column_named(field.name)
     if isinstance(field.dataType, (DoubleType, FloatType)):
-        return F.abs(finite_or_null(value)) >= 10.0 ** (FRACTION_TYPE.precision - FRACTION_TYPE.scale)
+        return F.abs(finite_or_null(value)) >= FRACTION_LIMIT
     if isinstance(field.dataType, IntegralType):
         largest = 10**INTEGER_TYPE.precision - 1
         return ~value.between(-largest, largest)

@@ -5,15 +5,17 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from demandcycles.operators.holt_winters import DEFAULT_GRID
 from demandcycles.operators.smooth import CurveShape
 from demandcycles.plans.backfill import BY_RUN_DATE, backfill, with_revisions
-from demandcycles.plans.curves import demand_curves, total_curves
+from demandcycles.plans.curves import compare_fits, demand_curves, total_curves
 from demandcycles.plans.demand import shop_sums
 from demandcycles.plans.refresh import TOTAL, RefreshSettings, RefreshTargets, refresh
 from demandcycles.plans.shops import refresh_in_database
 from demandcycles.sources.database import DatabaseTable
 from demandcycles.sources.folder_table import FolderTable
 from demandcycles.sources.schemas import CLUSTER_MAP, RECODE_RULES, WEEKLY_DEMAND, SchemaMismatch
+from tests import brute_force
 from tests.support import assert_same_rows, demand_row, rows_of, seasonal_demand, week
 
 SETTINGS = RefreshSettings(run_date=week(110) + timedelta(days=2))
@@ -79,6 +81,13 @@ def test_a_rejected_total_leaves_the_stored_curve_as_it_was(spark, targets):
     assert targets.read_total().count() == 214 and rows_of(targets.rejections.read(), "reason") == [("gap",)]
 
 
+def test_a_forecast_that_runs_away_stops_no_other_cluster(spark, targets, lookups):
+    soaring = [demand_row(n, np.exp(n / 4), category_level_2="Young") for n in range(110)]
+    refresh(spark.createDataFrame(seasonal_demand(110) + soaring, WEEKLY_DEMAND), targets, SETTINGS, *lookups)
+    assert rows_of(targets.read_clusters().groupBy("cluster_name").count()) == [("GARDEN", 214)]
+    assert rows_of(targets.rejections.read(), "cluster_name", "reason", "n_weeks") == [("YOUNG", "out_of_range", 110)]
+
+
 def test_a_job_that_cannot_work_is_refused_before_it_writes(spark, targets):
     demand = spark.createDataFrame([], WEEKLY_DEMAND)
     with pytest.raises(SchemaMismatch, match="qty_capped is missing"):
@@ -106,6 +115,17 @@ def test_demand_curves_honour_target_period_and_horizon(spark):
     np.testing.assert_allclose([row[2] for row in rows_of(curve)], [10 + n + n % 4 for n in range(24)])
 
 
+def test_fits_are_compared_on_a_year_they_have_not_seen(spark):
+    logs = 2 + 0.005 * np.arange(160) + np.arange(160) % 52 / 52
+    actual = np.expm1(logs) + 3 * (np.arange(160) >= 108)
+    sums = spark.createDataFrame([demand_row(n, sales) for n, sales in enumerate(actual)], WEEKLY_DEMAND)
+    known, start = logs[:108], brute_force.simple_start(logs)
+    runs = [brute_force.holt_winters(known, weights, *start, horizon=52) for weights in DEFAULT_GRID]
+    on_grid = np.expm1(min(runs, key=lambda run: ((run[:108] - known) ** 2).sum())[108:])
+    expected = (1, 52, 3, abs(on_grid - actual[108:]).mean(), abs(actual[56:108] - actual[108:]).mean())
+    assert rows_of(compare_fits(sums, ["shop_id"], origin=week(108))) == [pytest.approx(expected)]
+
+
 def test_a_refresh_from_database_to_database_can_be_repeated(spark, database):
     demand = spark.createDataFrame(seasonal_demand(112) + seasonal_demand(20, shop_id=2), WEEKLY_DEMAND)
     source, target = DatabaseTable(spark, database, "demand"), DatabaseTable(spark, database, "curves")
