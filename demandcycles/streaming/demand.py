@@ -39,7 +39,8 @@ def start_extract_ingest(
             rows.append(good_rows(parsed), load)
             accumulate(sums, weekly_sums(good_rows(parsed), [SHOP], SALES_AND_STOCK, "n_lines"), [SHOP, WEEK], load)
 
-    return feed.start(parse_lines(feed.lines(line_end), mondays_only=True), "extract_ingest", "append", apply)
+    lines = parse_lines(feed.lines(line_end), mondays_only=True)
+    return feed.start(lines, "extract_ingest", "append", apply, [rows, quarantine, sums])
 
 
 def ingested_sums(sums: FolderTable) -> DataFrame:
@@ -55,7 +56,7 @@ def start_cluster_weekly(feed: Feed, rules: DataFrame, mapping: DataFrame, table
 
     sums = cluster_sums(feed.rows(WEEKLY_DEMAND).where(is_monday(WEEK)), rules, mapping, [SHOP])
     changes = sums.withColumn("sales_norm", sales_per_item(idle_as_zero=True))
-    return feed.start(changes, "cluster_weekly", "update", apply)
+    return feed.start(changes, "cluster_weekly", "update", apply, [table])
 
 
 def start_total_curve(
@@ -89,7 +90,7 @@ def start_restatement_upsert(feed: Feed, table: FolderTable) -> StreamingQuery:
 
     delivered = feed.rows(DEMAND_RESTATEMENTS).mapInArrow(_without_nearby_copies, DEMAND_RESTATEMENTS)
     winners = latest_restatements(delivered.dropDuplicates(["restatement_id"]))
-    return feed.start(winners, "restatement_upsert", "update", apply)
+    return feed.start(winners, "restatement_upsert", "update", apply, [table])
 
 
 def _without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,8 @@ from pyspark.sql.types import StructType
 
 from demandcycles.runtime import materialize
 from demandcycles.sources.extracts import LINE_SCHEMA
-from demandcycles.sources.folder_table import Load
+from demandcycles.sources.files import Folder
+from demandcycles.sources.folder_table import FolderTable, Load
 
 # State that is never evicted outgrows the heap; these session settings keep it in RocksDB instead.
 LARGE_STATE_SETTINGS = {
@@ -46,12 +47,17 @@ class Feed:
         """The text files in the inbox, line by line."""
         return self._reader().schema(LINE_SCHEMA).text(self.inbox, lineSep=line_end)
 
-    def start(self, stream: DataFrame, name: str, mode: str, apply: BatchFunction) -> StreamingQuery:
-        """Run ``stream`` in an output mode, and hand each batch to ``apply`` with its identity.
+    def start(
+        self, stream: DataFrame, name: str, mode: str, apply: BatchFunction, tables: Sequence[FolderTable] = ()
+    ) -> StreamingQuery:
+        """Run ``stream`` in an output mode, and hand each batch to ``apply``, which changes ``tables``.
 
         The batch of an aggregation is materialised first. That commits the stream's state exactly
         once, whether ``apply`` then reads the batch several times or not at all.
         """
+        filled = [table for table in tables if table.has_applied(Load(name))]
+        if filled and not Folder(self.spark, self.progress).exists("offsets"):
+            raise RuntimeError(f"{filled[0]} holds batches of {name}, but {self.progress} has no record of them")
 
         def handle(batch: DataFrame, number: int) -> None:
             apply(batch if mode == "append" else materialize(batch), Load(name, number))

@@ -52,7 +52,8 @@ def start_holt_winters(
         history.append(sales, load)
         arrivals = sales.groupBy(SKU).agg(F.min(WEEK).alias("earliest"))
         if models.exists():
-            on_time = models.read().join(arrivals, SKU).where(F.col("earliest") > F.col("last_week"))
+            stored = models.read(models.partitions_of(sales))
+            on_time = stored.join(arrivals, SKU).where(F.col("earliest") > F.col("last_week"))
             advanced = advance(on_time.drop("earliest", "next_forecast"), sales, [SKU], "qty")
             changed = advanced.unionByName(refit(arrivals.join(on_time, SKU, "left_anti")))
         else:
@@ -61,7 +62,8 @@ def start_holt_winters(
         if (load.number + 1) % COMPACT_EVERY == 0:
             history.replace(weekly_sums(history.read(), [SKU], ["qty"]))
 
-    return feed.start(_usable_rows(feed, run_date).select(SKU, WEEK, "qty"), "holt_winters", "append", apply)
+    usable = _usable_rows(feed, run_date).select(SKU, WEEK, "qty")
+    return feed.start(usable, "holt_winters", "append", apply, [history, models])
 
 
 def start_series_gaps(feed: Feed, table: FolderTable, run_date: date | None = None) -> StreamingQuery:
@@ -79,9 +81,10 @@ def start_series_gaps(feed: Feed, table: FolderTable, run_date: date | None = No
         upsert(table, gaps.where(F.col("n_weeks") > 0), [SKU], changed=present, load=load)
 
     weeks = _usable_rows(feed, run_date).groupBy(SKU).agg(F.sort_array(F.collect_set(WEEK)).alias("weeks"))
-    return feed.start(weeks, "series_gaps", "update", apply)
+    return feed.start(weeks, "series_gaps", "update", apply, [table])
 
 
 def _usable_rows(feed: Feed, run_date: date | None) -> DataFrame:
+    """Without a run date, every week that has begun counts; a row dated in the future would stretch its series."""
     rows = feed.rows(SKU_WEEKS).where(is_monday(WEEK))
-    return rows if run_date is None else complete_weeks(rows, run_date)
+    return rows.where(F.col(WEEK) <= F.current_date()) if run_date is None else complete_weeks(rows, run_date)

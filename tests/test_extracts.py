@@ -46,6 +46,7 @@ def test_each_line_gets_the_first_status_that_applies(spark):
 
 
 def test_rows_survive_a_trip_through_files(spark, tmp_path):
+    # The rows and the cut-off last line are made up for the test.
     texts = ['Frames 8" to 12"', "Cups, Mugs", '"', '",",', "抹茶 🧸 ", 'a"b,' * 20_000]
     rows = [(n, week(n), text, None, n + 0.5, None, n, 2**62) for n, text in enumerate(texts)]
     content = io.StringIO()

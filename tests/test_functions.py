@@ -33,6 +33,7 @@ def test_a_range_of_mondays_starts_on_one_and_may_be_empty(spark):
 
 
 def test_only_real_dates_in_the_two_formats_parse(spark):
+    # The texts are made up for the test; the bad ones are malformed on purpose.
     good = ["2020-02-29", "2020-02-29 00:00:00"]
     bad = [
         "2019-02-29",

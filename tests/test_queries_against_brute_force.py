@@ -190,6 +190,16 @@ def test_the_cluster_pivot_holds_the_weekly_ratios(spark, warehouse):
     pd.testing.assert_frame_equal(found, expected, check_names=False)
 
 
+def test_both_fits_forecast_the_unseen_year_of_all_year_clusters(spark, larger):
+    sql = f"SELECT *, qty_capped / num_instock_items AS y FROM ({sums_sql.CLUSTER_WEEKLY})"
+    sales = frame(sql, larger).pivot(index=WEEK, columns="cluster_name", values="y").dropna(axis=1)
+    found = curves.cluster_curve_backtest(spark, larger).toPandas().set_index("cluster_name").loc[sales.columns]
+    assert len(found) > 0 and (found.n_weeks == 52).all()
+    np.testing.assert_allclose(found.mae_last_year, sales.diff(52).abs().tail(52).mean())
+    without_season = (sales.tail(52) - sales.iloc[-104:-52].mean()).abs().mean()
+    assert max(found.mae_least_squares.sum(), found.mae_grid.sum()) < without_season.sum()
+
+
 def test_forecast_ranges_hold_on_unseen_weeks(spark, larger, sku_sales):
     rows = forecasts.forecast_intervals(spark, larger).toPandas().sort_values(["sku_id", WEEK])
     established = sku_sales[sku_sales.iloc[:, -130:].notna().all(axis=1)]

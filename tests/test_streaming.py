@@ -1,3 +1,4 @@
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
@@ -118,7 +119,7 @@ def test_models_run_on_with_new_weeks_and_are_repaired_by_late_ones(feed, table,
 
 
 def test_a_late_row_splits_or_closes_its_gap(feed, table):
-    first, late = {1: [0, 6, 6], 2: [0, 2], 3: [4, 6]}, {1: [2], 2: [1]}
+    first, late = {1: [0, 6, 6], 2: [0, 2], 3: [4, 6, 50_000]}, {1: [2], 2: [1]}
     for delivery in (first, late):
         land(
             feed, [row for sku, weeks in delivery.items() for row in sku_rows(sku, dict.fromkeys(weeks, 0))], SKU_WEEKS
@@ -129,3 +130,10 @@ def test_a_late_row_splits_or_closes_its_gap(feed, table):
         (1, week(3), week(5), 3),
         (3, week(5), week(5), 1),
     ]
+
+
+def test_filled_tables_are_refused_once_their_progress_is_lost(feed, table):
+    land(feed, sku_rows(1, {0: 1}), SKU_WEEKS)
+    skus.start_series_gaps(feed, table("gaps")).awaitTermination()
+    with pytest.raises(RuntimeError, match="no record of them"):
+        skus.start_series_gaps(replace(feed, progress=f"{feed.progress}_new"), table("gaps"))
