@@ -1,4 +1,4 @@
-"""The session, the cluster's shared folder, and the two plan helpers that depend on it."""
+"""The session, the cluster's shared folder, and the plan helpers that depend on it."""
 
 from __future__ import annotations
 
@@ -11,6 +11,8 @@ from urllib.parse import urlparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demandcycles.sources.files import Folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
@@ -45,7 +47,7 @@ def shared_folder(spark: SparkSession) -> str:
     in_use = context.getCheckpointDir()
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or in_use
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="demandcycles-")
     if not in_use or urlparse(folder).path not in in_use:
@@ -64,6 +66,28 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+class Scratch:
+    """A new folder inside the shared one for the large intermediate tables of a job.
+
+    It is removed when the ``with`` block ends, so whatever leaves the block has to be materialized.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str) -> None:
+        self.spark, self.folder = spark, new_folder(spark, purpose)
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` once into Parquet, from which every later use reads only its own columns."""
+        path = f"{self.folder}/{uuid.uuid4().hex[:12]}"
+        rows.write.parquet(path)
+        return self.spark.read.schema(rows.schema).parquet(path)
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *error) -> None:
+        Folder(self.spark, self.folder).remove(".")
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for the actions inside the block. Lost parts are recomputed."""

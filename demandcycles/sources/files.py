@@ -15,6 +15,11 @@ class Folder:
         self._root = self._path_of(path)
         self._files = self._root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    @property
+    def address(self) -> str:
+        """The path with its scheme and host, as readers outside the JVM need it."""
+        return self._files.makeQualified(self._root).toString()
+
     def names(self, inside: str = ".") -> list[str]:
         """The sorted entries of a subfolder; none if it does not exist."""
         folder = self._child(inside)
