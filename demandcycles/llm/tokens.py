@@ -24,8 +24,8 @@ MEMO_WORDS = 2_000_000
 MEMO_IDS_PER_WORD = 8
 TEXTS_PER_CALL = 256
 
-# Latin letters, and the punctuation that may follow them.
-PLAIN_WORD = r"^([A-Za-zÀ-ÖØ-öø-ſ]+)([!-&)-/:;?]*)$"
+# Letters that stay single letters in lower case, and the punctuation that may follow them.
+PLAIN_WORD = r"^([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&)-/:;?]*)$"
 
 
 @dataclass(frozen=True)
