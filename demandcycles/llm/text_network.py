@@ -33,8 +33,9 @@ WINDOWS_PER_STEP = 1 << 14
 PRIOR_TEXTS = 4.0
 TEXTS_PER_STEP = 32
 LEARNING_RATE = 0.02
-EMBEDDING_RATE = 0.02
-WEIGHT_DECAY = 0.003
+EMBEDDING_SCALE = 0.05
+EMBEDDING_RATE = 0.3
+WEIGHT_DECAY = 0.001
 
 
 def word_slots(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -68,7 +69,7 @@ class TextNetwork:
         filters = is_used * random.normal(0, 0.15, (*is_used.shape[:2], N_SLOTS + EMBEDDING_SIZE))
         network = cls(
             evidence=_log_odds_ratio(counts, share),
-            embeddings=np.zeros((1 << EMBEDDING_BITS, EMBEDDING_SIZE), np.float32),
+            embeddings=random.normal(0, EMBEDDING_SCALE, (1 << EMBEDDING_BITS, EMBEDDING_SIZE)).astype(np.float32),
             filters=filters.astype(np.float32),
             filter_biases=np.zeros(filters.shape[1], np.float32),
             weights=np.zeros(filters.shape[1], np.float32),
