@@ -92,9 +92,8 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
 def run_sql(sql: str, folder: str) -> pa.Table:
     """Run DuckDB's SQL over the tables in a warehouse folder."""
     with duckdb.connect() as database:
-        for table in TABLES:
-            path = Path(folder) / f"{table}.parquet"
-            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table)
+        for path in Path(folder).glob("*.parquet"):
+            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return pa.table(database.sql(sql))
 
 
