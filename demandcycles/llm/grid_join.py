@@ -69,7 +69,8 @@ def embedding_duplicates(
 
     with Scratch(vectors.sparkSession, "grid-join") as scratch:
         folder = Folder(vectors.sparkSession, f"{scratch.folder}/blocks").address
-        points = scratch.keep(rows.dropna(subset="node").groupBy("group", "node", "values").agg(F.count("*").alias("weight")))
+        points = rows.dropna(subset="node").groupBy("group", "node", "values").agg(F.count("*").alias("weight"))
+        points = scratch.keep(points)
         blocks = materialize(_store_in_grid_order(points, principal_axes(points), epsilon, block_size, folder))
         pairs = close_blocks(blocks, epsilon).repartition(task_count(vectors.sparkSession))
         found = scratch.keep(_join_blocks(pairs, folder, min_cosine, epsilon, leaf_size))
@@ -78,7 +79,9 @@ def embedding_duplicates(
         counts = materialize(copies.union(found.drop("root")).groupBy("node").agg(F.sum("n_links").alias("n_links")))
         named = with_component_ids(rows.select("vec_id", "node"), component_roots(found), "vec_id", counts)
         kept = F.col("vec_id").eqNullSafe(F.col("component_id"))
-        return materialize(named.select("vec_id", F.zeroifnull("n_links").alias("n_links"), "component_id", kept.alias("kept")))
+        return materialize(
+            named.select("vec_id", F.zeroifnull("n_links").alias("n_links"), "component_id", kept.alias("kept"))
+        )
 
 
 def principal_axes(points: DataFrame) -> np.ndarray:
@@ -146,7 +149,9 @@ def close_intervals(
         yield from close_intervals(places, *halves, epsilon, leaf_size)
 
 
-def _store_in_grid_order(points: DataFrame, axes: np.ndarray, epsilon: float, block_size: int, folder: str) -> DataFrame:
+def _store_in_grid_order(
+    points: DataFrame, axes: np.ndarray, epsilon: float, block_size: int, folder: str
+) -> DataFrame:
     """Write the sorted points as blocks, and return each block's group, file, box and ``position`` in the order."""
 
     @F.arrow_udf("array<int>")
@@ -160,7 +165,9 @@ def _store_in_grid_order(points: DataFrame, axes: np.ndarray, epsilon: float, bl
                 places = _leading(unit, len(axes)) @ axes
                 content = {"node": block["node"], "weight": block["weight"], "unit": unit, "place": to_lists(places)}
                 box = {"low": [places.min(axis=0)], "high": [places.max(axis=0)]}
-                yield pa.record_batch({"group": block["group"][:1], "file": [write_block(folder, pa.table(content))], **box})
+                yield pa.record_batch(
+                    {"group": block["group"][:1], "file": [write_block(folder, pa.table(content))], **box}
+                )
 
     order = ["group", "cell", "node"]
     ordered = points.withColumn("cell", cell_of("values")).repartitionByRange(*order).sortWithinPartitions(*order)

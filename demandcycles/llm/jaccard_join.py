@@ -21,7 +21,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demandcycles.llm.batches import Batches, bounds_of, owners_of, row_sums, run_bounds, sorted_groups, spans, text_chunks
+from demandcycles.llm.batches import (
+    Batches,
+    bounds_of,
+    owners_of,
+    row_sums,
+    run_bounds,
+    sorted_groups,
+    spans,
+    text_chunks,
+)
 from demandcycles.llm.components import LINKS, component_roots, with_component_ids
 from demandcycles.llm.hashing import mix
 from demandcycles.llm.shingles import count_own_shingles, shingle_sets
@@ -34,6 +43,8 @@ from demandcycles.runtime import Scratch, broadcast_if_small, materialize, task_
 # A block holds about this many shingles, each set counting for SET_VOLUME more than it has.
 BLOCK_VOLUME = 1 << 18
 SET_VOLUME = 256
+# A component is large if it fills more than this share of a block.
+LARGE_SHARE = 1 / 8
 TOKENS_PER_PRODUCT = 2048
 
 
@@ -139,8 +150,12 @@ def _prefix_index(sets: DataFrame, similarity: Similarity, scratch: Scratch) ->
     shared = tokens.groupBy("token").agg(F.count("*").alias("frequency")).where(F.col("frequency") > 1)
     ordered = F.sort_array(F.collect_list(F.struct("frequency", "token")))["token"]
     ranked = tokens.join(scratch.keep(shared), "token").groupBy("node", "size").agg(ordered.alias("shared"))
-    entries = ranked.select("node", "size", F.size("shared").alias("n_shared"), F.posexplode("shared").alias("rank", "token"))
-    entries = entries.select("token", "node", "size", (F.col("size") - F.col("n_shared") + F.col("rank")).alias("position"))
+    entries = ranked.select(
+        "node", "size", F.size("shared").alias("n_shared"), F.posexplode("shared").alias("rank", "token")
+    )
+    entries = entries.select(
+        "token", "node", "size", (F.col("size") - F.col("n_shared") + F.col("rank")).alias("position")
+    )
     entries = scratch.keep(entries.where(similarity.in_prefix(F.col("position"), F.col("size"))))
 
     lists = entries.groupBy("token").agg(
@@ -154,7 +169,9 @@ def _prefix_index(sets: DataFrame, similarity: Similarity, scratch: Scratch) ->
     return scratch.keep(index.drop("position", "min_size"))
 
 
-def _connect(sets: DataFrame, index: DataFrame, similarity: Similarity, block_volume: int, scratch: Scratch) -> DataFrame:
+def _connect(
+    sets: DataFrame, index: DataFrame, similarity: Similarity, block_volume: int, scratch: Scratch
+) -> DataFrame:
     """The component roots of all sets that link, found in the two rounds."""
     longest = F.max(F.struct("length", "token", "pivot"))
     members = index.groupBy("node", "size").agg(
@@ -177,7 +194,8 @@ def _connect(sets: DataFrame, index: DataFrame, similarity: Similarity, block_vo
     # A large component gets blocks of its own, which then need no comparison with each other.
     rooted = members.select("node", "anchor", "volume").join(roots, "node", "left")
     rooted = materialize(rooted.withColumn("root", F.coalesce("root", "node")))
-    large = rooted.groupBy("root").agg(F.sum("volume").alias("root_volume")).where(8 * F.col("root_volume") > block_volume)
+    large = rooted.groupBy("root").agg(F.sum("volume").alias("root_volume"))
+    large = large.where(F.col("root_volume") > LARGE_SHARE * block_volume)
     family = F.when(F.col("root_volume").isNull(), F.col("anchor")).otherwise(F.col("root"))
     families = rooted.join(broadcast_if_small(large), "root", "left").withColumn("family", family)
     blocks = materialize(_in_blocks(families, block_volume).select("node", "root", "family", "block"))

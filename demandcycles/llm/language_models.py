@@ -73,7 +73,8 @@ def score_documents(
         shared, rare, train_pieces = {}, {}, {}
         for name, model in models.items():
             counts = scratch.keep(count_pieces(docs, training, model))
-            shared[name], rare[name], train_pieces[name] = _split(scratch.keep(model.estimate(counts)), max_shared_pieces)
+            table = scratch.keep(model.estimate(counts))
+            shared[name], rare[name], train_pieces[name] = _split(table, max_shared_pieces)
 
         rows = docs.select(F.struct(*carry).alias("carried"), "text")
         scored = _score_shared(rows, {name: model.pieces_of for name, model in models.items()}, shared)
@@ -149,16 +150,23 @@ def _score_shared(rows: DataFrame, splitters: Mapping[str, Callable], shared: Ma
             pieces, bounds = splitters[name](texts)
             numbers = table.find(pieces)
             rare = np.flatnonzero(numbers < 0)
-            lists = pa.ListArray.from_arrays(np.searchsorted(rare, bounds).astype(np.int32), pieces[rare].view(np.int64))
-            fields = row_sums(log10_p[numbers], bounds, float), np.diff(bounds), row_sums(known[numbers], bounds, np.int64)
-            return pa.StructArray.from_arrays([*fields, lists], ["log10_p", "n_pieces", "n_known", "rare"])
+            rare_bounds = np.searchsorted(rare, bounds).astype(np.int32)
+            fields = {
+                "log10_p": row_sums(log10_p[numbers], bounds, float),
+                "n_pieces": np.diff(bounds),
+                "n_known": row_sums(known[numbers], bounds, np.int64),
+                "rare": pa.ListArray.from_arrays(rare_bounds, pieces[rare].view(np.int64)),
+            }
+            return pa.record_batch(fields).to_struct_array()
 
         return sums
 
     def score(batches: Batches) -> Batches:
         scorers = {name: scorer(name) for name in splitters}
         for chunk in text_chunks(batches):
-            yield pa.record_batch({"carried": chunk["carried"]} | {name: scorers[name](chunk["text"]) for name in scorers})
+            yield pa.record_batch(
+                {"carried": chunk["carried"]} | {name: scorers[name](chunk["text"]) for name in scorers}
+            )
 
     schema = StructType([rows.schema["carried"]])
     for name in splitters:

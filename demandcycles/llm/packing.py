@@ -85,7 +85,9 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, window: int = WINDOW) ->
     sequences = pieces.groupBy("sequence_id").agg(ordered.alias("pieces"), F.sum("length").alias("n_tokens"))
     joined = F.aggregate("pieces.token_ids", F.lit(b""), lambda before, ids: F.concat(before, ids))
     padded = F.call_function("rpad", joined, F.lit(4 * window), F.lit(pad_id.to_bytes(4, "little")))
-    return sequences.select("sequence_id", F.col("pieces.doc_id").alias("doc_ids"), "n_tokens", padded.alias("token_ids"))
+    return sequences.select(
+        "sequence_id", F.col("pieces.doc_id").alias("doc_ids"), "n_tokens", padded.alias("token_ids")
+    )
 
 
 def fill_windows(

@@ -110,12 +110,16 @@ def measure(docs: DataFrame, carry: Sequence[Column | str] = ("doc_id",)) -> Dat
     n_words = F.col("n_words")
     base_failed = (n_words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * n_words)
     as_map = F.map_from_arrays(F.lit(list(signals)), F.array(*signals.values()))
-    return counted.select("carried", "lang", "source", *COUNTS, base_failed.alias("base_failed"), as_map.alias("signals"))
+    return counted.select(
+        "carried", "lang", "source", *COUNTS, base_failed.alias("base_failed"), as_map.alias("signals")
+    )
 
 
 def signal_sketches(measured: DataFrame) -> DataFrame:
     """The sketches as rows (``lang``, ``source``, ``signal``, ``bucket``, ``count``); a union merges two tables."""
-    values = measured.where(~F.col("base_failed")).select("lang", "source", F.explode("signals").alias("signal", "value"))
+    values = measured.where(~F.col("base_failed")).select(
+        "lang", "source", F.explode("signals").alias("signal", "value")
+    )
     bucket = F.ceil(F.log(F.greatest(F.col("value") / SMALLEST_VALUE, F.lit(1.0))) / math.log(BUCKET_GROWTH))
     return values.groupBy("lang", "source", "signal", bucket.alias("bucket")).count()
 
@@ -198,7 +202,9 @@ def _covered(windows: Column) -> Column:
         return F.sort_array(F.filter(ordered, has_twin)["first"])
 
     def words_from(firsts: Column) -> Column:
-        fresh = F.transform(firsts, lambda first, place: F.least(F.get(firsts, place + 1) - first, F.lit(REPEAT_WINDOW)))
+        fresh = F.transform(
+            firsts, lambda first, place: F.least(F.get(firsts, place + 1) - first, F.lit(REPEAT_WINDOW))
+        )
         return F.aggregate(fresh, F.lit(0), lambda total, count: total + count)
 
     entries = F.transform(windows, lambda window, first: F.struct(window.alias("window"), first.alias("first")))

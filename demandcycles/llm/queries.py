@@ -35,9 +35,12 @@ N_SHARDS = 64
 def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's toxicity score, by the fixed threshold and by its language's; a third is held out."""
     held_out = _fold(3) == 1
-    scores = toxicity_scores(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels").where(~held_out))
+    labels = read_table(spark, sf_dir, "labels").where(~held_out)
+    scores = toxicity_scores(read_table(spark, sf_dir, "documents"), labels)
     predicted = (F.col("score") >= DEFAULT_THRESHOLD).cast("int")
-    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "threshold", "flagged")
+    return scores.select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "threshold", "flagged"
+    )
 
 
 def packed_pieces(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -73,7 +76,8 @@ def document_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The words that a mix of 150 % of the corpus takes from every document, at most two copies of each."""
-    sized = materialize(read_table(spark, sf_dir, "documents").select("doc_id", "source", word_count("text").alias("size")))
+    docs = read_table(spark, sf_dir, "documents")
+    sized = materialize(docs.select("doc_id", "source", word_count("text").alias("size")))
     taken = F.col("size") * F.col("copies")
     mix = mix_sources(sized, F.col("size"))
     return mix.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "source", "copies", "inclusion")
@@ -115,7 +119,9 @@ def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFra
     """The pieces of the packed documents, with their ids and a checksum of them."""
     pieces = pack_by_retrieval(docs, _vocabulary(tokenizer_dir), PACKING_END_ID)
     checksum = F.crc32("token_ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "row_no", "token_ids")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "row_no", "token_ids"
+    )
 
 
 def _vocabulary(tokenizer_dir: str | None) -> str:

@@ -10,7 +10,8 @@ EMBEDDING_GROUPS = f"""
 WITH RECURSIVE nodes AS (SELECT vec_id AS id, label, embedding::DOUBLE[] AS vector FROM embeddings),
 usable AS MATERIALIZED (
     FROM nodes
-    WHERE len(list_filter(vector, lambda x: isfinite(x))) = len(vector) AND len(list_filter(vector, lambda x: x <> 0)) > 0),
+    WHERE len(list_filter(vector, lambda x: isfinite(x))) = len(vector)
+        AND len(list_filter(vector, lambda x: x <> 0)) > 0),
 links AS (
     SELECT a.id AS one, b.id AS other
     FROM usable a JOIN usable b ON a.label = b.label AND len(a.vector) = len(b.vector) AND a.id <> b.id
@@ -26,10 +27,13 @@ WITH RECURSIVE lowered AS (
 split AS (SELECT doc_id, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS words FROM lowered),
 shingles AS (
     SELECT DISTINCT doc_id AS id,
-        unnest(list_transform(range(1, greatest(len(words) - 3, 2)), lambda i: array_to_string(words[i:i + 4], ' '))) AS shingle
+        unnest(list_transform(range(1, greatest(len(words) - 3, 2)),
+            lambda i: array_to_string(words[i:i + 4], ' '))) AS shingle
     FROM split WHERE len(words) > 0),
-nodes AS (SELECT doc_id AS id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles ON id = doc_id GROUP BY ALL),
-shared AS (SELECT a.id AS one, b.id AS other, count(*) AS n FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL),
+nodes AS (
+    SELECT doc_id AS id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles ON id = doc_id GROUP BY ALL),
+shared AS (
+    SELECT a.id AS one, b.id AS other, count(*) AS n FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL),
 links AS (
     SELECT one, other FROM shared JOIN nodes a ON a.id = one JOIN nodes b ON b.id = other
     WHERE 100 * n >= 75 * (a.n_shingles + b.n_shingles - n)),

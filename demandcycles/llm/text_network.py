@@ -163,7 +163,8 @@ class _Adam:
 
 def _log_odds_ratio(counts: np.ndarray, share: float) -> np.ndarray:
     """From the numbers of texts with label 0 and 1 that hold a slot; 0 for a slot that none holds."""
-    return np.log((1 + counts[1] / np.float32(PRIOR_TEXTS * share)) / (1 + counts[0] / np.float32(PRIOR_TEXTS * (1 - share))))
+    prior = np.float32([1 - share, share]) * PRIOR_TEXTS
+    return np.log((1 + counts[1] / prior[1]) / (1 + counts[0] / prior[0]))
 
 
 def _embedding_rows(slots: np.ndarray) -> np.ndarray:

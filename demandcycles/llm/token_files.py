@@ -161,5 +161,7 @@ def _documents_in(sequences: Iterator[pa.RecordBatch], start: int) -> Batches:
             ends = n_held + rows * batch["input_ids"].type.list_size + batch["doc_ends"].flatten().to_numpy()
             ids, bounds = np.concatenate(unfinished, dtype="<u4"), np.append(0, ends)
             token_ids = pack(ids[: ends[-1]], bounds)
-            yield pa.record_batch({"doc_id": batch["doc_ids"].flatten(), "start": start + bounds[:-1], "token_ids": token_ids})
+            yield pa.record_batch(
+                {"doc_id": batch["doc_ids"].flatten(), "start": start + bounds[:-1], "token_ids": token_ids}
+            )
             unfinished, start = [ids[ends[-1] :]], start + ends[-1]

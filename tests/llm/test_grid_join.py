@@ -12,7 +12,9 @@ from tests.support import assert_matches_sql, data_folder, rows_of
 
 
 def embeddings(spark, rows):
-    rows = [(vec_id, vector and [x if x is None else float(x) for x in vector], label) for vec_id, vector, label in rows]
+    rows = [
+        (vec_id, vector and [x if x is None else float(x) for x in vector], label) for vec_id, vector, label in rows
+    ]
     frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
     return frame.withColumns({name: F.lit("theirs") for name in [*CLASHING, "values", "n_links"]})
 
@@ -50,7 +52,9 @@ def test_odd_vectors_link_with_nothing_and_a_tie_links(spark):
 def test_distant_blocks_and_intervals_are_skipped(spark):
     rest = [0.0] * (N_AXES - 1)
     boxes = [(1, place, f"{place:02}", [place + 0.0, *rest], [place + 0.8, *rest]) for place in range(40)]
-    blocks = spark.createDataFrame(boxes, "group long, position long, file string, low array<double>, high array<double>")
+    blocks = spark.createDataFrame(
+        boxes, "group long, position long, file string, low array<double>, high array<double>"
+    )
     expected = [(f"{one:02}", f"{other:02}") for one in range(40) for other in (one, one + 1) if other < 40]
     assert rows_of(close_blocks(blocks, epsilon=0.3)) == expected
     assert len(list(close_intervals(np.arange(64.0)[:, None], range(64), range(64), 1.5, leaf_size=4))) == 16 + 15

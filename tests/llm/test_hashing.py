@@ -33,10 +33,14 @@ def test_words_are_split_literally_and_hash_alike_only_if_equal(texts):
 @given(st.lists(st.text("aA b", max_size=24), min_size=1, max_size=5), st.integers(1, 5))
 def test_shingle_sets_overlap_as_the_literal_ones_do(texts, n_words):
     split = [words_of(lowered(text)) for text in texts]
-    literal = [{tuple(words[i : i + n_words]) for i in range(max(len(words) - n_words, 0) + 1)} - {()} for words in split]
+    literal = [
+        {tuple(words[i : i + n_words]) for i in range(max(len(words) - n_words, 0) + 1)} - {()} for words in split
+    ]
     shingles, bounds = shingle_sets(pa.array(texts), n_words)
     found = np.split(shingles, bounds[1:-1])
-    assert [np.isin(one, other).sum() for one in found for other in found] == [len(a & b) for a in literal for b in literal]
+    assert [np.isin(one, other).sum() for one in found for other in found] == [
+        len(a & b) for a in literal for b in literal
+    ]
 
 
 @repeatably

@@ -7,7 +7,13 @@ import pytest
 
 from demandcycles.llm import jaccard_join, queries, queries_sql
 from demandcycles.llm.components import component_roots
-from demandcycles.llm.jaccard_join import BLOCK_VOLUME, Similarity, drop_near_duplicates, near_duplicate_groups, tile_links
+from demandcycles.llm.jaccard_join import (
+    BLOCK_VOLUME,
+    Similarity,
+    drop_near_duplicates,
+    near_duplicate_groups,
+    tile_links,
+)
 from demandcycles.llm.shingles import count_own_shingles
 from tests import brute_force
 from tests.llm.corpus import assert_carries_columns, documents, in_order, lowered, odd_documents, prose, words_of
@@ -39,7 +45,8 @@ def edited(text, n_edits, draw):
 
 @pytest.mark.parametrize("block_volume", [BLOCK_VOLUME, 3000], ids=["one_block", "many_blocks"])
 def test_copies_chains_and_shared_passages_group_as_by_brute_force(spark, block_volume):
-    draw, base, passage, long_text = random.Random(1), prose(100, "base"), prose(60, "passage"), prose(400, "chain").split()
+    draw, base, passage = random.Random(1), prose(100, "base"), prose(60, "passage")
+    long_text = prose(400, "chain").split()
     texts = [base] * 30 + [edited(base, draw.randint(1, 4), draw) for _ in range(90)]
     texts += [edited(prose(80, "no centre"), draw.randint(1, 2), draw) for _ in range(40)]
     texts += [f"{passage} {prose(number, number)}" for number in range(3, 40)]

@@ -13,9 +13,13 @@ def literal_result(pages, max_ratio, min_pages):
     distinct = {(site, text) for _, text, site in pages}
     totals = Counter(site for site, _ in distinct)
     counts = Counter(
-        (site, line) for site, text in distinct for line in {line.strip(WHITE_SPACE) for line in (text or "").split("\n")}
+        (site, line)
+        for site, text in distinct
+        for line in {line.strip(WHITE_SPACE) for line in (text or "").split("\n")}
     )
-    common = {(site, line) for (site, line), n in counts.items() if line and n >= min_pages and n / totals[site] > max_ratio}
+    common = {
+        (site, line) for (site, line), n in counts.items() if line and n >= min_pages and n / totals[site] > max_ratio
+    }
     for page, text, site in pages:
         lines = (text or "").split("\n")
         kept = [line for line in lines if (site, line.strip(WHITE_SPACE)) not in common]

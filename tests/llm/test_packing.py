@@ -24,7 +24,9 @@ def sequence_lengths(pieces):
 
 
 def test_a_shard_scores_by_the_bm25_of_the_whole_corpus(spark):
-    texts = [f"{prose(5 + number, number, vocabulary=12)} {prose(9, number, vocabulary=400)}" for number in range(60)] + [""]
+    texts = [
+        f"{prose(5 + number, number, vocabulary=12)} {prose(9, number, vocabulary=400)}" for number in range(60)
+    ] + [""]
     counts = [Counter(text.split()) for text in texts]
     mean_length = np.mean([words.total() for words in counts])
 
@@ -60,7 +62,9 @@ def test_every_id_of_odd_and_repeated_rows_lies_in_one_piece(spark):
     lengths, joined = sequence_lengths(pieces), {}
     assert max(lengths.values()) == 128 and np.mean(list(lengths.values())) > 0.95 * 128
 
-    for row_no, start, doc_id, doc_tokens, ids in rows_of(pieces, "row_no", "start", "doc_id", "doc_tokens", "token_ids"):
+    for row_no, start, doc_id, doc_tokens, ids in rows_of(
+        pieces, "row_no", "start", "doc_id", "doc_tokens", "token_ids"
+    ):
         so_far = joined.setdefault((row_no, doc_id, doc_tokens), [])
         assert start == len(so_far)
         so_far += np.frombuffer(ids, "<u4").tolist()
@@ -74,9 +78,16 @@ def test_every_id_of_odd_and_repeated_rows_lies_in_one_piece(spark):
 
 
 def test_sequences_keep_to_a_topic_whatever_the_partitioning(spark):
-    rows = [(number, prose(20, number, vocabulary=25).replace(" ", "xyzwvuts"[number % 8] + " ")) for number in range(800)]
+    rows = [
+        (number, prose(20, number, vocabulary=25).replace(" ", "xyzwvuts"[number % 8] + " ")) for number in range(800)
+    ]
     packings = [
-        rows_of(pack_by_retrieval(documents(spark, rows, n), vocabulary_file(), 2, 256, 40_000), "sequence_id", "offset", "doc_id")
+        rows_of(
+            pack_by_retrieval(documents(spark, rows, n), vocabulary_file(), 2, 256, 40_000),
+            "sequence_id",
+            "offset",
+            "doc_id",
+        )
         for n in (1, 3)
     ]
     assert packings[0] == packings[1]

@@ -5,7 +5,14 @@ import numpy as np
 import pytest
 
 from demandcycles.llm import queries
-from demandcycles.llm.quality import COUNTS, drop_low_quality, measure, quality_verdicts, signal_sketches, sketch_quartiles
+from demandcycles.llm.quality import (
+    COUNTS,
+    drop_low_quality,
+    measure,
+    quality_verdicts,
+    signal_sketches,
+    sketch_quartiles,
+)
 from tests.llm.corpus import assert_carries_columns, documents, in_order, odd_documents, prose, sample_rows, words_of
 from tests.support import data_folder, rows_of
 
@@ -39,7 +46,12 @@ def test_limits_follow_the_source_and_small_groups_borrow_them(spark):
     rows += [(number, with_symbols(number), None, None) for number in range(200, 210)]
     kept = [(300, with_symbols(1), None, "small"), (301, prose(60, 301), "fr", "small")]
     # Made-up junk: symbols where they are not usual, capitals, stuttering and run-on words.
-    junk = [with_symbols(2), prose(60, 3).upper(), re.sub(r"(\w+)", r"\1 \1", prose(40, 4)), prose(60, 5).replace(" ", "qqqqqq ")]
+    junk = [
+        with_symbols(2),
+        prose(60, 3).upper(),
+        re.sub(r"(\w+)", r"\1 \1", prose(40, 4)),
+        prose(60, 5).replace(" ", "qqqqqq "),
+    ]
     dropped = [(400 + number, text, "en", "news") for number, text in enumerate(junk)]
     dropped += [(500, with_symbols(6), "en", "small"), (501, with_symbols(7), "fr", "small"), (0, None, "en", "news")]
 

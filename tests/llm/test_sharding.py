@@ -31,7 +31,9 @@ def test_a_table_that_cannot_work_is_refused(shards, table_size):
 
 @pytest.mark.parametrize("rows", [odd_documents(), []], ids=["odd", "empty"])
 def test_written_shards_hold_every_row_and_equal_keys_meet(spark, tmp_path, rows):
-    stored = write_shards(documents(spark, rows).withColumnRenamed("lang", "shard"), f"{tmp_path}/shards", 5, table_size=101)
+    stored = write_shards(
+        documents(spark, rows).withColumnRenamed("lang", "shard"), f"{tmp_path}/shards", 5, table_size=101
+    )
     assert rows_of(stored, "doc_id", "text", "key") == in_order((*row[:2], "theirs") for row in rows)
     placed = set(rows_of(stored, "doc_id", "slot", "shard"))
     assert len(placed) == len({row[0] for row in rows})

@@ -11,7 +11,9 @@ from tests.llm.corpus import documents, in_order, odd_documents, prose, sample_r
 from tests.support import data_folder, rows_of
 
 
-@pytest.mark.parametrize(("name", "end_id", "id_type"), [("word_bpe_49k.json", 0, "uint16"), ("byte_bpe_50k.json", 2**16, "uint32")])
+@pytest.mark.parametrize(
+    ("name", "end_id", "id_type"), [("word_bpe_49k.json", 0, "uint16"), ("byte_bpe_50k.json", 2**16, "uint32")]
+)
 def test_documents_and_sequences_come_back_exactly(spark, tmp_path, name, end_id, id_type):
     rows = odd_documents() + [(number, prose(number, number) + "!") for number in range(40)]
     folder, tokenizer = str(tmp_path / "token files"), Tokenizer.from_file(vocabulary_file(name))

@@ -31,7 +31,9 @@ def test_an_insult_is_found_anywhere_and_only_the_text_counts(spark):
     hidden = [f"{ODD_TEXTS[-1]} {INSULT}", f"({INSULT.upper()}!)", f"so {INSULT}ers"]
     unseen = [(2000 + number, text, lang, lang) for number, text in enumerate(hidden) for lang in ("en", None)]
     docs = documents(spark, rows + odd_documents() + unseen)
-    scores = rows_of(toxicity_scores(docs, spark.createDataFrame(labels, LABELS), steps=200), "doc_id", "score", "flagged")
+    scores = rows_of(
+        toxicity_scores(docs, spark.createDataFrame(labels, LABELS), steps=200), "doc_id", "score", "flagged"
+    )
 
     assert len(scores) == docs.count() and all(0 <= score <= 1 for _, score, _ in scores)
     by_id = {doc_id: score for doc_id, score, _ in scores}
@@ -49,7 +51,9 @@ def test_the_sample_keeps_both_bounds_and_holds_copies_once(spark):
 
 def test_each_language_gets_the_threshold_that_separates_its_classes(spark):
     scores = {1: (0.1, 0.3, 5), 2: (0.6, 1.0, 5), 3: (0.1, 0.9, 4)}
-    rows = [(language, pair[toxic], toxic) for language, (*pair, n) in scores.items() for toxic in (0, 1) for _ in range(n)]
+    rows = [
+        (language, pair[toxic], toxic) for language, (*pair, n) in scores.items() for toxic in (0, 1) for _ in range(n)
+    ]
     examples = spark.createDataFrame(rows, "language long, score double, toxic int")
     assert rows_of(calibrated_thresholds(examples, min_examples=5)) == [(1, 0.2), (2, 0.8)]
 
