@@ -47,11 +47,13 @@ def map_groups(
     rows: DataFrame, groups: Sequence[str], compute: Callable[[pa.Table], Columns], schema: Sequence[str]
 ) -> DataFrame:
     """Apply ``compute`` to each group, whose size the caller has bounded, and keep the group columns."""
+    columns = ", ".join([*declared(rows, *groups), *schema])
+    return rows.groupBy(*groups).applyInArrow(lambda group: with_groups(compute(group), group, groups), columns)
 
-    def with_groups(group: pa.Table) -> pa.Table:
-        result = pa.table(dict(compute(group)))
-        for name in reversed(groups):
-            result = result.add_column(0, name, pa.repeat(group[name][0], result.num_rows))
-        return result
 
-    return rows.groupBy(*groups).applyInArrow(with_groups, ", ".join([*declared(rows, *groups), *schema]))
+def with_groups(columns: Columns, group: pa.Table, groups: Sequence[str]) -> pa.Table:
+    """The ``columns`` as a table, behind the values that the rows of ``group`` have in ``groups``."""
+    result = pa.table(dict(columns))
+    for name in reversed(groups):
+        result = result.add_column(0, name, pa.repeat(group[name][0], result.num_rows))
+    return result

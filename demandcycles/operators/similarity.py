@@ -97,7 +97,9 @@ def distance_rows(vectors: Vectors) -> Vectors:
     schema = [*declared(vectors.rows, key), "block int", "part array<double>"]
     small_tiles = replace(vectors, block_size=min(vectors.block_size, _FULL_OUTPUT_BLOCK_SIZE))
     row = F.flatten(F.sort_array(F.collect_list(F.struct("block", "part")))["part"])
-    rows = map_tiles(small_tiles, measure, schema).groupBy(*groups, key).agg(row.alias("values"))
+    rows = map_tiles(
+        small_tiles, measure, schema, combine=lambda parts: parts.groupBy(*groups, key).agg(row.alias("values"))
+    )
     return replace(small_tiles, rows=materialize(rows))
 
 
@@ -129,8 +131,12 @@ def top_correlated(vectors: Vectors, places: int = 5) -> DataFrame:
     key = vectors.key
 
     def search(members: Vectors) -> DataFrame:
-        found = map_tiles(members, lambda left, right: best_partners(left, right, key, places), partner_schema(members))
-        return rank_partners(found, [key, *members.groups], places)
+        return map_tiles(
+            members,
+            lambda left, right: best_partners(left, right, key, places),
+            partner_schema(members),
+            combine=lambda found: rank_partners(found, [key, *members.groups], places),
+        )
 
     if vectors.most_blocks == 1:
         return search(vectors)
@@ -166,11 +172,12 @@ def correlation_groups(vectors: Vectors, threshold: float = 0.9) -> DataFrame:
             linked = np.flatnonzero(units[: left.num_rows][stripe] @ units[offset:].T >= least)
             first, second = np.divmod(linked, right.num_rows)
             roots = join_roots(roots, first + stripe.start, second + offset)
+        listed = np.flatnonzero((left is right) | (roots != np.arange(len(roots))))
         return {
-            "node": members[key],
-            "other": members[key].take(roots),
-            "n_members": np.bincount(roots)[roots],
-            "n_blocks": members["n_blocks"],
+            "node": members[key].take(listed),
+            "other": members[key].take(roots[listed]),
+            "n_members": np.bincount(roots)[roots[listed]],
+            "n_blocks": members["n_blocks"].take(listed),
         }
 
     schema = [*declared(vectors.rows, node=key, other=key), "n_members bigint", "n_blocks int"]
@@ -179,7 +186,7 @@ def correlation_groups(vectors: Vectors, threshold: float = 0.9) -> DataFrame:
         return forests.select(*groups, F.col("node").alias(key), F.col("other").alias("group_id"), "n_members")
 
     distinct, copies = split_copies(vectors)
-    forests = materialize(map_tiles(distinct, span, schema, both_ways=False))
+    forests = materialize(map_tiles(distinct, span, schema, False, lambda links: links.drop("n_members").distinct()))
     is_whole = F.col("n_blocks") == 1
     across_tiles = connected_components(forests.where(~is_whole), groups)
     within_tile = forests.where(is_whole).select(*groups, "node", F.col("other").alias("component"))
@@ -246,10 +253,13 @@ def silhouettes(vectors: Vectors, cuts: DataFrame) -> DataFrame:
 
     schema = "n_clusters int, cluster_no int, is_own boolean, distance double, n_members double"
     is_own, own, nearest = F.col("is_own"), F.col("own"), F.col("nearest")
+
+    def mean_distances(sums: DataFrame) -> DataFrame:
+        mean = F.try_divide(F.sum("distance"), F.sum("n_members") - is_own.cast("int"))
+        return sums.groupBy(*groups, key, "n_clusters", "cluster_no", "is_own").agg(mean.alias("mean"))
+
     return (
-        map_tiles(replace(vectors, rows=labelled), add_up, [*declared(labelled, key), schema])
-        .groupBy(*groups, key, "n_clusters", "cluster_no", "is_own")
-        .agg(F.try_divide(F.sum("distance"), F.sum("n_members") - is_own.cast("int")).alias("mean"))
+        map_tiles(replace(vectors, rows=labelled), add_up, [*declared(labelled, key), schema], combine=mean_distances)
         .groupBy(*groups, key, "n_clusters")
         .agg(F.min(F.when(is_own, F.col("mean"))).alias("own"), F.min(F.when(~is_own, F.col("mean"))).alias("nearest"))
         .withColumn("silhouette", F.coalesce(F.try_divide(nearest - own, F.greatest(own, nearest)), F.lit(0.0)))

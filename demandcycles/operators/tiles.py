@@ -4,6 +4,9 @@ A group is hashed into blocks of bounded size. Each pair of blocks, a *tile*, go
 which compares the two by matrix multiplication and keeps only what it was asked for: a few best
 partners, a spanning forest, some sums. A group that holds a third of all rows therefore becomes
 many equal tasks, and a small group is a single tile.
+
+Every vector is shuffled once. The blocks of a large group are stored in the shared folder, only
+their names are paired, and a task reads the blocks that it compares.
 """
 
 from __future__ import annotations
@@ -11,22 +14,20 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import lru_cache, partial
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demandcycles.operators.arrays import Columns, map_groups
+from demandcycles.operators.arrays import Columns, declared, map_groups, with_groups
 from demandcycles.operators.ranking import top_per_group
-from demandcycles.runtime import broadcast_if_small, materialize, task_count
+from demandcycles.runtime import Scratch, broadcast_if_small, materialize, task_count
+from demandcycles.sources.files import Folder
+from demandcycles.sources.task_files import read_block, write_block
 
 BLOCK_SIZE = 4096
 
-# Every vector is shuffled once per block of its group. Beyond this many blocks, blocks grow instead, up to a limit.
-_AMPLE_BLOCKS = 128
-_MAX_BLOCK_SIZE = 32_768
-
 # Rows of a tile that are multiplied at a time, which bounds the memory of a task.
 _STRIPE_ROWS = 256
 
@@ -52,12 +53,11 @@ class Vectors:
         return max(1, math.ceil(self.largest_group / self.block_size))
 
     @classmethod
-    def of(cls, rows: DataFrame, key: str, groups: Sequence[str] = (), block_size: int | None = None) -> Vectors:
-        """Materialise ``rows``, measure their groups, and choose a block size to suit them unless one is given."""
+    def of(cls, rows: DataFrame, key: str, groups: Sequence[str] = (), block_size: int = BLOCK_SIZE) -> Vectors:
+        """Materialise ``rows`` and measure their groups."""
         rows = materialize(rows)
         largest = rows.groupBy(*groups).count().agg(F.max("count")).first()[0] or 0
-        suitable = min(max(BLOCK_SIZE, largest // _AMPLE_BLOCKS), _MAX_BLOCK_SIZE)
-        return cls(rows, key, tuple(groups), largest, block_size or suitable)
+        return cls(rows, key, tuple(groups), largest, block_size)
 
 
 def split_copies(vectors: Vectors, keep: int = 1, compared: Column | str = "values") -> tuple[Vectors, DataFrame]:
@@ -84,35 +84,51 @@ def restore_copies(results: DataFrame, copies: DataFrame, key: str) -> DataFrame
     return results.unionByName(inherited.drop("stand_in"))
 
 
-def map_tiles(vectors: Vectors, compare: TileFunction, schema: Sequence[str], both_ways: bool = True) -> DataFrame:
+def map_tiles(
+    vectors: Vectors,
+    compare: TileFunction,
+    schema: Sequence[str],
+    both_ways: bool = True,
+    combine: Callable[[DataFrame], DataFrame] = lambda found: found,
+) -> DataFrame:
     """Call ``compare(left, right)`` for every pair of blocks of every group, and for each block with itself.
 
     Both tables are sorted by key and carry ``block`` and ``n_blocks``; for a block with itself,
-    ``left is right``. Without ``both_ways``, two different blocks meet in one order only.
+    ``left is right``. Without ``both_ways``, two different blocks meet in one order only. ``combine``
+    reduces what the tiles found. One task has all tiles of a left block, so that happens before a shuffle.
     """
-    key = vectors.key
-
-    def compare_blocks(tile: pa.Table) -> Columns:
-        tile = tile.sort_by(key)
-        blocks = [tile.filter(pc.equal(tile["block"], block)) for block in pc.unique(tile["block"])]
-        sides = [(blocks[0], blocks[-1])]
-        if both_ways and len(blocks) == 2:
-            sides.append((blocks[1], blocks[0]))
-        result = pa.concat_tables(pa.table(dict(compare(*side))) for side in sides)
-        other_block_is_empty = len(blocks) == 1 and tile["low_block"][0] != tile["high_block"][0]
-        return dict(zip(result.column_names, (result.slice(0, 0) if other_block_is_empty else result).columns))
-
-    tiles = (
-        _with_block_counts(vectors)
-        .withColumn("block", F.pmod(F.xxhash64(key), F.col("n_blocks")).cast("int"))
-        .withColumn("other_block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-        .withColumns({"low_block": F.least("block", "other_block"), "high_block": F.greatest("block", "other_block")})
-        .drop("other_block")
-    )
-    tile_key = [*vectors.groups, "low_block", "high_block"]
-    if vectors.most_blocks > 1:
-        tiles = spread_tiles(tiles, tile_key, vectors.most_blocks**2)
-    return map_groups(tiles, tile_key, compare_blocks, schema).drop("low_block", "high_block")
+    key, groups, spark = vectors.key, vectors.groups, vectors.rows.sparkSession
+    rows = _with_block_counts(vectors).withColumn("block", F.pmod(F.xxhash64(key), F.col("n_blocks")).cast("int"))
+
+    def compare_within(block: pa.Table) -> Columns:
+        block = block.sort_by(key)
+        return compare(block, block)
+
+    in_small_groups = map_groups(rows.where(F.col("n_blocks") == 1), groups, compare_within, schema)
+    if vectors.most_blocks == 1:
+        return combine(in_small_groups)
+
+    with Scratch(spark, "blocks") as scratch:
+        folder = Folder(spark, scratch.folder).address
+
+        def store(block: pa.Table) -> Columns:
+            return {"file": [write_block(folder, block.sort_by(key))]}
+
+        def compare_stored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            read = lru_cache(maxsize=2)(partial(read_block, folder))
+            for tile in (tile for batch in batches for tile in batch.to_pylist()):
+                left = read(tile["file"])
+                yield from with_groups(compare(left, read(tile["other_file"])), left, groups).to_batches()
+
+        blocks = map_groups(rows.where(F.col("n_blocks") > 1), [*groups, "n_blocks", "block"], store, ["file string"])
+        blocks = materialize(blocks)
+        others = blocks.select(*groups, F.col("block").alias("other"), F.col("file").alias("other_file"))
+        partners = F.sequence(F.lit(0) if both_ways else F.col("block"), F.col("n_blocks") - 1)
+        tiles = blocks.withColumn("other", F.explode(partners)).join(others, [*groups, "other"])
+        tiles = spread_tiles(tiles.select("file", "other_file"), ["file"], 4 * vectors.most_blocks)
+        columns = ", ".join([*declared(rows, *groups), *schema])
+        in_large_groups = tiles.sortWithinPartitions("file").mapInArrow(compare_stored, columns)
+        return materialize(combine(in_small_groups.unionByName(in_large_groups)))
 
 
 def spread_tiles(rows: DataFrame, tile_key: Sequence[str], n_tiles: int) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Merging two clusters never brings them closer to a third, so all pairs of clusters that are each
 other's nearest neighbour can merge at once without changing the tree (Murtagh 1983). Large groups
-shrink by such passes, each a tiled search on Spark, until what is left of them fits one task.
+shrink by such passes, each a tiled search on Spark, until what is left of them fits one task. For the
+same reason a cluster keeps its nearest neighbour, and searches again only once either of them has merged.
 
 A cluster is named by its smallest member. Equally cheap merges go in the order of their names.
 """
@@ -16,7 +17,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandcycles.functions.vectors import squared_distance
@@ -34,6 +35,9 @@ MAX_TASK_POINTS = 4096
 _DECIMALS = 9
 
 _MERGE_COLUMNS = ("merged_into", "height", "n_members")
+_CUT_COLUMNS = "n_clusters int, cluster_no int, n_members bigint"
+
+_AsPoints = Callable[[pa.ChunkedArray], np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -98,13 +102,16 @@ def ward_tree(points: Vectors, max_task_points: int = MAX_TASK_POINTS) -> WardTr
 
     active, copies = _merge_copies(points)
     ended = [copies]
+    active, has_stalled = _with_partners(active, F.lit(None)), False
     while active.largest_group > max_task_points:
         shrunk = Vectors.of(_merge_mutual_neighbors(active), key, groups, points.block_size)
-        if shrunk.largest_group == active.largest_group:
+        had_stalled, has_stalled = has_stalled, shrunk.largest_group == active.largest_group
+        if had_stalled and has_stalled:
             raise ArithmeticError("no two clusters are each other's nearest; are all coordinates finite?")
         absorbed = shrunk.rows.where(F.col("absorbed").isNotNull())
         ended.append(absorbed.select(*groups, "absorbed", key, "height", "size").toDF(*groups, key, *_MERGE_COLUMNS))
-        active = shrunk
+        # Costs that tie only after rounding can leave a circle of kept partners; a full search breaks it.
+        active = _with_partners(shrunk, F.lit(None)) if has_stalled else _without_merged_partners(shrunk)
     ended.append(_merge_in_task(active.rows, key, groups, to_matrix).select(*groups, key, *_MERGE_COLUMNS))
 
     # Passes do not finish in the order of height, so the steps are numbered afterwards.
@@ -122,13 +129,21 @@ def correlation_tree(vectors: Vectors, max_task_points: int = MAX_TASK_POINTS) -
     """
     if vectors.largest_group > max_task_points:
         return ward_tree(distance_rows(vectors), max_task_points)
+    members = _merge_in_task(_singletons(vectors), vectors.key, vectors.groups, _distance_matrix)
+    return WardTree(members, vectors.key, vectors.groups, fits_one_task=True)
 
-    def as_points(values: pa.ChunkedArray) -> np.ndarray:
-        units = unit_rows(values)
-        return unit_distances(units, units)
 
-    members = _merge_in_task(_singletons(vectors), vectors.key, vectors.groups, as_points)
-    return WardTree(members, vectors.key, vectors.groups, fits_one_task=True)
+def correlation_clusters(vectors: Vectors, n_clusters: int, max_task_points: int = MAX_TASK_POINTS) -> DataFrame:
+    """One cut of :func:`correlation_tree`. The task that merges a small group cuts it as well."""
+    key = vectors.key
+    if vectors.largest_group > max_task_points or n_clusters < 1:
+        return correlation_tree(vectors, max_task_points).cut(n_clusters)
+
+    def merge_and_cut(group: pa.Table) -> Columns:
+        tree = pa.table({**_merge_all(group, key, _distance_matrix), "size": group["size"]})
+        return _label(tree, key, [n_clusters])
+
+    return map_groups(_singletons(vectors), vectors.groups, merge_and_cut, [*declared(vectors.rows, key), _CUT_COLUMNS])
 
 
 def merge_costs(left: np.ndarray, left_sizes: np.ndarray, right: np.ndarray, right_sizes: np.ndarray) -> np.ndarray:
@@ -175,33 +190,36 @@ def _singletons(points: Vectors) -> DataFrame:
     )
 
 
-def _merge_in_task(
-    clusters: DataFrame, key: str, groups: Sequence[str], as_points: Callable[[pa.ChunkedArray], np.ndarray]
-) -> DataFrame:
-    """Finish the tree of groups that have been checked to be small."""
+def _distance_matrix(values: pa.ChunkedArray) -> np.ndarray:
+    units = unit_rows(values)
+    return unit_distances(units, units)
 
-    def merge_all(group: pa.Table) -> Columns:
-        group = group.sort_by(key)
-        count, reached = group.num_rows, group["height"].to_numpy().copy()
-        parents, steps = np.full(count, -1), np.full(count, count, dtype=np.int32)
-        heights, sizes = np.full(count, np.nan), np.full(count, pc.sum(group["size"]).as_py())
-        level = 0.0
-        merges = agglomerate(as_points(group["values"]), group["size"].to_numpy())
-        for step, (left, right, height, size) in enumerate(merges, start=1):
-            # Rounding must not put a merge below an earlier one, be that from this task or from a pass.
-            reached[left] = level = max(level, height, reached[left], reached[right])
-            parents[right], steps[right], heights[right], sizes[right] = left, step, level, size
-        return {
-            key: group[key],
-            "merged_into": group[key].take(pa.array(parents, mask=parents < 0)),
-            "height": pa.array(heights, from_pandas=True),
-            "n_members": sizes,
-            "step": steps,
-            "clusters_left": count - steps,
-        }
 
+def _merge_in_task(clusters: DataFrame, key: str, groups: Sequence[str], as_points: _AsPoints) -> DataFrame:
+    """Finish the tree of groups that have been checked to be small."""
     schema = [*declared(clusters, key, merged_into=key), "height double, n_members bigint, step int, clusters_left int"]
-    return map_groups(clusters, groups, merge_all, schema)
+    return map_groups(clusters, groups, lambda group: _merge_all(group, key, as_points), schema)
+
+
+def _merge_all(group: pa.Table, key: str, as_points: _AsPoints) -> Columns:
+    group = group.sort_by(key)
+    count, reached = group.num_rows, group["height"].to_numpy().copy()
+    parents, steps = np.full(count, -1), np.full(count, count, dtype=np.int32)
+    heights, sizes = np.full(count, np.nan), np.full(count, pc.sum(group["size"]).as_py())
+    level = 0.0
+    merges = agglomerate(as_points(group["values"]), group["size"].to_numpy())
+    for step, (left, right, height, size) in enumerate(merges, start=1):
+        # Rounding must not put a merge below an earlier one, be that from this task or from a pass.
+        reached[left] = level = max(level, height, reached[left], reached[right])
+        parents[right], steps[right], heights[right], sizes[right] = left, step, level, size
+    return {
+        key: group[key],
+        "merged_into": group[key].take(pa.array(parents, mask=parents < 0)),
+        "height": pa.array(heights, from_pandas=True),
+        "n_members": sizes,
+        "step": steps,
+        "clusters_left": count - steps,
+    }
 
 
 def _merge_copies(points: Vectors) -> tuple[Vectors, DataFrame]:
@@ -219,33 +237,51 @@ def _merge_copies(points: Vectors) -> tuple[Vectors, DataFrame]:
     return replace(distinct, rows=materialize(clusters)), merges.toDF(*groups, key, *_MERGE_COLUMNS)
 
 
+def _with_partners(clusters: Vectors, partner: Column) -> Vectors:
+    """The columns that a pass needs. A cluster whose ``partner`` is null has to search."""
+    partner = partner.cast(clusters.rows.schema[clusters.key].dataType).alias("partner")
+    return replace(
+        clusters, rows=clusters.rows.select(*clusters.groups, clusters.key, "values", "size", "height", partner)
+    )
+
+
+def _without_merged_partners(shrunk: Vectors) -> Vectors:
+    groups, names = shrunk.groups, F.explode(F.array(shrunk.key, "absorbed")).alias("partner")
+    merged = shrunk.rows.where(F.col("absorbed").isNotNull()).select(*groups, names, F.lit(True).alias("has_merged"))
+    marked = replace(shrunk, rows=shrunk.rows.join(merged, [*groups, "partner"], "left"))
+    return _with_partners(marked, F.when(F.col("has_merged").isNull(), F.col("partner")))
+
+
+def cheapest_partners(left: pa.Table, right: pa.Table, key: str) -> Columns:
+    """For each cluster of ``left`` without a ``partner``, the cheapest one in ``right``, which is sorted by key."""
+    searching = np.flatnonzero(left["partner"].is_null())
+    means, sizes = to_matrix(left["values"])[searching], left["size"].to_numpy()[searching]
+    other_means, other_sizes = to_matrix(right["values"]), right["size"].to_numpy()
+    partners, cheapest = np.empty(len(sizes), dtype=np.int64), np.empty(len(sizes))
+    for stripe in stripes(len(sizes)):
+        costs = merge_costs(means[stripe], sizes[stripe], other_means, other_sizes)
+        costs.round(_DECIMALS, out=costs)
+        if left is right:
+            costs[np.arange(len(costs)), searching[stripe]] = np.inf
+        partners[stripe], cheapest[stripe] = costs.argmin(axis=1), costs.min(axis=1)
+    return {key: left[key].take(searching), "found": right[key].take(partners), "cost": cheapest}
+
+
 def _merge_mutual_neighbors(active: Vectors) -> DataFrame:
-    """One pass: the clusters after it, those that grew naming the partner they ``absorbed``."""
+    """One pass: the clusters after it. Those that grew name the one they ``absorbed``, the others their ``partner``."""
     key, groups = active.key, active.groups
-
-    def search(left: pa.Table, right: pa.Table) -> Columns:
-        means, sizes = to_matrix(left["values"]), left["size"].to_numpy()
-        other_means, other_sizes = to_matrix(right["values"]), right["size"].to_numpy()
-        partners, cheapest = np.empty(len(sizes), dtype=np.int64), np.empty(len(sizes))
-        for stripe in stripes(len(sizes)):
-            costs = merge_costs(means[stripe], sizes[stripe], other_means, other_sizes)
-            costs.round(_DECIMALS, out=costs)
-            if left is right:
-                np.fill_diagonal(costs[:, stripe], np.inf)
-            partners[stripe], cheapest[stripe] = costs.argmin(axis=1), costs.min(axis=1)
-        return {key: left[key], "partner": right[key].take(partners), "cost": cheapest}
-
-    clusters = active.rows.select(*groups, key, "values", "size", "height")
-    nearest = (
-        map_tiles(active, search, [*declared(clusters, key, partner=key), "cost double"])
-        .groupBy(*groups, key)
-        .agg(F.min(F.struct("cost", "partner"))["partner"].alias("partner"))
+    nearest = map_tiles(
+        active,
+        lambda left, right: cheapest_partners(left, right, key),
+        [*declared(active.rows, key, found=key), "cost double"],
+        combine=lambda found: found.groupBy(*groups, key).agg(F.min(F.struct("cost", "found"))["found"].alias("found")),
     )
     # Two clusters share a pair of names exactly if each chose the other.
     pairs = (
-        clusters.join(nearest, [*groups, key])
+        active.rows.join(nearest, [*groups, key], "left")
+        .withColumn("partner", F.coalesce("partner", "found"))
         .groupBy(*groups, F.least(key, "partner"), F.greatest(key, "partner"))
-        .agg(F.sort_array(F.collect_list(F.struct(key, "values", "size", "height"))).alias("pair"))
+        .agg(F.sort_array(F.collect_list(F.struct(key, "values", "size", "height", "partner"))).alias("pair"))
         .select(*groups, F.get("pair", 0).alias("left"), F.get("pair", 1).alias("right"))
     )
     left, right = F.col("left"), F.col("right")
@@ -259,28 +295,28 @@ def _merge_mutual_neighbors(active: Vectors) -> DataFrame:
         F.coalesce(size, left["size"]).alias("size"),
         F.greatest(height, left["height"], right["height"]).alias("height"),
         right[key].alias("absorbed"),
+        F.when(right.isNull(), left["partner"]).alias("partner"),
     )
 
 
 def _cut(members: DataFrame, key: str, groups: Sequence[str], cuts: Sequence[int]) -> DataFrame:
     """Cut trees that have been checked to be small; each member stands for ``size`` points."""
-
-    def label(tree: pa.Table) -> Columns:
-        tree = tree.sort_by(key)
-        count, left = tree.num_rows, tree["clusters_left"].to_numpy()
-        parents = pc.index_in(tree["merged_into"], tree[key]).fill_null(0).to_numpy()
-        numbers, sizes = [], []
-        for n_clusters in cuts:
-            merged = np.flatnonzero(left >= n_clusters)
-            number = np.unique(join_roots(np.arange(count), merged, parents[merged]), return_inverse=True)[1]
-            numbers.append(number.astype(np.int32) + 1)
-            sizes.append(np.bincount(number, weights=tree["size"].to_numpy()).astype(np.int64)[number])
-        return {
-            key: tree[key].take(np.tile(np.arange(count), len(cuts))),
-            "n_clusters": np.repeat(np.array(cuts, dtype=np.int32), count),
-            "cluster_no": np.concatenate(numbers),
-            "n_members": np.concatenate(sizes),
-        }
-
-    schema = [*declared(members, key), "n_clusters int, cluster_no int, n_members bigint"]
-    return map_groups(members, groups, label, schema)
+    return map_groups(members, groups, lambda tree: _label(tree, key, cuts), [*declared(members, key), _CUT_COLUMNS])
+
+
+def _label(tree: pa.Table, key: str, cuts: Sequence[int]) -> Columns:
+    tree = tree.sort_by(key)
+    count, left = tree.num_rows, tree["clusters_left"].to_numpy()
+    parents = pc.index_in(tree["merged_into"], tree[key]).fill_null(0).to_numpy()
+    numbers, sizes = [], []
+    for n_clusters in cuts:
+        merged = np.flatnonzero(left >= n_clusters)
+        number = np.unique(join_roots(np.arange(count), merged, parents[merged]), return_inverse=True)[1]
+        numbers.append(number.astype(np.int32) + 1)
+        sizes.append(np.bincount(number, weights=tree["size"].to_numpy()).astype(np.int64)[number])
+    return {
+        key: tree[key].take(np.tile(np.arange(count), len(cuts))),
+        "n_clusters": np.repeat(np.array(cuts, dtype=np.int32), count),
+        "cluster_no": np.concatenate(numbers),
+        "n_members": np.concatenate(sizes),
+    }

@@ -15,7 +15,7 @@ from demandcycles.operators.panel import dense_panel, observed_weeks
 from demandcycles.operators.series import weekly_sums
 from demandcycles.operators.similarity import aligned_vectors, best_pattern, silhouettes
 from demandcycles.operators.tiles import Vectors
-from demandcycles.operators.ward import WardTree, correlation_tree
+from demandcycles.operators.ward import WardTree, correlation_clusters, correlation_tree
 from demandcycles.runtime import materialize
 
 N_CLUSTERS = 8
@@ -38,7 +38,7 @@ def learn_clusters(sums: DataFrame, n_clusters: int = N_CLUSTERS, groups: Sequen
 
     Constant categories are left out. With ``groups``, such as the shop, each is clustered alone.
     """
-    clusters = category_tree(sums, groups).cut(n_clusters)
+    clusters = correlation_clusters(category_vectors(sums, groups), n_clusters)
     return clusters.select(*groups, CATEGORY, cluster_label(F.col("cluster_no")).alias(CLUSTER))
 
 

@@ -1,10 +1,11 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from demandcycles.operators.similarity import silhouettes
-from demandcycles.operators.ward import MAX_TASK_POINTS, agglomerate, correlation_tree, ward_tree
+from demandcycles.operators.ward import MAX_TASK_POINTS, agglomerate, cheapest_partners, correlation_tree, ward_tree
 from tests import brute_force
 from tests.support import rows_of, vectors_of
 
@@ -71,6 +72,11 @@ def test_series_are_clustered_by_their_rows_of_distances_and_scored(spark, max_t
     assert rows_of(scores) == [(n, pytest.approx(brute_force.silhouette(distances, labels[n]))) for n in (4, 15)]
 
 
+def test_only_clusters_that_lost_their_partner_search_again():
+    clusters = pa.table({"id": [1, 2, 3], "values": [[0.0], [4.0], [5.0]], "size": [1, 1, 1], "partner": [2, None, 2]})
+    assert pa.table(cheapest_partners(clusters, clusters, "id")).to_pylist() == [{"id": 2, "found": 3, "cost": 1.0}]
+
+
 def test_no_points_give_no_tree(spark):
     tree = ward_tree(vectors_of(spark, []))
     assert tree.merges().isEmpty() and tree.cut(8).isEmpty()
