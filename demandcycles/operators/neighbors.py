@@ -18,16 +18,13 @@ from pyspark.sql import functions as F
 
 from demandcycles.operators.arrays import Columns, declared, map_groups, to_lists, to_matrix
 from demandcycles.operators.kmeans import centre_distances, nearest_cells, nearest_centre
-from demandcycles.operators.similarity import best_partners, partner_schema, rank_partners, top_correlated, unit_rows
+from demandcycles.operators.similarity import best_partners, partner_schema, rank_partners, unit_rows
 from demandcycles.operators.tiles import Vectors, restore_copies, split_copies, spread_tiles, stripes
 from demandcycles.runtime import materialize
 
 # The centres are broadcast, so their number is bounded: 44 MB for series of 167 weeks.
 MAX_CELLS = 32_768
 
-# Up to this many blocks, the exact search is cheaper than building the cells.
-_EXACT_BLOCKS = 3
-
 _TRAINING_PASSES = 3
 _PILOTS = 512
 _PILOT_DEPTH = 8
@@ -40,18 +37,20 @@ def approx_top_correlated(
     """About each varying series' ``places`` most correlated partners, with their true ``correlation``.
 
     The search is made wide enough that, among the pilots, the share ``recall`` of all places is at
-    most ``slack`` below the exact value. Series that fit a few tiles are searched exactly.
+    most ``slack`` below the exact value. A series with fewer others than places gets them all.
     """
     if vectors.groups:
         raise ValueError("the approximate search runs over all series; use top_correlated within groups")
-    if vectors.most_blocks <= _EXACT_BLOCKS:
-        return top_correlated(vectors, places)
-
     key = vectors.key
+    if vectors.largest_group < 2:
+        return rank_partners(
+            vectors.rows.sparkSession.createDataFrame([], ", ".join(partner_schema(vectors))), [key], places
+        )
+
     distinct, copies = split_copies(vectors, keep=places + 1)
     units = materialize(distinct.rows.select(key, F.arrow_udf(_to_unit, "array<double>")("values").alias("values")))
     count = distinct.largest_group
-    n_cells = math.ceil(min(count / cell_size, 4 * math.sqrt(count), MAX_CELLS))
+    n_cells = math.ceil(min(max(count / cell_size, math.sqrt(count) / 2), 4 * math.sqrt(count), MAX_CELLS))
     centres, sizes = _train_cells(units, key, n_cells)
     n_probes = _probes_needed(units, key, centres, places, slack, recall)
     probing = materialize(_with_probes(units, key, centres, sizes, n_probes, places))

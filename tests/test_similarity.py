@@ -104,3 +104,9 @@ def test_the_approximate_search_comes_close_and_is_repeatable(spark):
     np.testing.assert_allclose(correlations, exact[keys, neighbors], atol=1e-9)
     assert (correlations >= -np.sort(-exact)[:, :5] - 0.02).mean() >= 0.9
     assert [row[:3] for row in search(5)] == [row[:3] for row in found]
+
+
+@pytest.mark.parametrize("count", [0, 1, 2, 5])
+def test_the_approximate_search_gives_few_series_all_the_others(spark, count):
+    found = approx_top_correlated(vectors_of(spark, np.random.default_rng(count).normal(size=(count, 9))))
+    assert rows_of(found, "id", "neighbor_id") == [(a, b) for a in range(count) for b in range(count) if a != b]
