@@ -1,13 +1,13 @@
 """The weekly job: read the finished weeks once, and replace the total curve and the cluster curves.
 
-Every output is a whole-table replacement that depends only on the input and the settings. So a
-job that has stopped anywhere is simply started again, and ends in the same tables.
+Every output is a replacement that depends only on the input and the settings. So a job that has
+stopped anywhere is simply started again, and ends in the same tables.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from datetime import date
 from functools import reduce
@@ -18,14 +18,14 @@ from pyspark.sql import functions as F
 from demandcycles.columns import CATEGORY, CLUSTER, LEVELS, SALES_AND_STOCK, WEEK
 from demandcycles.functions.weeks import monday_of, week_fault
 from demandcycles.operators.categories import attach_clusters, normalize_categories
-from demandcycles.operators.series import countable, history_from, series_extent, weekly_sums, whole_series
+from demandcycles.operators.series import countable, history_from, series_extent, weekly_sums
 from demandcycles.operators.smooth import CurveShape
 from demandcycles.plans.clusters import N_CLUSTERS, learn_clusters
 from demandcycles.plans.curves import Curves, demand_curves, total_curves
 from demandcycles.plans.demand import CLUSTERING_SINCE, CURVES_SINCE
 from demandcycles.runtime import materialize
-from demandcycles.sources.folder_table import FolderTable
-from demandcycles.sources.schemas import CURVE_INPUT, check_schema
+from demandcycles.sources.catalog_table import CatalogTable
+from demandcycles.sources.schemas import CURVE_INPUT, DEMAND_FIGURES, in_declared_types
 from demandcycles.sources.storage_types import FRACTION_LIMIT, to_storage_types
 from demandcycles.sources.table import Table
 
@@ -36,7 +36,7 @@ TOTAL, CLUSTERS = "total", "cluster"
 # What stands for the cluster where a row belongs to the total curve.
 ALL_CLUSTERS = "ALL"
 
-TABLE_NAMES = ("total_curve", "cluster_curves", "quarantined_rows", "rejected_series")
+TABLE_NAMES = ("total_curve", "cluster_curves", "quarantined_rows", "rejected_series", "cluster_mappings")
 
 
 @dataclass(frozen=True)
@@ -61,7 +61,7 @@ class RefreshSettings:
 
 @dataclass(frozen=True)
 class RefreshTargets:
-    """The two result tables, and the two reports on rows and series that a run could not use.
+    """The two result tables, the two reports on what a run could not use, and every run's mapping.
 
     ``cluster_column`` is what the table of cluster curves calls the cluster.
     """
@@ -70,12 +70,13 @@ class RefreshTargets:
     clusters: Table
     quarantine: Table
     rejections: Table
+    mappings: Table
     cluster_column: str = CLUSTER
 
     @classmethod
-    def in_folder(cls, spark: SparkSession, folder: str) -> RefreshTargets:
-        """The four tables as subfolders of ``folder``."""
-        return cls(*[FolderTable(spark, f"{folder}/{name}") for name in TABLE_NAMES])
+    def fresh(cls, spark: SparkSession) -> RefreshTargets:
+        """Five new catalog tables inside the cluster's shared folder."""
+        return cls(*[CatalogTable.fresh(spark, name) for name in TABLE_NAMES])
 
     def read_total(self) -> DataFrame:
         """The stored total curve, with its values as doubles."""
@@ -93,31 +94,37 @@ class RefreshTargets:
 
 
 def refresh(
-    demand: DataFrame,
+    demand: DataFrame | Sequence[DataFrame],
     targets: RefreshTargets,
     settings: RefreshSettings,
     rules: DataFrame | None = None,
     cluster_map: DataFrame | None = None,
     after_write: Callable[[str], None] | None = None,
 ) -> None:
-    """Run the job on ``demand``, whichever source that was read from.
+    """Run the job on one source of ``demand``, or on several together, each in the types that it has.
 
     Cluster curves need the recode ``rules``, and ``cluster_map`` unless clusters are learned anew.
-    If the total series is rejected, its table keeps the earlier curve. ``after_write`` is
-    told each curve as soon as its table is settled, for example to wake the jobs that read it.
+    If the total series is rejected, its table keeps the earlier curve. A cluster's value that is too
+    large to store becomes null, and is reported with its week as ``out_of_range``. ``after_write`` is
+    told each curve as soon as its tables are settled, for example to wake the jobs that read them.
     """
-    check_schema(demand.schema, CURVE_INPUT, "weekly demand")
+    sources = [demand] if isinstance(demand, DataFrame) else demand
+    typed = [in_declared_types(source, DEMAND_FIGURES, "weekly demand", CURVE_INPUT.names) for source in sources]
     if CLUSTERS in settings.curves and (rules is None or (cluster_map is None and not settings.recluster)):
         raise ValueError("cluster curves need recode rules, and a cluster map unless clusters are learned")
 
-    sums, quarantined = _scan(demand, settings.run_date)
+    sums, quarantined = _scan(reduce(lambda one, other: one.unionByName(other, True), typed), settings.run_date)
     targets.quarantine.replace(quarantined)
 
-    results: dict[str, Curves] = {}
+    # From here on there is one row per week and category, whatever the size of the source. In one
+    # partition, these need no further shuffle.
+    sums = sums.coalesce(1)
+    sums = materialize(_with_clusters(sums, rules, cluster_map, settings) if CLUSTERS in settings.curves else sums)
+    sums, results = sums.coalesce(1), {}
     if TOTAL in settings.curves:
         results[TOTAL] = total_curves(weekly_sums(sums, [], SALES_AND_STOCK), [], settings.total_target, settings.shape)
     if CLUSTERS in settings.curves:
-        results[CLUSTERS] = _cluster_curves(sums, rules, cluster_map, settings)
+        results[CLUSTERS] = _cluster_curves(sums.dropna(subset=CLUSTER), settings)
 
     rejections = reduce(DataFrame.unionByName, [_labelled(curve, result.rejected) for curve, result in results.items()])
     targets.rejections.replace(rejections.withColumn("run_date", F.lit(settings.run_date)))
@@ -127,6 +134,7 @@ def refresh(
             publish_total(stored, targets.total)
         else:
             targets.clusters.replace(stored.withColumnRenamed(CLUSTER, targets.cluster_column))
+            _store_mapping(sums.dropna(subset=CLUSTER), result.rows, settings, targets.mappings)
         logger.info("the %s table is settled for %s", curve, settings.run_date)
         if after_write:
             after_write(curve)
@@ -164,24 +172,39 @@ def _scan(demand: DataFrame, run_date: date) -> tuple[DataFrame, DataFrame]:
     return sums, scanned.where(is_faulty).select("reason", *demand.columns, "n_copies")
 
 
-def _cluster_curves(sums: DataFrame, rules: DataFrame, mapping: DataFrame | None, settings: RefreshSettings) -> Curves:
-    categorized = normalize_categories(sums, rules)
+def _with_clusters(
+    sums: DataFrame, rules: DataFrame, mapping: DataFrame | None, settings: RefreshSettings
+) -> DataFrame:
+    """The sums with their category and its cluster, which is null if it has none."""
+    categorized = normalize_categories(sums, rules).drop(*LEVELS)
     if settings.recluster:
         recent = weekly_sums(history_from(categorized, settings.clustering_since), [CATEGORY], SALES_AND_STOCK)
         mapping = learn_clusters(recent, settings.n_clusters)
-    members = attach_clusters(history_from(categorized, settings.curves_since), mapping)
-    by_cluster = materialize(weekly_sums(members, [CLUSTER], SALES_AND_STOCK))
-    curves = demand_curves(by_cluster, [CLUSTER], settings.cluster_target, settings.shape, settings.cluster_fit)
-    return _without_runaways(curves)
-
-
-def _without_runaways(curves: Curves) -> Curves:
-    """Reject clusters whose forecast outgrows the stored type, as a jump in the last weeks can make it do."""
-    fits = F.max(F.abs("seasonality")).over(whole_series([CLUSTER])) < FRACTION_LIMIT
-    rows = materialize(curves.rows.withColumn("fits", fits))
-    runaways = rows.where("NOT fits AND NOT is_future").groupBy(CLUSTER)
-    rejected = runaways.agg(F.lit("out_of_range").alias("reason"), *series_extent())
-    return Curves(rows.where("fits").drop("fits"), curves.rejected.unionByName(rejected))
+    return attach_clusters(categorized, mapping, keep_unmapped=True)
+
+
+def _cluster_curves(members: DataFrame, settings: RefreshSettings) -> Curves:
+    """The curves with null for every value that outgrows the stored type, as a jump in the last weeks can cause."""
+    sums = weekly_sums(history_from(members, settings.curves_since), [CLUSTER], SALES_AND_STOCK)
+    curves = demand_curves(sums, [CLUSTER], settings.cluster_target, settings.shape, settings.cluster_fit)
+    rows, fits = materialize(curves.rows).coalesce(1), F.abs("seasonality") < FRACTION_LIMIT
+    too_large = rows.where(~fits).groupBy(CLUSTER, WEEK).agg(F.lit("out_of_range").alias("reason"), *series_extent())
+    storable = rows.withColumn("seasonality", F.when(fits, F.col("seasonality")))
+    return Curves(storable, curves.rejected.unionByName(too_large.drop(WEEK)))
+
+
+def _store_mapping(members: DataFrame, curves: DataFrame, settings: RefreshSettings, table: Table) -> None:
+    """Record which categories lie behind this run's cluster curves. The rows of other run dates stay."""
+    mapped = members.select(CATEGORY, CLUSTER).distinct().join(curves.groupBy(CLUSTER).count(), CLUSTER, "left")
+    of_this_run = mapped.select(
+        F.lit(settings.run_date).alias("run_date"),
+        CATEGORY,
+        CLUSTER,
+        F.lit("learned" if settings.recluster else "static").alias("mapping_source"),
+        F.zeroifnull("count").alias("n_curve_weeks"),
+    )
+    table.create_if_absent(of_this_run.schema)
+    table.replace(of_this_run.unionByName(table.read().where(F.col("run_date") != settings.run_date)))
 
 
 def _labelled(curve: str, rows: DataFrame) -> DataFrame:

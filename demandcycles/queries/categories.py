@@ -17,7 +17,7 @@ from demandcycles.plans.ingest import plain_figures
 from demandcycles.plans.snapshot import Snapshot
 from demandcycles.queries import RUN_DATE
 from demandcycles.runtime import materialize
-from demandcycles.sources.folder_table import FolderTable
+from demandcycles.sources.catalog_table import CatalogTable
 from demandcycles.sources.warehouse import Warehouse
 
 # Categories with this text in their key are stocked for a few weeks of the year only.
@@ -127,7 +127,7 @@ def category_feature_panel(spark: SparkSession, sf_dir: str, *, run_date: date =
 
 def category_week_matrix(spark: SparkSession, sf_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """Store log sales per item with one column per category, and a legend; ``cells`` lists them in key order."""
-    matrix, legend = FolderTable.fresh(spark, "category_matrix"), FolderTable.fresh(spark, "category_matrix_legend")
+    matrix, legend = CatalogTable.fresh(spark, "category_matrix"), CatalogTable.fresh(spark, "category_matrix_legend")
     wide, columns = panel.pivot_panel(_category_features(Snapshot(spark, sf_dir, run_date)), CATEGORY, FEATURE)
     legend.replace(columns)
     matrix.replace(wide)

@@ -16,8 +16,10 @@ from demandcycles.plans.demand import CLUSTERING_SINCE, CURVES_SINCE
 from demandcycles.plans.skus import weekly_input
 from demandcycles.plans.snapshot import Snapshot
 from demandcycles.queries import RUN_DATE
+from demandcycles.sources.catalog_table import CatalogTable
 from demandcycles.sources.extracts import LINE, data_lines
 from demandcycles.sources.folder_table import BY_YEAR, FolderTable
+from demandcycles.sources.schemas import DEMAND_FIGURES
 from demandcycles.sources.warehouse import Warehouse
 
 
@@ -28,9 +30,9 @@ def scan_table(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def read_complete_weeks(spark: SparkSession, sf_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """Stage all demand rows of finished weeks, on whatever weekday they are dated, in a folder split by year."""
-    staged = FolderTable.fresh(spark, "complete_weeks", BY_YEAR)
+    staged = CatalogTable.fresh(spark, "complete_weeks", partition_by="week_year")
     ingest.stage_complete_weeks(Warehouse(spark, sf_dir).weekly_demand, staged, run_date)
-    return staged.read()
+    return staged.read().select(*DEMAND_FIGURES.names, *weeks.calendar_parts(WEEK))
 
 
 def complete_weeks(spark: SparkSession, sf_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
@@ -83,7 +85,7 @@ def demand_quality_report(spark: SparkSession, sf_dir: str, *, run_date: date =
 
 def storage_types(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store all demand rows under the warehouse's type policy, and quarantine those that do not fit."""
-    table, quarantine = FolderTable.fresh(spark, "typed_demand"), FolderTable.fresh(spark, "unstorable_rows")
+    table, quarantine = CatalogTable.fresh(spark, "typed_demand"), CatalogTable.fresh(spark, "unstorable_rows")
     ingest.store_typed(Warehouse(spark, sf_dir).weekly_demand.drop("loaded_at"), table, quarantine)
     return table.read()
 
@@ -98,7 +100,7 @@ def merge_restatements(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def weekly_input_from_skus(spark: SparkSession, sf_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """Build and store the weekly category input from sku sales; rows of any weekday count for their week."""
-    warehouse, table = Warehouse(spark, sf_dir), FolderTable.fresh(spark, "weekly_input")
+    warehouse, table = Warehouse(spark, sf_dir), CatalogTable.fresh(spark, "weekly_input")
     table.replace(weekly_input(warehouse.sku_weeks, warehouse.sku_catalog, run_date))
     return table.read()
 

@@ -22,7 +22,7 @@ from demandcycles.plans.skus import log_units, recent_series, sku_vectors
 from demandcycles.plans.snapshot import Snapshot
 from demandcycles.queries import RUN_DATE
 from demandcycles.runtime import materialize
-from demandcycles.sources.folder_table import FolderTable
+from demandcycles.sources.catalog_table import CatalogTable
 from demandcycles.sources.warehouse import Warehouse
 
 
@@ -65,7 +65,7 @@ def sku_profile_clusters(spark: SparkSession, sf_dir: str, *, run_date: date = R
     """Learn and store eight seasonal shapes across all skus by k-means, and assign each sku to one."""
     one_cycle = decompose(Snapshot(spark, sf_dir, run_date).sku_series(), [SKU], "qty").where(F.col("week_no") < CYCLE)
     shapes = kmeans(materialize(seasonal_profiles(one_cycle, [SKU], "seasonal", CLUSTERING_SINCE)), SKU, N_CLUSTERS)
-    FolderTable.fresh(spark, "sku_shapes").replace(shapes.means.withColumnRenamed("values", "mean_profile"))
+    CatalogTable.fresh(spark, "sku_shapes").replace(shapes.means.withColumnRenamed("values", "mean_profile"))
     return shapes.members
 
 

@@ -16,7 +16,6 @@ from demandcycles.plans.curves import total_curves
 from demandcycles.plans.refresh import CLUSTERS, TOTAL, RefreshSettings, RefreshTargets, refresh
 from demandcycles.queries import RUN_DATE
 from demandcycles.queries.inputs import merge_restatements
-from demandcycles.runtime import new_folder
 from demandcycles.sources.folder_table import FolderTable
 from demandcycles.sources.warehouse import Warehouse
 
@@ -31,6 +30,13 @@ def refresh_curves_reclustered(spark: SparkSession, sf_dir: str, *, run_date: da
     return _run(Warehouse(spark, sf_dir), RefreshSettings(run_date, recluster=True)).read_curves()
 
 
+def refresh_stored_mapping(spark: SparkSession, sf_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
+    """The categories behind the stored cluster curves: hand-kept in last week's run, and learned in this week's."""
+    warehouse = Warehouse(spark, sf_dir)
+    targets = _run(warehouse, RefreshSettings(run_date - timedelta(weeks=1)))
+    return _run(warehouse, RefreshSettings(run_date, recluster=True), targets).mappings.read()
+
+
 def refresh_job(spark: SparkSession, sf_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """The weekly job with weights from a fixed grid, so that an auditor can recompute both tables in SQL."""
     return _run(Warehouse(spark, sf_dir), RefreshSettings(run_date, cluster_fit="grid")).read_curves()
@@ -101,7 +107,7 @@ def _run(
     targets: RefreshTargets | None = None,
     after_write: Callable[[str], None] | None = None,
 ) -> RefreshTargets:
-    targets = targets or RefreshTargets.in_folder(warehouse.spark, new_folder(warehouse.spark, "refresh"))
+    targets = targets or RefreshTargets.fresh(warehouse.spark)
     needs_clusters = CLUSTERS in settings.curves
     rules = warehouse.recode_rules if needs_clusters else None
     cluster_map = warehouse.cluster_map if needs_clusters and not settings.recluster else None

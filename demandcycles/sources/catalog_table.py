@@ -1,4 +1,4 @@
-"""A result table in the session's catalog."""
+"""A result table in the session's catalog, which plain Spark reads by its name or from its folder."""
 
 from __future__ import annotations
 
@@ -7,30 +7,57 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from demandcycles.runtime import materialize
-from demandcycles.sources.storage_types import column_definition
+from demandcycles.runtime import materialize, new_folder
+from demandcycles.sources.files import Folder
+from demandcycles.sources.storage_types import column_definition, quoted
 from demandcycles.sources.table import conform
 
 
 @dataclass(frozen=True)
 class CatalogTable:
-    """The catalog table ``name``. Whether readers see a replacement all at once is up to its format."""
+    """The catalog table ``name``. Whether readers see a replacement all at once is up to its format.
+
+    The format, ``partition_by`` and ``location`` apply when the table is created.
+    """
 
     spark: SparkSession
     name: str
     table_format: str = "parquet"
+    partition_by: str | None = None
+    location: str | None = None
+
+    @classmethod
+    def fresh(cls, spark: SparkSession, purpose: str, partition_by: str | None = None) -> CatalogTable:
+        """A table with an unused name, kept in a new folder inside the cluster's shared one."""
+        folder = new_folder(spark, purpose)
+        return cls(spark, folder.rpartition("/")[2].replace("-", "_"), partition_by=partition_by, location=folder)
+
+    def exists(self) -> bool:
+        """Whether the table has been created."""
+        return self.spark.catalog.tableExists(self.name)
 
     def create_if_absent(self, schema: StructType) -> None:
-        """Create the table without rows, unless it exists."""
+        """Create the table without rows, unless it exists. It never takes over a folder that holds anything."""
+        if self.exists():
+            return
+        if self.location and Folder(self.spark, self.location).names():
+            raise FileExistsError(f"{self.location} is in use, so {self.name} cannot be created there")
         columns = ", ".join(map(column_definition, schema))
-        statement = f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({columns}) USING {self.table_format}"
-        self.spark.sql(statement, args={"name": self.name})
+        statement = f"CREATE TABLE IDENTIFIER(:name) ({columns}) USING {self.table_format}"
+        if self.partition_by:
+            statement += f" OPTIONS (partitionOverwriteMode 'static') PARTITIONED BY ({quoted(self.partition_by)})"
+        if self.location:
+            statement += " LOCATION :location"
+        self.spark.sql(statement, args={"name": self.name, "location": self.location})
 
     def replace(self, rows: DataFrame) -> None:
-        """Replace the whole content. The rows are computed in full before the old ones go."""
+        """Replace the whole content. If there is any to lose, the rows are computed in full before it goes."""
+        is_new = not self.exists()
         self.create_if_absent(rows.schema)
-        load = materialize(conform(rows, self.read().schema, self.name))
-        load.write.insertInto(self.name, overwrite=True)
+        load = conform(rows, self.read().schema, self.name)
+        (load if is_new else materialize(load)).write.insertInto(self.name, overwrite=True)
+        if rows.sparkSession is not self.spark:
+            self.spark.catalog.refreshTable(self.name)
 
     def read(self) -> DataFrame:
         """The current content."""

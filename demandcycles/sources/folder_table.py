@@ -1,13 +1,16 @@
-"""A result table in a folder of Parquet data, changed all at once or not at all.
+"""A table in a folder of Parquet data for merges and streams, which must apply each load exactly once.
 
-Overwriting a Parquet folder removes the old rows before the new ones are safe. Here each load is
-written to a new subfolder, and a small version file then names the subfolders that are current::
+Plain Parquet cannot change rows and record the change in one step. Here each load is written to a new
+subfolder, and a small version file then names the subfolders that are current::
 
     table_load=v7-5f0c.../week_year=2020/part-....parquet
     _versions/0000000007.json
 
 A job that stops before its version file appears has changed nothing. The same file records which
 loads are applied, so a load that is offered again counts once. A table has one writer at a time.
+
+The folder also holds earlier loads, so read it through :meth:`FolderTable.read` only. Results that are
+replaced whole belong in a :class:`~demandcycles.sources.catalog_table.CatalogTable`.
 """
 
 from __future__ import annotations

@@ -1,13 +1,20 @@
-"""The declared schemas of the input tables, and the check that holds a source to them."""
+"""The declared schemas of the input tables, and the conversion of a source to them."""
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
     DataType,
     DateType,
+    DecimalType,
     DoubleType,
+    IntegralType,
     LongType,
+    NumericType,
     StringType,
     StructField,
     StructType,
@@ -15,6 +22,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from demandcycles.functions.weeks import parse_week
+
 
 class SchemaMismatch(ValueError):
     """A source or a load does not have the columns that were declared for it."""
@@ -52,21 +61,42 @@ RECODE_RULES = _schema(rule_no=LongType(), match_text=StringType(), new_category
 CLUSTER_MAP = _schema(category_level=StringType(), cluster_name=StringType())
 
 
-def check_schema(found: StructType, declared: StructType, source: str) -> None:
-    """Raise :class:`SchemaMismatch` naming every declared column that is missing or mistyped.
+def in_declared_types(
+    rows: DataFrame, declared: StructType, source: str, required: Collection[str] | None = None
+) -> DataFrame:
+    """All columns of a source, the declared ones in their declared types, without losing a row or a fraction.
 
-    Further columns are allowed, names match in any case, and timestamps may carry a zone or not.
+    A number may have any numeric type; where a whole one may hold fractions, it becomes a double. A date
+    may be a timestamp or ``yyyy-MM-dd`` text, and other text gives null. Names match in any case.
+    :class:`SchemaMismatch` names every other type, and every missing column that is ``required``, as
+    all are by default.
     """
-    types = {field.name.lower(): _without_zone(field.dataType) for field in found}
-    problems = []
+    found = {field.name.lower(): field.dataType for field in rows.schema}
+    converted, problems = {}, []
     for field in declared:
-        actual = types.get(field.name.lower())
+        actual, wanted = found.get(field.name), field.dataType
         if actual is None:
-            problems.append(f"column {field.name} is missing")
-        elif actual != _without_zone(field.dataType):
-            problems.append(f"column {field.name} is {actual.simpleString()}, not {field.dataType.simpleString()}")
+            problems += [f"column {field.name} is missing"] if required is None or field.name in required else []
+        elif _without_zone(actual) == _without_zone(wanted):
+            continue
+        elif (value := _converted(F.col(field.name), _without_zone(actual), wanted)) is not None:
+            converted[field.name] = value
+        else:
+            problems.append(f"column {field.name} is {actual.simpleString()}, not {wanted.simpleString()}")
     if problems:
         raise SchemaMismatch(f"{source}: {'; '.join(problems)}")
+    return rows.withColumns(converted) if converted else rows
+
+
+def _converted(value: Column, actual: DataType, wanted: DataType) -> Column | None:
+    match actual, wanted:
+        case (IntegralType() | DecimalType(scale=0), LongType()) | (TimestampNTZType(), DateType()):
+            return value.cast(wanted)
+        case NumericType(), NumericType():
+            return value.cast("double")
+        case StringType(), DateType():
+            return parse_week(value)
+    return None
 
 
 def _without_zone(data_type: DataType) -> DataType:

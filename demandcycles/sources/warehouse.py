@@ -12,12 +12,11 @@ from demandcycles.sources import schemas
 
 
 def read_parquet(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
-    """Read Parquet data with a declared schema.
+    """The declared columns of Parquet data, in their declared types.
 
-    The stored schema is checked first, since Spark would read a missing column as nulls.
+    The stored schema is what is read and checked, since Spark would read a missing column as nulls.
     """
-    schemas.check_schema(spark.read.parquet(path).schema, declared, path)
-    return spark.read.schema(declared).parquet(path)
+    return schemas.in_declared_types(spark.read.parquet(path), declared, path).select(*declared.names)
 
 
 @dataclass(frozen=True)

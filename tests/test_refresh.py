@@ -10,7 +10,7 @@ from demandcycles.operators.smooth import CurveShape
 from demandcycles.plans.backfill import BY_RUN_DATE, backfill, with_revisions
 from demandcycles.plans.curves import compare_fits, demand_curves, total_curves
 from demandcycles.plans.demand import shop_sums
-from demandcycles.plans.refresh import TOTAL, RefreshSettings, RefreshTargets, refresh
+from demandcycles.plans.refresh import CLUSTERS, TOTAL, RefreshSettings, RefreshTargets, refresh
 from demandcycles.plans.shops import refresh_in_database
 from demandcycles.sources.database import DatabaseTable
 from demandcycles.sources.folder_table import FolderTable
@@ -22,8 +22,8 @@ SETTINGS = RefreshSettings(run_date=week(110) + timedelta(days=2))
 
 
 @pytest.fixture
-def targets(spark, tmp_path):
-    return RefreshTargets.in_folder(spark, str(tmp_path))
+def targets(spark):
+    return RefreshTargets.fresh(spark)
 
 
 @pytest.fixture(scope="module")
@@ -81,17 +81,53 @@ def test_a_rejected_total_leaves_the_stored_curve_as_it_was(spark, targets):
     assert targets.read_total().count() == 214 and rows_of(targets.rejections.read(), "reason") == [("gap",)]
 
 
-def test_a_forecast_that_runs_away_stops_no_other_cluster(spark, targets, lookups):
-    soaring = [demand_row(n, np.exp(n / 4), category_level_2="Young") for n in range(110)]
+def test_a_forecast_that_runs_away_loses_only_the_values_that_cannot_be_stored(spark, targets, lookups):
+    soaring = [demand_row(n, np.expm1(n / 4), category_level_2="Young") for n in range(110)]
     refresh(spark.createDataFrame(seasonal_demand(110) + soaring, WEEKLY_DEMAND), targets, SETTINGS, *lookups)
-    assert rows_of(targets.read_clusters().groupBy("cluster_name").count()) == [("GARDEN", 214)]
-    assert rows_of(targets.rejections.read(), "cluster_name", "reason", "n_weeks") == [("YOUNG", "out_of_range", 110)]
+    assert rows_of(targets.read_clusters().groupBy("cluster_name").count()) == [("GARDEN", 214), ("YOUNG", 214)]
+    too_large = [week(n) for n in range(214) if np.expm1(n / 4) >= 1e21]
+    assert rows_of(targets.read_clusters().where("seasonality IS NULL")) == [("YOUNG", day, None) for day in too_large]
+    reported = rows_of(targets.rejections.read(), "cluster_name", "reason", "first_week", "last_week")
+    assert reported == [("YOUNG", "out_of_range", day, day) for day in too_large]
+
+
+def test_each_run_date_keeps_the_mapping_behind_its_curves(spark, targets, lookups):
+    rows = [*seasonal_demand(110), demand_row(109, 1, category_level_2="Young"), demand_row(0, 1, category_level_2="X")]
+    for number, years in ((110, 1), (109, 2), (110, 2)):
+        settings = RefreshSettings(week(number), (CLUSTERS,), CurveShape(years), cluster_fit="grid")
+        refresh(spark.createDataFrame(rows, WEEKLY_DEMAND), targets, settings, *lookups)
+    assert rows_of(spark.table(targets.mappings.name)) == [
+        (week(109), "Garden_Pots", "GARDEN", "static", 213),
+        (week(110), "Garden_Pots", "GARDEN", "static", 214),
+        (week(110), "Garden_Young", "YOUNG", "static", 0),
+    ]
+    assert spark.read.parquet(targets.clusters.location).count() == 214
+
+
+def test_sources_of_any_number_and_date_type_count_alike(spark, targets):
+    demand = spark.createDataFrame(seasonal_demand(110), WEEKLY_DEMAND).withColumn("num_instock_items", F.lit(0.5))
+    types = [
+        ("string", "float", "double"),
+        ("timestamp", "decimal(36,15)", "float"),
+        ("date", "double", "decimal(9,1)"),
+    ]
+    names = ("begin_of_week", "qty_capped", "num_instock_items")
+    sources = [
+        demand.where(F.month(names[0]) % 3 == part).withColumns({n: F.col(n).cast(t) for n, t in zip(names, own)})
+        for part, own in enumerate(types)
+    ]
+    unreadable = sources[0].limit(1).withColumn("begin_of_week", F.lit("last week")).drop("shop_id")
+    refresh([*sources, unreadable], targets, replace(SETTINGS, curves=(TOTAL,)))
+    assert_same_rows(targets.read_total(), total_curves(demand).rows.drop("is_future"))
+    assert rows_of(targets.quarantine.read(), "reason", "shop_id") == [("null_week", None)]
 
 
 def test_a_job_that_cannot_work_is_refused_before_it_writes(spark, targets):
     demand = spark.createDataFrame([], WEEKLY_DEMAND)
     with pytest.raises(SchemaMismatch, match="qty_capped is missing"):
         refresh(demand.drop("qty_capped"), targets, SETTINGS)
+    with pytest.raises(SchemaMismatch, match="qty_capped is string"):
+        refresh([demand, demand.withColumn("qty_capped", F.lit("1"))], targets, SETTINGS)
     with pytest.raises(ValueError, match="need recode rules"):
         refresh(demand, targets, SETTINGS)
     assert not targets.quarantine.exists()

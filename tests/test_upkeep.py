@@ -1,9 +1,11 @@
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
 from demandcycles.plans.ingest import add_load, stage_complete_weeks
 from demandcycles.plans.restatements import current_figures, merge_restatements, store_figures
+from demandcycles.sources.catalog_table import CatalogTable
 from demandcycles.sources.folder_table import BY_YEAR, FolderTable, Load
 from demandcycles.sources.schemas import DEMAND_RESTATEMENTS, RECODE_RULES, WEEKLY_DEMAND
 from tests.support import demand_row, rows_of, seasonal_demand, week
@@ -44,11 +46,13 @@ def test_loads_add_to_the_stored_sums_once_each(spark, tmp_path):
     assert rows_of(table.read()) == [("Planters", week(0), 5, 3, 3, 2), ("Planters", week(60), 8, 1, 1, 1)]
 
 
-def test_staging_again_replaces_all_staged_years(spark, tmp_path):
-    staged, demand = FolderTable(spark, str(tmp_path), BY_YEAR), spark.createDataFrame(
-        seasonal_demand(60), WEEKLY_DEMAND
-    )
+def test_staging_again_replaces_all_staged_years_for_any_reader(spark):
+    staged = CatalogTable.fresh(spark, "staged", partition_by="week_year")
+    demand = spark.createDataFrame(seasonal_demand(60), WEEKLY_DEMAND)
     stage_complete_weeks(demand, staged, week(60))
-    assert staged.partitions() == {"2016", "2017"}
+    assert {path.name for path in Path(staged.location).glob("*=*")} == {"week_year=2016", "week_year=2017"}
     stage_complete_weeks(demand, staged, week(2))
-    assert rows_of(staged.read(), "begin_of_week", "week_year") == [(week(0), 2016), (week(1), 2016)]
+    for rows in (spark.table(staged.name), spark.read.parquet(staged.location)):
+        assert rows_of(rows, "begin_of_week", "week_year") == [(week(0), 2016), (week(1), 2016)]
+    with pytest.raises(FileExistsError):
+        CatalogTable(spark, "intruder", location=staged.location).replace(demand)
