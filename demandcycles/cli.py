@@ -30,7 +30,7 @@ from demandcycles.sources.table import Table
 from demandcycles.sources.warehouse import Warehouse
 from demandcycles.streaming import demand as demand_streams
 from demandcycles.streaming import skus as sku_streams
-from demandcycles.streaming.feed import LARGE_STATE_SETTINGS, Feed
+from demandcycles.streaming.feed import Feed
 
 PEAKS = {"december": DECEMBER, "holidays": HOLIDAYS}
 SPLITS = {"week": BY_WEEK, "year": BY_YEAR}
@@ -66,10 +66,10 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--beauty-lookups", action="store_true", help="use the bundled rules and clusters")
     target = weekly.add_argument_group("output")
     place = target.add_mutually_exclusive_group(required=True)
-    place.add_argument("--target", help="folder for the result tables")
     place.add_argument("--target-schema", help="catalog or database schema for the result tables")
+    place.add_argument("--target", help="without a catalog: folder for versioned tables, which FolderTable reads")
     target.add_argument("--target-database", metavar="JSON", help="file with the url and JDBC options of that database")
-    target.add_argument("--table-names", nargs=4, default=TABLE_NAMES, metavar=tuple(map(str.upper, TABLE_NAMES)))
+    target.add_argument("--table-names", nargs=5, default=TABLE_NAMES, metavar=tuple(map(str.upper, TABLE_NAMES)))
     target.add_argument("--cluster-column", default=CLUSTER, help="what the cluster table calls the cluster")
     model = weekly.add_argument_group("model")
     model.add_argument("--run-date", type=day, default=defaults.run_date, help="weeks before its Monday count")
@@ -93,7 +93,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=named_queries(), metavar="NAME")
     query.add_argument("--warehouse", required=True, help="folder with the input tables as Parquet")
     query.add_argument("--run-date", type=day, default=queries.RUN_DATE)
-    query.add_argument("--target", help="folder table to replace with the result; without it, the first rows are shown")
+    query.add_argument("--target", help="new folder for the result as Parquet; without it, the first rows are shown")
 
     stream = commands.add_parser("stream", help="keep tables current as files land")
     stream.set_defaults(command=_stream)
@@ -103,7 +103,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--warehouse", help="folder with the lookups; cluster_weekly needs it")
     stream.add_argument("--interval", help='keep running, with a batch every "10 minutes" for example')
     stream.add_argument("--split-by", choices=SPLITS, default="week", help="how new weekly tables are partitioned")
-    stream.add_argument("--buckets", type=int, default=256, help="how many partitions new sku tables get")
+    stream.add_argument("--buckets", type=int, default=256, help="how many partitions a new table of gaps gets")
     return parser
 
 
@@ -158,13 +158,13 @@ def _query(given: argparse.Namespace) -> None:
     dated = {"run_date": given.run_date} if "run_date" in inspect.signature(query).parameters else {}
     result = query(spark, given.warehouse, **dated)
     if given.target:
-        FolderTable(spark, given.target).replace(result)
+        result.write.parquet(given.target)
     else:
         result.show()
 
 
 def _stream(given: argparse.Namespace) -> None:
-    spark = build_session(settings=LARGE_STATE_SETTINGS)
+    spark = build_session()
     feed = Feed(spark, given.inbox, f"{given.target}/progress", given.interval)
     by_date, by_sku = SPLITS[given.split_by], by_hash(SKU, given.buckets)
 
@@ -182,7 +182,7 @@ def _stream(given: argparse.Namespace) -> None:
         case "restatement_upsert":
             job = demand_streams.start_restatement_upsert(feed, table("restatements", by_date))
         case "holt_winters":
-            job = sku_streams.start_holt_winters(feed, table("history", by_sku), table("models", by_sku))
+            job = sku_streams.start_holt_winters(feed, table("models"))
         case _:
             job = sku_streams.start_series_gaps(feed, table("gaps", by_sku))
     job.awaitTermination()

@@ -10,8 +10,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from demandcycles.operators.ranking import top_per_group
 from demandcycles.sources.folder_table import FolderTable, Load
 
+# A table that is changed by appending is rewritten without its outdated rows after this many loads.
+COMPACT_EVERY = 20
+
 
 def same_key(keys: Sequence[str]) -> list[Column]:
     """The join condition between frames aliased ``stored`` and ``changed``; null equals null."""
@@ -33,6 +37,21 @@ def upsert(
     table.replace(kept.unionByName(rows), touched, load)
 
 
+def upsert_by_appending(table: FolderTable, rows: DataFrame, keys: Sequence[str], load: Load) -> None:
+    """Replace one row per key at the cost of the changed rows alone, once per ``load``.
+
+    This suits changes that are scattered over all partitions. :func:`latest_rows` reads such a table.
+    """
+    table.append(rows.withColumn("load_number", F.lit(load.number)), load)
+    if (load.number + 1) % COMPACT_EVERY == 0:
+        table.replace(latest_rows(table, keys).withColumn("load_number", F.lit(load.number)))
+
+
+def latest_rows(table: FolderTable, keys: Sequence[str]) -> DataFrame:
+    """The current row of every key that :func:`upsert_by_appending` has stored."""
+    return top_per_group(table.read(), keys, [F.desc("load_number")], 1).drop("place", "load_number")
+
+
 def accumulate(table: FolderTable, increments: DataFrame, keys: Sequence[str], load: Load) -> None:
     """Add every non-key column of ``increments`` to the stored sums, once per ``load``.
 

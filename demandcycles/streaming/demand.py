@@ -19,11 +19,11 @@ from demandcycles.operators.smooth import CurveShape
 from demandcycles.plans.curves import total_curves, with_weekly_count
 from demandcycles.plans.demand import cluster_sums
 from demandcycles.plans.restatements import FIGURE_KEY, latest_restatements
-from demandcycles.runtime import cached
+from demandcycles.runtime import cached, materialize
 from demandcycles.sources.extracts import bad_lines, good_rows, parse_lines
 from demandcycles.sources.folder_table import FolderTable, Load
 from demandcycles.sources.merge import accumulate, upsert
-from demandcycles.sources.schemas import DEMAND_RESTATEMENTS, WEEKLY_DEMAND
+from demandcycles.sources.schemas import CURVE_INPUT, DEMAND_RESTATEMENTS, WEEKLY_DEMAND
 from demandcycles.sources.table import Table
 from demandcycles.streaming.feed import Feed
 
@@ -49,14 +49,19 @@ def ingested_sums(sums: FolderTable) -> DataFrame:
 
 
 def start_cluster_weekly(feed: Feed, rules: DataFrame, mapping: DataFrame, table: FolderTable) -> StreamingQuery:
-    """Keep sales, stock and sales per item current for every shop, cluster and week."""
+    """Keep sales and stock current for every shop, cluster and week. Each batch is summed and added to the table."""
 
-    def apply(changed: DataFrame, load: Load) -> None:
-        upsert(table, changed, [SHOP, CLUSTER, WEEK], load=load)
+    def apply(rows: DataFrame, load: Load) -> None:
+        if not table.has_applied(load):
+            accumulate(table, materialize(cluster_sums(rows, rules, mapping, [SHOP])), [SHOP, CLUSTER, WEEK], load)
 
-    sums = cluster_sums(feed.rows(WEEKLY_DEMAND).where(is_monday(WEEK)), rules, mapping, [SHOP])
-    changes = sums.withColumn("sales_norm", sales_per_item(idle_as_zero=True))
-    return feed.start(changes, "cluster_weekly", "update", apply, [table])
+    rows = feed.rows(WEEKLY_DEMAND).where(is_monday(WEEK)).select(SHOP, *CURVE_INPUT.names)
+    return feed.start(rows, "cluster_weekly", "append", apply, [table])
+
+
+def current_cluster_weeks(table: FolderTable) -> DataFrame:
+    """The sums that :func:`start_cluster_weekly` keeps, with their ratio; that is 0 without stock and sales."""
+    return table.read().withColumn("sales_norm", sales_per_item(idle_as_zero=True))
 
 
 def start_total_curve(

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,7 +54,8 @@ class Feed:
         """Run ``stream`` in an output mode, and hand each batch to ``apply``, which changes ``tables``.
 
         The batch of an aggregation is materialised first. That commits the stream's state exactly
-        once, whether ``apply`` then reads the batch several times or not at all.
+        once, whether ``apply`` then reads the batch several times or not at all. State that grows with
+        the keys is kept in RocksDB, unless the session names another store.
         """
         filled = [table for table in tables if table.has_applied(Load(name))]
         if filled and not Folder(self.spark, self.progress).exists("offsets"):
@@ -64,7 +66,21 @@ class Feed:
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).option("checkpointLocation", self.progress)
-        return writer.trigger(**trigger).foreachBatch(handle).start()
+        with _defaults(self.spark, LARGE_STATE_SETTINGS if mode == "update" else {}):
+            return writer.trigger(**trigger).foreachBatch(handle).start()
 
     def _reader(self) -> DataStreamReader:
         return self.spark.readStream.options(maxBytesPerTrigger=self.max_batch_bytes, recursiveFileLookup=True)
+
+
+@contextmanager
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Fill in the settings that the session lacks while a stream starts and takes its own copy of them."""
+    lacking = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in lacking:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in lacking:
+            spark.conf.unset(name)

@@ -1,73 +1,67 @@
-"""Streams of sku sales: Holt-Winters models and open gaps.
-
-Split their tables ``by_hash`` of the sku, so that a batch reads and rewrites only the buckets it touches.
-"""
+"""Streams of sku sales: Holt-Winters models and open gaps."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import date
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from demandcycles.columns import SKU, WEEK
-from demandcycles.functions.weeks import add_weeks, is_monday, weeks_between
-from demandcycles.operators.holt_winters import DEFAULT_WEIGHTS, Weights, advance, fit_on_grid, predicted
-from demandcycles.operators.series import complete_weeks, pack_series, weekly_sums
-from demandcycles.runtime import materialize
+from demandcycles.functions.measures import finite_or_zero
+from demandcycles.functions.weeks import CYCLE, add_weeks, is_monday, weeks_between
+from demandcycles.operators.holt_winters import DEFAULT_WEIGHTS, Weights, fit_on_grid, predicted
+from demandcycles.operators.series import complete_weeks
 from demandcycles.sources.folder_table import FolderTable, Load
-from demandcycles.sources.merge import upsert
+from demandcycles.sources.merge import latest_rows, upsert, upsert_by_appending
 from demandcycles.sources.schemas import SKU_WEEKS
 from demandcycles.streaming.feed import Feed
 
-# After this many batches, the history's many small loads are rewritten as one.
-COMPACT_EVERY = 200
+# A sku's state: its weekly sales from its first Monday on, which is given in days since 1970.
+_SERIES = "first_day int, values array<double>"
 
 
 def start_holt_winters(
-    feed: Feed,
-    history: FolderTable,
-    models: FolderTable,
-    run_date: date | None = None,
-    weights: Weights = DEFAULT_WEIGHTS,
+    feed: Feed, models: FolderTable, run_date: date | None = None, weights: Weights = DEFAULT_WEIGHTS
 ) -> StreamingQuery:
     """Keep each sku's model and ``next_forecast`` current. With ``run_date``, only weeks finished by then count.
 
-    A sku whose new rows all follow its model's last week runs on from the stored state. A late row
-    changes everything after it, so that sku alone is fitted again from ``history``, as is a sku
-    that has no model yet. The state lives in the two tables, where a batch can be summed per week
-    before it is shuffled; Spark's own per-key state would send a hot sku's raw rows to one task.
+    The stream's state holds each sku's weekly sales as one array, so a late row simply adds to its
+    week. A batch reads, fits and writes only the skus that it has rows for, and fits none of them
+    before it has two years of weeks. Read the table with :func:`current_models`.
     """
 
-    def refit(skus: DataFrame) -> DataFrame:
-        skus = materialize(skus)
-        rows = history.read(history.partitions_of(skus)).join(skus, SKU, "left_semi")
-        return fit_on_grid(pack_series(weekly_sums(rows, [SKU], ["qty"]), [SKU], "qty"), [weights])
-
-    def apply(rows: DataFrame, load: Load) -> None:
-        if models.has_applied(load):
-            return
-        sales = materialize(weekly_sums(rows, [SKU], ["qty"]))
-        history.append(sales, load)
-        arrivals = sales.groupBy(SKU).agg(F.min(WEEK).alias("earliest"))
-        if models.exists():
-            stored = models.read(models.partitions_of(sales))
-            on_time = stored.join(arrivals, SKU).where(F.col("earliest") > F.col("last_week"))
-            advanced = advance(on_time.drop("earliest", "next_forecast"), sales, [SKU], "qty")
-            changed = advanced.unionByName(refit(arrivals.join(on_time, SKU, "left_anti")))
-        else:
-            changed = refit(arrivals)
-        upsert(models, materialize(changed.withColumn("next_forecast", predicted(1))), [SKU], load=load)
-        if (load.number + 1) % COMPACT_EVERY == 0:
-            history.replace(weekly_sums(history.read(), [SKU], ["qty"]))
-
-    usable = _usable_rows(feed, run_date).select(SKU, WEEK, "qty")
-    return feed.start(usable, "holt_winters", "append", apply, [history, models])
+    def apply(changed: DataFrame, load: Load) -> None:
+        packed = changed.select(SKU, F.date_from_unix_date("first_day").alias("first_week"), "values")
+        fitted = fit_on_grid(packed, [weights]).withColumn("next_forecast", predicted(1))
+        upsert_by_appending(models, fitted, [SKU], load)
+
+    rows = _usable_rows(feed, run_date).select(
+        SKU, F.unix_date(WEEK).alias("day"), finite_or_zero(F.col("qty")).alias("qty")
+    )
+    by_sku = rows.mapInArrow(_summed_per_week, rows.schema).groupBy(SKU)
+    changes = by_sku.applyInPandasWithState(
+        _add_sales, f"{SKU} long, {_SERIES}", _SERIES, "update", GroupStateTimeout.NoTimeout
+    )
+    return feed.start(changes, "holt_winters", "update", apply, [models])
+
+
+def current_models(models: FolderTable) -> DataFrame:
+    """The latest model of every sku in the table that :func:`start_holt_winters` keeps."""
+    return latest_rows(models, [SKU])
 
 
 def start_series_gaps(feed: Feed, table: FolderTable, run_date: date | None = None) -> StreamingQuery:
-    """Keep a table of every sku's open gaps. The state is each sku's set of weeks, which the calendar bounds."""
+    """Keep a table of every sku's open gaps. The state is each sku's set of weeks, which the calendar bounds.
+
+    Split the table ``by_hash`` of the sku, so that a batch rewrites only the buckets it touches.
+    """
 
     def apply(present: DataFrame, load: Load) -> None:
         neighbours = present.select(SKU, "weeks", F.posexplode("weeks").alias("position", "before"))
@@ -88,3 +82,21 @@ def _usable_rows(feed: Feed, run_date: date | None) -> DataFrame:
     """Without a run date, every week that has begun counts; a row dated in the future would stretch its series."""
     rows = feed.rows(SKU_WEEKS).where(is_monday(WEEK))
     return rows.where(F.col(WEEK) <= F.current_date()) if run_date is None else complete_weeks(rows, run_date)
+
+
+def _summed_per_week(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sum before the shuffle, which would otherwise send all raw rows of a hot sku to one task."""
+    for batch in batches:
+        sums = pa.table(batch).group_by([SKU, "day"], use_threads=False).aggregate([("qty", "sum")])
+        yield from sums.rename_columns({"qty_sum": "qty"}).select(batch.column_names).to_batches()
+
+
+def _add_sales(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    first_day, values = state.get if state.exists else (0, [])
+    for frame in frames:
+        days = np.append(first_day + 7 * np.arange(len(values)), frame["day"])
+        first_day = int(days.min())
+        values = np.bincount((days - first_day) // 7, np.append(values, frame["qty"]))
+    state.update((first_day, values.tolist()))
+    if len(values) >= 2 * CYCLE:
+        yield pd.DataFrame({SKU: key, "first_day": first_day, "values": [values]})

@@ -6,7 +6,6 @@ from demandcycles.cli import main
 from demandcycles.sources.database import DatabaseTable
 from demandcycles.sources.folder_table import FolderTable
 from demandcycles.sources.schemas import SKU_WEEKS, WEEKLY_DEMAND
-from demandcycles.streaming.feed import LARGE_STATE_SETTINGS
 from tests.support import rows_of, seasonal_demand, week
 
 
@@ -17,8 +16,9 @@ def test_list_names_each_query_with_its_purpose(capsys):
 
 
 def test_a_query_runs_for_another_date_into_a_table(spark, warehouse, tmp_path):
-    main(["query", "weekly_totals", "--warehouse", warehouse, "--run-date", "2016-01-13", "--target", str(tmp_path)])
-    assert rows_of(FolderTable(spark, str(tmp_path)).read())[-1][0] == week(0)
+    target = f"{tmp_path}/totals"
+    main(["query", "weekly_totals", "--warehouse", warehouse, "--run-date", "2016-01-13", "--target", target])
+    assert rows_of(spark.read.parquet(target))[-1][0] == week(0)
 
 
 def test_the_refresh_runs_from_a_folder_into_the_catalog(spark, warehouse):
@@ -37,7 +37,7 @@ def test_the_refresh_runs_from_a_database_into_its_existing_tables(spark, databa
     settings = tmp_path / "database.json"
     settings.write_text(json.dumps({"url": database.url, "fetchsize": 50}))
     options = f"""--demand-table demand --source-database {settings} --beauty-lookups --run-date {week(104)}
-        --target-schema app --target-database {settings} --table-names overall by_cluster bad_rows bad_series
+        --target-schema app --target-database {settings} --table-names overall by_cluster bad_rows bad_series maps
         --cluster-column cluster"""
     main(["refresh", *options.split()])
     stored = DatabaseTable(spark, database, "app.by_cluster").read()
@@ -47,11 +47,7 @@ def test_the_refresh_runs_from_a_database_into_its_existing_tables(spark, databa
 
 def test_a_stream_works_off_its_inbox_and_stops(spark, tmp_path):
     spark.createDataFrame([(1, week(n), 1.0, True, None) for n in (0, 2)], SKU_WEEKS).write.parquet(f"{tmp_path}/inbox")
-    try:
-        main(["stream", "series_gaps", "--inbox", f"{tmp_path}/inbox", "--target", f"{tmp_path}/out"])
-    finally:
-        for setting in LARGE_STATE_SETTINGS:
-            spark.conf.unset(setting)
+    main(["stream", "series_gaps", "--inbox", f"{tmp_path}/inbox", "--target", f"{tmp_path}/out"])
     assert rows_of(FolderTable(spark, f"{tmp_path}/out/gaps").read()) == [(1, week(1), week(1), 1)]
 
 

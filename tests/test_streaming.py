@@ -5,11 +5,13 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from demandcycles.operators.categories import MAX_INLINE_RULES
 from demandcycles.operators.holt_winters import DEFAULT_WEIGHTS
+from demandcycles.sources import merge
 from demandcycles.sources.folder_table import BY_WEEK, BY_YEAR, FolderTable, by_hash
 from demandcycles.sources.schemas import CLUSTER_MAP, DEMAND_RESTATEMENTS, RECODE_RULES, SKU_WEEKS, WEEKLY_DEMAND
 from demandcycles.streaming import demand, skus
-from demandcycles.streaming.feed import Feed
+from demandcycles.streaming.feed import LARGE_STATE_SETTINGS, Feed
 from tests import brute_force
 from tests.support import demand_row, rows_of, seasonal_demand, week
 from tests.test_upkeep import NEWER, OLDER
@@ -67,16 +69,20 @@ def test_each_export_file_counts_once_even_if_the_job_dies_between_its_tables(fe
     ]
 
 
-def test_a_late_row_updates_its_cluster_week_after_a_restart(spark, feed, table):
-    lookups = spark.createDataFrame([], RECODE_RULES), spark.createDataFrame([("Garden_Pots", "C")], CLUSTER_MAP)
+@pytest.mark.parametrize("n_rules", [1, MAX_INLINE_RULES + 1])
+def test_a_late_row_updates_its_cluster_week_after_a_restart(spark, feed, table, n_rules):
+    rules = [(number, "pots" + "!" * number, "Planters") for number in range(n_rules)]
+    lookups = spark.createDataFrame(rules, RECODE_RULES), spark.createDataFrame([("Planters", "C")], CLUSTER_MAP)
     land(
         feed, [demand_row(0, 4, 0), demand_row(200, 0, 0), demand_row(0, 9, category_level_2="Unmapped")], WEEKLY_DEMAND
     )
     await_death(demand.start_cluster_weekly(feed, *lookups, table("sums", BY_YEAR, DiesAfterWriting)))
-    assert rows_of(table("sums").read(), "begin_of_week", "sales_norm") == [(week(0), None), (week(200), 0)]
+    ratios = rows_of(demand.current_cluster_weeks(table("sums")), "begin_of_week", "sales_norm")
+    assert ratios == [(week(0), None), (week(200), 0)]
     land(feed, [demand_row(0, 2, 3)], WEEKLY_DEMAND)
     demand.start_cluster_weekly(feed, *lookups, table("sums")).awaitTermination()
-    assert rows_of(table("sums").read()) == [(1, "C", week(0), 6, 3, 2), (1, "C", week(200), 0, 0, 0)]
+    current = rows_of(demand.current_cluster_weeks(table("sums")))
+    assert current == [(1, "C", week(0), 6, 3, 2), (1, "C", week(200), 0, 0, 0)]
 
 
 def test_a_curve_is_current_only_while_its_series_is_whole(feed, table):
@@ -97,7 +103,7 @@ def test_an_older_restatement_neither_overwrites_nor_revives(feed, table):
 
 
 def test_models_run_on_with_new_weeks_and_are_repaired_by_late_ones(feed, table, monkeypatch):
-    monkeypatch.setattr(skus, "COMPACT_EVERY", 2)
+    monkeypatch.setattr(merge, "COMPACT_EVERY", 2)
     base = {number: 5 + number % 7 for number in range(105)}
     deliveries = [
         {1: base, 2: base, 3: {0: 1}, 4: base, 5: {0: 1}},
@@ -107,15 +113,32 @@ def test_models_run_on_with_new_weeks_and_are_repaired_by_late_ones(feed, table,
     for position, delivery in enumerate(deliveries):
         land(feed, [row for sku, values in delivery.items() for row in sku_rows(sku, values)], SKU_WEEKS)
         if position == 1:
-            await_death(skus.start_holt_winters(feed, table("history", kind=DiesAfterWriting), table("models")))
-        skus.start_holt_winters(feed, table("history", BY_SKU), table("models", BY_SKU)).awaitTermination()
+            await_death(skus.start_holt_winters(feed, table("models", kind=DiesAfterWriting)))
+        skus.start_holt_winters(feed, table("models")).awaitTermination()
 
     expected = []
     for sku, length in {1: 109, 2: 106, 3: 104, 4: 105}.items():
         y = [sum(delivery.get(sku, {}).get(number, 0) for delivery in deliveries) for number in range(length)]
         next_week = brute_force.holt_winters(y, DEFAULT_WEIGHTS, *brute_force.simple_start(y), horizon=1)[-1]
         expected.append((sku, length, week(length - 1), pytest.approx(next_week)))
-    assert rows_of(table("models").read(), "sku_id", "n_weeks", "last_week", "next_forecast") == expected
+    assert rows_of(skus.current_models(table("models")), "sku_id", "n_weeks", "last_week", "next_forecast") == expected
+
+
+def test_a_batch_touches_only_the_skus_that_it_has_rows_for(feed, table):
+    lives = {sku: range(0 if sku < 20 else 100, 105) for sku in range(40)}
+    land(feed, [row for sku, life in lives.items() for row in sku_rows(sku, dict.fromkeys(life, 1))], SKU_WEEKS)
+    skus.start_holt_winters(feed, table("models")).awaitTermination()
+    earlier_files = set(table("models").read().inputFiles())
+
+    land(feed, sku_rows(0, {105: 1}) + sku_rows(39, {105: 1}), SKU_WEEKS)
+    job = skus.start_holt_winters(feed, table("models"))
+    job.awaitTermination()
+    (state,) = job.lastProgress.stateOperators
+    assert (job.lastProgress.numInputRows, state.numRowsUpdated, state.numRowsTotal) == (2, 2, 40)
+    assert state.customMetrics["rocksdbGetCount"] < 10
+    assert all(feed.spark.conf.get(name, None) is None for name in LARGE_STATE_SETTINGS)
+    files = set(table("models").read().inputFiles())
+    assert earlier_files < files and rows_of(feed.spark.read.parquet(*files - earlier_files), "sku_id") == [(0,)]
 
 
 def test_a_late_row_splits_or_closes_its_gap(feed, table):
