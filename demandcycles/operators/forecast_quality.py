@@ -72,7 +72,7 @@ def forecast_with_ranges(
         share * F.get("indexes", F.pmod(F.col("horizon") - 1 + offset, F.lit(period)))
         for offset, share in _INDEX_SHARES.items()
     )
-    index_error = sum(share**2 for share in _INDEX_SHARES.values()) / F.col("n_periods")
+    index_error = sum(share**2 for share in _INDEX_SHARES.values()) * period / F.col("n_weeks")
     variance = F.col("noise") * (1 + index_error) + (F.col("drift") * index) ** 2 / 2
     centre, margin = F.col("level") * index, NormalDist().inv_cdf((1 + coverage) / 2) * F.sqrt(variance)
     return future_weeks(_root_models(series, keys, value, period), horizon).select(
@@ -87,32 +87,36 @@ def forecast_with_ranges(
 def _root_models(series: DataFrame, keys: Sequence[str], value: str, period: int) -> DataFrame:
     """Per series, the latest ``level``, its ``drift`` per period, the ``indexes`` and the variance of the ``noise``.
 
-    Periods are counted back from the last week, and the first index belongs to the week after it.
+    Periods are counted back from the last week, and the first index belongs to the week after it. The
+    oldest weeks may not fill a period; their level is the mean of the series' first whole cycle.
     """
     whole, age, root, level = whole_series(keys), F.col("age"), F.col("root"), F.col("level")
+    n_weeks = F.col("n_weeks")
+    own_period = F.avg(root).over(Window.partitionBy(*keys, F.floor(age / period)))
+    first_cycle = F.avg(F.when(age >= n_weeks - period, root)).over(whole)
     periods = (
         series.select(
             *keys,
             WEEK,
             F.sqrt(F.greatest(value, F.lit(0.0))).alias("root"),
             weeks_between(WEEK, F.max(WEEK).over(whole)).alias("age"),
-            F.floor(F.count("*").over(whole) / period).alias("n_periods"),
+            F.count("*").over(whole).alias("n_weeks"),
         )
-        .where((F.col("n_periods") >= 2) & (age < F.col("n_periods") * period))
-        .withColumn("level", F.avg(root).over(Window.partitionBy(*keys, F.floor(age / period))))
+        .where(n_weeks >= 2 * period)
+        .withColumn("level", F.when(age < n_weeks - n_weeks % period, own_period).otherwise(first_cycle))
     )
     index = F.coalesce(F.try_divide(F.sum(root), F.sum(level)), F.lit(0.0))
-    phases = periods.groupBy(*keys, "n_periods", F.pmod(-age - 1, F.lit(period)).alias("phase")).agg(
+    phases = periods.groupBy(*keys, "n_weeks", F.pmod(-age - 1, F.lit(period)).alias("phase")).agg(
         F.max(WEEK).alias(WEEK),
         F.min_by(level, age).alias("level"),
         (-period * F.regr_slope(level, age)).alias("drift"),
         index.alias("index"),
         (F.sum(root * root) - 2 * index * F.sum(root * level) + index * index * F.sum(level * level)).alias("squares"),
     )
-    return phases.groupBy(*keys, "n_periods").agg(
+    return phases.groupBy(*keys, "n_weeks").agg(
         F.max(WEEK).alias("last_week"),
         F.max(level).alias("level"),
-        F.max("drift").alias("drift"),
+        F.avg("drift").alias("drift"),
         F.sort_array(F.collect_list(F.struct("phase", "index")))["index"].alias("indexes"),
-        (F.greatest(F.sum("squares"), F.lit(0.0)) / (period * (F.col("n_periods") - 1))).alias("noise"),
+        (F.greatest(F.sum("squares"), F.lit(0.0)) / (n_weeks - period)).alias("noise"),
     )

@@ -117,6 +117,12 @@ def pack_series(series: DataFrame, keys: Sequence[str], value: str, calendar: Co
     return series.groupBy(*keys).agg(F.array_min(weeks).alias("first_week"), values.alias("values"))
 
 
+def unpack_series(packed: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """One row per series and week of :func:`pack_series`."""
+    weeks = packed.select(*keys, "first_week", F.posexplode("values").alias("week_no", value))
+    return weeks.select(*keys, add_weeks("first_week", F.col("week_no")).alias(WEEK), value)
+
+
 def week_points(value: str) -> Column:
     """Aggregate the rows of a series into an array of ``(week, value)``, in no particular order."""
     return F.collect_list(F.struct(F.col(WEEK).alias("week"), F.col(value).cast("double").alias("value")))

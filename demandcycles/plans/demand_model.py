@@ -2,13 +2,13 @@
 
 Each feature is a simple forecast in its own right: a recent level, that level shaped by the
 chain's, the category's or the cluster's curve, and the sku's own pattern of earlier years. The
-model is the weighted regression that blends them best. It is trained by replaying the last
-quarters, each seen only through the sku sales before it.
+model is the weighted regression that blends them best. It is trained by replaying every earlier
+quarter as it looked on its first Monday, its ``origin``: sales and curves know only the weeks before.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from datetime import date
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandcycles.columns import CATEGORY, CLUSTER, SALES_AND_STOCK, SKU, WEEK
-from demandcycles.functions.measures import sales_per_item
+from demandcycles.functions.measures import finite_or_null, sales_per_item
 from demandcycles.functions.vectors import array_mean
 from demandcycles.functions.weeks import CYCLE, add_weeks, monday_of, mondays, weeks_between
 from demandcycles.operators.categories import attach_clusters
@@ -24,10 +24,9 @@ from demandcycles.operators.series import history_from, pack_series, weekly_sums
 from demandcycles.plans.curves import demand_curves, sparse_curves
 from demandcycles.plans.demand import CURVES_SINCE
 from demandcycles.plans.snapshot import Snapshot
-from demandcycles.runtime import broadcast_if_small, materialize
+from demandcycles.runtime import broadcast_if_small, materialize, task_count
 
 HORIZON = 13
-TRAINING_QUARTERS = 4
 
 # In the order of the model's coefficients.
 FEATURES = (
@@ -41,9 +40,6 @@ FEATURES = (
     "own_adjacent_weeks",
 )
 
-# The curves cover this many weeks before the origin: the replayed quarters and a year before them.
-_CURVE_HISTORY = TRAINING_QUARTERS * HORIZON + CYCLE
-
 # The variance of weekly sales grows about like this power of their size.
 _NOISE_EXPONENT = 1.5
 
@@ -52,33 +48,43 @@ _MIN_CURVE_SHARE = 0.1
 
 
 def model_inputs(snapshot: Snapshot) -> DataFrame:
-    """One row per sku with its sales and its three curves. The ``origin`` is the Monday of the run date."""
-    origin, sums = monday_of(snapshot.run_date), materialize(snapshot.category_sums())
-    first, last = monday_of(origin, -_CURVE_HISTORY), monday_of(origin, HORIZON - 1)
+    """One row per sku and quarter that it was on sale just before, with its sales and the three curves of then.
+
+    ``quarters_back`` is 0 for the quarter from the Monday of the run date. A curve covers the year before
+    its ``origin`` and the quarter after it, and is null until there were two years to fit it on.
+    """
+    latest = monday_of(snapshot.run_date)
+    sums = _in_later_quarters(materialize(snapshot.category_sums()), F.col(WEEK), latest)
+    first, last = add_weeks("origin", -CYCLE), add_weeks("origin", HORIZON - 1)
 
     def as_arrays(curves: DataFrame, key: str, name: str) -> DataFrame:
         covered = curves.where(F.col(WEEK).between(first, last)).withColumn(name, F.greatest("seasonality", F.lit(0.0)))
-        packed = pack_series(covered, [key], name, mondays(first, last))
-        return broadcast_if_small(packed.select(key, F.col("values").alias(name)))
+        packed = pack_series(covered, ["origin", key], name, mondays(first, last))
+        return broadcast_if_small(packed.select("origin", key, F.col("values").alias(name)))
 
     members = attach_clusters(history_from(sums, CURVES_SINCE), snapshot.cluster_map)
-    by_cluster = weekly_sums(members, [CLUSTER], SALES_AND_STOCK)
-    clusters = as_arrays(demand_curves(by_cluster, [CLUSTER], fit="grid").rows, CLUSTER, "cluster_curve")
+    by_cluster = weekly_sums(members, ["origin", CLUSTER], SALES_AND_STOCK)
+    clusters = as_arrays(demand_curves(by_cluster, ["origin", CLUSTER], fit="grid").rows, CLUSTER, "cluster_curve")
     categories = as_arrays(_level_plus_season(sums), CATEGORY, "category_curve")
-    total = categories.where(F.col(CATEGORY).isNull()).select("category_curve")
+    total = categories.where(F.col(CATEGORY).isNull()).select("origin", F.col("category_curve").alias("total_curve"))
+
+    # A sku becomes a row for each week of its life, so the skus are spread first.
+    skus = snapshot.packed_sku_series().join(snapshot.sku_clusters(), SKU, "left")
+    skus = materialize(skus.repartition(task_count(snapshot.spark), SKU))
     return (
-        snapshot.packed_sku_series()
-        .join(snapshot.sku_clusters(), SKU, "left")
-        .join(categories, CATEGORY, "left")
-        .join(clusters, CLUSTER, "left")
-        .withColumns({"total_curve": total.scalar(), "origin": F.lit(origin)})
+        _in_later_quarters(skus, F.col("first_week"), latest)
+        .withColumn("age", weeks_between("first_week", "origin"))
+        .where(F.col("age") <= F.size("values"))
+        .join(total, "origin", "left")
+        .join(categories, ["origin", CATEGORY], "left")
+        .join(clusters, ["origin", CLUSTER], "left")
     )
 
 
 def train(inputs: DataFrame) -> LinearRegressionModel:
-    """Fit the blend on the last quarters of :func:`model_inputs`."""
+    """Fit the blend on all finished quarters of :func:`model_inputs`."""
     size = 1 + sum(F.col(name) for name in FEATURES) / len(FEATURES)
-    examples = _examples(inputs, range(1, TRAINING_QUARTERS + 1))
+    examples = _examples(inputs.where(F.col("quarters_back") > 0))
     weighted = examples.select(*FEATURES, "actual", (size**-_NOISE_EXPONENT).alias("weight"))
 
     # A weak prior towards the plain average keeps the fit defined when features coincide.
@@ -92,8 +98,8 @@ def train(inputs: DataFrame) -> LinearRegressionModel:
 
 
 def predict(model: LinearRegressionModel, inputs: DataFrame) -> DataFrame:
-    """The ``forecast`` for the quarter from the origin, for the skus that had a row the week before it."""
-    predicted = model.transform(_with_feature_vector(_examples(inputs, [0])))
+    """The ``forecast`` for the latest quarter, for the skus that had a row the week before it."""
+    predicted = model.transform(_with_feature_vector(_examples(inputs.where(F.col("quarters_back") == 0))))
     return predicted.select(SKU, WEEK, F.greatest("prediction", F.lit(0.0)).alias("forecast"))
 
 
@@ -101,32 +107,39 @@ def _with_feature_vector(examples: DataFrame) -> DataFrame:
     return examples.withColumn("features", array_to_vector(F.array(*FEATURES)))
 
 
+def _in_later_quarters(rows: DataFrame, week: Column, latest: date) -> DataFrame:
+    """Repeat each row for every ``origin`` after its ``week``; origins lie whole quarters before ``latest``."""
+    n_back = F.floor((weeks_between(week, F.lit(latest)) - 1) / HORIZON)
+    repeated = rows.withColumn("quarters_back", F.explode(F.sequence(F.lit(0), n_back)))
+    return repeated.withColumn("origin", add_weeks(F.lit(latest), -HORIZON * F.col("quarters_back")))
+
+
 def _level_plus_season(sums: DataFrame) -> DataFrame:
     """Each category's seasonal curve on top of its mean, so that ratios make sense; the chain's has a null key."""
-    total = weekly_sums(sums, [], SALES_AND_STOCK)
-    series = sums.unionByName(total, allowMissingColumns=True)
+    series = sums.unionByName(weekly_sums(sums, ["origin"], SALES_AND_STOCK), allowMissingColumns=True)
     span = weeks_between(F.min(WEEK), F.max(WEEK)) + 1
-    levels = series.groupBy(F.col(CATEGORY).alias("of_category")).agg((F.sum(sales_per_item()) / span).alias("level"))
-    levelled = sparse_curves(series, [CATEGORY]).join(levels, F.col(CATEGORY).eqNullSafe(F.col("of_category")))
+    curve = F.struct("origin", CATEGORY)
+    levels = series.groupBy(curve.alias("curve")).agg((F.sum(sales_per_item()) / span).alias("level"))
+    levelled = sparse_curves(series, ["origin", CATEGORY]).join(levels, curve == F.col("curve"))
     return levelled.withColumn("seasonality", F.col("level") + F.col("smooth_seasonality"))
 
 
-def _examples(inputs: DataFrame, quarters_back: Iterable[int]) -> DataFrame:
-    """Features and ``actual`` for every week of these quarters, for the skus on sale when each began."""
-    step, weeks_back = F.col("step"), F.col("weeks_back")
+def _examples(inputs: DataFrame) -> DataFrame:
+    """Features and ``actual`` for every week of the inputs' quarters."""
+    step = F.col("step")
 
     def shaped(curve: str, scale: str, fallback: Column) -> Column:
-        return F.coalesce(F.col(scale) * F.get(curve, _CURVE_HISTORY - weeks_back + step), fallback)
+        return F.coalesce(finite_or_null(F.col(scale) * F.get(curve, CYCLE + step)), fallback)
 
     def own(offset: int) -> Column:
         return F.col("own_scale") * F.get("own_pattern", step + 1 + offset)
 
     by_total = shaped("total_curve", "total_scale", F.col("year_level"))
     by_category = shaped("category_curve", "category_scale", by_total)
-    weeks = _quarter_starts(inputs, quarters_back).withColumn("step", F.explode(F.lit(list(range(HORIZON)))))
+    weeks = _quarter_starts(inputs).withColumn("step", F.explode(F.lit(list(range(HORIZON)))))
     return weeks.select(
         SKU,
-        add_weeks("origin", step - weeks_back).alias(WEEK),
+        add_weeks("origin", step).alias(WEEK),
         F.coalesce(F.get("values", F.col("age") + step), F.lit(0.0)).alias("actual"),
         "quarter_level",
         "year_level",
@@ -139,8 +152,8 @@ def _examples(inputs: DataFrame, quarters_back: Iterable[int]) -> DataFrame:
     )
 
 
-def _quarter_starts(inputs: DataFrame, quarters_back: Iterable[int]) -> DataFrame:
-    """What is known of a sku when a quarter begins: its ``age``, its levels, and how it scales each curve.
+def _quarter_starts(inputs: DataFrame) -> DataFrame:
+    """What is known of a sku when a quarter begins: its levels, and how it scales each curve.
 
     ``own_pattern`` is its mean over earlier years for the quarter's weeks and one more at either end.
     """
@@ -151,7 +164,7 @@ def _quarter_starts(inputs: DataFrame, quarters_back: Iterable[int]) -> DataFram
         return F.greatest(array_mean(F.slice("values", age - span + 1, span)), F.lit(0.0))
 
     def curve_mean(curve: str, weeks: Column) -> Column:
-        return array_mean(F.slice(curve, _CURVE_HISTORY - F.col("weeks_back") - weeks + 1, weeks))
+        return array_mean(F.slice(curve, CYCLE - weeks + 1, weeks))
 
     def scale(level: str, curve: str, weeks: int) -> Column:
         floor = _MIN_CURVE_SHARE * curve_mean(curve, F.lit(CYCLE))
@@ -161,19 +174,13 @@ def _quarter_starts(inputs: DataFrame, quarters_back: Iterable[int]) -> DataFram
         weeks = F.sequence(age - CYCLE * n_years + F.pmod(step, F.lit(CYCLE)), age - 1, F.lit(CYCLE))
         return F.greatest(array_mean(F.transform(weeks, lambda week: F.get("values", week))), F.lit(0.0))
 
-    return (
-        inputs.withColumn("weeks_back", F.explode(F.lit([quarter * HORIZON for quarter in quarters_back])))
-        .withColumn("age", weeks_between("first_week", "origin") - F.col("weeks_back"))
-        .where(age.between(1, F.size("values")))
-        .withColumns({"quarter_level": sales_mean(HORIZON), "year_level": sales_mean(CYCLE)})
-        .withColumns(
-            {
-                "total_scale": scale("year_level", "total_curve", CYCLE),
-                "category_scale": scale("year_level", "category_curve", CYCLE),
-                "cluster_scale": scale("year_level", "cluster_curve", CYCLE),
-                "late_scale": scale("quarter_level", "cluster_curve", HORIZON),
-                "own_scale": F.try_divide("year_level", sales_mean(CYCLE * n_years)),
-                "own_pattern": F.when(n_years > 0, F.transform(F.sequence(F.lit(-1), F.lit(HORIZON)), same_week_mean)),
-            }
-        )
+    return inputs.withColumns({"quarter_level": sales_mean(HORIZON), "year_level": sales_mean(CYCLE)}).withColumns(
+        {
+            "total_scale": scale("year_level", "total_curve", CYCLE),
+            "category_scale": scale("year_level", "category_curve", CYCLE),
+            "cluster_scale": scale("year_level", "cluster_curve", CYCLE),
+            "late_scale": scale("quarter_level", "cluster_curve", HORIZON),
+            "own_scale": F.try_divide("year_level", sales_mean(CYCLE * n_years)),
+            "own_pattern": F.when(n_years > 0, F.transform(F.sequence(F.lit(-1), F.lit(HORIZON)), same_week_mean)),
+        }
     )

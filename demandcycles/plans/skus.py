@@ -72,7 +72,7 @@ def weekly_input(sku_weeks: DataFrame, catalog: DataFrame, run_date: date) -> Da
     """
     in_weeks = complete_weeks(sku_weeks, run_date).withColumn(WEEK, week_start(WEEK))
     return (
-        _units_and_stock(in_weeks)
+        units_and_stock(in_weeks)
         .join(catalog, SKU, "left")
         .groupBy(WEEK, *LEVELS)
         .agg(
@@ -109,7 +109,7 @@ def scaled_cluster_forecast(
     this_monday, year_ago = monday_of(run_date), monday_of(run_date, -CYCLE)
     curves = broadcast_if_small(cluster_curves.where(F.col(WEEK).between(year_ago, monday_of(run_date, CYCLE - 1))))
     factors = (
-        _units_and_stock(finished_mondays(sku_weeks, run_date, year_ago))
+        units_and_stock(finished_mondays(sku_weeks, run_date, year_ago))
         .where("in_stock")
         .join(skus.select(SKU, CLUSTER), SKU)
         .join(curves, [CLUSTER, WEEK])
@@ -182,6 +182,7 @@ def cap_review(
     )
 
 
-def _units_and_stock(sku_weeks: DataFrame) -> DataFrame:
+def units_and_stock(sku_weeks: DataFrame) -> DataFrame:
+    """Per sku and week, its ``units`` and whether any row has it ``in_stock``; null if none says."""
     units = F.sum(finite_or_zero(F.col("qty")))
     return sku_weeks.groupBy(SKU, WEEK).agg(units.alias("units"), F.bool_or("in_stock").alias("in_stock"))

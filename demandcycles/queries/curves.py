@@ -15,11 +15,11 @@ from demandcycles.operators import series, smooth
 from demandcycles.operators.ranking import top_per_group
 from demandcycles.plans.curves import compare_fits, curves_by_target, demand_curves, sparse_curves, total_curves
 from demandcycles.plans.demand import CURVES_SINCE
-from demandcycles.plans.shops import deseasonalize, store_curves
+from demandcycles.plans.shops import deseasonalize, reconcile, store_curves
 from demandcycles.plans.snapshot import Snapshot
 from demandcycles.queries import RUN_DATE
 from demandcycles.runtime import materialize
-from demandcycles.sources.folder_table import FolderTable
+from demandcycles.sources.catalog_table import CatalogTable
 
 
 def total_curve_by_target(spark: SparkSession, sf_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
@@ -31,8 +31,8 @@ def total_curve_by_target(spark: SparkSession, sf_dir: str, *, run_date: date =
 def shop_seasonal_curves(spark: SparkSession, sf_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """Store every shop's own seasonal curve; a shop with a broken series is reported and stops no other."""
     sums = materialize(Snapshot(spark, sf_dir, run_date).shop_sums())
-    table = FolderTable.fresh(spark, "shop_curves")
-    store_curves(total_curves(sums, [SHOP]), table, FolderTable.fresh(spark, "rejected_shops"))
+    table = CatalogTable.fresh(spark, "shop_curves")
+    store_curves(total_curves(sums, [SHOP]), table, CatalogTable.fresh(spark, "rejected_shops"))
     return table.read()
 
 
@@ -63,8 +63,8 @@ def category_peak_weeks(spark: SparkSession, sf_dir: str, *, run_date: date = RU
 def shop_cluster_demand_curves(spark: SparkSession, sf_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """Store a Holt-Winters demand curve for every shop and hand-kept cluster, each with a model of its own."""
     sums = materialize(Snapshot(spark, sf_dir, run_date).cluster_sums(SHOP, since=CURVES_SINCE))
-    table = FolderTable.fresh(spark, "shop_cluster_curves")
-    store_curves(demand_curves(sums, [SHOP, CLUSTER]), table, FolderTable.fresh(spark, "rejected_shop_clusters"))
+    table = CatalogTable.fresh(spark, "shop_cluster_curves")
+    store_curves(demand_curves(sums, [SHOP, CLUSTER]), table, CatalogTable.fresh(spark, "rejected_shop_clusters"))
     return table.read()
 
 
@@ -74,6 +74,11 @@ def cluster_curves_grid(spark: SparkSession, sf_dir: str, *, run_date: date = RU
     return demand_curves(sums, [CLUSTER], fit="grid").rows
 
 
+def reconciled_shop_forecasts(spark: SparkSession, sf_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
+    """Two years of sales per item for every shop and cluster, scaled so that they add up to the chain's forecast."""
+    return reconcile(materialize(Snapshot(spark, sf_dir, run_date).cluster_sums(SHOP, since=CURVES_SINCE)))
+
+
 def cluster_curve_backtest(spark: SparkSession, sf_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """Which fit to run the weekly job with: each cluster's error over the last year, forecast from before it."""
     sums = materialize(Snapshot(spark, sf_dir, run_date).cluster_sums(since=CURVES_SINCE))
@@ -89,9 +94,9 @@ def shape_output(spark: SparkSession, sf_dir: str, *, run_date: date = RUN_DATE)
 
 
 def decompose(spark: SparkSession, sf_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
-    """Trend, season and residual of log sales per item for every shop and hand-kept cluster."""
+    """Trend, season and residual of log sales per item over all weeks of every shop's clusters with two years."""
     keys, value = [SHOP, CLUSTER], "log_sales_norm"
-    sums = Snapshot(spark, sf_dir, run_date).cluster_sums(SHOP, since=CURVES_SINCE).withColumn(value, demand_feature())
+    sums = Snapshot(spark, sf_dir, run_date).cluster_sums(SHOP).withColumn(value, demand_feature())
     parts = decomposition.decompose(series.fill_week_gaps(sums, keys, [value]), keys, value)
     return parts.select(*keys, WEEK, value, "trend", "seasonal", "resid")
 
@@ -123,7 +128,7 @@ def protect_peak(spark: SparkSession, sf_dir: str, *, run_date: date = RUN_DATE)
 
 
 def repeat_cycle(spark: SparkSession, sf_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
-    """A three-year baseline budget for every shop: its last 52 weeks of sales, repeated."""
+    """A three-year baseline budget for every shop that is a year old or more: its last 52 weeks of sales, repeated."""
     extended = series.repeat_cycle(_shop_sales(spark, sf_dir, run_date), [SHOP], "sales", 3 * CYCLE)
     return extended.where(F.col("horizon") > 0)
 

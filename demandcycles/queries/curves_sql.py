@@ -72,7 +72,9 @@ FROM forecasts WHERE horizon <= 52"""
 
 DECOMPOSE = f"""
 WITH {DEMAND},
-sums AS (SELECT struct_pack(shop_id, cluster_name) AS k, week, {FEATURE} AS y FROM {_CLUSTERED} GROUP BY ALL),
+sums AS (
+    SELECT struct_pack(shop_id, cluster_name) AS k, week, {FEATURE} AS y
+    FROM finished WHERE cluster_name IS NOT NULL GROUP BY ALL),
 {GAP_FREE}, {DECOMPOSED}
 SELECT k.shop_id, k.cluster_name, week AS begin_of_week, y AS log_sales_norm, trend, seasonal, resid FROM decomposed"""
 

@@ -16,11 +16,13 @@ from demandcycles.operators.holt_winters import DEFAULT_WEIGHTS, Weights
 from demandcycles.plans import demand_model
 from demandcycles.plans.curves import demand_curves, total_curves
 from demandcycles.plans.demand import CURVES_SINCE, cluster_sums
+from demandcycles.plans.model_choice import best_forecasts
 from demandcycles.plans.skus import curve_feed, scaled_cluster_forecast
 from demandcycles.plans.snapshot import Snapshot
+from demandcycles.plans.stockouts import lost_sales
 from demandcycles.queries import RUN_DATE
 from demandcycles.runtime import materialize, new_folder
-from demandcycles.sources.folder_table import FolderTable
+from demandcycles.sources.catalog_table import CatalogTable
 
 HORIZON = 2 * CYCLE
 QUARTER = CYCLE // 4
@@ -46,7 +48,7 @@ def holt_winters_fitted(spark: SparkSession, sf_dir: str, *, run_date: date = RU
 
 def holt_winters_forecast(spark: SparkSession, sf_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """Store every sku's model with the default weights, and forecast two years from the stored models alone."""
-    models = FolderTable.fresh(spark, "sku_models")
+    models = CatalogTable.fresh(spark, "sku_models")
     models.replace(holt_winters.fit_on_grid(Snapshot(spark, sf_dir, run_date).packed_sku_series(), [DEFAULT_WEIGHTS]))
     return holt_winters.forecast(models.read(), [SKU], HORIZON)
 
@@ -59,16 +61,17 @@ def holt_winters_grid_fit(spark: SparkSession, sf_dir: str, *, run_date: date =
 
 def holt_winters_fit(spark: SparkSession, sf_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """Estimate every sku's weights and starting states by least squares, and store the models."""
-    models = FolderTable.fresh(spark, "sku_models")
+    models = CatalogTable.fresh(spark, "sku_models")
     models.replace(holt_winters.fit_least_squares(Snapshot(spark, sf_dir, run_date).packed_sku_series()))
     return models.read().select(SKU, "n_weeks", *Weights._fields, "start_level", "start_trend", "start_season", "sse")
 
 
 def append_horizon(spark: SparkSession, sf_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
-    """One timeline per sku for stock planning: its actual sales, followed by a year from its best grid model."""
-    models = holt_winters.fit_on_grid(Snapshot(spark, sf_dir, run_date).packed_sku_series(), keep_history=True)
-    weeks = holt_winters.predictions(models, [SKU], CYCLE)
-    return weeks.select(SKU, WEEK, F.coalesce("observed", "predicted").alias("qty"), "is_future")
+    """One timeline per sku for stock planning: its actual sales, and a year from its best grid model if it has one."""
+    sales = materialize(Snapshot(spark, sf_dir, run_date).packed_sku_series())
+    ahead = holt_winters.forecast(holt_winters.fit_on_grid(sales), [SKU], CYCLE)
+    actuals = series.unpack_series(sales, [SKU], "qty").withColumn("is_future", F.lit(False))
+    return actuals.union(ahead.select(SKU, WEEK, "forecast", F.lit(True)))
 
 
 def forecast_backtest(spark: SparkSession, sf_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
@@ -93,7 +96,7 @@ def forecast_intervals(spark: SparkSession, sf_dir: str, *, run_date: date = RUN
 
 def sku_curve_feed(spark: SparkSession, sf_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """Store, for every catalogued sku and each of the next 104 weeks, the total curve and its cluster's curve."""
-    snapshot, feed = Snapshot(spark, sf_dir, run_date), FolderTable.fresh(spark, "sku_curve_feed")
+    snapshot, feed = Snapshot(spark, sf_dir, run_date), CatalogTable.fresh(spark, "sku_curve_feed")
     sums = materialize(series.weekly_sums(snapshot.finished_demand(), LEVELS, SALES_AND_STOCK))
     by_cluster = cluster_sums(series.history_from(sums, CURVES_SINCE), snapshot.recode_rules, snapshot.cluster_map)
     total = total_curves(series.weekly_sums(sums, [], SALES_AND_STOCK))
@@ -109,10 +112,24 @@ def sku_forecast_from_cluster(spark: SparkSession, sf_dir: str, *, run_date: dat
     return scaled_cluster_forecast(snapshot.sku_weeks, snapshot.sku_clusters(), curves.rows, run_date)
 
 
+def sku_best_model_forecast(spark: SparkSession, sf_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
+    """Store a year's forecast for every sku, however young, from the method that did best in its last quarter."""
+    table = CatalogTable.fresh(spark, "sku_forecasts")
+    table.replace(best_forecasts(Snapshot(spark, sf_dir, run_date)))
+    return table.read()
+
+
+def stockout_lost_sales(spark: SparkSession, sf_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
+    """Every stock-out of every sku, with the units it cost by the sku's earlier sales and its cluster's curve."""
+    snapshot = Snapshot(spark, sf_dir, run_date)
+    curves = demand_curves(snapshot.cluster_sums(since=CURVES_SINCE), [CLUSTER], fit="grid")
+    return lost_sales(snapshot.sku_weeks, snapshot.sku_clusters(), curves.rows, run_date)
+
+
 def sku_demand_model(spark: SparkSession, sf_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """Train and store one model for all skus without the last quarter, and forecast that quarter with it."""
     origin, model_folder = monday_of(run_date, -demand_model.HORIZON), new_folder(spark, "sku_demand_model")
-    inputs = materialize(demand_model.model_inputs(Snapshot(spark, sf_dir, origin)))
+    inputs = demand_model.model_inputs(Snapshot(spark, sf_dir, origin))
     demand_model.train(inputs).save(model_folder)
     forecasts = demand_model.predict(LinearRegressionModel.load(model_folder), inputs)
     judged = forecasts.join(Snapshot(spark, sf_dir, run_date).sku_sales(since=origin), [SKU, WEEK], "left")

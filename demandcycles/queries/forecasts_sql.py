@@ -31,7 +31,7 @@ SELECT k AS sku_id, n AS n_weeks, alpha, beta, gamma, sse, level AS final_level,
 
 APPEND_HORIZON = f"""
 WITH RECURSIVE {SKU_SERIES}, {GRID_WEIGHTS}, {HOLT_WINTERS}
-SELECT k AS sku_id, week AS begin_of_week, y AS qty, false AS is_future FROM usable
+SELECT k AS sku_id, week AS begin_of_week, y AS qty, false AS is_future FROM series
 UNION ALL SELECT k, week, predicted, true FROM forecasts WHERE horizon <= 52"""
 
 FORECAST_BACKTEST = f"""
@@ -63,3 +63,26 @@ factors AS (
     GROUP BY ALL HAVING sum(seasonality) >= 0.001)
 SELECT sku_id, begin_of_week, cluster_name, factor, factor * seasonality AS forecast
 FROM factors JOIN curves USING (cluster_name) WHERE begin_of_week BETWEEN DATE '2021-03-15' AND DATE '2022-03-07'"""
+
+STOCKOUT_LOST_SALES = f"""
+WITH {SKUS}, {SKU_ROWS},
+weeks AS (
+    SELECT sku_id, begin_of_week AS week, units, stocked, seasonality AS weight
+    FROM (SELECT sku_id, begin_of_week, sum(units) AS units, bool_or(in_stock) AS stocked FROM sku_rows GROUP BY ALL)
+    LEFT JOIN skus USING (sku_id) LEFT JOIN ({CLUSTER_CURVES_GRID}) USING (cluster_name, begin_of_week)),
+runs AS (
+    SELECT sku_id, min(week) AS first_week, count(*) AS n_weeks, sum(units) AS sold_qty,
+        if(count(weight) = count(*), sum(weight), NULL) AS run_weight
+    FROM (SELECT *, week - 7 * (rank() OVER (PARTITION BY sku_id ORDER BY week))::INT AS run
+        FROM weeks WHERE NOT stocked)
+    GROUP BY sku_id, run),
+bases AS (
+    SELECT sku_id, first_week, count(*) AS n, sum(units) AS units, if(count(weight) = n, sum(weight), NULL) AS weight
+    FROM (FROM runs JOIN weeks USING (sku_id) WHERE stocked AND week < first_week
+        QUALIFY rank() OVER (PARTITION BY sku_id, first_week ORDER BY week DESC) <= 13)
+    GROUP BY sku_id, first_week)
+SELECT sku_id, first_week, n_weeks, sold_qty,
+    coalesce(run_weight IS NOT NULL AND weight >= 0.001, false) AS is_seasonal,
+    units * if(is_seasonal, run_weight / weight, n_weeks / n) AS expected_qty,
+    if(n IS NULL, NULL, greatest(expected_qty - sold_qty, 0)) AS lost_qty
+FROM runs LEFT JOIN bases USING (sku_id, first_week)"""

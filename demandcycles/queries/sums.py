@@ -13,6 +13,7 @@ from demandcycles.functions.measures import target_value
 from demandcycles.operators import series
 from demandcycles.operators.categories import normalize_categories
 from demandcycles.operators.panel import z_score
+from demandcycles.plans.bridge import rate_bridge
 from demandcycles.plans.demand import CURVES_SINCE
 from demandcycles.plans.snapshot import Snapshot
 from demandcycles.queries import RUN_DATE
@@ -85,3 +86,9 @@ def align_year_over_year(spark: SparkSession, sf_dir: str, *, run_date: date = R
     aligned = series.complete_weeks(series.align_lagged(rows, [SHOP, CATEGORY], "qty_capped"), run_date)
     growth = F.when(F.col("lagged") > 0, F.col("current") / F.col("lagged") - 1)
     return aligned.withColumn("growth", growth).withColumnsRenamed({"current": "sales", "lagged": "sales_year_ago"})
+
+
+def sales_per_item_bridge(spark: SparkSession, sf_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
+    """Why sales per item changed against last year, for the chain and each cluster: demand, stock mix or range."""
+    snapshot = Snapshot(spark, sf_dir, run_date)
+    return rate_bridge(normalize_categories(snapshot.finished_demand(), snapshot.recode_rules), snapshot.cluster_map)

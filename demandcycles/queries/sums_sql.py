@@ -62,3 +62,22 @@ moved AS (SELECT shop_id, category_level, week + 364 AS week, sales AS sales_yea
 SELECT shop_id, category_level, week AS begin_of_week, sales, sales_year_ago,
     if(sales_year_ago > 0, sales / sales_year_ago - 1, NULL) AS growth
 FROM sums FULL JOIN moved USING (shop_id, category_level, week) WHERE week < DATE '2021-03-15'"""
+
+SALES_PER_ITEM_BRIDGE = f"""
+WITH {DEMAND},
+cells AS (
+    SELECT curve, if(curve = 'total', 'ALL', cluster_name) AS name, shop_id, category_level, week,
+        sum(sales) AS sales, sum(stock) AS stock
+    FROM finished, unnest(['total', 'cluster']) kinds(curve) GROUP BY ALL),
+rates AS (SELECT curve, name, week, sum(sales) / sum(stock) AS rate FROM cells GROUP BY ALL HAVING sum(stock) > 0),
+comparable AS (
+    SELECT curve, name, a.week, count(*) AS n,
+        sum((a.sales / a.stock - b.sales / b.stock) * b.stock) / sum(b.stock) AS own_change,
+        sum(a.sales) / sum(a.stock) - sum(b.sales) / sum(b.stock) AS joint_change
+    FROM cells a JOIN cells b USING (curve, name, shop_id, category_level)
+    WHERE b.week = a.week - 364 AND a.stock > 0 AND b.stock > 0 GROUP BY ALL)
+SELECT curve, name AS cluster_name, week AS begin_of_week, coalesce(n, 0) AS n_comparable, rate - old AS total_change,
+    coalesce(own_change, 0) AS like_for_like, coalesce(joint_change - own_change, 0) AS mix_effect,
+    total_change - like_for_like - mix_effect AS range_effect
+FROM rates JOIN (SELECT curve, name, week + 364 AS week, rate AS old FROM rates) USING (curve, name, week)
+LEFT JOIN comparable USING (curve, name, week)"""

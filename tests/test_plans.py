@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pytest
 
 from demandcycles.queries import categories, curves, forecasts, sku_series, sums
-from demandcycles.runtime import broadcast_if_small, materialize, shared_folder
+from demandcycles.runtime import Scratch, broadcast_if_small, materialize, shared_folder
 
 
 @pytest.fixture
@@ -70,8 +70,16 @@ def test_checkpoints_go_to_the_folder_that_the_session_names(spark):
     assert shared_folder(spark) == str(folder) and set(folder.rglob("rdd-*")) - before and kept.count() == 3
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_scratch_tables_go_when_their_job_ends_and_nothing_else_does(spark):
+    with Scratch(spark, "test") as scratch:
+        result = materialize(scratch.keep(spark.range(3)))
+        assert any(Path(scratch.folder).rglob("*.parquet"))
+    assert not Path(scratch.folder).exists() and result.count() == 3
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[3,2,1024]"])
+def test_a_cluster_without_a_shared_folder_is_refused(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 

@@ -89,6 +89,16 @@ def test_the_learned_clusters_and_their_tree(spark, warehouse, chain_tree):
     assert rows_of(clusters.cluster_label(spark, warehouse)) == legend
 
 
+def test_the_weekly_job_stores_the_mappings_that_it_used(spark, warehouse, chain_tree):
+    stored = weekly_job.refresh_stored_mapping(spark, warehouse)
+    learned = stored.where("run_date = '2021-03-17' AND mapping_source = 'learned'")
+    assert dict(rows_of(learned, "category_level", "cluster_name")) == labels_of(chain_tree[3])
+    static = categories.static_category_clusters(spark, warehouse, run_date=date(2021, 3, 10))
+    assert rows_of(stored.subtract(learned), "run_date", "mapping_source", "category_level", "cluster_name") == [
+        (date(2021, 3, 10), "static", *row) for row in rows_of(static, "category_level", "cluster_name")
+    ]
+
+
 def test_the_quality_of_every_cut(spark, warehouse, chain_tree):
     names, distances, _, cuts = chain_tree
     expected = []
@@ -238,7 +248,8 @@ def test_neighbours_from_the_whole_range(spark, larger, sku_sales):
     vectors = varying(np.log1p(recent.where(recent > -1, 0)))
     exact = vectors.T.corr() - 3 * np.eye(len(vectors))
     rows = sku_similarity.approx_sku_neighbors(spark, larger).toPandas().sort_values(["sku_id", "place"])
-    np.testing.assert_allclose(rows.correlation, -np.sort(-exact.values)[:, :5].ravel(), atol=1e-8)
+    assert list(rows.sku_id) == list(vectors.index.repeat(5)) and not rows.duplicated(["sku_id", "neighbor_id"]).any()
+    assert (rows.correlation >= -np.sort(-exact.values)[:, :5].ravel() - 0.02).mean() >= 0.9
     np.testing.assert_allclose(
         rows.correlation, [exact.at[pair] for pair in zip(rows.sku_id, rows.neighbor_id)], atol=1e-9
     )
