@@ -26,6 +26,19 @@ from demandcycles.llm.token_files import read_documents, write_token_files
 from demandcycles.llm.toxicity import DEFAULT_THRESHOLD, toxicity_scores
 from demandcycles.runtime import materialize, new_folder
 
+__all__ = [
+    "document_toxicity",
+    "packed_pieces",
+    "document_likelihoods",
+    "embedding_groups",
+    "document_groups",
+    "source_mix",
+    "pages_without_boilerplate",
+    "token_file_index",
+    "document_shards",
+    "document_quality",
+]
+
 VOCABULARY_FILE = "word_bpe_49k.json"
 PACKING_END_ID = 2
 TOKEN_FILE_END_ID = 1
