@@ -13,6 +13,7 @@ blocks that still share a token across components, so every link is either found
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -70,15 +71,19 @@ class Similarity:
 
 
 def near_duplicate_groups(
-    docs: DataFrame, similarity: Similarity = Similarity(), block_volume: int = BLOCK_VOLUME
+    docs: DataFrame, similarity: Similarity = Similarity(), block_volume: int = BLOCK_VOLUME, count_links: bool = False
 ) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles``, and as ``component_id`` the smallest id that links lead to.
 
     Words are compared with A to Z in lower case, and a text with too few for a shingle is one shingle.
     A null text, or one without words, links with nothing. A similarity on the threshold links. Rows that
     repeat an id are compared by their own texts. A row without an id links, but names no component.
+
+    ``count_links`` adds ``n_links``, the number of rows that a row links with directly. Every pair of near
+    copies then has to be verified, so the arithmetic grows with the square of their largest group.
     """
-    return _grouped(docs, similarity, block_volume).select("doc_id", "n_shingles", "component_id")
+    columns = ["doc_id", "n_shingles", "component_id", *(["n_links"] if count_links else [])]
+    return _grouped(docs, similarity, block_volume, count_links).select(*columns)
 
 
 def drop_near_duplicates(
@@ -101,14 +106,14 @@ def drop_near_duplicates(
     return unwrapped(rows_of(F.col("n_rows") == 1).unionByName(one_of_several))
 
 
-def _grouped(docs: DataFrame, similarity: Similarity, block_volume: int) -> DataFrame:
+def _grouped(docs: DataFrame, similarity: Similarity, block_volume: int, count_links: bool = False) -> DataFrame:
     with Scratch(docs.sparkSession, "jaccard-join") as scratch:
         rows = scratch.keep(_with_sets(docs, similarity))
         sets = rows.where(F.size("shingles") > 0).select("node", F.col("n_shingles").alias("size"), "shingles")
         sets = scratch.keep(sets.dropDuplicates(["node"]))
-        index = _prefix_index(sets, similarity, scratch)
-        roots = _connect(sets, index, similarity, block_volume, scratch)
-        return materialize(with_component_ids(rows.drop("shingles"), roots, "doc_id"))
+        blocked = _BlockedJoin(sets, similarity, block_volume, scratch)
+        counts = blocked.link_counts(rows.groupBy("node").agg(F.count("*").alias("weight"))) if count_links else None
+        return materialize(with_component_ids(rows.drop("shingles"), blocked.roots(), "doc_id", counts))
 
 
 def _with_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -169,50 +174,65 @@ def _prefix_index(sets: DataFrame, similarity: Similarity, scratch: Scratch) ->
     return scratch.keep(index.drop("position", "min_size"))
 
 
-def _connect(
-    sets: DataFrame, index: DataFrame, similarity: Similarity, block_volume: int, scratch: Scratch
-) -> DataFrame:
-    """The component roots of all sets that link, found in the two rounds."""
-    longest = F.max(F.struct("length", "token", "pivot"))
-    members = index.groupBy("node", "size").agg(
-        longest["token"].alias("anchor"), longest["pivot"].alias("pivot"), F.collect_list("token").alias("prefix")
-    )
-    members = scratch.keep(members.withColumn("volume", F.col("size") + SET_VOLUME))
-
-    def links_in(seats: DataFrame) -> DataFrame:
-        def compare(batches: Batches) -> Batches:
-            return (tile_links(tile, similarity) for tile in sorted_groups(batches, "tile"))
-
-        seated = seats.join(members.select("node", "prefix"), "node").join(sets.drop("size"), "node")
-        tiles = seated.repartition(task_count(sets.sparkSession), "tile").sortWithinPartitions("tile")
-        return scratch.keep(tiles.mapInArrow(compare, LINKS))
-
-    blocks = _in_blocks(members.select("node", "pivot", "volume", F.col("anchor").alias("family")), block_volume)
-    seats = blocks.select(F.col("block").alias("tile"), F.explode(F.array("node", "pivot")).alias("node")).distinct()
-    roots = component_roots(links_in(seats.withColumns({"side": F.lit(0), "root": F.col("node")})))
-
-    # A large component gets blocks of its own, which then need no comparison with each other.
-    rooted = members.select("node", "anchor", "volume").join(roots, "node", "left")
-    rooted = materialize(rooted.withColumn("root", F.coalesce("root", "node")))
-    large = rooted.groupBy("root").agg(F.sum("volume").alias("root_volume"))
-    large = large.where(F.col("root_volume") > LARGE_SHARE * block_volume)
-    family = F.when(F.col("root_volume").isNull(), F.col("anchor")).otherwise(F.col("root"))
-    families = rooted.join(broadcast_if_small(large), "root", "left").withColumn("family", family)
-    blocks = materialize(_in_blocks(families, block_volume).select("node", "root", "family", "block"))
-
-    tiles = materialize(_open_tiles(index.select("token", "node").join(blocks, "node")))
-    if tiles.isEmpty():
-        return roots
-    sides = F.posexplode(F.array_distinct(F.array("left_block", "right_block"))).alias("side", "block")
-    seats = tiles.select(F.xxhash64("left_block", "right_block").alias("tile"), sides).join(blocks, "block")
-    return component_roots(roots.union(links_in(seats.select("tile", "side", "node", "root"))))
-
-
-def _in_blocks(members: DataFrame, block_volume: int) -> DataFrame:
-    """Add ``block``: every ``family`` is hashed into as many blocks as its volume needs."""
-    counts = members.groupBy("family").agg(F.ceil(F.sum("volume") / block_volume).alias("n_blocks"))
-    split = members.join(broadcast_if_small(counts.where(F.col("n_blocks") > 1)), "family", "left")
-    return split.withColumn("block", F.xxhash64("family", F.pmod(F.xxhash64("node"), "n_blocks")))
+class _BlockedJoin:
+    """Compares the sets that the prefix index brings together. A *tile* is a block, or a pair of blocks."""
+
+    def __init__(self, sets: DataFrame, similarity: Similarity, block_volume: int, scratch: Scratch) -> None:
+        self._sets, self._similarity, self._block_volume, self._scratch = sets, similarity, block_volume, scratch
+        self._index = _prefix_index(sets, similarity, scratch)
+        # A set's family is at first its longest list, which near copies mostly have in common.
+        longest = F.max(F.struct("length", "token", "pivot"))
+        members = self._index.groupBy("node", (F.col("size") + SET_VOLUME).alias("volume")).agg(
+            longest["token"].alias("family"), longest["pivot"].alias("pivot"), F.collect_list("token").alias("prefix")
+        )
+        self._members = scratch.keep(members)
+
+    def roots(self) -> DataFrame:
+        """The component roots of all sets that link, found in the two rounds."""
+        with_pivot = F.explode(F.array("node", "pivot")).alias("node")
+        seats = self._in_blocks(self._members).select(F.col("block").alias("tile"), with_pivot).distinct()
+        seats = seats.withColumns({"side": F.lit(0), "root": F.col("node")})
+        roots = component_roots(self._compare(seats, tile_links, LINKS))
+
+        # A large component becomes a family of its own, whose blocks need no comparison with each other.
+        rooted = self._members.select("node", "family", "volume").join(roots, "node", "left")
+        rooted = materialize(rooted.withColumn("root", F.coalesce("root", "node")))
+        large = rooted.groupBy("root").agg((F.sum("volume") > LARGE_SHARE * self._block_volume).alias("is_large"))
+        family = F.when(F.col("is_large"), F.col("root")).otherwise(F.col("family"))
+        regrouped = rooted.join(broadcast_if_small(large.where("is_large")), "root", "left")
+        seats = self._open_seats(regrouped.withColumn("family", family))
+        return roots if seats.isEmpty() else component_roots(roots.union(self._compare(seats, tile_links, LINKS)))
+
+    def link_counts(self, weights: DataFrame) -> DataFrame:
+        """Every node's ``n_links``, where each node stands for ``weight`` rows that link with each other."""
+        seats = self._open_seats(self._members.withColumn("root", F.col("node"))).join(weights, "node")
+        counts = self._compare(seats, tile_link_counts, "node long, n_links long")
+        counts = counts.union(weights.select("node", F.col("weight") - 1))
+        return counts.groupBy("node").agg(F.sum("n_links").alias("n_links"))
+
+    def _in_blocks(self, members: DataFrame) -> DataFrame:
+        """Add ``block``: every ``family`` is hashed into as many blocks as its volume needs."""
+        counts = members.groupBy("family").agg(F.ceil(F.sum("volume") / self._block_volume).alias("n_blocks"))
+        split = members.join(broadcast_if_small(counts.where(F.col("n_blocks") > 1)), "family", "left")
+        return split.withColumn("block", F.xxhash64("family", F.pmod(F.xxhash64("node"), "n_blocks")))
+
+    def _open_seats(self, members: DataFrame) -> DataFrame:
+        """The nodes on either ``side`` of every tile in which sets with different roots can link."""
+        blocks = materialize(self._in_blocks(members).select("node", "root", "family", "block"))
+        tiles = materialize(_open_tiles(self._index.select("token", "node").join(blocks, "node")))
+        sides = F.posexplode(F.array_distinct(F.array("left_block", "right_block"))).alias("side", "block")
+        seats = tiles.select(F.xxhash64("left_block", "right_block").alias("tile"), sides).join(blocks, "block")
+        return seats.select("tile", "side", "node", "root")
+
+    def _compare(self, seats: DataFrame, compare: Callable, schema: str) -> DataFrame:
+        similarity = self._similarity
+
+        def compare_all(batches: Batches) -> Batches:
+            return (compare(tile, similarity) for tile in sorted_groups(batches, "tile"))
+
+        seated = seats.join(self._members.select("node", "prefix"), "node").join(self._sets.drop("size"), "node")
+        tiles = seated.repartition(task_count(seats.sparkSession), "tile").sortWithinPartitions("tile")
+        return self._scratch.keep(tiles.mapInArrow(compare_all, schema))
 
 
 def _open_tiles(entries: DataFrame) -> DataFrame:
@@ -235,13 +255,29 @@ def _open_tiles(entries: DataFrame) -> DataFrame:
 
 def tile_links(tile: pa.Table, similarity: Similarity) -> pa.RecordBatch:
     """A spanning forest of the links between the two sides of a tile, or within its only side."""
+    roots = tile["root"].to_numpy()
+    joined = roots[join_roots(np.arange(len(tile)), *_linked_rows(tile, similarity))]
+    return pa.record_batch({"node": roots[joined != roots], "root": joined[joined != roots]})
+
+
+def tile_link_counts(tile: pa.Table, similarity: Similarity) -> pa.RecordBatch:
+    """For each node of a tile, the summed ``weight`` of those that it links with there."""
+    ends, other_ends = _linked_rows(tile, similarity)
+    n_links = np.zeros(len(tile), np.int64)
+    np.add.at(n_links, np.append(ends, other_ends), tile["weight"].to_numpy()[np.append(other_ends, ends)])
+    return pa.record_batch({"node": tile["node"].to_numpy(), "n_links": n_links})
+
+
+def _linked_rows(tile: pa.Table, similarity: Similarity) -> tuple[np.ndarray, np.ndarray]:
+    """Both ends of each link between different roots: filter under every order, and verify what is left."""
     roots, sides, sizes = tile["root"].to_numpy(), tile["side"].to_numpy(), list_lengths(tile["shingles"]).astype(int)
     left, right = np.flatnonzero(sides == 0), np.flatnonzero(sides == sides.max())
     shingles, bounds = np.asarray(pc.list_flatten(tile["shingles"])).view(np.uint64), bounds_of(sizes)
     owners = owners_of(bounds)
 
     rare_first = np.asarray(pc.list_flatten(tile["prefix"])), owners_of(bounds_of(list_lengths(tile["prefix"])))
-    is_candidate = (roots[left, None] != roots[right]) & (_overlaps(*rare_first, left, right) > 0)
+    is_candidate = (np.not_equal if sides.any() else np.less).outer(roots[left], roots[right])
+    is_candidate &= _overlaps(*rare_first, left, right) > 0
     in_prefix = similarity.in_prefix(spans(0, sizes), sizes[owners])
     for order in range(1, similarity.n_orders):
         ranks = mix(shingles + np.uint64(order))
@@ -253,8 +289,7 @@ def tile_links(tile: pa.Table, similarity: Similarity) -> pa.RecordBatch:
     has_candidate[left[is_candidate.any(axis=1)]] = has_candidate[right[is_candidate.any(axis=0)]] = True
     overlaps = _overlaps(shingles[has_candidate[owners]], owners[has_candidate[owners]], left, right)
     ends, other_ends = np.nonzero(is_candidate & similarity.links(overlaps, sizes[left, None], sizes[right]))
-    joined = roots[join_roots(np.arange(len(tile)), left[ends], right[other_ends])]
-    return pa.record_batch({"node": roots[joined != roots], "root": joined[joined != roots]})
+    return left[ends], right[other_ends]
 
 
 def _overlaps(tokens: np.ndarray, owners: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -1,5 +1,6 @@
 import itertools
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +33,8 @@ def literal_groups(texts, similarity):
         for (one, ours), (other, theirs) in itertools.combinations(enumerate(sets), 2)
         if ours and 100 * len(ours & theirs) >= similarity.percent * len(ours | theirs)
     ]
-    smallest = brute_force.components(range(len(texts)), links)
-    return [(number, len(sets[number]), smallest[number]) for number in range(len(texts))]
+    smallest, n_links = brute_force.components(range(len(texts)), links), Counter(itertools.chain(*links))
+    return [(number, len(sets[number]), smallest[number], n_links[number]) for number in range(len(texts))]
 
 
 def edited(text, n_edits, draw):
@@ -53,15 +54,15 @@ def test_copies_chains_and_shared_passages_group_as_by_brute_force(spark, block_
     texts += [" ".join(long_text[first : first + 74]) for first in [*range(0, 200, 10), *range(201, 300, 11)]]
     texts += [prose(50, number) for number in range(20)] + ["a b", "A\tB", "b a", "a b c d", "a b c d e", "É", "é"]
     draw.shuffle(texts)
-    found = near_duplicate_groups(documents(spark, enumerate(texts)), block_volume=block_volume)
+    found = near_duplicate_groups(documents(spark, enumerate(texts)), block_volume=block_volume, count_links=True)
     assert rows_of(found) == literal_groups(texts, Similarity())
 
 
 def test_no_link_is_lost_where_every_token_is_frequent(spark):
     texts, similarity = [prose(4 + number % 9, number, vocabulary=30) for number in range(300)], Similarity(1, 55, 4)
     expected = literal_groups(texts, similarity)
-    assert rows_of(near_duplicate_groups(documents(spark, enumerate(texts)), similarity, 4000)) == expected
-    assert 100 < len({group for _, _, group in expected}) < 280
+    assert rows_of(near_duplicate_groups(documents(spark, enumerate(texts)), similarity, 4000, True)) == expected
+    assert 100 < len({group for _, _, group, _ in expected}) < 280
 
 
 def test_a_large_group_of_near_copies_needs_no_second_round(spark, monkeypatch):
