@@ -101,6 +101,8 @@ class TextNetwork:
             starts = run_bounds(owners[part])[:-1]
             strongest = np.maximum.reduceat(self._responses(_windows(vectors, places[part])), starts, axis=1)
             pooled[:, owners[part][starts]] = np.maximum(pooled[:, owners[part][starts]], strongest)
+        # A text without words responds like a single word that nothing is known about.
+        pooled[:, np.diff(bounds) == 0] = self.filter_biases.clip(0)[:, None]
         return self._probability(pooled.T)
 
     def _laid_out(self, slots: np.ndarray, evidence: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
