@@ -13,6 +13,8 @@ from demandcycles.queries.shared_sql import (
 
 _SHOP_SALES = f"{DEMAND}, sums AS (SELECT shop_id AS k, week, sum(sales) AS y FROM finished GROUP BY ALL), {GAP_FREE}"
 _CLUSTERED = "finished WHERE week >= DATE '2016-01-01' AND cluster_name IS NOT NULL"
+_LOG_RATE = """CASE WHEN sum(sales) = 0 THEN 0
+    WHEN sum(stock) <> 0 AND sum(sales) / sum(stock) > -1 THEN ln(1 + sum(sales) / sum(stock)) END"""
 
 TOTAL_CURVE_BY_TARGET = f"""
 WITH {DEMAND},
@@ -53,14 +55,28 @@ QUALIFY place <= 3 AND count(*) OVER (PARTITION BY category_level, kind) = 52"""
 
 CLUSTER_CURVES_GRID = f"""
 WITH RECURSIVE {DEMAND},
-sums AS (
-    SELECT cluster_name AS k, week, CASE WHEN sum(sales) = 0 THEN 0
-        WHEN sum(stock) <> 0 AND sum(sales) / sum(stock) > -1 THEN ln(1 + sum(sales) / sum(stock)) END AS y
-    FROM {_CLUSTERED} GROUP BY ALL),
+sums AS (SELECT cluster_name AS k, week, {_LOG_RATE} AS y FROM {_CLUSTERED} GROUP BY ALL),
 {GAP_FREE}, {GRID_WEIGHTS}, {HOLT_WINTERS}
 SELECT k AS cluster_name, week AS begin_of_week, exp(predicted) - 1 AS seasonality, false AS is_future FROM fitted
 UNION ALL SELECT k, week, exp(predicted) - 1, true FROM forecasts"""
 
+RECONCILED_SHOP_FORECASTS = f"""
+WITH RECURSIVE {DEMAND}, chain AS ({CLUSTER_CURVES_GRID}),
+sums AS (
+    SELECT struct_pack(shop_id, cluster_name) AS k, week, {_LOG_RATE} AS y, sum(stock)::BIGINT AS n_items
+    FROM {_CLUSTERED} GROUP BY ALL),
+{GAP_FREE}, {GRID_WEIGHTS}, {HOLT_WINTERS},
+bases AS (
+    SELECT sums.k.shop_id, cluster_name, begin_of_week, n_items AS stock, predicted IS NOT NULL AS has_own_curve,
+        greatest(coalesce(exp(predicted) - 1, seasonality), 0) AS base_forecast,
+        greatest(seasonality, 0) AS chain_forecast
+    FROM (SELECT *, min(begin_of_week) OVER (PARTITION BY cluster_name) - 7 AS last_week FROM chain WHERE is_future)
+    JOIN sums ON sums.k.cluster_name = cluster_name AND sums.week = last_week AND n_items > 0
+    LEFT JOIN forecasts ON forecasts.k = sums.k AND forecasts.week = begin_of_week)
+SELECT * EXCLUDE (mean), if(mean < 1e-6, chain_forecast, base_forecast * chain_forecast / mean) AS forecast
+FROM (SELECT *, sum(base_forecast * stock) OVER shops / sum(stock) OVER shops AS mean
+    FROM bases WINDOW shops AS (PARTITION BY cluster_name, begin_of_week))"""
+
 SHAPE_OUTPUT = f"""
 WITH RECURSIVE {DEMAND},
 sums AS (SELECT cluster_name AS k, week, if(sum(sales) > -1, ln(1 + sum(sales)), NULL) AS y

@@ -243,6 +243,33 @@ def test_the_demand_model_beats_both_naive_forecasts_without_seeing_the_future(s
     np.testing.assert_allclose(again.forecast, rows.forecast, rtol=1e-9, atol=1e-9)
 
 
+def test_the_best_method_is_the_one_whose_own_query_did_best(spark, larger, sku_sales):
+    def offers(cut_off, n_weeks):
+        weeks = pd.date_range(cut_off, periods=n_weeks, freq="W-MON").date
+        known = sku_sales.loc[:, sku_sales.columns < cut_off]
+        mean = known.fillna(0).where(known.ffill(axis=1).notna()).iloc[:, -13:].mean(axis=1)
+        found = {"mean": pd.DataFrame(dict.fromkeys(weeks, mean))}
+        for method, query in methods.items():
+            rows = query(spark, larger, run_date=cut_off).toArrow().to_pandas()
+            found[method] = rows.pivot(index="sku_id", columns=WEEK, values=rows.columns[-1])[weeks]
+        return {method: rows.dropna().clip(lower=0) for method, rows in found.items()}
+
+    methods = {
+        "naive": forecasts.seasonal_naive_forecast,
+        "cluster": forecasts.sku_forecast_from_cluster,
+        "holt_winters": forecasts.holt_winters_forecast,
+    }
+    trial, full = offers(date(2020, 12, 14), 13), offers(date(2021, 3, 15), 52)
+    errors = {name: (rows - sku_sales.fillna(0)).abs().mean(axis=1)[full[name].index] for name, rows in trial.items()}
+    errors = pd.DataFrame(errors)
+    winners = errors.round(6).fillna(np.inf).idxmin(axis=1)
+    rows = forecasts.sku_best_model_forecast(spark, larger).toPandas().sort_values(["sku_id", WEEK])
+    assert list(rows.method) == list(winners.repeat(52)) and set(winners) == set(trial)
+    np.testing.assert_allclose(rows.trial_mae, errors.min(axis=1).repeat(52), atol=1e-6)
+    expected = [full[method].loc[sku] for sku, method in winners.items()]
+    np.testing.assert_allclose(rows.forecast, np.ravel(expected), atol=1e-7)
+
+
 def test_neighbours_from_the_whole_range(spark, larger, sku_sales):
     recent = sku_sales.loc[:, date(2018, 1, 1) :]
     vectors = varying(np.log1p(recent.where(recent > -1, 0)))
