@@ -12,7 +12,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -22,6 +22,18 @@ CHUNK_BYTES = 1 << 20
 ROW_BYTES = 64
 VECTOR_PART = 1 << 14
 
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 8 << 20
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Limit the session's Arrow batches, unless it has a limit of its own. No result depends on this.
+
+    Spark's default suits narrow rows. Of texts, each task would hold several copies of up to 64 MB outside the heap.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     """The bounds of rows with these lengths."""
@@ -59,6 +71,12 @@ def spans(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - bounds[:-1], lengths) + np.arange(bounds[-1])
 
 
+def joined_rows(parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The values and bounds of several chunks of rows as those of one."""
+    values, bounds = zip(*parts)
+    return np.concatenate(values), bounds_of(np.concatenate([np.diff(part) for part in bounds]))
+
+
 def pack(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """Each row's values as one binary value, which Spark moves without looking inside."""
     offsets = pa.array(bounds * values.itemsize, pa.int32()).buffers()[1]

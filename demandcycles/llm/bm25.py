@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,7 @@ from demandcycles.llm.batches import (
     Batches,
     bounds_of,
     distinct,
+    joined_rows,
     owners_of,
     row_bytes,
     run_bounds,
@@ -37,8 +39,7 @@ DOCUMENT_BITS = 24
 DENSE_SHARE = 1 / 16
 
 
-@dataclass(frozen=True)
-class Terms:
+class Terms(NamedTuple):
     """The words of several texts, without ASCII punctuation and case, as hashes with bounds."""
 
     hashes: np.ndarray
@@ -115,8 +116,8 @@ class CorpusStatistics:
 class ShardIndex:
     """The inverted index over all terms of one shard's texts."""
 
-    def __init__(self, texts: pa.Array, statistics: CorpusStatistics) -> None:
-        self._queries = Terms.of(texts)
+    def __init__(self, texts: pa.ChunkedArray, statistics: CorpusStatistics) -> None:
+        self._queries = Terms(*joined_rows(map(Terms.of, texts.chunks)))
         terms, self._docs, counts = self._queries.postings()
         relative_lengths = np.diff(self._queries.bounds) / statistics.mean_length
         damping = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * relative_lengths)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from demandcycles.llm.batches import Batches, distinct, row_sums, text_chunks
+from demandcycles.llm.batches import Batches, distinct, row_sums, text_chunks, use_small_batches
 from demandcycles.llm.hashing import KeyTable, Words
 from demandcycles.runtime import Scratch, materialize
 
@@ -69,6 +69,7 @@ def score_documents(
     training). A null or empty text is scored by its end alone. Repeated rows each train and are each
     scored. Without any training document, the models fall back on their uniform base.
     """
+    use_small_batches(docs.sparkSession)
     with Scratch(docs.sparkSession, "language-models") as scratch:
         shared, rare, train_pieces = {}, {}, {}
         for name, model in models.items():

@@ -10,10 +10,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandcycles.llm.batches import Batches, bounds_of, pack, sorted_groups, spans, text_chunks
+from demandcycles.llm.batches import (
+    Batches,
+    bounds_of,
+    joined_rows,
+    pack,
+    sorted_groups,
+    text_chunks,
+    use_small_batches,
+)
 from demandcycles.llm.bm25 import CorpusStatistics, ShardIndex
 from demandcycles.llm.text import key_of
-from demandcycles.llm.tokens import Encoder, SharedTokenizer
+from demandcycles.llm.tokens import SharedTokenizer
 from demandcycles.runtime import task_count
 
 WINDOW = 4096
@@ -45,6 +53,7 @@ def pack_by_retrieval(
     a ``row_no`` of their own, and share a sequence only when their shard has nothing else left.
     """
     spark = docs.sparkSession
+    use_small_batches(spark)
     tokenizer, statistics = SharedTokenizer.load(spark, tokenizer_path), CorpusStatistics.of(docs)
 
     def pack_shards(batches: Batches) -> Batches:
@@ -53,10 +62,11 @@ def pack_by_retrieval(
         for shard in sorted_groups(text_chunks(batches), "shard", 3 * shard_bytes):
             lowest = shard["shard"][0].as_py() << 32
             first_row, first_sequence = max(first_row, lowest), max(first_sequence, lowest)
-            ids, bounds = _encode(shard, tokenizer.encoder(), end_id)
-            index, doc_tokens = ShardIndex(shard["text"].combine_chunks(), statistics), np.diff(bounds)
+            ids, bounds = joined_rows(tokenizer.encoder().encode(texts, end_id) for texts in shard["text"].chunks)
+            index, doc_tokens = ShardIndex(shard["text"], statistics), np.diff(bounds)
             pieces = fill_windows(doc_tokens.tolist(), shard["key"].to_pylist(), index.scores, window)
             row, start, length, sequence, offset = np.array(list(pieces)).T
+            ids = np.concatenate([ids[first : first + count] for first, count in zip(bounds[row] + start, length)])
             yield pa.record_batch(
                 {
                     "doc_id": shard["doc_id"].combine_chunks().take(row),
@@ -66,7 +76,7 @@ def pack_by_retrieval(
                     "doc_tokens": doc_tokens[row],
                     "sequence_id": first_sequence + sequence,
                     "offset": offset,
-                    "token_ids": pack(ids[spans(bounds[row] + start, length)], bounds_of(length)),
+                    "token_ids": pack(ids, bounds_of(length)),
                 }
             )
             first_row, first_sequence = first_row + len(shard), first_sequence + int(sequence[-1]) + 1
@@ -122,8 +132,3 @@ def _unused_neighbours(
             held.add(keys[doc])
             yield doc
     yield from repeats
-
-
-def _encode(shard: pa.Table, encoder: Encoder, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-    ids, bounds = zip(*(encoder.encode(chunk, end_id) for chunk in shard["text"].chunks))
-    return np.concatenate(ids), bounds_of(np.concatenate([np.diff(part) for part in bounds]))

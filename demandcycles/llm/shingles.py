@@ -20,6 +20,7 @@ from demandcycles.llm.batches import (
     spans,
     text_chunks,
     unpack,
+    use_small_batches,
 )
 from demandcycles.llm.hashing import GOLDEN, KeyTable, Words, mix
 from demandcycles.llm.text import key_of
@@ -63,6 +64,7 @@ def count_own_shingles(docs: DataFrame, n_words: int, bucket_bytes: int = BUCKET
     texts that a task holds is sent once, so a frequent passage makes no bucket large.
     """
     spark = docs.sparkSession
+    use_small_batches(spark)
     n_buckets = max(1, math.ceil((docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / bucket_bytes))
     n_tasks = min(n_buckets, max(task_count(spark), n_buckets // BUCKETS_PER_TASK))
 

@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from demandcycles.llm.batches import Batches, bounds_of, pack, text_chunks
+from demandcycles.llm.batches import Batches, bounds_of, pack, text_chunks, use_small_batches
 from demandcycles.llm.text import key_of
 from demandcycles.llm.tokens import Encoder, SharedTokenizer
 from demandcycles.runtime import task_count
@@ -55,6 +55,7 @@ def write_token_files(
     one file, a batch at a time.
     """
     spark = docs.sparkSession
+    use_small_batches(spark)
     tokenizer, address = SharedTokenizer.load(spark, tokenizer_path), Folder(spark, folder).address
 
     def write(batches: Batches) -> Batches:

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from demandcycles.llm.batches import bounds_of, text_chunks
+from demandcycles.llm.batches import bounds_of, text_chunks, use_small_batches
 from demandcycles.llm.shingles import shingle_sets
 from demandcycles.llm.text import key_of, or_empty
 from demandcycles.llm.text_network import N_SLOTS, TextNetwork, word_slots
@@ -92,6 +92,7 @@ def fit_network(sample: pa.Table, steps: int = TRAINING_STEPS) -> TextNetwork:
 
 def score_with(docs: DataFrame, network: TextNetwork) -> Column:
     """The network's score of the ``text`` column. Its weights have a fixed size and are broadcast."""
+    use_small_batches(docs.sparkSession)
     weights = docs.sparkSession.sparkContext.broadcast(vars(network))
 
     @F.arrow_udf("double")

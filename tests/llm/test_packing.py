@@ -35,7 +35,9 @@ def test_a_shard_scores_by_the_bm25_of_the_whole_corpus(spark):
         damping = 1.2 * (0.25 + 0.75 * words.total() / mean_length)
         return math.log(1 + (len(texts) - n_with + 0.5) / (n_with + 0.5)) * words[term] * 2.2 / (words[term] + damping)
 
-    index = ShardIndex(pa.array(texts[10:]), CorpusStatistics.of(documents(spark, enumerate(texts))))
+    index = ShardIndex(
+        pa.chunked_array([texts[10:30], texts[30:]]), CorpusStatistics.of(documents(spark, enumerate(texts)))
+    )
     for seed in (0, 31, 50):
         expected = [sum(weight(term, words) for term in counts[10 + seed]) for words in counts[10:]]
         np.testing.assert_allclose(index.scores(seed), expected, rtol=1e-5)
