@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -61,7 +62,8 @@ def count_own_shingles(docs: DataFrame, n_words: int, bucket_bytes: int = BUCKET
 
     A text with none has no row. Shingles travel as packed 32-bit marks in buckets of bounded size, so
     now and then one is taken for another's; the count is never too high. One that repeats within the
-    texts that a task holds is sent once, so a frequent passage makes no bucket large.
+    texts that a task holds is sent once, and a bucket is folded part by part, so a frequent passage
+    costs no memory.
     """
     spark = docs.sparkSession
     use_small_batches(spark)
@@ -87,13 +89,13 @@ def count_own_shingles(docs: DataFrame, n_words: int, bucket_bytes: int = BUCKET
             yield parcels(shingles, owners, shingles)
 
     def count_marks(batches: Batches) -> Batches:
-        for bucket in sorted_groups(batches, "bucket"):
-            marks = unpack(bucket["values"], np.uint32).astype(np.uint64)
-            entries = np.sort(marks << 32 | np.arange(len(marks), dtype=np.uint64))
-            owners = unpack(bucket["owners"], np.int64)[entries.astype(np.uint32)]
-            firsts = run_bounds(entries >> 32)[:-1]
-            lowest, highest = np.minimum.reduceat(owners, firsts), np.maximum.reduceat(owners, firsts)
-            owners, counts = np.unique(lowest[(lowest == highest) & (lowest != SEVERAL)], return_counts=True)
+        parts = sorted_groups(batches, "bucket", 2 * bucket_bytes)
+        for _, of_bucket in groupby(parts, lambda part: part["bucket"][0]):
+            marks, owners = np.zeros(0, np.uint32), np.zeros(0, np.int64)
+            for part in of_bucket:
+                marks = np.append(marks, unpack(part["values"], np.uint32))
+                marks, owners = _sole_owners(marks, np.append(owners, unpack(part["owners"], np.int64)))
+            owners, counts = np.unique(owners[owners != SEVERAL], return_counts=True)
             yield parcels(owners, owners, counts)
 
     def add_counts(batches: Batches) -> Batches:
@@ -107,3 +109,12 @@ def count_own_shingles(docs: DataFrame, n_words: int, bucket_bytes: int = BUCKET
         dealt = rows.mapInArrow(step, "bucket int, owners binary, values binary")
         rows = dealt.repartitionById(n_tasks, F.col("bucket") % n_tasks).sortWithinPartitions("bucket")
     return rows.mapInArrow(add_counts, "content long, n_own long")
+
+
+def _sole_owners(marks: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each distinct mark with its owner, or with ``SEVERAL``."""
+    entries = np.sort(marks.astype(np.uint64) << 32 | np.arange(len(marks), dtype=np.uint64))
+    marks, owners = (entries >> 32).astype(np.uint32), owners[entries.astype(np.uint32)]
+    firsts = run_bounds(marks)[:-1]
+    lowest, highest = np.minimum.reduceat(owners, firsts), np.maximum.reduceat(owners, firsts)
+    return marks[firsts], np.where(lowest == highest, lowest, SEVERAL)
