@@ -10,4 +10,5 @@ These rules hold for every operator unless its docstring says otherwise:
 - Other columns may have any name. Where they are carried along, a result column replaces its namesake.
 
 Words, lines and texts are told apart by 64-bit hashes, so "exact" means exact up to their collisions.
+Operators that hand texts to Python give the session a limit of 8 MB per Arrow batch, unless it has one.
 """

@@ -51,7 +51,8 @@ def embedding_duplicates(
     id that links lead to, and ``kept`` where that is its own. A cosine on the limit links. Rows link with
     nothing if their label is null, or their vector is null, empty, zero or has a null or non-finite
     component. Vectors of different lengths never link. Repeated rows link with each other. A row
-    without an id links as usual, but names no component.
+    without an id links as usual, but names no component. An empty table gives no rows, and other
+    columns are ignored.
 
     Equal vectors are joined once, with a weight. Tasks count links and return a spanning forest, so
     not even a large group of near copies is ever listed in pairs.

@@ -46,7 +46,9 @@ def drop_boilerplate(
     compared without their outer white space. Blank lines always stay. A line counts once per page,
     and pages of a site with the same text, as repeated rows are, count as one, so copies of a page do
     not erase each other. Pages with a null or empty text count, and are returned as they are. Those
-    without a site form one site. A page of nothing but boilerplate stays, with an empty text.
+    without a site form one site. A page of nothing but boilerplate stays, with an empty text. Ids may be
+    null or repeated, and pages of any length are read whole. An empty table gives no rows. Other columns
+    pass unchanged, unless they are named like the two that are added.
 
     Only hashes of lines are counted, in each task first, so neither a large site nor a frequent line
     is gathered anywhere. The texts meet only the positions of the lines that they lose.

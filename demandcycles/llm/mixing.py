@@ -37,7 +37,9 @@ def mix_sources(
 
     The random numbers are hashes of ``seed``, ``doc_id`` and size, so reruns agree. Rows of a source
     that share id and size, as repeated rows do, tie and are taken together, like one larger
-    document. A null size is 0, and a document of size 0 gets no copy. A null source is a source.
+    document. A null size is 0, and a document of size 0 gets no copy. A null source is a source,
+    and a null id an id. However long a document is, it is taken whole or not at all. An empty table
+    gives no rows. Other columns pass unchanged, unless they are named like those that are added.
 
     Only ids and sizes are shuffled, and the ranks of a large source are summed in sorted ranges.
     """

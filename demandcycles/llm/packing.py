@@ -50,7 +50,8 @@ def pack_by_retrieval(
 
     A null or empty text is its end id alone, and a long one spans sequences. Equal scores go by the
     order in the shard, which does not depend on the partitioning. Repeated rows are each packed, under
-    a ``row_no`` of their own, and share a sequence only when their shard has nothing else left.
+    a ``row_no`` of their own, and share a sequence only when their shard has nothing else left. A
+    null id is carried like any other. An empty table gives no pieces, and other columns are ignored.
     """
     spark = docs.sparkSession
     use_small_batches(spark)

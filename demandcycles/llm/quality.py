@@ -69,6 +69,9 @@ def quality_verdicts(
     set the limits, repeated rows counting each time, and ``outliers`` names their signals that lie
     beyond them; a signal on its limit passes. A language and source with fewer than
     ``min_group_documents`` takes the limits of its language, and such a language those of the corpus.
+
+    A null language or source is a group, and a null id is carried like any other. Long texts are counted
+    whole. An empty table gives no rows, and columns outside ``carry`` are ignored, whatever their names.
     """
     measured = materialize(measure(docs, carry))
     limits = adaptive_limits(signal_sketches(measured), fences, min_group_documents)
@@ -86,7 +89,7 @@ def quality_verdicts(
 def drop_low_quality(
     docs: DataFrame, fences: Mapping[str, Fence] = FENCES, min_group_documents: int = MIN_GROUP_DOCUMENTS
 ) -> DataFrame:
-    """The rows that :func:`quality_verdicts` keeps, with all their columns."""
+    """The rows that :func:`quality_verdicts` keeps, repeats included, with all their columns as they are."""
     key = key_of("doc_id", "lang", "source", "text")
     rejected = quality_verdicts(docs, [key.alias("key")], fences, min_group_documents).where(~F.col("kept"))
     return unwrapped(wrapped(docs, key=key).join(broadcast_if_small(rejected.select("key").distinct()), "key", "anti"))

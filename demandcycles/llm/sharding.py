@@ -54,7 +54,8 @@ def assign_shards(
     """All rows and columns, plus ``slot`` and ``shard``.
 
     The placement depends on ``keys`` alone. Rows with equal keys, such as repeated rows or those
-    whose keys are null, share a shard; other columns, and so the texts, play no part.
+    whose keys are null, share a shard; other columns, and so the texts, play no part. They pass
+    unchanged, unless they are named like the two that are added. An empty table gives no rows.
     """
     table = pa.table({"slot": range(table_size), "shard": pa.array(lookup_table(shards, table_size), pa.int32())})
     slotted = wrapped(rows, slot=F.pmod(key_of(*keys), F.lit(table_size)))

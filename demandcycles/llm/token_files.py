@@ -49,7 +49,8 @@ def write_token_files(
 
     A null or empty text is its end id alone, and a long one fills as many sequences as it needs. Null
     ids come first. Rows that share an id are all written, in the order of a hash of their texts. An
-    empty table gives an empty manifest. A folder that has a manifest is an error.
+    empty table gives an empty manifest, and other columns are ignored. A folder that has a manifest
+    is an error.
 
     Each of up to ``n_files`` tasks (by default, the shuffle partitions) streams one range of ids into
     one file, a batch at a time.
@@ -92,6 +93,7 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
                 yield from _documents_in(open_stream_file(address, entry["file_name"]), entry["start"])
 
     manifest = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{folder}/{MANIFEST}")
+    # The manifest has one row per file, so one task can add it up.
     start = F.sum("n_tokens").over(Window.orderBy("file_no")) - F.col("n_tokens")
     files = manifest.select("file_name", start.alias("start")).repartition(task_count(spark))
     return files.mapInArrow(read, "doc_id long, start long, token_ids binary")
