@@ -31,6 +31,7 @@ from demandcycles.llm.batches import (
     sorted_groups,
     spans,
     text_chunks,
+    use_small_batches,
 )
 from demandcycles.llm.components import LINKS, component_roots, with_component_ids
 from demandcycles.llm.hashing import mix
@@ -44,6 +45,8 @@ from demandcycles.runtime import Scratch, broadcast_if_small, materialize, task_
 # A block holds about this many shingles, each set counting for SET_VOLUME more than it has.
 BLOCK_VOLUME = 1 << 18
 SET_VOLUME = 256
+# The first round relies on the pivots, so its blocks are smaller, and cheaper to compare within.
+FIRST_ROUND_SHARE = 1 / 4
 # A component is large if it fills more than this share of a block.
 LARGE_SHARE = 1 / 8
 TOKENS_PER_PRODUCT = 2048
@@ -98,52 +101,56 @@ def drop_near_duplicates(
     first = F.min(F.struct(F.isnull("doc_id"), "doc_id", "key", "n_rows")).alias("first")
     keepers = materialize(rows.groupBy(F.coalesce("root", "key")).agg(first).select("first.key", "first.n_rows"))
 
-    def rows_of(chosen: Column) -> DataFrame:
-        keys = broadcast_if_small(keepers.where(chosen).select("key"))
-        return wrapped(docs, key=key_of("doc_id", "text")).join(keys, "key", "left_semi")
-
-    one_of_several = top_per_group(rows_of(F.col("n_rows") > 1), ["key"], [F.to_json(ROW)], 1).drop("place")
-    return unwrapped(rows_of(F.col("n_rows") == 1).unionByName(one_of_several))
+    # Most rows simply stay, so the texts meet only the keys of those that go or that have to be made single.
+    keyed = wrapped(docs, key=_row_key())
+    others = rows.select("key").join(keepers.where(F.col("n_rows") == 1), "key", "left_anti")
+    repeated = keyed.join(broadcast_if_small(keepers.where(F.col("n_rows") > 1)), "key", "left_semi")
+    made_single = top_per_group(repeated, ["key"], [F.to_json(ROW)], 1).drop("place")
+    return unwrapped(keyed.join(broadcast_if_small(others), "key", "left_anti").unionByName(made_single))
 
 
 def _grouped(docs: DataFrame, similarity: Similarity, block_volume: int, count_links: bool = False) -> DataFrame:
+    use_small_batches(docs.sparkSession)
+    keys = _row_key().alias("key"), key_of("text").alias("content")
+    texts = docs.select(F.col("doc_id").cast("long"), *keys, "text")
     with Scratch(docs.sparkSession, "jaccard-join") as scratch:
-        rows = scratch.keep(_with_sets(docs, similarity))
-        sets = rows.where(F.size("shingles") > 0).select("node", F.col("n_shingles").alias("size"), "shingles")
-        sets = scratch.keep(sets.dropDuplicates(["node"]))
+        rows = scratch.keep(_with_sets(texts, similarity, keep_shingles=False))
+        linkable = texts.join(broadcast_if_small(_linkable_keys(texts, rows, similarity)), "key", "left_semi")
+        sets = _with_sets(linkable, similarity, keep_shingles=True).withColumnRenamed("n_shingles", "size")
+        sets = scratch.keep(sets.select("node", "size", "shingles").dropDuplicates(["node"]))
+
         blocked = _BlockedJoin(sets, similarity, block_volume, scratch)
         counts = blocked.link_counts(rows.groupBy("node").agg(F.count("*").alias("weight"))) if count_links else None
-        return materialize(with_component_ids(rows.drop("shingles"), blocked.roots(), "doc_id", counts))
+        return materialize(with_component_ids(rows.drop("content"), blocked.roots(), "doc_id", counts))
 
 
-def _with_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each row with the size of its set and, as ``node``, a fingerprint that its copies share.
+def _row_key() -> Column:
+    return key_of("doc_id", "text")
 
-    ``shingles`` is empty if the set's own shingles fill its prefix, since it then links with no other.
-    """
+
+def _with_sets(texts: DataFrame, similarity: Similarity, keep_shingles: bool) -> DataFrame:
+    """Each row with the size of its set and, as ``node``, a fingerprint of it that its copies share."""
 
     def describe(batches: Batches) -> Batches:
         for chunk in text_chunks(batches):
             shingles, bounds = shingle_sets(chunk["text"], similarity.n_words)
             sizes, nodes = np.diff(bounds), row_sums(shingles, bounds, np.uint64).view(np.int64)
-            firsts = np.unique(nodes, return_index=True)[1]
-            n_sent = np.zeros_like(sizes)
-            n_sent[firsts] = (sizes * similarity.in_prefix(chunk["n_own"].to_numpy(), sizes))[firsts]
-            sent = shingles[spans(bounds[:-1], n_sent)].view(np.int64)
-            yield pa.record_batch(
-                {
-                    "doc_id": chunk["doc_id"],
-                    "key": chunk["key"],
-                    "n_shingles": sizes,
-                    "node": pa.array(nodes, mask=sizes == 0),
-                    "shingles": pa.ListArray.from_arrays(bounds_of(n_sent).astype(np.int32), sent),
-                }
-            )
-
-    own = broadcast_if_small(count_own_shingles(docs, similarity.n_words))
-    keys = key_of("doc_id", "text").alias("key"), key_of("text").alias("content")
-    rows = docs.select(F.col("doc_id").cast("long"), "text", *keys).join(own, "content", "left").fillna({"n_own": 0})
-    return rows.mapInArrow(describe, "doc_id long, key long, n_shingles long, node long, shingles array<long>")
+            columns = {name: chunk[name] for name in ("doc_id", "key", "content")}
+            columns |= {"n_shingles": sizes, "node": pa.array(nodes, mask=sizes == 0)}
+            if keep_shingles:
+                columns["shingles"] = pa.ListArray.from_arrays(bounds.astype(np.int32), shingles.view(np.int64))
+            yield pa.record_batch(columns)
+
+    schema = "doc_id long, key long, content long, n_shingles long, node long"
+    return texts.mapInArrow(describe, f"{schema}, shingles array<long>" if keep_shingles else schema)
+
+
+def _linkable_keys(texts: DataFrame, rows: DataFrame, similarity: Similarity) -> DataFrame:
+    """One ``key`` for each set that may link with another. Most cannot: shingles of their own fill their prefix."""
+    own = count_own_shingles(texts, similarity.n_words, rows.agg(F.sum("n_shingles")).first()[0] or 0)
+    firsts = rows.dropna(subset="node").groupBy("node", "n_shingles").agg(F.min(F.struct("key", "content")).alias(ROW))
+    sets = firsts.select("n_shingles", f"{ROW}.*").join(own, "content", "left")
+    return sets.where(similarity.in_prefix(F.zeroifnull("n_own"), F.col("n_shingles"))).select("key")
 
 
 def _prefix_index(sets: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
@@ -190,7 +197,8 @@ class _BlockedJoin:
     def roots(self) -> DataFrame:
         """The component roots of all sets that link, found in the two rounds."""
         with_pivot = F.explode(F.array("node", "pivot")).alias("node")
-        seats = self._in_blocks(self._members).select(F.col("block").alias("tile"), with_pivot).distinct()
+        blocks = _in_blocks(self._members, FIRST_ROUND_SHARE * self._block_volume)
+        seats = blocks.select(F.col("block").alias("tile"), with_pivot).distinct()
         seats = seats.withColumns({"side": F.lit(0), "root": F.col("node")})
         roots = component_roots(self._compare(seats, tile_links, LINKS))
 
@@ -210,15 +218,9 @@ class _BlockedJoin:
         counts = counts.union(weights.select("node", F.col("weight") - 1))
         return counts.groupBy("node").agg(F.sum("n_links").alias("n_links"))
 
-    def _in_blocks(self, members: DataFrame) -> DataFrame:
-        """Add ``block``: every ``family`` is hashed into as many blocks as its volume needs."""
-        counts = members.groupBy("family").agg(F.ceil(F.sum("volume") / self._block_volume).alias("n_blocks"))
-        split = members.join(broadcast_if_small(counts.where(F.col("n_blocks") > 1)), "family", "left")
-        return split.withColumn("block", F.xxhash64("family", F.pmod(F.xxhash64("node"), "n_blocks")))
-
     def _open_seats(self, members: DataFrame) -> DataFrame:
         """The nodes on either ``side`` of every tile in which sets with different roots can link."""
-        blocks = materialize(self._in_blocks(members).select("node", "root", "family", "block"))
+        blocks = materialize(_in_blocks(members, self._block_volume).select("node", "root", "family", "block"))
         tiles = materialize(_open_tiles(self._index.select("token", "node").join(blocks, "node")))
         sides = F.posexplode(F.array_distinct(F.array("left_block", "right_block"))).alias("side", "block")
         seats = tiles.select(F.xxhash64("left_block", "right_block").alias("tile"), sides).join(blocks, "block")
@@ -235,6 +237,13 @@ class _BlockedJoin:
         return self._scratch.keep(tiles.mapInArrow(compare_all, schema))
 
 
+def _in_blocks(members: DataFrame, block_volume: float) -> DataFrame:
+    """Add ``block``: every ``family`` is hashed into as many blocks as its volume needs."""
+    counts = members.groupBy("family").agg(F.ceil(F.sum("volume") / block_volume).alias("n_blocks"))
+    split = members.join(broadcast_if_small(counts.where(F.col("n_blocks") > 1)), "family", "left")
+    return split.withColumn("block", F.xxhash64("family", F.pmod(F.xxhash64("node"), "n_blocks")))
+
+
 def _open_tiles(entries: DataFrame) -> DataFrame:
     """The pairs of blocks that share a token whose sets there are not all in one component yet."""
     in_blocks = entries.groupBy("token", "family", "block").agg(F.min("root").alias("low"), F.max("root").alias("high"))

@@ -21,16 +21,15 @@ from demandcycles.llm.batches import (
     spans,
     text_chunks,
     unpack,
-    use_small_batches,
 )
 from demandcycles.llm.hashing import GOLDEN, KeyTable, Words, mix
-from demandcycles.llm.text import key_of
 from demandcycles.runtime import task_count
 
-# The text whose shingles a task deals out at a time, and that whose worth of shingles makes one bucket.
+# The text whose shingles a task deals out at a time, and the shingles in one bucket.
 DEALT_BYTES = 4 << 20
-BUCKET_BYTES = 8 << 20
+BUCKET_SHINGLES = 1 << 20
 BUCKETS_PER_TASK = 16
+MAX_HELD_BYTES = 16 << 20
 
 # The owner of a shingle that is already known to stand in several texts.
 SEVERAL = 0
@@ -57,18 +56,18 @@ def shingle_sets(texts: pa.Array, n_words: int) -> tuple[np.ndarray, np.ndarray]
     return shingles[kept], np.searchsorted(kept, bounds)
 
 
-def count_own_shingles(docs: DataFrame, n_words: int, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
-    """For each text, keyed as ``content``, the number ``n_own`` of its shingles that no different text has.
+def count_own_shingles(
+    texts: DataFrame, n_words: int, n_shingles: int, bucket_shingles: int = BUCKET_SHINGLES
+) -> DataFrame:
+    """For each ``content``, a hash of ``text``, the number ``n_own`` of its shingles that no different text has.
 
-    A text with none has no row. Shingles travel as packed 32-bit marks in buckets of bounded size, so
-    now and then one is taken for another's; the count is never too high. One that repeats within the
-    texts that a task holds is sent once, and a bucket is folded part by part, so a frequent passage
-    costs no memory.
+    A text with none has no row. The ``n_shingles`` of all texts travel as packed 32-bit marks in buckets
+    of bounded size. Now and then one is taken for another, so the count may be too low, but never too
+    high. A shingle that repeats within the texts that a task holds is sent once, and a bucket is folded
+    part by part, so a frequent passage costs no memory.
     """
-    spark = docs.sparkSession
-    use_small_batches(spark)
-    n_buckets = max(1, math.ceil((docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / bucket_bytes))
-    n_tasks = min(n_buckets, max(task_count(spark), n_buckets // BUCKETS_PER_TASK))
+    n_buckets = max(1, math.ceil(n_shingles / bucket_shingles))
+    n_tasks = min(n_buckets, max(task_count(texts.sparkSession), n_buckets // BUCKETS_PER_TASK))
 
     def parcels(hashes: np.ndarray, owners: np.ndarray, values: np.ndarray) -> pa.RecordBatch:
         buckets = ((hashes.view(np.uint64) >> 32) * n_buckets >> 32).astype(np.min_scalar_type(n_buckets))
@@ -89,7 +88,7 @@ def count_own_shingles(docs: DataFrame, n_words: int, bucket_bytes: int = BUCKET
             yield parcels(shingles, owners, shingles)
 
     def count_marks(batches: Batches) -> Batches:
-        parts = sorted_groups(batches, "bucket", 2 * bucket_bytes)
+        parts = sorted_groups(batches, "bucket", MAX_HELD_BYTES)
         for _, of_bucket in groupby(parts, lambda part: part["bucket"][0]):
             marks, owners = np.zeros(0, np.uint32), np.zeros(0, np.int64)
             for part in of_bucket:
@@ -104,7 +103,7 @@ def count_own_shingles(docs: DataFrame, n_words: int, bucket_bytes: int = BUCKET
             counts = np.bincount(positions, unpack(bucket["values"], np.uint32))
             yield pa.record_batch({"content": owners, "n_own": counts.astype(np.int64)})
 
-    rows = docs.select(key_of("text").alias("content"), "text")
+    rows = texts.select("content", "text")
     for step in (deal_marks, count_marks):
         dealt = rows.mapInArrow(step, "bucket int, owners binary, values binary")
         rows = dealt.repartitionById(n_tasks, F.col("bucket") % n_tasks).sortWithinPartitions("bucket")

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from demandcycles.llm import jaccard_join, queries, queries_sql
+from demandcycles.llm import jaccard_join, queries, queries_sql, shingles
 from demandcycles.llm.components import component_roots
 from demandcycles.llm.jaccard_join import (
     BLOCK_VOLUME,
@@ -15,7 +15,6 @@ from demandcycles.llm.jaccard_join import (
     near_duplicate_groups,
     tile_links,
 )
-from demandcycles.llm.shingles import count_own_shingles
 from tests import brute_force
 from tests.llm.corpus import assert_carries_columns, documents, in_order, lowered, odd_documents, prose, words_of
 from tests.support import assert_matches_sql, data_folder, rows_of
@@ -106,11 +105,15 @@ def test_odd_rows_are_grouped_and_one_row_of_each_group_stays(spark):
     assert rows_of(kept, "doc_id", "text") == in_order({row[:2] for row in rows + copies} - set(groups))
 
 
-def test_own_shingles_are_counted_across_tasks_and_buckets(spark):
+def test_own_shingles_are_counted_across_tasks_buckets_and_parts(spark, monkeypatch):
     texts = [f"{prose(30, number % 4)} {prose(number, number + 9)}" for number in range(12)]
     sets = list(map(literal_set, texts))
     expected = [len(ours.difference(*(theirs for theirs in sets if theirs is not ours))) for ours in sets]
-    counts = count_own_shingles(documents(spark, enumerate(texts + texts[-3:]), partitions=4), 5, bucket_bytes=500)
+    monkeypatch.setattr(shingles, "MAX_HELD_BYTES", 0)
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
+    docs = documents(session, enumerate(texts + texts[-3:]), 4).selectExpr("xxhash64(text) AS content", "text")
+    counts = shingles.count_own_shingles(docs, 5, n_shingles=500, bucket_shingles=80)
     assert rows_of(counts, "n_own") == sorted((count,) for count in expected if count)
 
 
