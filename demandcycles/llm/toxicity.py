@@ -11,11 +11,11 @@ from demandcycles.llm.batches import bounds_of, text_chunks, use_small_batches
 from demandcycles.llm.shingles import shingle_sets
 from demandcycles.llm.text import key_of, or_empty
 from demandcycles.llm.text_network import N_SLOTS, TextNetwork, word_slots
-from demandcycles.operators.ranking import top_per_group
+from demandcycles.operators.ranking import running_total
 from demandcycles.runtime import broadcast_if_small, materialize
 
 # The classifier is fitted on at most this many labelled texts and bytes of each class.
-MAX_CLASS_EXAMPLES = 6_000
+MAX_CLASS_EXAMPLES = 16_384
 MAX_CLASS_BYTES = 16 << 20
 TRAINING_STEPS = 400
 
@@ -63,9 +63,10 @@ def training_sample(docs: DataFrame, labels: DataFrame, max_class_examples: int,
     rows = docs.select("doc_id", or_empty("text").alias("text")).withColumn("content", F.xxhash64("text"))
     sizes = rows.select("doc_id", "content", F.octet_length("text").alias("n_bytes")).join(labels, "doc_id")
     texts = sizes.groupBy("content", "n_bytes").agg(F.max("toxic").alias("toxic"))
-    first = top_per_group(texts.where(F.col("n_bytes") <= max_class_bytes), ["toxic"], ["content"], max_class_examples)
-    so_far = F.sum("n_bytes").over(Window.partitionBy("toxic").orderBy("content"))
-    chosen = first.withColumn("so_far", so_far).where(F.col("so_far") <= max_class_bytes).select("content", "toxic")
+    # Charging every text at least its even share of the bytes lets one running total keep both bounds.
+    charge = F.greatest("n_bytes", F.lit(max_class_bytes / max_class_examples))
+    ranked = running_total(texts.where(charge <= max_class_bytes), ["toxic"], ["content"], "so_far", charge)
+    chosen = ranked.where(F.col("so_far") <= max_class_bytes).select("content", "toxic")
     sample = rows.join(F.broadcast(materialize(chosen)), "content").select("content", "text", "toxic").distinct()
     return sample.toArrow().sort_by("content")
 
