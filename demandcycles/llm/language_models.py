@@ -149,7 +149,8 @@ def _score_shared(rows: DataFrame, splitters: Mapping[str, Callable], shared: Ma
 
         def sums(texts: pa.Array) -> pa.Array:
             pieces, bounds = splitters[name](texts)
-            numbers = table.find(pieces)
+            steps = np.array_split(pieces, 1 + len(pieces) // PIECES_PER_STEP)
+            numbers = np.concatenate([table.find(step) for step in steps])
             rare = np.flatnonzero(numbers < 0)
             rare_bounds = np.searchsorted(rare, bounds).astype(np.int32)
             fields = {

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from demandcycles.llm.hashing import LOW_BYTES, byte_windows, joined_bytes
 from demandcycles.llm.language_models import Model
 
-ORDER = 4
+ORDER = 5
 MAX_ORDER = 6
 # UTF-8 never uses this byte. It fills the context before a text, and is the symbol that ends one.
 BOUNDARY = b"\xff"

@@ -91,7 +91,7 @@ def test_unseen_documents_compress_far_better_than_their_shuffled_bytes(spark):
     docs = {row["doc_id"]: row["text"] for row in sample_rows("documents")}
     held_out = {doc_id for doc_id in docs if zlib.crc32(str(doc_id).encode()) % 7 == 2}
     training = [text for doc_id, text in docs.items() if doc_id not in held_out]
-    counts, ppm = Counter(token for text in training for token in tokens_of(text)), LiteralPPM(training, 4, "D")
+    counts, ppm = Counter(token for text in training for token in tokens_of(text)), LiteralPPM(training, 5, "D")
     scores = queries.document_likelihoods(spark, data_folder("sf0.001"))
     assert rows_of(scores, "doc_id", "held_out", "base_score", "n_tokens", "n_known", "train_tokens") == [
         (doc_id, doc_id in held_out, *literal_unigram(counts, text)) for doc_id, text in sorted(docs.items())
