@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandcycles.operators.arrays import Columns, declared, map_groups
-from demandcycles.runtime import materialize
+from demandcycles.runtime import Scratch, materialize
 
 # Up to this many links per group are resolved by one task.
 MAX_TASK_LINKS = 1_000_000
@@ -30,26 +30,24 @@ def connected_components(
     if (links.groupBy(*groups).count().agg(F.max("count")).first()[0] or 0) <= max_task_links:
         return map_groups(links, groups, _components_of, declared(links, "node", component="node"))
 
-    ends = F.explode(F.array("node", "other"))
-    neighbours = links.select(*groups, "node", "other", ends.alias("end")).select(*groups, "end", ends.alias("near"))
-    leaders = materialize(
-        neighbours.groupBy(*groups, F.col("end").alias("member")).agg(
-            F.min_by("near", F.xxhash64(F.lit(seed), "near")).alias("leader")
-        )
-    )
-    contracted = links
-    for end in ("node", "other"):
-        relabelled = contracted.withColumnRenamed(end, "member").join(leaders, [*groups, "member"])
-        contracted = relabelled.drop("member").withColumnRenamed("leader", end)
-    merged = connected_components(contracted.where(F.col("node") != F.col("other")), groups, max_task_links, seed + 1)
+    with Scratch(links.sparkSession, "components") as scratch:
+        ends = F.explode(F.array("node", "other"))
+        around = links.select(*groups, "node", "other", ends.alias("end")).select(*groups, "end", ends.alias("near"))
+        leader = F.min_by("near", F.xxhash64(F.lit(seed), "near")).alias("leader")
+        leaders = scratch.keep(around.groupBy(*groups, F.col("end").alias("member")).agg(leader))
+        contracted = links
+        for end in ("node", "other"):
+            relabelled = contracted.withColumnRenamed(end, "member").join(leaders, [*groups, "member"])
+            contracted = relabelled.drop("member").withColumnRenamed("leader", end)
+        merged = connected_components(contracted.where("node != other"), groups, max_task_links, seed + 1)
 
-    labelled = materialize(
-        leaders.join(merged.withColumnRenamed("node", "leader"), [*groups, "leader"], "left").select(
-            *groups, F.col("member").alias("node"), F.coalesce("component", "leader").alias("label")
+        labelled = scratch.keep(
+            leaders.join(merged.withColumnRenamed("node", "leader"), [*groups, "leader"], "left").select(
+                *groups, F.col("member").alias("node"), F.coalesce("component", "leader").alias("label")
+            )
         )
-    )
-    smallest = labelled.groupBy(*groups, "label").agg(F.min("node").alias("component"))
-    return labelled.join(materialize(smallest), [*groups, "label"]).drop("label")
+        smallest = scratch.keep(labelled.groupBy(*groups, "label").agg(F.min("node").alias("component")))
+        return materialize(labelled.join(smallest, [*groups, "label"]).drop("label"))
 
 
 def join_roots(roots: np.ndarray, ends: np.ndarray, other_ends: np.ndarray) -> np.ndarray:

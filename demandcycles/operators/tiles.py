@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import lru_cache, partial
 
 import pyarrow as pa
@@ -55,9 +55,12 @@ class Vectors:
     @classmethod
     def of(cls, rows: DataFrame, key: str, groups: Sequence[str] = (), block_size: int = BLOCK_SIZE) -> Vectors:
         """Materialise ``rows`` and measure their groups."""
-        rows = materialize(rows)
-        largest = rows.groupBy(*groups).count().agg(F.max("count")).first()[0] or 0
-        return cls(rows, key, tuple(groups), largest, block_size)
+        return cls(rows, key, tuple(groups), 0, block_size).holding(materialize(rows))
+
+    def holding(self, rows: DataFrame) -> Vectors:
+        """Vectors of the same kind in other ``rows``, which are already stored."""
+        largest = rows.groupBy(*self.groups).count().agg(F.max("count")).first()[0] or 0
+        return replace(self, rows=rows, largest_group=largest)
 
 
 def split_copies(vectors: Vectors, keep: int = 1, compared: Column | str = "values") -> tuple[Vectors, DataFrame]:

@@ -10,7 +10,7 @@ A cluster is named by its smallest member. Equally cheap merges go in the order
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
@@ -26,7 +26,7 @@ from demandcycles.operators.components import connected_components, join_roots
 from demandcycles.operators.ranking import running_total
 from demandcycles.operators.similarity import distance_rows, unit_distances, unit_rows
 from demandcycles.operators.tiles import Vectors, map_tiles, split_copies, stripes
-from demandcycles.runtime import broadcast_if_small, materialize
+from demandcycles.runtime import Scratch, broadcast_if_small, materialize
 
 # One task merges up to this many clusters; their matrix of costs takes 128 MB.
 MAX_TASK_POINTS = 4096
@@ -100,23 +100,12 @@ def ward_tree(points: Vectors, max_task_points: int = MAX_TASK_POINTS) -> WardTr
     if points.largest_group <= max_task_points:
         return WardTree(_merge_in_task(_singletons(points), key, groups, to_matrix), key, groups, fits_one_task=True)
 
-    active, copies = _merge_copies(points)
-    ended = [copies]
-    active, has_stalled = _with_partners(active, F.lit(None)), False
-    while active.largest_group > max_task_points:
-        shrunk = Vectors.of(_merge_mutual_neighbors(active), key, groups, points.block_size)
-        had_stalled, has_stalled = has_stalled, shrunk.largest_group == active.largest_group
-        if had_stalled and has_stalled:
-            raise ArithmeticError("no two clusters are each other's nearest; are all coordinates finite?")
-        absorbed = shrunk.rows.where(F.col("absorbed").isNotNull())
-        ended.append(absorbed.select(*groups, "absorbed", key, "height", "size").toDF(*groups, key, *_MERGE_COLUMNS))
-        # Costs that tie only after rounding can leave a circle of kept partners; a full search breaks it.
-        active = _with_partners(shrunk, F.lit(None)) if has_stalled else _without_merged_partners(shrunk)
-    ended.append(_merge_in_task(active.rows, key, groups, to_matrix).select(*groups, key, *_MERGE_COLUMNS))
+    with Scratch(points.rows.sparkSession, "ward") as scratch:
+        ended = materialize(reduce(DataFrame.unionByName, _merges_by_passes(points, max_task_points, scratch)))
 
     # Passes do not finish in the order of height, so the steps are numbered afterwards.
     order = [F.round(F.col("height") ** 2, _DECIMALS).asc_nulls_last(), F.col("merged_into"), F.col(key)]
-    stepped = running_total(materialize(reduce(DataFrame.unionByName, ended)), groups, order, "step")
+    stepped = running_total(ended, groups, order, "step")
     step = F.col("step").cast("int")
     members = stepped.withColumns({"step": step, "clusters_left": F.col("group_total").cast("int") - step})
     return WardTree(members.drop("group_total"), key, groups, fits_one_task=False).stored()
@@ -222,6 +211,24 @@ def _merge_all(group: pa.Table, key: str, as_points: _AsPoints) -> Columns:
     }
 
 
+def _merges_by_passes(points: Vectors, max_task_points: int, scratch: Scratch) -> Iterator[DataFrame]:
+    """The merges of the copies, of every pass, and of the task that finishes the tree."""
+    key, groups = points.key, points.groups
+    active, copies = _merge_copies(points)
+    yield copies
+    active, has_stalled = _with_partners(active, F.lit(None)), False
+    while active.largest_group > max_task_points:
+        shrunk = active.holding(scratch.keep(_merge_mutual_neighbors(active)))
+        had_stalled, has_stalled = has_stalled, shrunk.largest_group == active.largest_group
+        if had_stalled and has_stalled:
+            raise ArithmeticError("no two clusters are each other's nearest; are all coordinates finite?")
+        absorbed = shrunk.rows.where(F.col("absorbed").isNotNull())
+        yield absorbed.select(*groups, "absorbed", key, "height", "size").toDF(*groups, key, *_MERGE_COLUMNS)
+        # Costs that tie only after rounding can leave a circle of kept partners; a full search breaks it.
+        active = _with_partners(shrunk, F.lit(None)) if has_stalled else _without_merged_partners(shrunk)
+    yield _merge_in_task(active.rows, key, groups, to_matrix).select(*groups, key, *_MERGE_COLUMNS)
+
+
 def _merge_copies(points: Vectors) -> tuple[Vectors, DataFrame]:
     """Merge points that are equal but for rounding at height 0, which would otherwise take one pass per copy.
 

@@ -70,6 +70,8 @@ class Scratch:
     """A new folder inside the shared one for the large intermediate tables of a job.
 
     It is removed when the ``with`` block ends, so whatever leaves the block has to be materialized.
+    Loops that join their own results keep them here too. A checkpoint inherits the estimated size of its
+    plan, which every join multiplies, until Spark spends minutes on the arithmetic of that estimate.
     """
 
     def __init__(self, spark: SparkSession, purpose: str) -> None:

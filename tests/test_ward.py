@@ -72,6 +72,12 @@ def test_series_are_clustered_by_their_rows_of_distances_and_scored(spark, max_t
     assert rows_of(scores) == [(n, pytest.approx(brute_force.silhouette(distances, labels[n]))) for n in (4, 15)]
 
 
+def test_a_chain_that_allows_one_merge_per_pass_does_not_slow_down_planning(spark):
+    points = 3.0 ** np.arange(17)[:, None] / 1000
+    tree = ward_tree(vectors_of(spark, points), max_task_points=1)
+    assert rows_of(tree.merges(), "step", "left_name", "right_name") == [(n, 0, n) for n in range(1, 17)]
+
+
 def test_only_clusters_that_lost_their_partner_search_again():
     clusters = pa.table({"id": [1, 2, 3], "values": [[0.0], [4.0], [5.0]], "size": [1, 1, 1], "partner": [2, None, 2]})
     assert pa.table(cheapest_partners(clusters, clusters, "id")).to_pylist() == [{"id": 2, "found": 3, "cost": 1.0}]
