@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from demandcycles.llm.batches import Batches
 from demandcycles.operators.components import join_roots
-from demandcycles.runtime import materialize
+from demandcycles.runtime import Scratch, materialize
 
 LINKS = "node long, root long"
 LINKS_PER_STEP = 500_000
@@ -33,15 +33,16 @@ def component_roots(links: DataFrame, links_per_step: int = LINKS_PER_STEP) -> D
         if held:
             yield stars(*map(np.asarray, pa.Table.from_batches(held).columns))
 
-    while True:
-        by_node = links.select("node", "root").distinct().repartition("node").sortWithinPartitions("node")
-        links = materialize(by_node.mapInArrow(to_stars, LINKS))
-        if _are_stars(links):
-            return links
-        above = links.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("above"))
-        # The sums are stored first, since Spark splits a hot key only where both sides are shuffled for the join.
-        jumped = links.join(materialize(above), "root", "left")
-        links = jumped.select("node", F.coalesce("above", "root").alias("root"))
+    with Scratch(links.sparkSession, "components") as scratch:
+        while True:
+            by_node = links.select("node", "root").distinct().repartition("node").sortWithinPartitions("node")
+            links = scratch.keep(by_node.mapInArrow(to_stars, LINKS))
+            if _are_stars(links):
+                return materialize(links)
+            above = links.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("above"))
+            # This side is stored first, since Spark splits a hot key only if both are shuffled for the join.
+            jumped = links.join(materialize(above), "root", "left")
+            links = jumped.select("node", F.coalesce("above", "root").alias("root"))
 
 
 def stars(ends: np.ndarray, other_ends: np.ndarray) -> pa.RecordBatch:
