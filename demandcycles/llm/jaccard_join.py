@@ -35,7 +35,7 @@ from demandcycles.llm.batches import (
 )
 from demandcycles.llm.components import LINKS, component_roots, with_component_ids
 from demandcycles.llm.hashing import mix
-from demandcycles.llm.shingles import count_own_shingles, shingle_sets
+from demandcycles.llm.shingles import count_shared_shingles, shingle_sets
 from demandcycles.llm.text import ROW, key_of, unwrapped, wrapped
 from demandcycles.operators.arrays import list_lengths
 from demandcycles.operators.components import join_roots
@@ -147,10 +147,10 @@ def _with_sets(texts: DataFrame, similarity: Similarity, keep_shingles: bool) ->
 
 def _linkable_keys(texts: DataFrame, rows: DataFrame, similarity: Similarity) -> DataFrame:
     """One ``key`` for each set that may link with another. Most cannot: shingles of their own fill their prefix."""
-    own = count_own_shingles(texts, similarity.n_words, rows.agg(F.sum("n_shingles")).first()[0] or 0)
+    shared = count_shared_shingles(texts, similarity.n_words, rows.agg(F.sum("n_shingles")).first()[0] or 0)
     firsts = rows.dropna(subset="node").groupBy("node", "n_shingles").agg(F.min(F.struct("key", "content")).alias(ROW))
-    sets = firsts.select("n_shingles", f"{ROW}.*").join(own, "content", "left")
-    return sets.where(similarity.in_prefix(F.zeroifnull("n_own"), F.col("n_shingles"))).select("key")
+    sets = firsts.select("n_shingles", f"{ROW}.*").join(shared, "content")
+    return sets.where(similarity.in_prefix(F.col("n_shingles") - F.col("n_shared"), F.col("n_shingles"))).select("key")
 
 
 def _prefix_index(sets: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:

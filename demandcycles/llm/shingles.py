@@ -1,4 +1,4 @@
-"""Sets of word shingles, and how many of a text's shingles no other text has."""
+"""Sets of word shingles, and how many of a text's shingles other texts have too."""
 
 from __future__ import annotations
 
@@ -31,8 +31,9 @@ BUCKET_SHINGLES = 1 << 20
 BUCKETS_PER_TASK = 16
 MAX_HELD_BYTES = 16 << 20
 
-# The owner of a shingle that is already known to stand in several texts.
+# The owner of a mark that is known to stand in several texts, and the mark that those texts then send for it.
 SEVERAL = 0
+KNOWN_SHARED = 0
 
 
 def shingle_sets(texts: pa.Array, n_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -56,15 +57,15 @@ def shingle_sets(texts: pa.Array, n_words: int) -> tuple[np.ndarray, np.ndarray]
     return shingles[kept], np.searchsorted(kept, bounds)
 
 
-def count_own_shingles(
+def count_shared_shingles(
     texts: DataFrame, n_words: int, n_shingles: int, bucket_shingles: int = BUCKET_SHINGLES
 ) -> DataFrame:
-    """For each ``content``, a hash of ``text``, the number ``n_own`` of its shingles that no different text has.
+    """For each ``content``, a hash of ``text``, the number ``n_shared`` of its shingles in different texts.
 
     A text with none has no row. The ``n_shingles`` of all texts travel as packed 32-bit marks in buckets
-    of bounded size. Now and then one is taken for another, so the count may be too low, but never too
-    high. A shingle that repeats within the texts that a task holds is sent once, and a bucket is folded
-    part by part, so a frequent passage costs no memory.
+    of bounded size. One may be taken for another, and copies of a text add up, so the count may be too
+    high, but never too low. A shingle that repeats within the texts that a task holds is sent once, and
+    a bucket is folded part by part, so a frequent passage neither fills a bucket nor costs memory.
     """
     n_buckets = max(1, math.ceil(n_shingles / bucket_shingles))
     n_tasks = min(n_buckets, max(task_count(texts.sparkSession), n_buckets // BUCKETS_PER_TASK))
@@ -83,37 +84,39 @@ def count_own_shingles(
             ordered = np.sort(shingles)
             repeated = distinct(ordered[1:][ordered[1:] == ordered[:-1]])
             is_single = KeyTable.of(repeated).find(shingles) < 0
-            owners = np.append(np.repeat(contents, np.diff(bounds))[is_single], np.full(len(repeated), SEVERAL))
-            shingles = np.append(shingles[is_single], repeated)
-            yield parcels(shingles, owners, shingles)
+            owners = np.repeat(contents, np.diff(bounds))
+            stand_ins = owners.view(np.uint64) >> 32 << 32 | KNOWN_SHARED
+            shingles = np.append(np.where(is_single, shingles, stand_ins), repeated)
+            yield parcels(shingles, np.append(owners, np.full(len(repeated), SEVERAL)), shingles)
 
     def count_marks(batches: Batches) -> Batches:
         parts = sorted_groups(batches, "bucket", MAX_HELD_BYTES)
         for _, of_bucket in groupby(parts, lambda part: part["bucket"][0]):
-            marks, owners = np.zeros(0, np.uint32), np.zeros(0, np.int64)
+            marks, owners = np.uint32([KNOWN_SHARED]), np.int64([SEVERAL])
             for part in of_bucket:
                 marks = np.append(marks, unpack(part["values"], np.uint32))
-                marks, owners = _sole_owners(marks, np.append(owners, unpack(part["owners"], np.int64)))
-            owners, counts = np.unique(owners[owners != SEVERAL], return_counts=True)
-            yield parcels(owners, owners, counts)
+                marks, owners, sharers = _settle(marks, np.append(owners, unpack(part["owners"], np.int64)))
+                sharers, counts = np.unique(sharers[sharers != SEVERAL], return_counts=True)
+                yield parcels(sharers, sharers, counts)
 
     def add_counts(batches: Batches) -> Batches:
         for bucket in sorted_groups(batches, "bucket"):
             owners, positions = np.unique(unpack(bucket["owners"], np.int64), return_inverse=True)
             counts = np.bincount(positions, unpack(bucket["values"], np.uint32))
-            yield pa.record_batch({"content": owners, "n_own": counts.astype(np.int64)})
+            yield pa.record_batch({"content": owners, "n_shared": counts.astype(np.int64)})
 
     rows = texts.select("content", "text")
     for step in (deal_marks, count_marks):
         dealt = rows.mapInArrow(step, "bucket int, owners binary, values binary")
         rows = dealt.repartitionById(n_tasks, F.col("bucket") % n_tasks).sortWithinPartitions("bucket")
-    return rows.mapInArrow(add_counts, "content long, n_own long")
+    return rows.mapInArrow(add_counts, "content long, n_shared long")
 
 
-def _sole_owners(marks: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each distinct mark with its owner, or with ``SEVERAL``."""
+def _settle(marks: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct marks, the one owner of each or ``SEVERAL``, and all owners of those that have several."""
     entries = np.sort(marks.astype(np.uint64) << 32 | np.arange(len(marks), dtype=np.uint64))
     marks, owners = (entries >> 32).astype(np.uint32), owners[entries.astype(np.uint32)]
-    firsts = run_bounds(marks)[:-1]
-    lowest, highest = np.minimum.reduceat(owners, firsts), np.maximum.reduceat(owners, firsts)
-    return marks[firsts], np.where(lowest == highest, lowest, SEVERAL)
+    runs = run_bounds(marks)
+    lowest, highest = np.minimum.reduceat(owners, runs[:-1]), np.maximum.reduceat(owners, runs[:-1])
+    is_shared = lowest != highest
+    return marks[runs[:-1]], np.where(is_shared, SEVERAL, lowest), owners[np.repeat(is_shared, np.diff(runs))]

@@ -105,16 +105,17 @@ def test_odd_rows_are_grouped_and_one_row_of_each_group_stays(spark):
     assert rows_of(kept, "doc_id", "text") == in_order({row[:2] for row in rows + copies} - set(groups))
 
 
-def test_own_shingles_are_counted_across_tasks_buckets_and_parts(spark, monkeypatch):
-    texts = [f"{prose(30, number % 4)} {prose(number, number + 9)}" for number in range(12)]
+def test_shared_shingles_are_counted_within_and_across_tasks(spark, monkeypatch):
+    texts = [f"{prose(30, number % 8)} {prose(number, number + 9)}" for number in range(14)]
     sets = list(map(literal_set, texts))
-    expected = [len(ours.difference(*(theirs for theirs in sets if theirs is not ours))) for ours in sets]
+    expected = [len(ours & set().union(*(theirs for theirs in sets if theirs is not ours))) for ours in sets]
     monkeypatch.setattr(shingles, "MAX_HELD_BYTES", 0)
     session = spark.newSession()
-    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
-    docs = documents(session, enumerate(texts + texts[-3:]), 4).selectExpr("xxhash64(text) AS content", "text")
-    counts = shingles.count_own_shingles(docs, 5, n_shingles=500, bucket_shingles=80)
-    assert rows_of(counts, "n_own") == sorted((count,) for count in expected if count)
+    for n_rows in (2, 100):
+        session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", n_rows)
+        docs = documents(session, enumerate(texts + texts[6:8] * 3)).selectExpr("xxhash64(text) AS content", "text")
+        counts = shingles.count_shared_shingles(docs, 5, n_shingles=500, bucket_shingles=80)
+        assert rows_of(counts, "n_shared") == sorted((count,) for count in expected if count)
 
 
 def test_no_documents_give_no_groups(spark):
