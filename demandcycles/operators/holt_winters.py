@@ -78,11 +78,12 @@ def fit_least_squares(
     """Estimate weights and starting states together, with 0 <= beta <= alpha <= 1 - gamma <= 1.
 
     No model is worse than the best one with weights in multiples of 0.1, and every refinement
-    halves that step. Series of equal length share most of the arithmetic, so tasks get ranges of
-    lengths; the hash in the range key splits a length that most series have.
+    halves that step. Series of equal length share most of the arithmetic, so they are dealt by
+    length, with a salt that splits a length which most series have.
     """
     spread = [F.size("values"), F.xxhash64(*[name for name in packed.columns if name != "values"])]
-    usable = _long_enough(packed, period).repartitionByRange(task_count(packed.sparkSession), *spread)
+    n_tasks = task_count(packed.sparkSession)
+    usable = _long_enough(packed, period).repartition(n_tasks, spread[0], F.pmod(spread[1], F.lit((n_tasks + 1) // 2)))
     return _fit(
         usable.sortWithinPartitions(*spread),
         lambda y, lengths: math.least_squares(y, lengths, period, refinements),
