@@ -10,9 +10,10 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from demandcycles.columns import CATEGORY, CLUSTER, LEVELS, SALES_AND_STOCK, WEEK
@@ -23,7 +24,7 @@ from demandcycles.operators.smooth import CurveShape
 from demandcycles.plans.clusters import N_CLUSTERS, learn_clusters
 from demandcycles.plans.curves import Curves, demand_curves, total_curves
 from demandcycles.plans.demand import CLUSTERING_SINCE, CURVES_SINCE
-from demandcycles.runtime import materialize
+from demandcycles.runtime import Scratch, materialize, side_by_side
 from demandcycles.sources.catalog_table import CatalogTable
 from demandcycles.sources.schemas import CURVE_INPUT, DEMAND_FIGURES, in_declared_types
 from demandcycles.sources.storage_types import FRACTION_LIMIT, to_storage_types
@@ -113,53 +114,82 @@ def refresh(
     if CLUSTERS in settings.curves and (rules is None or (cluster_map is None and not settings.recluster)):
         raise ValueError("cluster curves need recode rules, and a cluster map unless clusters are learned")
 
-    sums, quarantined = _scan(reduce(lambda one, other: one.unionByName(other, True), typed), settings.run_date)
-    targets.quarantine.replace(quarantined)
-
-    # From here on there is one row per week and category, whatever the size of the source. In one
-    # partition, these need no further shuffle.
-    sums = sums.coalesce(1)
-    sums = materialize(_with_clusters(sums, rules, cluster_map, settings) if CLUSTERS in settings.curves else sums)
-    sums, results = sums.coalesce(1), {}
-    if TOTAL in settings.curves:
-        results[TOTAL] = total_curves(weekly_sums(sums, [], SALES_AND_STOCK), [], settings.total_target, settings.shape)
-    if CLUSTERS in settings.curves:
-        results[CLUSTERS] = _cluster_curves(sums.dropna(subset=CLUSTER), settings)
-
-    rejections = reduce(DataFrame.unionByName, [_labelled(curve, result.rejected) for curve, result in results.items()])
-    targets.rejections.replace(rejections.withColumn("run_date", F.lit(settings.run_date)))
-    for curve, result in results.items():
-        stored = to_storage_types(result.rows.drop("is_future"))
-        if curve == TOTAL:
-            publish_total(stored, targets.total)
-        else:
-            targets.clusters.replace(stored.withColumnRenamed(CLUSTER, targets.cluster_column))
-            _store_mapping(sums.dropna(subset=CLUSTER), result.rows, settings, targets.mappings)
-        logger.info("the %s table is settled for %s", curve, settings.run_date)
-        if after_write:
-            after_write(curve)
+    rows = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), typed)
+    spark = rows.sparkSession
+    with Scratch(spark, "refresh") as scratch:
+        sums, quarantined = _scan(rows, settings.run_date, scratch)
+        steps = {
+            TOTAL: partial(_prepare_total, sums, targets, settings),
+            CLUSTERS: partial(_prepare_clusters, sums, targets, settings, rules, cluster_map),
+        }
+        chosen = [step for curve, step in steps.items() if curve in settings.curves]
+        _, *prepared = side_by_side(spark, partial(targets.quarantine.replace, quarantined), *chosen)
+
+        rejections = reduce(DataFrame.unionByName, [_labelled(result.curve, result.rejected) for result in prepared])
+        targets.rejections.replace(rejections.withColumn("run_date", F.lit(settings.run_date)))
+        for result in prepared:
+            result.publish()
+            logger.info("the %s table is settled for %s", result.curve, settings.run_date)
+            if after_write:
+                after_write(result.curve)
 
 
 def publish_total(curve: DataFrame, table: Table) -> None:
     """Create ``table`` if absent and replace its content, unless the series was rejected and has no curve."""
+    _total_publisher(curve, table)()
+
+
+class _Prepared(NamedTuple):
+    """One kind of curve, computed: the series that have none, and the step that stores the others."""
+
+    curve: str
+    rejected: DataFrame
+    publish: Callable[[], object]
+
+
+def _prepare_total(sums: DataFrame, targets: RefreshTargets, settings: RefreshSettings) -> _Prepared:
+    curves = total_curves(weekly_sums(sums, [], SALES_AND_STOCK), [], settings.total_target, settings.shape)
+    stored = to_storage_types(curves.rows.drop("is_future"))
+    return _Prepared(TOTAL, curves.rejected, _total_publisher(stored, targets.total))
+
+
+def _total_publisher(curve: DataFrame, table: Table) -> Callable[[], None]:
     curve = materialize(curve)
     if curve.isEmpty():
         logger.warning("the total series is not usable, so %s keeps its content", table)
-        table.create_if_absent(curve.schema)
-    else:
-        table.replace(curve)
+        return partial(table.create_if_absent, curve.schema)
+    return partial(table.replace, curve)
+
+
+def _prepare_clusters(
+    sums: DataFrame, targets: RefreshTargets, settings: RefreshSettings, rules: DataFrame, mapping: DataFrame | None
+) -> _Prepared:
+    members = materialize(_cluster_members(sums, rules, mapping, settings)).coalesce(1)
+    curves = _cluster_curves(members, settings)
+    stored = to_storage_types(curves.rows.drop("is_future")).withColumnRenamed(CLUSTER, targets.cluster_column)
+    used = _used_mapping(members, curves.rows, settings)
+
+    def publish() -> None:
+        targets.clusters.replace(stored)
+        targets.mappings.create_if_absent(used.schema)
+        of_other_runs = targets.mappings.read().where(F.col("run_date") != settings.run_date)
+        targets.mappings.replace(used.unionByName(of_other_runs))
+
+    return _Prepared(CLUSTERS, curves.rejected, publish)
 
 
-def _scan(demand: DataFrame, run_date: date) -> tuple[DataFrame, DataFrame]:
+def _scan(demand: DataFrame, run_date: date, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
     """Sums per week and category levels, and the rows to quarantine, from a single pass over the source.
 
     Both come out of one aggregation: usable rows group by week and levels alone, while a row with
-    a bad week also groups by all its other columns and so survives, with its number of copies.
+    a bad week also groups by all its other columns and so survives, with its number of copies. The two
+    are stored apart, so no use of the sums reads a quarantined row. There is one sum per week and
+    category, whatever the size of the source; in one partition, these need no further shuffle.
     """
     grain = [WEEK, *LEVELS]
     others = [name for name in demand.columns if name.lower() not in grain]
     is_faulty = F.col("reason").isNotNull()
-    scanned = materialize(
+    grouped = (
         demand.where(F.col(WEEK).isNull() | (F.col(WEEK) < monday_of(run_date)))
         .withColumn("reason", week_fault(WEEK))
         .groupBy("reason", *grain, *[F.when(is_faulty, F.col(name)).alias(name) for name in others])
@@ -168,19 +198,20 @@ def _scan(demand: DataFrame, run_date: date) -> tuple[DataFrame, DataFrame]:
             F.count("*").alias("n_copies"),
         )
     )
+    scanned = scratch.keep(grouped, partition_by="reason")
     sums = scanned.where(~is_faulty).select(*grain, *[F.col(f"sum_of_{name}").alias(name) for name in SALES_AND_STOCK])
-    return sums, scanned.where(is_faulty).select("reason", *demand.columns, "n_copies")
+    return sums.coalesce(1), scanned.where(is_faulty).select("reason", *demand.columns, "n_copies")
 
 
-def _with_clusters(
+def _cluster_members(
     sums: DataFrame, rules: DataFrame, mapping: DataFrame | None, settings: RefreshSettings
 ) -> DataFrame:
-    """The sums with their category and its cluster, which is null if it has none."""
+    """The sums of the categories that have a cluster, with both."""
     categorized = normalize_categories(sums, rules).drop(*LEVELS)
     if settings.recluster:
         recent = weekly_sums(history_from(categorized, settings.clustering_since), [CATEGORY], SALES_AND_STOCK)
         mapping = learn_clusters(recent, settings.n_clusters)
-    return attach_clusters(categorized, mapping, keep_unmapped=True)
+    return attach_clusters(categorized, mapping).dropna(subset=CLUSTER)
 
 
 def _cluster_curves(members: DataFrame, settings: RefreshSettings) -> Curves:
@@ -193,18 +224,18 @@ def _cluster_curves(members: DataFrame, settings: RefreshSettings) -> Curves:
     return Curves(storable, curves.rejected.unionByName(too_large.drop(WEEK)))
 
 
-def _store_mapping(members: DataFrame, curves: DataFrame, settings: RefreshSettings, table: Table) -> None:
-    """Record which categories lie behind this run's cluster curves. The rows of other run dates stay."""
-    mapped = members.select(CATEGORY, CLUSTER).distinct().join(curves.groupBy(CLUSTER).count(), CLUSTER, "left")
-    of_this_run = mapped.select(
+def _used_mapping(members: DataFrame, curves: DataFrame, settings: RefreshSettings) -> DataFrame:
+    """The categories behind this run's cluster curves, each with the length of its cluster's curve."""
+    categories, weeks = members.select(CLUSTER, CATEGORY).distinct(), curves.select(CLUSTER, WEEK)
+    both = categories.unionByName(weeks, allowMissingColumns=True).coalesce(1)
+    counted = both.withColumn("n_curve_weeks", F.count(WEEK).over(Window.partitionBy(CLUSTER)))
+    return counted.where(F.col(WEEK).isNull()).select(
         F.lit(settings.run_date).alias("run_date"),
         CATEGORY,
         CLUSTER,
         F.lit("learned" if settings.recluster else "static").alias("mapping_source"),
-        F.zeroifnull("count").alias("n_curve_weeks"),
+        "n_curve_weeks",
     )
-    table.create_if_absent(of_this_run.schema)
-    table.replace(of_this_run.unionByName(table.read().where(F.col("run_date") != settings.run_date)))
 
 
 def _labelled(curve: str, rows: DataFrame) -> DataFrame:

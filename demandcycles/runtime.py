@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from urllib.parse import urlparse
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -77,10 +79,10 @@ class Scratch:
     def __init__(self, spark: SparkSession, purpose: str) -> None:
         self.spark, self.folder = spark, new_folder(spark, purpose)
 
-    def keep(self, rows: DataFrame) -> DataFrame:
-        """Compute ``rows`` once into Parquet, from which every later use reads only its own columns."""
+    def keep(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+        """Compute ``rows`` once into Parquet, from which every later use reads only its own columns and partitions."""
         path = f"{self.folder}/{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(path)
+        rows.write.parquet(path, partitionBy=partition_by)
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def __enter__(self) -> Scratch:
@@ -111,6 +113,13 @@ def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) ->
     return F.broadcast(rows) if size <= max_bytes else rows
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """The results of independent steps, whose jobs Spark runs at the same time. All end before an error is raised."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks to give a stage whose cost is arithmetic rather than bytes."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))

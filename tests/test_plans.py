@@ -2,12 +2,13 @@
 
 import re
 from pathlib import Path
+from threading import Barrier
 from types import SimpleNamespace
 
 import pytest
 
 from demandcycles.queries import categories, curves, forecasts, sku_series, sums
-from demandcycles.runtime import Scratch, broadcast_if_small, materialize, shared_folder
+from demandcycles.runtime import Scratch, broadcast_if_small, materialize, shared_folder, side_by_side
 
 
 @pytest.fixture
@@ -77,6 +78,24 @@ def test_scratch_tables_go_when_their_job_ends_and_nothing_else_does(spark):
     assert not Path(scratch.folder).exists() and result.count() == 3
 
 
+def test_steps_side_by_side_overlap_and_keep_their_order_and_job_properties(spark):
+    context, both_running = spark.sparkContext, Barrier(2, timeout=30)
+
+    def step(number):
+        both_running.wait()
+        return number, context.getLocalProperty("team")
+
+    context.setLocalProperty("team", "planning")
+    assert side_by_side(spark, lambda: step(1), lambda: step(2)) == [(1, "planning"), (2, "planning")]
+
+
+def test_a_failed_step_is_raised_once_the_others_have_ended(spark):
+    counts = []
+    with pytest.raises(ZeroDivisionError):
+        side_by_side(spark, lambda: 1 / 0, lambda: counts.append(spark.range(3).count()))
+    assert counts == [3]
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[3,2,1024]"])
 def test_a_cluster_without_a_shared_folder_is_refused(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
