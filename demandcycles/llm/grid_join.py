@@ -7,12 +7,15 @@ than epsilon apart. A projection never lengthens a distance, so no link is lost.
 
 The upper levels of that recursion are joins of small tables of boxes. The lower ones run in tasks,
 which read their two blocks of vectors from the shared folder, so no vector is copied per partner.
+Intervals that remain are screened by their distances on a few dozen axes, and only the vectors that are
+close there are compared in full.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +33,9 @@ from demandcycles.sources.files import Folder
 from demandcycles.sources.task_files import read_block, write_block
 
 MIN_COSINE = 0.93
+# The axes of the grid, and those of the screen, which begin with them.
 N_AXES = 8
+N_SCREEN_AXES = 30
 # The axes are sought among this many leading components. Any axes give the same links.
 MAX_AXIS_WIDTH = 1024
 
@@ -38,8 +43,8 @@ BLOCK_SIZE = 2048
 LEAF_SIZE = 256
 FAN_OUT = 16
 MAX_HELD_BYTES = 32 << 20
-# Boxes must lie this much further apart than epsilon, so that rounding never skips a link.
-SLACK = 1e-6
+# Added to epsilon's square. It is ten times what single precision can cost, so rounding never skips a link.
+SLACK = 1e-4
 
 
 def embedding_duplicates(
@@ -66,13 +71,14 @@ def embedding_duplicates(
         F.xxhash64("label", F.size(values)).alias("group"),
         values.alias("values"),
     )
-    epsilon = math.sqrt(2 - 2 * min_cosine) + SLACK
+    epsilon = math.sqrt(2 - 2 * min_cosine + SLACK)
 
     with Scratch(vectors.sparkSession, "grid-join") as scratch:
         folder = Folder(vectors.sparkSession, f"{scratch.folder}/blocks").address
         points = rows.dropna(subset="node").groupBy("group", "node", "values").agg(F.count("*").alias("weight"))
         points = scratch.keep(points)
-        blocks = materialize(_store_in_grid_order(points, principal_axes(points), epsilon, block_size, folder))
+        axes = principal_axes(points, N_SCREEN_AXES)
+        blocks = materialize(_store_in_grid_order(points, axes, epsilon, block_size, folder))
         pairs = close_blocks(blocks, epsilon).repartition(task_count(vectors.sparkSession))
         found = scratch.keep(_join_blocks(pairs, folder, min_cosine, epsilon, leaf_size))
 
@@ -85,9 +91,9 @@ def embedding_duplicates(
         )
 
 
-def principal_axes(points: DataFrame) -> np.ndarray:
-    """The directions in which all unit ``values`` vary most, as ``N_AXES`` orthonormal columns."""
-    width = int(np.clip(points.agg(F.max(F.size("values"))).first()[0] or 0, N_AXES, MAX_AXIS_WIDTH))
+def principal_axes(points: DataFrame, n_axes: int = N_AXES) -> np.ndarray:
+    """The directions in which all unit ``values`` vary most, as ``n_axes`` orthonormal columns."""
+    width = int(np.clip(points.agg(F.max(F.size("values"))).first()[0] or 0, n_axes, MAX_AXIS_WIDTH))
 
     def moments_of(batches: Batches) -> np.ndarray:
         moments = np.zeros((width + 1, width + 1))
@@ -98,7 +104,7 @@ def principal_axes(points: DataFrame) -> np.ndarray:
 
     moments = summed_vector(points.select("values"), moments_of, (width + 1) ** 2).reshape(width + 1, -1)
     sums, count = moments[-1, :-1], max(moments[-1, -1], 1)
-    return np.linalg.eigh(moments[:-1, :-1] - np.outer(sums, sums) / count)[1][:, ::-1][:, :N_AXES].copy()
+    return np.linalg.eigh(moments[:-1, :-1] - np.outer(sums, sums) / count)[1][:, ::-1][:, :n_axes].copy()
 
 
 def close_blocks(blocks: DataFrame, epsilon: float) -> DataFrame:
@@ -137,17 +143,43 @@ def close_intervals(
     places: np.ndarray, left: range, right: range, epsilon: float, leaf_size: int
 ) -> Iterator[tuple[slice, slice]]:
     """The pairs of short intervals that remain of two intervals of ``places``, which are equal or disjoint."""
-    ours, theirs = places[left.start : left.stop], places[right.start : right.stop]
-    gaps = np.maximum(ours.min(axis=0) - theirs.max(axis=0), theirs.min(axis=0) - ours.max(axis=0)).clip(0)
-    if gaps @ gaps > epsilon**2:
-        return
-    left, right = sorted((left, right), key=len)
-    if len(right) <= leaf_size:
-        yield slice(left.start, left.stop), slice(right.start, right.stop)
-        return
-    front, back = right[: len(right) // 2], right[len(right) // 2 :]
-    for halves in [(front, front), (front, back), (back, back)] if left == right else [(left, front), (left, back)]:
-        yield from close_intervals(places, *halves, epsilon, leaf_size)
+
+    @cache
+    def box(interval: range) -> tuple[np.ndarray, np.ndarray]:
+        inside = places[interval.start : interval.stop]
+        return inside.min(axis=0), inside.max(axis=0)
+
+    def split(left: range, right: range) -> Iterator[tuple[slice, slice]]:
+        (our_low, our_high), (their_low, their_high) = box(left), box(right)
+        gaps = np.maximum(our_low - their_high, their_low - our_high).clip(0)
+        if gaps @ gaps > epsilon**2:
+            return
+        left, right = sorted((left, right), key=len)
+        if len(right) <= leaf_size:
+            yield slice(left.start, left.stop), slice(right.start, right.stop)
+            return
+        front, back = right[: len(right) // 2], right[len(right) // 2 :]
+        within, across = [(front, front), (front, back), (back, back)], [(left, front), (left, back)]
+        for halves in within if left == right else across:
+            yield from split(*halves)
+
+    return split(left, right)
+
+
+def close_points(
+    places: np.ndarray, left: range, right: range, epsilon: float, leaf_size: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each pair of :func:`close_intervals`, the points on either side with another one within ``epsilon``."""
+    squares, ones = np.square(places).sum(axis=1, keepdims=True), np.ones_like(places[:, :1])
+    # With these two further columns, one matrix product gives the squared distances.
+    as_row, as_column = np.hstack([-2 * places, squares, ones]), np.hstack([places, ones, squares])
+    for ours, theirs in close_intervals(np.asfortranarray(places[:, :N_AXES]), left, right, epsilon, leaf_size):
+        distances = as_row[ours] @ as_column[theirs].T
+        if ours == theirs:
+            np.fill_diagonal(distances, np.inf)
+        if distances.min() <= epsilon**2:
+            rows, columns = (np.flatnonzero(distances.min(axis) <= epsilon**2) for axis in (1, 0))
+            yield ours.start + rows, theirs.start + columns
 
 
 def _store_in_grid_order(
@@ -157,18 +189,16 @@ def _store_in_grid_order(
 
     @F.arrow_udf("array<int>")
     def cell_of(values: pa.Array) -> pa.Array:
-        return to_lists(np.floor(_leading(_unit(values), len(axes)) @ axes / epsilon).astype(np.int32))
+        return to_lists(np.floor(_leading(_unit(values), len(axes)) @ axes[:, :N_AXES] / epsilon).astype(np.int32))
 
     def store(batches: Batches) -> Batches:
         for run in sorted_groups(batches, "group", MAX_HELD_BYTES):
             for block in run.combine_chunks().to_batches(block_size):
-                unit = _unit(block["values"])
-                places = _leading(unit, len(axes)) @ axes
-                content = {"node": block["node"], "weight": block["weight"], "unit": unit, "place": to_lists(places)}
-                box = {"low": [places.min(axis=0)], "high": [places.max(axis=0)]}
-                yield pa.record_batch(
-                    {"group": block["group"][:1], "file": [write_block(folder, pa.table(content))], **box}
-                )
+                places = _leading(_unit(block["values"]), len(axes)) @ axes
+                content = pa.table(block.select(["node", "weight", "values"]))
+                name = write_block(folder, content.append_column("place", to_lists(places.astype(np.float32))))
+                box = {"low": [places.min(axis=0)[:N_AXES]], "high": [places.max(axis=0)[:N_AXES]]}
+                yield pa.record_batch({"group": block["group"][:1], "file": [name], **box})
 
     order = ["group", "cell", "node"]
     ordered = points.withColumn("cell", cell_of("values")).repartitionByRange(*order).sortWithinPartitions(*order)
@@ -182,13 +212,15 @@ def _join_blocks(pairs: DataFrame, folder: str, min_cosine: float, epsilon: floa
     def join(left_file: str, right_file: str) -> pa.RecordBatch:
         blocks = [read_block(folder, name) for name in dict.fromkeys([left_file, right_file])]
         both = pa.concat_tables(blocks)
-        unit, nodes, weights = to_matrix(both["unit"]), both["node"].to_numpy(), both["weight"].to_numpy()
+        unit, nodes, weights = _UnitRows(both["values"]), both["node"].to_numpy(), both["weight"].to_numpy()
         left, right = range(len(blocks[0])), range(len(both) - len(blocks[-1]), len(both))
         n_links, roots = np.zeros(len(both), np.int64), np.arange(len(both))
-        for ours, theirs in close_intervals(to_matrix(both["place"]), left, right, epsilon, leaf_size):
+        for ours, theirs in close_points(to_matrix(both["place"]), left, right, epsilon, leaf_size):
             is_linked = unit[ours] @ unit[theirs].T >= min_cosine
-            ends, other_ends = np.nonzero(np.triu(is_linked, 1) if ours == theirs else is_linked)
-            ends, other_ends = ends + ours.start, other_ends + theirs.start
+            # An interval that meets itself has every link from both ends.
+            is_linked &= (ours[:, None] < theirs) | (ours[0] > theirs[-1])
+            rows, columns = np.nonzero(is_linked)
+            ends, other_ends = ours[rows], theirs[columns]
             np.add.at(n_links, ends, weights[other_ends])
             np.add.at(n_links, other_ends, weights[ends])
             roots = join_roots(roots, ends, other_ends)
@@ -201,6 +233,19 @@ def _join_blocks(pairs: DataFrame, folder: str, min_cosine: float, epsilon: floa
     return found.groupBy("node", "root").agg(F.sum("n_links").alias("n_links"))
 
 
+class _UnitRows:
+    """Equally long vectors as a matrix of unit rows, each of which is computed when it is first asked for."""
+
+    def __init__(self, vectors: pa.ChunkedArray) -> None:
+        self._vectors = vectors.combine_chunks()
+        self._matrix, self._is_known = np.empty((len(vectors), len(vectors[0]))), np.zeros(len(vectors), bool)
+
+    def __getitem__(self, rows: np.ndarray) -> np.ndarray:
+        if len(new := rows[~self._is_known[rows]]):
+            self._matrix[new], self._is_known[new] = to_matrix(_unit(self._vectors.take(new))), True
+        return self._matrix[rows]
+
+
 def _unit(vectors: pa.ListArray) -> pa.ListArray:
     """The vectors at length 1, in double precision. Dividing by the largest component first avoids overflow."""
     bounds = vectors.offsets.to_numpy() - vectors.offsets[0].as_py()

@@ -5,7 +5,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from demandcycles.llm import queries, queries_sql
-from demandcycles.llm.grid_join import N_AXES, close_blocks, close_intervals, embedding_duplicates, principal_axes
+from demandcycles.llm.grid_join import (
+    N_AXES,
+    N_SCREEN_AXES,
+    close_blocks,
+    close_intervals,
+    close_points,
+    embedding_duplicates,
+    principal_axes,
+)
 from tests import brute_force
 from tests.llm.corpus import CLASHING
 from tests.support import assert_matches_sql, data_folder, rows_of
@@ -60,6 +68,25 @@ def test_distant_blocks_and_intervals_are_skipped(spark):
     assert len(list(close_intervals(np.arange(64.0)[:, None], range(64), range(64), 1.5, leaf_size=4))) == 16 + 15
 
 
+def test_only_points_with_a_close_partner_pass_the_screen():
+    places = np.random.default_rng(1).normal(0, 0.125, (400, N_SCREEN_AXES)).astype(np.float32)
+    places[333] = places[7] + 0.01
+    passed = close_points(places, range(400), range(400), epsilon=0.3, leaf_size=64)
+    assert [sorted([*ours, *theirs]) for ours, theirs in passed] == [[7, 333]]
+
+
+@pytest.mark.parametrize("width", [N_SCREEN_AXES, 200])
+def test_cosines_a_hair_from_the_limit_are_decided_in_double_precision(spark, width):
+    rng, rows = np.random.default_rng(2), []
+    for pair in range(200):
+        one, across = np.linalg.qr(rng.normal(size=(width, 2)))[0].T
+        cosine = 0.93 + (1e-12 if pair % 2 else -1e-12)
+        other = cosine * one + np.sqrt(1 - cosine**2) * across
+        rows += [(2 * pair, one.tolist(), 1), (2 * pair + 1, other.tolist(), 1)]
+    found = embedding_duplicates(embeddings(spark, rows), block_size=90, leaf_size=16)
+    assert rows_of(found, "vec_id", "n_links") == [(row, row // 2 % 2) for row in range(400)]
+
+
 def test_the_first_axis_is_the_one_of_most_variance(spark):
     points = spark.createDataFrame([([1.0, 0.01 * (n % 2), 0.1 * n],) for n in range(-5, 6)], "values array<double>")
     axes = principal_axes(points)
