@@ -14,24 +14,25 @@ from demandcycles.operators.series import finished_mondays, weekly_sums
 from demandcycles.operators.smooth import CurveShape
 from demandcycles.plans.curves import total_curves
 from demandcycles.runtime import materialize
-from demandcycles.sources.folder_table import FolderTable, Split
+from demandcycles.sources.catalog_table import CatalogTable
 
-BY_RUN_DATE = Split("run_date", "run_date")
+BY_RUN_DATE = "run_date"
 
 
 def backfill(
     demand: DataFrame,
-    table: FolderTable,
+    table: CatalogTable,
     run_dates: Iterable[date],
     shape: CurveShape = CurveShape(),
     redo: bool = False,
     runs_per_load: int = 13,
 ) -> None:
-    """Store the total curve of each run date in ``table``, which is split by :data:`BY_RUN_DATE`.
+    """Store the total curve of each run date in ``table``, which is partitioned by :data:`BY_RUN_DATE`.
 
     A run sees the rows loaded before its day began. Dates that are already stored are skipped, so
     a stopped backfill goes on where it was; with ``redo`` they are replaced, and no other date is
-    touched. The source is scanned once, however many dates there are.
+    touched. A date whose series is rejected has no rows. The source is scanned once, however many
+    dates there are.
     """
     stored = set() if redo else table.partitions()
     pending = sorted(day for day in set(run_dates) if str(day) not in stored)
@@ -46,7 +47,8 @@ def backfill(
         offered = arrivals.withColumn("run_date", F.explode(F.lit(days)))
         seen = offered.where((F.col("loaded_on") < F.col("run_date")) & (F.col(WEEK) < week_start("run_date")))
         curves = total_curves(weekly_sums(seen, ["run_date"], SALES_AND_STOCK), ["run_date"], shape=shape)
-        table.replace(curves.rows.drop("is_future"), partitions={str(day) for day in days})
+        # One file for each date, so that a stop leaves all of its curve or none.
+        table.replace_partitions(curves.rows.drop("is_future").coalesce(1), days)
 
 
 def with_revisions(curves: DataFrame) -> DataFrame:

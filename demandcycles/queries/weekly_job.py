@@ -16,7 +16,7 @@ from demandcycles.plans.curves import total_curves
 from demandcycles.plans.refresh import CLUSTERS, TOTAL, RefreshSettings, RefreshTargets, refresh
 from demandcycles.queries import RUN_DATE
 from demandcycles.queries.inputs import merge_restatements
-from demandcycles.sources.folder_table import FolderTable
+from demandcycles.sources.catalog_table import CatalogTable
 from demandcycles.sources.warehouse import Warehouse
 
 
@@ -92,7 +92,7 @@ def refresh_restart_after_stop(spark: SparkSession, sf_dir: str, *, run_date: da
 
 def backfill_total_curves(spark: SparkSession, sf_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """Rebuild the total curve as each of the last thirteen weekly runs saw it, with each run's revision."""
-    table = FolderTable.fresh(spark, "total_curves_by_run", BY_RUN_DATE)
+    table = CatalogTable.fresh(spark, "total_curves_by_run", BY_RUN_DATE)
     backfill(Warehouse(spark, sf_dir).weekly_demand, table, [run_date - timedelta(weeks=back) for back in range(13)])
     return with_revisions(table.read())
 

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from demandcycles.runtime import materialize, new_folder
@@ -59,6 +61,20 @@ class CatalogTable:
         if rows.sparkSession is not self.spark:
             self.spark.catalog.refreshTable(self.name)
 
+    def replace_partitions(self, rows: DataFrame, values: Iterable[object]) -> None:
+        """Replace the partitions with these ``values``, one by one, by their ``rows``. All others stay as they are."""
+        self.create_if_absent(rows.schema)
+        load, column = materialize(conform(rows, self.read().schema, self.name)), quoted(self.partition_by)
+        statement = f"INSERT OVERWRITE TABLE IDENTIFIER(:name) PARTITION ({column} = :value) SELECT * FROM {{part}}"
+        for value in values:
+            part = load.where(F.col(column) == value).drop(self.partition_by)
+            self.spark.sql(statement, args={"name": self.name, "value": str(value)}, part=part)
+
+    def partitions(self) -> set[str]:
+        """The partitions that have been written, even with no rows, as their folders spell their values."""
+        files = self.read().inputFiles() if self.exists() else []
+        return {path.split("/")[-2].partition("=")[2] for path in files}
+
     def read(self) -> DataFrame:
         """The current content."""
         return self.spark.table(self.name)

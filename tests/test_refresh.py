@@ -12,8 +12,8 @@ from demandcycles.plans.curves import compare_fits, demand_curves, total_curves
 from demandcycles.plans.demand import shop_sums
 from demandcycles.plans.refresh import CLUSTERS, TOTAL, RefreshSettings, RefreshTargets, refresh
 from demandcycles.plans.shops import refresh_in_database
+from demandcycles.sources.catalog_table import CatalogTable
 from demandcycles.sources.database import DatabaseTable
-from demandcycles.sources.folder_table import FolderTable
 from demandcycles.sources.schemas import CLUSTER_MAP, RECODE_RULES, WEEKLY_DEMAND, SchemaMismatch
 from tests import brute_force
 from tests.support import assert_same_rows, demand_row, rows_of, seasonal_demand, week
@@ -172,12 +172,12 @@ def test_a_refresh_from_database_to_database_can_be_repeated(spark, database):
     assert_same_rows(target.read().to(expected.schema), expected)
 
 
-def test_a_backfill_sees_only_what_had_arrived_and_touches_only_its_dates(spark, tmp_path):
+def test_a_backfill_sees_only_what_had_arrived_and_touches_only_its_dates(spark):
     runs = [week(n) + timedelta(days=2) for n in (103, 104, 105)]
     at_midnight = demand_row(60, 500, loaded_at=datetime.combine(runs[1], datetime.min.time()))
     on_time = spark.createDataFrame(seasonal_demand(110), WEEKLY_DEMAND)
     demand = on_time.union(spark.createDataFrame([at_midnight], WEEKLY_DEMAND))
-    table = FolderTable(spark, str(tmp_path), BY_RUN_DATE)
+    table = CatalogTable.fresh(spark, "curves_by_run", BY_RUN_DATE)
 
     def summary():
         return rows_of(with_revisions(table.read()).groupBy("run_date").agg(F.count("*"), F.max(F.abs("revision")) > 1))
@@ -189,3 +189,5 @@ def test_a_backfill_sees_only_what_had_arrived_and_touches_only_its_dates(spark,
     backfill(on_time, table, runs[2:], redo=True)
     assert summary() == [(runs[1], 208, None), (runs[2], 209, False)]
     assert set(first_files) < set(table.read().inputFiles())
+    backfill(on_time.where(F.col("begin_of_week") != week(50)), table, runs[2:], redo=True)
+    assert rows_of(spark.read.parquet(table.location).groupBy("run_date").count()) == [(runs[1], 208)]
