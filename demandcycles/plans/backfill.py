@@ -31,8 +31,8 @@ def backfill(
 
     A run sees the rows loaded before its day began. Dates that are already stored are skipped, so
     a stopped backfill goes on where it was; with ``redo`` they are replaced, and no other date is
-    touched. A date whose series is rejected has no rows. The source is scanned once, however many
-    dates there are.
+    touched. A stopped ``redo`` may leave one date empty, and has to be started again as a ``redo``. A
+    date whose series is rejected is stored without rows. The source is scanned once for all dates.
     """
     stored = set() if redo else table.partitions()
     pending = sorted(day for day in set(run_dates) if str(day) not in stored)
@@ -47,7 +47,7 @@ def backfill(
         offered = arrivals.withColumn("run_date", F.explode(F.lit(days)))
         seen = offered.where((F.col("loaded_on") < F.col("run_date")) & (F.col(WEEK) < week_start("run_date")))
         curves = total_curves(weekly_sums(seen, ["run_date"], SALES_AND_STOCK), ["run_date"], shape=shape)
-        # One file for each date, so that a stop leaves all of its curve or none.
+        # A curve is no longer than the calendar, so each date gets one file.
         table.replace_partitions(curves.rows.drop("is_future").coalesce(1), days)
 
 

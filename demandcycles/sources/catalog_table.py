@@ -72,8 +72,10 @@ class CatalogTable:
 
     def partitions(self) -> set[str]:
         """The partitions that have been written, even with no rows, as their folders spell their values."""
-        files = self.read().inputFiles() if self.exists() else []
-        return {path.split("/")[-2].partition("=")[2] for path in files}
+        if not self.exists():
+            return set()
+        listed = self.spark.sql("SHOW PARTITIONS IDENTIFIER(:name)", args={"name": self.name}).collect()
+        return {folder.partition("=")[2] for (folder,) in listed}
 
     def read(self) -> DataFrame:
         """The current content."""

@@ -191,3 +191,4 @@ def test_a_backfill_sees_only_what_had_arrived_and_touches_only_its_dates(spark)
     assert set(first_files) < set(table.read().inputFiles())
     backfill(on_time.where(F.col("begin_of_week") != week(50)), table, runs[2:], redo=True)
     assert rows_of(spark.read.parquet(table.location).groupBy("run_date").count()) == [(runs[1], 208)]
+    assert table.partitions() == set(map(str, runs))
