@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import replace
 
@@ -12,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandcycles.columns import WEEK
-from demandcycles.operators.arrays import Columns, declared, to_lists, to_matrix
+from demandcycles.operators.arrays import Columns, declared, list_lengths, to_lists, to_matrix
 from demandcycles.operators.components import connected_components, join_roots
 from demandcycles.operators.ranking import top_per_group
 from demandcycles.operators.series import on_calendar, week_points
@@ -25,6 +26,10 @@ DECIMALS = 9
 # A tile that returns a value for every one of its pairs has to be smaller than usual.
 _FULL_OUTPUT_BLOCK_SIZE = 512
 
+# Angles between series are measured in bands of this many radians. The slack is far more than rounding can cost.
+_BAND_WIDTH = math.pi / 256
+_ANGLE_SLACK = 1e-5
+
 
 def aligned_vectors(
     series: DataFrame, key: str, value: str, groups: Sequence[str] = (), keep_constant: bool = True
@@ -160,6 +165,9 @@ def correlation_groups(vectors: Vectors, threshold: float = 0.9) -> DataFrame:
 
     Gives each series ``group_id``, the smallest key it is chained to, and ``n_members``. A tile
     passes on one link per series rather than all that it finds, so copies cause no blow-up.
+
+    A correlation is the cosine of an angle, and two series are at least as far apart as their angles
+    to the group's mean series differ. Tiles for which that rules out every link are skipped.
     """
     key, groups = vectors.key, vectors.groups
     least = threshold - 0.5 * 10.0**-DECIMALS
@@ -186,8 +194,9 @@ def correlation_groups(vectors: Vectors, threshold: float = 0.9) -> DataFrame:
         return forests.select(*groups, F.col("node").alias(key), F.col("other").alias("group_id"), "n_members")
 
     distinct, copies = split_copies(vectors)
-    forests = materialize(map_tiles(distinct, span, schema, False, lambda links: links.drop("n_members").distinct()))
-    is_whole = F.col("n_blocks") == 1
+    reach = math.ceil((np.arccos(np.clip(least, -1, 1)) + _ANGLE_SLACK) / _BAND_WIDTH)
+    forests = map_tiles(_in_bands(distinct), span, schema, False, lambda rows: rows.drop("n_members").distinct(), reach)
+    forests, is_whole = materialize(forests), F.col("n_blocks") == 1
     across_tiles = connected_components(forests.where(~is_whole), groups)
     within_tile = forests.where(is_whole).select(*groups, "node", F.col("other").alias("component"))
     labelled = within_tile.unionByName(across_tiles).withColumnsRenamed({"node": key, "component": "group_id"})
@@ -196,6 +205,26 @@ def correlation_groups(vectors: Vectors, threshold: float = 0.9) -> DataFrame:
     return labelled.join(sizes, [*groups, "group_id"]).select(*groups, key, "group_id", "n_members")
 
 
+def _in_bands(vectors: Vectors) -> Vectors:
+    """Add each series' angle to the mean series of its group as ``band``. Around a constant mean, all share one."""
+    rows, groups = vectors.rows, list(vectors.groups)
+
+    @F.arrow_udf("int")
+    def band_of(values: pa.Array, centres: pa.Array) -> pa.Array:
+        lengths, cosines = list_lengths(values), np.empty(len(values))
+        for length in np.unique(lengths):
+            alike = np.flatnonzero(lengths == length)
+            cosines[alike] = np.einsum("ij,ij->i", unit_rows(values.take(alike)), unit_rows(centres.take(alike)))
+        return pa.array((np.arccos(np.nan_to_num(cosines).clip(-1, 1)) / _BAND_WIDTH).astype(np.int32))
+
+    points = rows.select(*groups, F.posexplode("values").alias("position", "value"))
+    means = points.groupBy(*groups, "position").agg(F.avg("value").alias("value"))
+    in_order = F.sort_array(F.collect_list(F.struct("position", "value")))["value"]
+    centres = means.groupBy(*groups).agg(in_order.alias("centre"))
+    paired = rows.join(broadcast_if_small(centres), groups) if groups else rows.withColumn("centre", centres.scalar())
+    return replace(vectors, rows=materialize(paired.withColumn("band", band_of("values", "centre")).drop("centre")))
+
+
 def best_pattern(series: DataFrame, key: str, patterns: DataFrame, pattern_key: str, value: str) -> DataFrame:
     """For each series, the pattern it is most correlated with over the series' own ``n_weeks``.
 

@@ -6,7 +6,8 @@ partners, a spanning forest, some sums. A group that holds a third of all rows t
 many equal tasks, and a small group is a single tile.
 
 Every vector is shuffled once. The blocks of a large group are stored in the shared folder, only
-their names are paired, and a task reads the blocks that it compares.
+their names are paired, and a task reads the blocks that it compares. A search within a known distance
+fills its blocks band by band instead, and never starts the tiles whose bands are too far apart.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from dataclasses import dataclass, replace
 from functools import lru_cache, partial
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandcycles.operators.arrays import Columns, declared, map_groups, with_groups
@@ -93,15 +94,19 @@ def map_tiles(
     schema: Sequence[str],
     both_ways: bool = True,
     combine: Callable[[DataFrame], DataFrame] = lambda found: found,
+    reach: int | None = None,
 ) -> DataFrame:
     """Call ``compare(left, right)`` for every pair of blocks of every group, and for each block with itself.
 
     Both tables are sorted by key and carry ``block`` and ``n_blocks``; for a block with itself,
     ``left is right``. Without ``both_ways``, two different blocks meet in one order only. ``combine``
     reduces what the tiles found. One task has all tiles of a left block, so that happens before a shuffle.
+
+    With ``reach``, every row has a ``band`` out of a bounded range of integers, and two blocks meet only
+    if they hold bands that differ by ``reach`` or less.
     """
     key, groups, spark = vectors.key, vectors.groups, vectors.rows.sparkSession
-    rows = _with_block_counts(vectors).withColumn("block", F.pmod(F.xxhash64(key), F.col("n_blocks")).cast("int"))
+    rows = _in_hashed_blocks(vectors) if reach is None else _in_banded_blocks(vectors)
 
     def compare_within(block: pa.Table) -> Columns:
         block = block.sort_by(key)
@@ -115,7 +120,8 @@ def map_tiles(
         folder = Folder(spark, scratch.folder).address
 
         def store(block: pa.Table) -> Columns:
-            return {"file": [write_block(folder, block.sort_by(key))]}
+            bands = block["band"].to_numpy()
+            return {"file": [write_block(folder, block.sort_by(key))], "low": [bands.min()], "high": [bands.max()]}
 
         def compare_stored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             read = lru_cache(maxsize=2)(partial(read_block, folder))
@@ -123,12 +129,10 @@ def map_tiles(
                 left = read(tile["file"])
                 yield from with_groups(compare(left, read(tile["other_file"])), left, groups).to_batches()
 
-        blocks = map_groups(rows.where(F.col("n_blocks") > 1), [*groups, "n_blocks", "block"], store, ["file string"])
-        blocks = materialize(blocks)
-        others = blocks.select(*groups, F.col("block").alias("other"), F.col("file").alias("other_file"))
-        partners = F.sequence(F.lit(0) if both_ways else F.col("block"), F.col("n_blocks") - 1)
-        tiles = blocks.withColumn("other", F.explode(partners)).join(others, [*groups, "other"])
-        tiles = spread_tiles(tiles.select("file", "other_file"), ["file"], 4 * vectors.most_blocks)
+        stored = ["file string", *declared(rows, low="band", high="band")]
+        blocks = map_groups(rows.where(F.col("n_blocks") > 1), [*groups, "n_blocks", "block"], store, stored)
+        tiles = _paired_files(materialize(blocks), groups, both_ways, reach or 0)
+        tiles = spread_tiles(tiles, ["file"], 4 * vectors.most_blocks)
         columns = ", ".join([*declared(rows, *groups), *schema])
         in_large_groups = tiles.sortWithinPartitions("file").mapInArrow(compare_stored, columns)
         return materialize(combine(in_small_groups.unionByName(in_large_groups)))
@@ -145,6 +149,36 @@ def stripes(n_rows: int) -> Iterator[slice]:
     return (slice(first, first + _STRIPE_ROWS) for first in range(0, n_rows, _STRIPE_ROWS))
 
 
+def _paired_files(blocks: DataFrame, groups: Sequence[str], both_ways: bool, reach: int) -> DataFrame:
+    """The ``file`` and ``other_file`` of every two blocks of a group whose bands come within ``reach``."""
+    described = [F.col(name).alias(f"other_{name}") for name in ("file", "low", "high")]
+    others = blocks.select(*groups, F.col("block").alias("other"), *described)
+    partners = F.sequence(F.lit(0) if both_ways else F.col("block"), F.col("n_blocks") - 1)
+    tiles = blocks.withColumn("other", F.explode(partners)).join(others, [*groups, "other"])
+    gap = F.greatest(F.col("other_low") - F.col("high"), F.col("low") - F.col("other_high"))
+    return tiles.where(gap <= reach).select("file", "other_file")
+
+
+def _in_hashed_blocks(vectors: Vectors) -> DataFrame:
+    block = F.pmod(F.xxhash64(vectors.key), F.col("n_blocks")).cast("int")
+    return _with_block_counts(vectors).withColumns({"block": block, "band": F.lit(0)})
+
+
+def _in_banded_blocks(vectors: Vectors) -> DataFrame:
+    """Lay a group out band by band and cut it evenly. A hash places a row in its band, so a full band is split."""
+    bands, of_group = [*vectors.groups, "band"], Window.partitionBy(*vectors.groups)
+    n_band, n_group = F.col("n_band"), F.col("n_group")
+    layout = vectors.rows.groupBy(*bands).agg(F.count("*").alias("n_band"))
+    layout = layout.withColumns(
+        {"n_before": F.sum(n_band).over(of_group.orderBy("band")) - n_band, "n_group": F.sum(n_band).over(of_group)}
+    )
+    n_blocks = F.ceil(n_group / vectors.block_size).cast("int")
+    place = F.col("n_before") + F.pmod(F.xxhash64(vectors.key), n_band)
+    block = F.floor(place * n_blocks / n_group).cast("int")
+    placed = vectors.rows.join(broadcast_if_small(layout), bands)
+    return placed.select(*vectors.rows.columns, n_blocks.alias("n_blocks"), block.alias("block"))
+
+
 def _with_block_counts(vectors: Vectors) -> DataFrame:
     rows, groups, size = vectors.rows, list(vectors.groups), vectors.block_size
     if not groups or vectors.most_blocks == 1:

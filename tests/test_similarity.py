@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from demandcycles.operators import similarity
+from demandcycles.operators import similarity, tiles
 from demandcycles.operators.components import connected_components
 from demandcycles.operators.neighbors import approx_top_correlated
 from demandcycles.operators.tiles import BLOCK_SIZE
@@ -57,6 +57,34 @@ def test_groups_follow_chains_of_any_length(spark, skewed, block_size):
     assert rows_of(similarity.correlation_groups(vectors_of(spark, skewed, block_size), 0.9)) == expected
 
 
+@pytest.mark.parametrize("threshold", [0.9, 0.9999])
+def test_distant_tiles_are_skipped_and_no_link_is_lost(spark, monkeypatch, threshold):
+    paired_files, counts = tiles._paired_files, []
+
+    def counted(blocks, *settings):
+        counts.extend([blocks.count(), paired_files(blocks, *settings).count()])
+        return paired_files(blocks, *settings)
+
+    # Knots of series on an arc; each gap between two knots just links, or just fails to.
+    steps = np.full((6, 30), 1e-4)
+    steps[:, 0] = np.arccos(threshold + np.array([0, 1, -1, 1, 1, -1]) * 1e-8)
+    angles = np.cumsum(steps)[:, None]
+    matrix = np.cos(angles) * [1, -1, 0, 0] + np.sin(angles) * [0, 0, 1, -1]
+    monkeypatch.setattr(tiles, "_paired_files", counted)
+    found = similarity.correlation_groups(vectors_of(spark, matrix, block_size=10), threshold)
+    assert [row[1:] for row in rows_of(found)] == [(0, 60)] * 60 + [(60, 90)] * 90 + [(150, 30)] * 30
+    n_blocks, n_tiles = counts
+    assert n_blocks == 18 and n_tiles < 0.85 * n_blocks * (n_blocks + 1) / 2
+
+
+def test_groups_of_other_lengths_and_with_a_constant_mean_are_banded_safely(spark):
+    rising, other = np.arange(1.0, 9)[:, None] * [1, 2, 4], np.random.default_rng(5).normal(size=(40, 4)) + 9
+    smallest = brute_force.components(range(40), np.argwhere(np.corrcoef(other) >= 0.9))
+    found = similarity.correlation_groups(vectors_of(spark, {"a": np.vstack([rising, -rising]), "b": other}, 5))
+    expected = [("a", key, key // 8 * 8) for key in range(16)] + [("b", *pair) for pair in sorted(smallest.items())]
+    assert rows_of(found, "team", "id", "group_id") == expected
+
+
 def test_a_graph_too_large_for_one_task_is_contracted(spark):
     chain = np.random.default_rng(0).permutation(80).tolist()
     links = [*zip(chain, chain[1:]), *[(200, leaf) for leaf in range(100, 140)], (300, 300), (302, 301), (301, 302)]
