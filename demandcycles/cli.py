@@ -24,6 +24,7 @@ from demandcycles.runtime import build_session
 from demandcycles.sources import presets
 from demandcycles.sources.catalog_table import CatalogTable
 from demandcycles.sources.database import Database, DatabaseTable
+from demandcycles.sources.files import Folder
 from demandcycles.sources.folder_table import BY_WEEK, BY_YEAR, FolderTable, Split, by_hash
 from demandcycles.sources.schemas import CURVE_INPUT
 from demandcycles.sources.table import Table
@@ -136,6 +137,9 @@ def _refresh(given: argparse.Namespace) -> None:
         rules = _warehouse(spark, given).recode_rules
         mapping = None if settings.recluster else _warehouse(spark, given).cluster_map
 
+    if given.target_schema and not given.target_database:
+        _prepare_schema(spark, given.target_schema, given.table_names)
+
     def table(name: str) -> Table:
         if given.target:
             return FolderTable(spark, f"{given.target}/{name}")
@@ -148,6 +152,19 @@ def _refresh(given: argparse.Namespace) -> None:
     targets.rejections.read().show(truncate=False)
 
 
+def _prepare_schema(spark: SparkSession, schema: str, table_names: Sequence[str]) -> None:
+    """Create the catalog schema if absent, and stop before the source is read if it cannot take the tables."""
+    if not spark.catalog.databaseExists(schema):
+        spark.sql("CREATE SCHEMA IF NOT EXISTS IDENTIFIER(:name)", args={"name": schema})
+    location = spark.catalog.getDatabase(schema).locationUri
+    absent = [name for name in table_names if not spark.catalog.tableExists(f"{schema}.{name}")]
+    if forgotten := [name for name in absent if location and Folder(spark, location).names(name.lower())]:
+        raise SystemExit(
+            f"{location} holds files of {', '.join(forgotten)}, but the catalog does not know these tables; "
+            "use a catalog that outlives the session, such as a metastore, or --target"
+        )
+
+
 def _list(_: argparse.Namespace) -> None:
     purposes = {name: inspect.getdoc(query).splitlines()[0] for name, query in named_queries().items()}
     print("".join(f"{name:32}{purpose}\n" for name, purpose in sorted(purposes.items())), end="")

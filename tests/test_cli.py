@@ -1,4 +1,6 @@
 import json
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
@@ -27,6 +29,21 @@ def test_the_refresh_runs_from_a_folder_into_the_catalog(spark, warehouse):
     assert spark.table("total_curve").count() == 315 + 52
 
 
+def test_the_refresh_creates_its_schema_and_a_rerun_replaces_the_curve(spark, warehouse):
+    options = "--target-schema planning --run-date 2021-03-17 --curves total --years"
+    for years in (2, 1):
+        main(["refresh", "--warehouse", warehouse, *options.split(), str(years)])
+        assert spark.table("planning.total_curve").count() == 315 + 52 * years
+
+
+def test_files_that_the_catalog_has_forgotten_stop_the_refresh_and_stay(spark, warehouse):
+    folder = Path(urlparse(spark.conf.get("spark.sql.warehouse.dir")).path) / "earlier.db" / "total_curve"
+    spark.range(3).write.parquet(str(folder))
+    with pytest.raises(SystemExit, match="files of total_curve.*outlives the session"):
+        main(["refresh", "--warehouse", warehouse, "--target-schema", "earlier"])
+    assert spark.read.parquet(str(folder)).count() == 3
+
+
 def test_the_refresh_runs_from_a_database_into_its_existing_tables(spark, database, tmp_path):
     rows = seasonal_demand(104, category_level_1="Pflege", category_level_2="Sonnencreme")
     source = DatabaseTable(spark, database, "demand")
