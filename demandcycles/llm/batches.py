@@ -53,6 +53,11 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return values[run_bounds(values)[:-1]]
 
 
+def narrowed(values: np.ndarray) -> np.ndarray:
+    """Integers from 0 up, in the smallest type that holds them all."""
+    return values.astype(np.min_scalar_type(values.max(initial=0)))
+
+
 def row_sums(values: np.ndarray, bounds: np.ndarray, dtype: type) -> np.ndarray:
     """The sum of each row's values; 0 where it has none."""
     sums, is_filled = np.zeros(len(bounds) - 1, dtype), np.diff(bounds) > 0

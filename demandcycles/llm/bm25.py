@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -15,8 +16,8 @@ from pyspark.sql import functions as F
 from demandcycles.llm.batches import (
     Batches,
     bounds_of,
-    distinct,
     joined_rows,
+    narrowed,
     owners_of,
     row_bytes,
     run_bounds,
@@ -25,6 +26,7 @@ from demandcycles.llm.batches import (
     text_chunks,
 )
 from demandcycles.llm.hashing import SPACE_OR_PUNCTUATION, Words
+from demandcycles.sources.task_files import read_block, write_block
 
 # The usual constants k1 and b: how soon repeats of a term stop counting, and how much length matters.
 SATURATION = 1.2
@@ -35,8 +37,8 @@ TERM_BITS = 20
 TOPIC_BITS = 18
 # A posting is a term's hash with the document's number in place of the lowest bits.
 DOCUMENT_BITS = 24
-# A term in more than this share of a shard's documents gets a dense row instead of a list.
-DENSE_SHARE = 1 / 16
+# A term that more than this share of all pairs of a query and a text have in common is cheaper in a matrix product.
+DENSE_PAIR_SHARE = 1 / 512
 
 
 class Terms(NamedTuple):
@@ -113,35 +115,100 @@ class CorpusStatistics:
         return position(text, spread)
 
 
-class ShardIndex:
-    """The inverted index over all terms of one shard's texts."""
+class Queries(NamedTuple):
+    """Several queries: the sorted ``terms`` of them all, and each one's own as ``places`` among those, with bounds."""
 
-    def __init__(self, texts: pa.ChunkedArray, statistics: CorpusStatistics) -> None:
-        self._queries = Terms(*joined_rows(map(Terms.of, texts.chunks)))
-        terms, self._docs, counts = self._queries.postings()
-        relative_lengths = np.diff(self._queries.bounds) / statistics.mean_length
-        damping = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * relative_lengths)
-        idf = statistics.tables.value["idf"][_slots(terms)]
-        self._weights = idf * counts * (SATURATION + 1) / (counts + damping[self._docs])
+    terms: np.ndarray
+    places: np.ndarray
+    bounds: np.ndarray
+
+    @classmethod
+    def of(cls, terms: np.ndarray, lengths: np.ndarray) -> Queries:
+        """From the distinct terms of each query, one query after the other."""
+        terms, places = np.unique(terms, return_inverse=True)
+        return cls(terms, places.astype(np.int32), bounds_of(lengths))
+
+
+class ShardIndex(NamedTuple):
+    """The inverted index over all terms of one shard's texts. A term has ``lengths`` of the ``docs`` and ``counts``."""
 
+    terms: np.ndarray
+    idf: np.ndarray
+    lengths: np.ndarray
+    docs: np.ndarray
+    counts: np.ndarray
+    damping: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.ChunkedArray, statistics: CorpusStatistics) -> ShardIndex:
+        """Index whole texts."""
+        words = Terms(*joined_rows(map(Terms.of, texts.chunks)))
+        terms, docs, counts = words.postings()
         lists = run_bounds(terms)
-        self._terms, self._starts, self._lengths = terms[lists[:-1]], lists[:-1], np.diff(lists)
-        common = np.flatnonzero(self._lengths > DENSE_SHARE * len(texts))
-        self._dense_row = np.full(len(self._terms), -1)
-        self._dense_row[common] = np.arange(len(common))
-        self._dense = np.zeros((len(common), len(texts)), np.float32)
-        postings = spans(self._starts[common], self._lengths[common])
-        self._dense[owners_of(bounds_of(self._lengths[common])), self._docs[postings]] = self._weights[postings]
-
-    def scores(self, seed: int) -> np.ndarray:
-        """The score of every text for the query that consists of the distinct terms of text ``seed``."""
-        first, end = self._queries.bounds[seed : seed + 2]
-        terms = np.searchsorted(self._terms, distinct(self._queries.hashes[first:end] >> DOCUMENT_BITS))
-        rows = self._dense_row[terms]
-        rare = terms[rows < 0]
-        postings = spans(self._starts[rare], self._lengths[rare])
-        from_lists = np.bincount(self._docs[postings], self._weights[postings], self._dense.shape[1])
-        return from_lists + self._dense[rows[rows >= 0]].sum(axis=0)
+        terms = terms[lists[:-1]]
+        damping = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * np.diff(words.bounds) / statistics.mean_length)
+        idf = statistics.tables.value["idf"][_slots(terms)]
+        return cls(terms, idf, *map(narrowed, (np.diff(lists), docs, counts)), damping.astype(np.float32))
+
+    @classmethod
+    def load(cls, folder: str, name: str) -> ShardIndex:
+        """The index that :meth:`store` wrote."""
+        return cls(*(column[0].values.to_numpy() for column in read_block(folder, name).columns))
+
+    def store(self, folder: str) -> str:
+        """Write the index as a new file and return its name."""
+        columns = [pa.LargeListArray.from_arrays([0, len(values)], values) for values in self]
+        return write_block(folder, pa.table(columns, self._fields))
+
+    def terms_of(self, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct terms of the texts with these ascending numbers, with bounds."""
+        is_asked = np.zeros(len(self.damping), bool)
+        is_asked[texts] = True
+        postings = np.flatnonzero(is_asked.take(self.docs))
+        terms, docs = np.repeat(self.terms, self.lengths)[postings], self.docs[postings]
+        return terms[np.argsort(docs, kind="stable")], bounds_of(np.bincount(docs, minlength=len(is_asked))[texts])
+
+    def scores(self, queries: Queries, steps: Iterable[tuple[int, int]], wanted: np.ndarray) -> Iterator[np.ndarray]:
+        """For each range of queries in ``steps``, one row per query with the scores of the texts marked ``wanted``."""
+        n_texts = int(wanted.sum())
+        lengths, docs, weights = self._lists(queries.terms, wanted)
+        starts, n_pairs = bounds_of(lengths), lengths * np.bincount(queries.places, minlength=len(lengths))
+        common = np.flatnonzero(n_pairs > DENSE_PAIR_SHARE * n_texts * (len(queries.bounds) - 1))
+        # All other terms point to a last row of zeros.
+        dense, dense_row = np.zeros((len(common) + 1, n_texts), np.float32), np.full(len(lengths), len(common))
+        dense_row[common] = np.arange(len(common))
+        postings = spans(starts[common], lengths[common])
+        dense[owners_of(bounds_of(lengths[common])), docs[postings]] = weights[postings]
+        lengths[common] = 0
+        is_rare = lengths > 0
+
+        for first, end in steps:
+            terms = queries.places[queries.bounds[first] : queries.bounds[end]].astype(np.intp)
+            owners = owners_of(queries.bounds[first : end + 1])
+            asks = np.zeros((end - first, len(dense)), np.float32)
+            asks.ravel()[owners * len(dense) + dense_row[terms]] = 1
+            scores = asks @ dense
+            rare = np.flatnonzero(is_rare[terms])
+            terms, counts = terms[rare], lengths[terms[rare]]
+            postings = spans(starts[terms], counts)
+            cells = np.repeat(owners[rare] * n_texts, counts)
+            cells += docs[postings]
+            np.add.at(scores.ravel(), cells, weights[postings])
+            yield scores
+
+    def _lists(self, terms: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """How many wanted texts hold each of the sorted ``terms``, their numbers among the wanted, and the weights."""
+        places = np.searchsorted(self.terms, terms)
+        found = np.flatnonzero(np.append(self.terms, ~np.uint64(0))[places] == terms)
+        places, lengths = places[found], np.zeros(len(terms), np.int64)
+        lengths[found] = self.lengths[places]
+        postings = spans(bounds_of(self.lengths)[places], lengths[found])
+        is_kept = wanted.take(self.docs[postings])
+        lengths, postings = np.diff(bounds_of(is_kept)[bounds_of(lengths)]), postings.compress(is_kept)
+        docs, counts = self.docs[postings].astype(np.intp), self.counts[postings].astype(np.float32)
+        idf = np.repeat(self.idf[places], lengths[found])
+        weights = idf * counts * (SATURATION + 1) / (counts + self.damping[docs])
+        return lengths, (np.cumsum(wanted, dtype=np.int32) - 1)[docs], weights
 
 
 def _slots(terms: np.ndarray) -> np.ndarray:

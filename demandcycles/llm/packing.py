@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,18 +19,35 @@ from demandcycles.llm.batches import (
     joined_rows,
     pack,
     sorted_groups,
+    spans,
     text_chunks,
+    unpack,
     use_small_batches,
 )
 from demandcycles.llm.bm25 import CorpusStatistics, ShardIndex
+from demandcycles.llm.retrieval import CorpusIndex
 from demandcycles.llm.text import key_of
 from demandcycles.llm.tokens import SharedTokenizer
-from demandcycles.runtime import task_count
+from demandcycles.runtime import Scratch, new_folder, task_count
+from demandcycles.sources.files import Folder
+from demandcycles.sources.task_files import locate
 
 WINDOW = 4096
 SHARD_BYTES = 4 << 20
 SHARDS_PER_TASK = 32
 
+# Sequences are filled in chains that advance side by side. Only the last sequence of a chain can be short.
+SEQUENCES_PER_CHAIN = 32
+MAX_CHAINS = 4096
+# How many neighbours a seed fetches at first, and all seeds of one search together. Whoever needs more asks again.
+FIRST_DEPTH = 256
+HITS_PER_SEARCH = 1 << 22
+
+# From seeds, their depths and a mask of the unused documents to each seed's best unused documents, best first.
+Search = Callable[[np.ndarray, np.ndarray, np.ndarray], Sequence[np.ndarray]]
+Piece = tuple[int, int, int, int, int]
+
+PLACES = ("row_no", "start", "length", "sequence_id", "offset")
 PIECES = (
     "doc_id long, row_no long, start long, length long, doc_tokens long, sequence_id long, offset long, "
     "token_ids binary"
@@ -39,55 +59,67 @@ def pack_by_retrieval(
 ) -> DataFrame:
     """Pack the ids of all documents, each closed by ``end_id``, into sequences of ``window`` tokens.
 
-    Documents are dealt by their vocabulary into shards of about ``shard_bytes``, each with a BM25 index
-    that uses the statistics of the whole corpus. A seed opens a sequence, and its best unused
-    neighbours in the shard fill it. The one that overflows is cut, and its rest is the next seed. Every
-    sequence is so full, except the last of each shard.
+    A seed opens a sequence, and its best unused neighbours in the whole corpus, by BM25, fill it. The
+    one that overflows is cut, and its rest is the next seed. Many such chains of sequences advance side
+    by side, and every sequence is full, except the last of each chain.
+
+    The index is stored in shards of about ``shard_bytes`` of text, and every seed searches them all.
+    The search is exact, so its arithmetic grows with the square of the corpus. The process that starts
+    the job hands out the neighbours, and holds each document's length, key and state for that, but no
+    text. The result is read from a new folder under ``spark.checkpoint.dir``.
 
     There is one row per piece. ``start`` and ``length`` place it in its document of ``doc_tokens`` ids,
     and ``sequence_id`` and ``offset`` in its sequence. ``token_ids`` holds its ids as little-endian
     unsigned 32-bit integers. Sequence ids are unique, but not consecutive.
 
     A null or empty text is its end id alone, and a long one spans sequences. Equal scores go by the
-    order in the shard, which does not depend on the partitioning. Repeated rows are each packed, under
-    a ``row_no`` of their own, and share a sequence only when their shard has nothing else left. A
+    order in the index, which does not depend on the partitioning. Repeated rows are each packed, under
+    a ``row_no`` of their own, and share a sequence only when the corpus has nothing else left. A
     null id is carried like any other. An empty table gives no pieces, and other columns are ignored.
     """
     spark = docs.sparkSession
     use_small_batches(spark)
     tokenizer, statistics = SharedTokenizer.load(spark, tokenizer_path), CorpusStatistics.of(docs)
-
-    def pack_shards(batches: Batches) -> Batches:
-        first_row = first_sequence = 0
-        # Only a heap of identical rows can overfill a shard; it is then packed in parts.
-        for shard in sorted_groups(text_chunks(batches), "shard", 3 * shard_bytes):
-            lowest = shard["shard"][0].as_py() << 32
-            first_row, first_sequence = max(first_row, lowest), max(first_sequence, lowest)
+    if not statistics.n_bytes:
+        return spark.createDataFrame([], PIECES)
+    scratch, folder = Scratch(spark, "index"), Folder(spark, new_folder(spark, "packing")).address
+    index_folder = Folder(spark, scratch.folder).address
+
+    def store_shards(batches: Batches) -> Batches:
+        # Only a heap of identical rows can overfill a shard; it is then stored in parts.
+        for part, shard in enumerate(sorted_groups(text_chunks(batches), "shard", 3 * shard_bytes)):
             ids, bounds = joined_rows(tokenizer.encoder().encode(texts, end_id) for texts in shard["text"].chunks)
-            index, doc_tokens = ShardIndex(shard["text"], statistics), np.diff(bounds)
-            pieces = fill_windows(doc_tokens.tolist(), shard["key"].to_pylist(), index.scores, window)
-            row, start, length, sequence, offset = np.array(list(pieces)).T
-            ids = np.concatenate([ids[first : first + count] for first, count in zip(bounds[row] + start, length)])
+            tokens = pa.table({"doc_id": shard["doc_id"], "ids": pa.LargeListArray.from_arrays(bounds, ids)})
             yield pa.record_batch(
                 {
-                    "doc_id": shard["doc_id"].combine_chunks().take(row),
-                    "row_no": first_row + row,
-                    "start": start,
-                    "length": length,
-                    "doc_tokens": doc_tokens[row],
-                    "sequence_id": first_sequence + sequence,
-                    "offset": offset,
-                    "token_ids": pack(ids, bounds_of(length)),
+                    "shard": [shard["shard"][0].as_py()],
+                    "part": [part],
+                    "index": [ShardIndex.of(shard["text"], statistics).store(index_folder)],
+                    "tokens": [_write_part(f"{folder}/tokens", tokens)],
+                    "lengths": [np.diff(bounds).astype(np.uint32).tobytes()],
+                    "keys": [shard["key"].to_numpy().tobytes()],
                 }
             )
-            first_row, first_sequence = first_row + len(shard), first_sequence + int(sequence[-1]) + 1
 
     rows = docs.select(F.col("doc_id").cast("long"), "text", key_of("doc_id", "text").alias("key"))
     rows = rows.withColumn("shard", F.floor(statistics.position(F.col("text"), F.col("key")) / shard_bytes))
     n_shards = max(1, math.ceil(statistics.n_bytes / shard_bytes))
     n_tasks = min(n_shards, max(task_count(spark), n_shards // SHARDS_PER_TASK))
-    dealt = rows.repartitionById(n_tasks, (F.col("shard") % n_tasks).cast("int"))
-    return dealt.sortWithinPartitions("shard", "key").mapInArrow(pack_shards, PIECES)
+    dealt = rows.repartitionById(n_tasks, (F.col("shard") % n_tasks).cast("int")).sortWithinPartitions("shard", "key")
+    with scratch:
+        schema = "shard long, part long, index string, tokens string, lengths binary, keys binary"
+        shards = dealt.mapInArrow(store_shards, schema).toArrow()
+        shards = shards.sort_by([("shard", "ascending"), ("part", "ascending")])
+        lengths, keys = unpack(shards["lengths"], np.uint32), unpack(shards["keys"], np.int64)
+        bounds = bounds_of([part.as_buffer().size // keys.itemsize for part in shards["keys"]])
+        shards = shards.select(["index", "tokens"]).to_pydict()
+        index = CorpusIndex(spark.sparkContext, index_folder, shards["index"], bounds)
+        n_chains = min(max(1, int(lengths.sum()) // (window * SEQUENCES_PER_CHAIN)), MAX_CHAINS)
+        for pieces in fill_windows(lengths, keys, index.neighbours, window, n_chains):
+            places = dict(zip(PLACES, np.array(pieces, np.int64).T))
+            places["shard"] = np.searchsorted(bounds, places["row_no"], "right") - 1
+            _write_part(f"{folder}/places", pa.table(places))
+    return _with_ids(spark.read.parquet(f"{folder}/places"), shards["tokens"], bounds, n_tasks)
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, window: int = WINDOW) -> DataFrame:
@@ -102,34 +134,113 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, window: int = WINDOW) ->
 
 
 def fill_windows(
-    lengths: Sequence[int], keys: Sequence[int], scores_for: Callable[[int], np.ndarray], window: int
-) -> Iterator[tuple[int, int, int, int, int]]:
-    """The pieces (document, start, length, sequence, offset) of one shard; equal ``keys`` mark repeated rows."""
+    lengths: Sequence[int], keys: Sequence[int], search: Search, window: int, n_chains: int = 1
+) -> Iterator[list[Piece]]:
+    """The pieces (document, start, length, sequence, offset), a list per search; equal ``keys`` mark repeated rows.
+
+    Each document is its seed's best unused one when it is placed. A chain whose fetched neighbours have
+    all been taken waits for the next search, and then fetches more of them.
+    """
     unused = np.ones(len(lengths), bool)
-    sequence = offset = 0
-    neighbours: Iterator[int] = iter(())
-    for _ in lengths:
-        doc = next(neighbours) if offset else int(unused.argmax())
-        unused[doc], start = False, 0
-        while start < lengths[doc]:
-            length = min(lengths[doc] - start, window - offset)
-            yield doc, start, length, sequence, offset
-            if offset == 0:
-                neighbours = _unused_neighbours(doc, unused, keys, scores_for)
+    n_chains = min(n_chains, len(lengths))
+    chains, pieces = [_Chain(number << 32) for number in range(n_chains)], []
+
+    def place(chain: _Chain, doc: int) -> None:
+        unused[doc] = False
+        pieces.extend(chain.add(doc, int(lengths[doc]), keys[doc], window))
+
+    def advance(chain: _Chain, ranked: dict[int, np.ndarray], n_searched: int) -> None:
+        while not chain.offset or chain.seed in ranked:
+            if not chain.offset:
+                if not unused[doc := int(unused.argmax())]:
+                    return
+            else:
+                left = ranked[chain.seed][unused[ranked[chain.seed]]]
+                doc = next((doc for doc in left if keys[doc] not in chain.held), None)
+                if doc is None:
+                    if len(ranked[chain.seed]) < n_searched or not left.size:
+                        chain.depth = min(4 * chain.depth, len(lengths))
+                        return
+                    doc = left[0]
+            place(chain, int(doc))
+
+    for number, chain in enumerate(chains):
+        place(chain, number * len(lengths) // n_chains)
+    while n_left := int(unused.sum()):
+        depths = _next_seeds(chains, unused, n_left)
+        ranked = dict(zip(depths, search(*np.array(list(depths.items())).T, unused))) if depths else {}
+        for chain in chains:
+            advance(chain, ranked, n_left)
+        if pieces:
+            yield pieces
+            pieces = []
+    if pieces:
+        yield pieces
+
+
+@dataclass
+class _Chain:
+    """The open sequence of a chain: how far it is filled, its seed, and the keys that it holds."""
+
+    sequence: int
+    offset: int = 0
+    seed: int = -1
+    depth: int = 0
+    held: set = field(default_factory=set)
+
+    def add(self, doc: int, n_tokens: int, key: int, window: int) -> Iterator[Piece]:
+        start = 0
+        while start < n_tokens:
+            length = min(n_tokens - start, window - self.offset)
+            yield doc, start, length, self.sequence, self.offset
+            if self.offset == 0:
+                self.seed, self.depth, self.held = doc, FIRST_DEPTH, set()
             start += length
-            sequence, offset = divmod(sequence * window + offset + length, window)
-
-
-def _unused_neighbours(
-    seed: int, unused: np.ndarray, keys: Sequence[int], scores_for: Callable[[int], np.ndarray]
-) -> Iterator[int]:
-    """Best first, and repeats of what the sequence already holds last. The index is asked on first use."""
-    candidates = np.flatnonzero(unused)
-    held, repeats = {keys[seed]}, []
-    for doc in candidates[np.argsort(-scores_for(seed)[candidates], kind="stable")]:
-        if keys[doc] in held:
-            repeats.append(doc)
-        else:
-            held.add(keys[doc])
-            yield doc
-    yield from repeats
+            self.sequence, self.offset = divmod(self.sequence * window + self.offset + length, window)
+        self.held.add(key)
+
+
+def _next_seeds(chains: Sequence[_Chain], unused: np.ndarray, n_left: int) -> dict[int, int]:
+    """The seeds of the next search with their depths. The last search also ranks for every possible later seed."""
+    waiting = sorted((chain for chain in chains if chain.offset), key=lambda chain: chain.depth)
+    if (len(waiting) + n_left) * n_left <= HITS_PER_SEARCH:
+        return dict.fromkeys([*(chain.seed for chain in waiting), *np.flatnonzero(unused).tolist()], n_left)
+    depths = [min(chain.depth, n_left) for chain in waiting]
+    n_seeds = max(1, np.searchsorted(np.cumsum(depths), HITS_PER_SEARCH, "right"))
+    return {chain.seed: depth for chain, depth in zip(waiting[:n_seeds], depths)}
+
+
+def _write_part(folder: str, rows: pa.Table) -> str:
+    """Store rows as a new Parquet file and return its address."""
+    (files, path), name = locate(folder), f"{uuid.uuid4().hex}.parquet"
+    files.create_dir(path)
+    pq.write_table(rows, f"{path}/{name}", filesystem=files, compression="zstd")
+    return f"{folder}/{name}"
+
+
+def _with_ids(places: DataFrame, token_files: Sequence[str], shard_bounds: np.ndarray, n_tasks: int) -> DataFrame:
+    """The pieces at these places, cut from the stored ids of their shards."""
+
+    def cut(batches: Batches) -> Batches:
+        for pieces in sorted_groups(batches, "shard"):
+            shard = pieces["shard"][0].as_py()
+            files, path = locate(token_files[shard])
+            with pq.ParquetFile(path, filesystem=files) as stored:
+                doc_ids, ids = (column.combine_chunks() for column in stored.read(use_threads=False).columns)
+            row_no, start, length, sequence, offset = (pieces[name].to_numpy() for name in PLACES)
+            row, bounds = row_no - shard_bounds[shard], ids.offsets.to_numpy()
+            yield pa.record_batch(
+                {
+                    "doc_id": doc_ids.take(row),
+                    "row_no": row_no,
+                    "start": start,
+                    "length": length,
+                    "doc_tokens": np.diff(bounds)[row],
+                    "sequence_id": sequence,
+                    "offset": offset,
+                    "token_ids": pack(ids.values.to_numpy()[spans(bounds[row] + start, length)], bounds_of(length)),
+                }
+            )
+
+    dealt = places.repartitionById(n_tasks, (F.col("shard") % n_tasks).cast("int"))
+    return dealt.sortWithinPartitions("shard", "row_no", "start").mapInArrow(cut, PIECES)

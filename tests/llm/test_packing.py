@@ -1,14 +1,15 @@
 import math
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from demandcycles.llm import queries
-from demandcycles.llm.bm25 import CorpusStatistics, ShardIndex
+from demandcycles.llm import packing, queries
+from demandcycles.llm.bm25 import CorpusStatistics, Queries, ShardIndex
 from demandcycles.llm.packing import assemble_sequences, fill_windows, pack_by_retrieval
 from tests.llm.corpus import documents, in_order, odd_documents, prose, sample_rows, vocabulary_file
 from tests.support import data_folder, rows_of
@@ -35,18 +36,64 @@ def test_a_shard_scores_by_the_bm25_of_the_whole_corpus(spark):
         damping = 1.2 * (0.25 + 0.75 * words.total() / mean_length)
         return math.log(1 + (len(texts) - n_with + 0.5) / (n_with + 0.5)) * words[term] * 2.2 / (words[term] + damping)
 
-    index = ShardIndex(
+    index = ShardIndex.of(
         pa.chunked_array([texts[10:30], texts[30:]]), CorpusStatistics.of(documents(spark, enumerate(texts)))
     )
     for seed in (0, 31, 50):
         expected = [sum(weight(term, words) for term in counts[10 + seed]) for words in counts[10:]]
-        np.testing.assert_allclose(index.scores(seed), expected, rtol=1e-5)
+        terms, bounds = index.terms_of(np.array([seed]))
+        [[scores]] = index.scores(Queries.of(terms, np.diff(bounds)), [(0, 1)], np.ones(51, bool))
+        np.testing.assert_allclose(scores, expected, rtol=1e-5)
+
+
+@pytest.mark.parametrize("hits_per_search", [1 << 22, 900], ids=["one search", "many searches"])
+def test_windows_hold_the_best_unused_neighbours_of_the_whole_corpus(spark, monkeypatch, hits_per_search):
+    monkeypatch.setattr(packing, "HITS_PER_SEARCH", hits_per_search)
+    monkeypatch.setattr(packing, "FIRST_DEPTH", 8)
+    texts = [prose(20 + number % 30, number, vocabulary=3000) for number in range(120)]
+    counts = [Counter(text.split()) for text in texts]
+    matrix = np.array([[words[term] for words in counts] for term in set().union(*counts)]).T
+    n_with, sizes = (matrix > 0).sum(axis=0), matrix.sum(axis=1, keepdims=True)
+    idf = np.log(1 + (len(texts) - n_with + 0.5) / (n_with + 0.5))
+    scores = (matrix > 0) @ (idf * matrix * 2.2 / (matrix + 1.2 * (0.25 + 0.75 * sizes / sizes.mean()))).T
+
+    pieces = pack_by_retrieval(documents(spark, enumerate(texts)), vocabulary_file(), 2, 2048, shard_bytes=3000)
+    unused = set(range(len(texts)))
+    for _, offset, doc_id in rows_of(pieces, "sequence_id", "offset", "doc_id"):
+        if offset == 0:
+            seed = doc_id
+        else:
+            assert scores[seed, doc_id] == pytest.approx(scores[seed, list(unused)].max(), rel=1e-5)
+        unused.discard(doc_id)
+    assert not unused
+
+
+def search_by(scores):
+    def search(seeds, depths, unused):
+        ranked = (np.argsort(-np.array(scores[seed]), kind="stable") for seed in seeds)
+        return [docs[unused[docs]][:depth] for docs, depth in zip(ranked, depths)]
+
+    return search
+
+
+def test_chains_that_want_the_same_neighbours_each_get_the_best_that_are_left(monkeypatch):
+    monkeypatch.setattr(packing, "HITS_PER_SEARCH", 50)
+    monkeypatch.setattr(packing, "FIRST_DEPTH", 2)
+    random = np.random.default_rng(0)
+    scores, lengths = random.random((300, 300)) + 20 * random.random(300), random.integers(1, 30, 300)
+    seeds, left = {}, lengths.copy()
+    for pieces in fill_windows(lengths, range(300), search_by(scores), window=25, n_chains=12):
+        for doc, _, length, sequence, offset in pieces:
+            seed = seeds.setdefault(sequence, doc)
+            assert offset == 0 or scores[seed, doc] == scores[seed, left > 0].max()
+            left[doc] -= length
+    assert not left.any()
 
 
 def test_the_best_unused_neighbours_fill_a_window_and_the_rest_seeds_the_next():
     scores = {0: [9, 9, 1, 5, 5, 2], 4: [9, 1, 2, 9, 9, 3]}
-    pieces = fill_windows([3, 3, 2, 4, 15, 1], "aabcde", lambda seed: np.array(scores[seed]), window=10)
-    assert list(pieces) == [
+    pieces = fill_windows([3, 3, 2, 4, 15, 1], "aabcde", search_by(defaultdict(lambda: [0] * 6, scores)), window=10)
+    assert sum(pieces, []) == [
         (0, 0, 3, 0, 0),
         (3, 0, 4, 0, 3),
         (4, 0, 3, 0, 7),
