@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from demandcycles.llm.batches import bounds_of, text_chunks, use_small_batches
@@ -12,14 +14,14 @@ from demandcycles.llm.shingles import shingle_sets
 from demandcycles.llm.text import key_of, or_empty
 from demandcycles.llm.text_network import N_SLOTS, TextNetwork, word_slots
 from demandcycles.operators.ranking import running_total
-from demandcycles.runtime import broadcast_if_small, materialize
+from demandcycles.runtime import broadcast_if_small, materialize, side_by_side
 
 # The classifier is fitted on at most this many labelled texts and bytes of each class.
 MAX_CLASS_EXAMPLES = 16_384
 MAX_CLASS_BYTES = 16 << 20
 TRAINING_STEPS = 400
 
-# One labelled document in this many is kept out of the fit, and sets the thresholds.
+# To set thresholds, the fitted texts are split into this many folds, each scored by a network fitted on the others.
 CALIBRATION_FOLDS = 8
 DEFAULT_THRESHOLD = 0.7
 MIN_CALIBRATION_EXAMPLES = 10
@@ -39,19 +41,25 @@ def toxicity_scores(
     ``doc_id`` and ``toxic``. Null labels and ids are ignored, and an id with both labels is toxic. The
     network is fitted on a sample whose size per class is bounded by ``max_class_examples`` and
     ``max_class_bytes``, and in which copies count once. It is chosen by hashes, so reruns agree.
+    Every labelled row counts for the thresholds, with the score of a network that has not seen its text.
 
     Null and empty texts get the score of a text without any evidence, and repeated rows equal scores.
     Unless both classes are labelled, every text scores the smoothed share of toxic labels.
     """
     is_toxic = F.max((F.col("toxic").cast("int") > 0).cast("int")).alias("toxic")
     labels = materialize(labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg(is_toxic))
-    calibrates = F.pmod(F.hash("doc_id"), F.lit(CALIBRATION_FOLDS)) == 0
 
-    sample = training_sample(docs, labels.where(~calibrates), max_class_examples, max_class_bytes)
-    score = score_with(docs, fit_network(sample, steps))
-    scored = materialize(docs.select("doc_id", key_of("lang").alias("language"), score.alias("score")))
+    sample = training_sample(docs, labels, max_class_examples, max_class_bytes)
+    spark = docs.sparkSession
+    network, unseen = side_by_side(
+        spark, lambda: fit_network(sample, steps), lambda: out_of_fold_scores(spark, sample, steps)
+    )
+    content, score = F.xxhash64(or_empty("text")).alias("content"), score_with(docs, network).alias("score")
+    scored = materialize(docs.select("doc_id", key_of("lang").alias("language"), content, score))
 
-    thresholds = broadcast_if_small(calibrated_thresholds(scored.join(labels.where(calibrates), "doc_id")))
+    examples = scored.join(labels, "doc_id").join(F.broadcast(unseen), "content", "left")
+    examples = examples.withColumn("score", F.coalesce("unseen_score", "score"))
+    thresholds = broadcast_if_small(calibrated_thresholds(examples))
     threshold = F.coalesce("threshold", F.lit(DEFAULT_THRESHOLD))
     flagged = F.col("score") >= threshold
     judged = scored.join(thresholds, "language", "left")
@@ -91,6 +99,36 @@ def fit_network(sample: pa.Table, steps: int = TRAINING_STEPS) -> TextNetwork:
     return TextNetwork.fit(np.concatenate(slots), bounds_of(np.array(lengths, int)), np.array(labels, int), steps)
 
 
+def out_of_fold_scores(spark: SparkSession, sample: pa.Table, steps: int = TRAINING_STEPS) -> DataFrame:
+    """For each ``content`` of the sample, its ``unseen_score`` from a network fitted without its fold, a task each."""
+    folds = _folds(sample)
+    shared = spark.sparkContext.broadcast(sample)
+
+    def score_fold(fold: int) -> list[tuple[int, float]]:
+        network, held = fit_network(shared.value.filter(folds != fold), steps), shared.value.filter(folds == fold)
+        scores = np.concatenate([network.scores(chunk["text"]) for chunk in text_chunks(held.to_batches())])
+        return list(zip(held["content"].to_pylist(), scores.tolist()))
+
+    filled = np.unique(folds).tolist()
+    scores = spark.sparkContext.parallelize(filled, max(1, len(filled))).flatMap(score_fold).collect()
+    return spark.createDataFrame(scores, "content long, unseen_score double")
+
+
+def _folds(sample: pa.Table) -> np.ndarray:
+    """Each class is dealt evenly. Near copies stay together, or one would give away the label of the other."""
+    folds, fold_of, n_dealt = [], {}, Counter()
+    for chunk in text_chunks(sample.to_batches()):
+        shingles, bounds = shingle_sets(chunk["text"], 5)
+        for label, of_text in zip(chunk["toxic"].to_pylist(), np.split(shingles, bounds[1:-1])):
+            marks = [tuple(of_text[:2]), tuple(of_text[-2:])]
+            known = [fold_of[mark] for mark in marks if mark in fold_of]
+            folds.append(known[0] if known else n_dealt[label] % CALIBRATION_FOLDS)
+            n_dealt[label] += not known
+            for mark in marks:
+                fold_of.setdefault(mark, folds[-1])
+    return np.array(folds, int)
+
+
 def score_with(docs: DataFrame, network: TextNetwork) -> Column:
     """The network's score of the ``text`` column. Its weights have a fixed size and are broadcast."""
     use_small_batches(docs.sparkSession)

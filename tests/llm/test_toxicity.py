@@ -5,9 +5,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from demandcycles.llm import queries
+from demandcycles.llm import queries, toxicity
 from demandcycles.llm.text_network import TextNetwork, word_slots
-from demandcycles.llm.toxicity import calibrated_thresholds, toxicity_scores, training_sample
+from demandcycles.llm.toxicity import calibrated_thresholds, out_of_fold_scores, toxicity_scores, training_sample
 from tests.llm.corpus import ODD_TEXTS, documents, odd_documents, prose, sample_rows
 from tests.support import data_folder, rows_of
 
@@ -58,6 +58,30 @@ def test_each_language_gets_the_threshold_that_separates_its_classes(spark):
     assert rows_of(calibrated_thresholds(examples, min_examples=5)) == [(1, 0.2), (2, 0.8)]
 
 
+@pytest.mark.parametrize("max_class_examples", [1000, 15], ids=["all fitted", "some fitted"])
+def test_every_label_counts_for_the_thresholds(spark, monkeypatch, max_class_examples):
+    rows = [(n, f"{prose(20, n)} {INSULT * (n % 3 == 0)}", ["en", "de"][n % 2], "web") for n in range(60)]
+    labels, used = [(n, int(n % 3 == 0)) for n in range(60)], []
+
+    def recorded(examples):
+        used.append(examples)
+        return calibrated_thresholds(examples)
+
+    monkeypatch.setattr(toxicity, "calibrated_thresholds", recorded)
+    toxicity_scores(documents(spark, rows), spark.createDataFrame(labels, LABELS), max_class_examples, steps=30)
+    assert rows_of(used[0], "doc_id", "toxic") == labels
+    assert calibrated_thresholds(used[0]).count() == 2
+
+
+def test_a_fitted_text_is_scored_without_its_own_label_or_that_of_a_near_copy(spark):
+    def first_scores(label):
+        texts = [f"{prose(200, 0)} more", *(prose(200, number) for number in range(20))]
+        sample = pa.table({"content": range(21), "text": texts, "toxic": [1, label] + [0, 1] * 9 + [0]})
+        return rows_of(out_of_fold_scores(spark, sample, steps=10))[:2]
+
+    assert first_scores(0) == first_scores(1)
+
+
 @pytest.mark.parametrize("rows", [[(1, "a"), (2, None)], []], ids=["unlabelled", "empty"])
 def test_without_labels_every_text_is_in_doubt(spark, rows):
     scores = toxicity_scores(documents(spark, rows), spark.createDataFrame([], LABELS))
