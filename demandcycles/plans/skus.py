@@ -23,7 +23,7 @@ from demandcycles.operators.series import (
     weekly_sums,
 )
 from demandcycles.operators.similarity import varies
-from demandcycles.runtime import broadcast_if_small, task_count
+from demandcycles.runtime import broadcast_if_small, spread, task_count
 
 # A cluster curve that sums to less than this over a sku's weeks gives no meaningful scale.
 MIN_CURVE_SUM = 0.001
@@ -185,4 +185,5 @@ def cap_review(
 def units_and_stock(sku_weeks: DataFrame) -> DataFrame:
     """Per sku and week, its ``units`` and whether any row has it ``in_stock``; null if none says."""
     units = F.sum(finite_or_zero(F.col("qty")))
-    return sku_weeks.groupBy(SKU, WEEK).agg(units.alias("units"), F.bool_or("in_stock").alias("in_stock"))
+    weeks = spread(sku_weeks, SKU).groupBy(SKU, WEEK)
+    return weeks.agg(units.alias("units"), F.bool_or("in_stock").alias("in_stock"))

@@ -28,7 +28,6 @@ def lost_sales(sku_weeks: DataFrame, skus: DataFrame, cluster_curves: DataFrame,
     weeks = (
         units_and_stock(finished_mondays(sku_weeks, run_date))
         .dropna(subset="in_stock")
-        .repartition(SKU)
         .join(skus.select(SKU, CLUSTER), SKU, "left")
         .join(weights, [CLUSTER, WEEK], "left")
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
@@ -10,13 +11,14 @@ from contextlib import contextmanager
 from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandcycles.sources.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
+ROWS_PER_TASK = 500_000
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -113,6 +115,20 @@ def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) ->
     return F.broadcast(rows) if size <= max_bytes else rows
 
 
+def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """Deal rows by ``keys`` to tasks of about ``ROWS_PER_TASK`` rows at most. Fewer than that stay where they are.
+
+    Spark sizes tasks by compressed bytes, and a few bytes of a file become a hundred in a hash table or
+    a sort. Aggregations and windows whose keys include ``keys`` run in these tasks, with no further
+    shuffle. This suits groups of few rows, which summing before the shuffle would hardly shrink.
+    The rows are counted first, so pass a scan or a materialised frame.
+    """
+    n_tasks = math.ceil(rows.count() / ROWS_PER_TASK)
+    if n_tasks <= 1:
+        return rows
+    return rows.repartition(max(n_tasks, rows.sparkSession.sparkContext.defaultParallelism), *keys)
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """The results of independent steps, whose jobs Spark runs at the same time. All end before an error is raised."""
     with ThreadPoolExecutor(len(steps)) as pool:
