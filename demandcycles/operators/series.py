@@ -43,7 +43,7 @@ def fold_history(rows: DataFrame, since: date) -> DataFrame:
     """Date all rows before the Monday ``since`` on the week before it.
 
     For a job that needs only the later values, and to know which series had begun by then. The
-    earlier rows then collapse into one per series before they are shuffled.
+    earlier rows then collapse into one per series when they are summed.
     """
     return rows.withColumn(WEEK, F.when(F.col(WEEK) < since, monday_of(since, -1)).otherwise(F.col(WEEK)))
 

@@ -34,12 +34,12 @@ SKETCH_BITS = 14
 
 def sku_sales(sku_weeks: DataFrame, run_date: date, since: date | None = None) -> DataFrame:
     """Units sold as ``qty``, per sku and finished week that has rows."""
-    return weekly_sums(finished_mondays(sku_weeks, run_date, since), [SKU], ["qty"])
+    return weekly_sums(spread(finished_mondays(sku_weeks, run_date, since), SKU), [SKU], ["qty"])
 
 
 def recent_series(sku_weeks: DataFrame, run_date: date, since: date) -> DataFrame:
     """The part of each sku's gap-free series from the Monday ``since`` on, even if that begins in a gap."""
-    sales = weekly_sums(fold_history(finished_mondays(sku_weeks, run_date), since), [SKU], ["qty"])
+    sales = weekly_sums(fold_history(spread(finished_mondays(sku_weeks, run_date), SKU), since), [SKU], ["qty"])
     return history_from(fill_week_gaps(sales, [SKU], ["qty"]), since)
 
 

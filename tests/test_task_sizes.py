@@ -6,7 +6,7 @@ from datetime import date, datetime
 import pytest
 
 from demandcycles import runtime
-from demandcycles.queries import forecasts
+from demandcycles.queries import forecasts, sku_series
 from demandcycles.sources import schemas
 from tests.support import assert_same_rows, demand_row, week
 
@@ -54,3 +54,11 @@ def assert_spread(spark, folder, monkeypatch, capsys):
 
 def test_stock_outs_are_found_in_tasks_of_bounded_size(assert_spread):
     assert_spread(forecasts.stockout_lost_sales, n_shuffles=1)
+
+
+def test_anomalies_are_found_in_tasks_of_bounded_size(assert_spread):
+    assert_spread(sku_series.residual_anomalies, n_shuffles=1)
+
+
+def test_recent_trends_are_taken_in_tasks_of_bounded_size(assert_spread):
+    assert_spread(sku_series.trend_growth_leaders, n_shuffles=2)
