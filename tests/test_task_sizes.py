@@ -62,3 +62,7 @@ def test_anomalies_are_found_in_tasks_of_bounded_size(assert_spread):
 
 def test_recent_trends_are_taken_in_tasks_of_bounded_size(assert_spread):
     assert_spread(sku_series.trend_growth_leaders, n_shuffles=2)
+
+
+def test_forecast_ranges_are_learned_in_tasks_of_bounded_size(assert_spread):
+    assert_spread(forecasts.forecast_intervals, n_shuffles=2)
