@@ -12,6 +12,7 @@ from pyspark.sql.types import IntegralType
 from demandcycles.columns import WEEK
 from demandcycles.functions.measures import finite_or_null, finite_or_zero
 from demandcycles.functions.weeks import CYCLE, add_weeks, is_monday, monday_of, mondays, weeks_between
+from demandcycles.runtime import spread
 
 
 def by_week(keys: Sequence[str]) -> WindowSpec:
@@ -161,6 +162,15 @@ def repeat_cycle(series: DataFrame, keys: Sequence[str], value: str, horizon: in
     )
 
 
+def spread_by_phase(rows: DataFrame, keys: Sequence[str], lag: int = CYCLE) -> DataFrame:
+    """Add ``phase``, which weeks ``lag`` apart share, and deal the rows to tasks by it and the keys.
+
+    Grouping by both then pairs such weeks without another shuffle, and a large series is shared among many tasks.
+    """
+    phase = F.pmod(F.unix_date(F.to_date(WEEK)), F.lit(7 * max(abs(lag), 1)))
+    return spread(rows.withColumn("phase", phase), *keys, "phase")
+
+
 def align_lagged(rows: DataFrame, keys: Sequence[str], measure: str, lag: int = CYCLE) -> DataFrame:
     """A measure's weekly sum as ``current``, beside that of ``lag`` weeks earlier as ``lagged``.
 

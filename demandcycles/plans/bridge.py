@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from demandcycles.columns import CATEGORY, CLUSTER, SHOP, WEEK
 from demandcycles.functions.weeks import CYCLE, add_weeks
 from demandcycles.operators.categories import attach_clusters
-from demandcycles.operators.series import countable
+from demandcycles.operators.series import countable, spread_by_phase
 from demandcycles.plans.refresh import ALL_CLUSTERS, CLUSTERS, TOTAL
 
 
@@ -20,9 +20,10 @@ def rate_bridge(rows: DataFrame, mapping: DataFrame) -> DataFrame:
     what the shift of stock among them adds, and ``range_effect`` the rest, from those that came or went.
     A group has no row for a week unless it has stock both then and a cycle earlier.
     """
-    offered = rows.select(
+    offered = spread_by_phase(rows, [SHOP, CATEGORY]).select(
         SHOP,
         CATEGORY,
+        "phase",
         WEEK,
         countable(rows, "qty_capped").alias("sales"),
         countable(rows, "num_instock_items").alias("stock"),
@@ -33,7 +34,7 @@ def rate_bridge(rows: DataFrame, mapping: DataFrame) -> DataFrame:
         for prefix, lag in (("", 0), ("old_", CYCLE))
         for name in ("sales", "stock")
     }
-    cells = offered.groupBy(SHOP, CATEGORY, add_weeks(WEEK, F.col("lag")).alias(WEEK)).agg(
+    cells = offered.groupBy(SHOP, CATEGORY, "phase", add_weeks(WEEK, F.col("lag")).alias(WEEK)).agg(
         *(total.alias(name) for name, total in sides.items())
     )
 

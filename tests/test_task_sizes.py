@@ -6,7 +6,7 @@ from datetime import date, datetime
 import pytest
 
 from demandcycles import runtime
-from demandcycles.queries import forecasts, sku_series
+from demandcycles.queries import forecasts, sku_series, sums
 from demandcycles.sources import schemas
 from tests.support import assert_same_rows, demand_row, week
 
@@ -66,3 +66,7 @@ def test_recent_trends_are_taken_in_tasks_of_bounded_size(assert_spread):
 
 def test_forecast_ranges_are_learned_in_tasks_of_bounded_size(assert_spread):
     assert_spread(forecasts.forecast_intervals, n_shuffles=2)
+
+
+def test_the_bridge_pairs_its_cells_in_tasks_of_bounded_size(assert_spread):
+    assert_spread(sums.sales_per_item_bridge, n_shuffles=2)
