@@ -178,13 +178,13 @@ def align_lagged(rows: DataFrame, keys: Sequence[str], measure: str, lag: int =
     sums, done in one aggregation by offering every row to both weeks it belongs to.
     """
     is_lagged, amount = F.col("is_lagged"), F.col("amount")
-    offered = rows.select(
-        *keys, WEEK, countable(rows, measure).alias("amount"), F.explode(F.lit([False, True])).alias("is_lagged")
-    )
+    amounts = spread_by_phase(rows.select(*keys, WEEK, countable(rows, measure).alias("amount")), keys, lag)
+    offered = amounts.withColumn("is_lagged", F.explode(F.lit([False, True])))
     week = F.when(is_lagged, add_weeks(WEEK, lag)).otherwise(F.col(WEEK))
-    return offered.groupBy(*keys, week.alias(WEEK)).agg(
+    paired = offered.groupBy(*keys, "phase", week.alias(WEEK)).agg(
         F.sum(F.when(~is_lagged, amount)).alias("current"), F.sum(F.when(is_lagged, amount)).alias("lagged")
     )
+    return paired.drop("phase")
 
 
 def check_series(rows: DataFrame, keys: Sequence[str], value: str, period: int = CYCLE) -> DataFrame:

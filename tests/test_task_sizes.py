@@ -70,3 +70,7 @@ def test_forecast_ranges_are_learned_in_tasks_of_bounded_size(assert_spread):
 
 def test_the_bridge_pairs_its_cells_in_tasks_of_bounded_size(assert_spread):
     assert_spread(sums.sales_per_item_bridge, n_shuffles=2)
+
+
+def test_years_are_aligned_in_tasks_of_bounded_size(assert_spread):
+    assert_spread(sums.align_year_over_year, n_shuffles=1)
