@@ -74,3 +74,7 @@ def test_the_bridge_pairs_its_cells_in_tasks_of_bounded_size(assert_spread):
 
 def test_years_are_aligned_in_tasks_of_bounded_size(assert_spread):
     assert_spread(sums.align_year_over_year, n_shuffles=1)
+
+
+def test_series_are_decomposed_in_tasks_of_bounded_size(assert_spread):
+    assert_spread(sku_series.decompose_series, n_shuffles=1)
