@@ -2,11 +2,12 @@
 
 import re
 from datetime import date, datetime
+from unittest.mock import Mock
 
 import pytest
 
 from demandcycles import runtime
-from demandcycles.queries import forecasts, sku_series, sums
+from demandcycles.queries import forecasts, sku_series, sku_similarity, sums
 from demandcycles.sources import schemas
 from tests.support import assert_same_rows, demand_row, week
 
@@ -78,3 +79,12 @@ def test_years_are_aligned_in_tasks_of_bounded_size(assert_spread):
 
 def test_series_are_decomposed_in_tasks_of_bounded_size(assert_spread):
     assert_spread(sku_series.decompose_series, n_shuffles=1)
+
+
+def test_seasonal_profiles_are_built_in_tasks_of_bounded_size(spark, folder, monkeypatch):
+    expected = sku_similarity.sku_profile_clusters(spark, folder).toArrow()
+    kmeans = Mock(wraps=sku_similarity.kmeans)
+    monkeypatch.setattr(sku_similarity, "kmeans", kmeans)
+    monkeypatch.setattr(runtime, "ROWS_PER_TASK", N_SERIES * N_WEEKS // 5)
+    assert_same_rows(sku_similarity.sku_profile_clusters(spark, folder), expected)
+    assert kmeans.call_args.args[0].rdd.getNumPartitions() == 5
