@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from demandcycles.columns import LEVELS, MEASURES, SHOP, WEEK
 from demandcycles.operators.series import countable, weekly_sums
-from demandcycles.runtime import materialize
+from demandcycles.runtime import materialize, spread
 from demandcycles.sources.folder_table import FolderTable
 from demandcycles.sources.merge import same_key, upsert
 
@@ -24,7 +24,7 @@ def store_figures(demand: DataFrame, table: FolderTable) -> None:
         "restatement_id": F.lit(None).cast("long"),
         "withdrawn": F.lit(False),
     }
-    figures = weekly_sums(demand, [SHOP, *LEVELS], MEASURES).select(*FIGURE_KEY, *MEASURES)
+    figures = weekly_sums(spread(demand, SHOP, WEEK), [SHOP, *LEVELS], MEASURES).select(*FIGURE_KEY, *MEASURES)
     table.replace(figures.withColumns(unrestated))
 
 
@@ -44,7 +44,7 @@ def merge_restatements(table: FolderTable, restatements: DataFrame) -> None:
     A withdrawn figure stays behind as a marker, so that an older correction that arrives in a later
     merge cannot revive it. Merging in any order, or more than once, gives the same table.
     """
-    winners = materialize(latest_restatements(restatements).drop("n_versions"))
+    winners = materialize(latest_restatements(spread(restatements, *FIGURE_KEY)).drop("n_versions"))
     restated = table.read(table.partitions_of(winners)).where(F.col("restatement_id").isNotNull())
     stored, offered = (F.struct(*[f"{side}.{name}" for name in _PRECEDENCE]) for side in ("stored", "changed"))
     is_outdated = [*same_key(FIGURE_KEY), stored >= offered]

@@ -20,6 +20,9 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 ROWS_PER_TASK = 500_000
 
+OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+OPEN_FILES = 32
+
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -129,6 +132,23 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return rows.repartition(max(n_tasks, rows.sparkSession.sparkContext.defaultParallelism), *keys)
 
 
+@contextmanager
+def unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Inside the block, a task that writes a partitioned table keeps a file open per partition.
+
+    By default it would first sort all its rows by partition. Now it sorts only what is left once
+    ``OPEN_FILES`` are open. A session's own setting wins, and no result depends on this.
+    """
+    if spark.conf.get(OPEN_FILES_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(OPEN_FILES_SETTING, OPEN_FILES)
+    try:
+        yield
+    finally:
+        spark.conf.unset(OPEN_FILES_SETTING)
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """The results of independent steps, whose jobs Spark runs at the same time. All end before an error is raised."""
     with ThreadPoolExecutor(len(steps)) as pool:

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from demandcycles.columns import WEEK
-from demandcycles.runtime import new_folder
+from demandcycles.runtime import new_folder, unsorted_writes
 from demandcycles.sources.files import Folder
 from demandcycles.sources.storage_types import column_named, quoted
 from demandcycles.sources.table import conform
@@ -157,8 +157,10 @@ class FolderTable:
         split = Split(*base.split)
         placed = rows.withColumn(split.name, _partition_value(split))
         if split.gather:
-            placed = placed.hint("rebalance", split.name)
-        placed.write.partitionBy(split.name).parquet(f"{self.path}/{name}")
+            placed.hint("rebalance", split.name).write.partitionBy(split.name).parquet(f"{self.path}/{name}")
+        else:
+            with unsorted_writes(rows.sparkSession):
+                placed.write.partitionBy(split.name).parquet(f"{self.path}/{name}")
         return [f"{name}/{part}" for part in self._folder.names(name) if part.startswith(f"{split.name}=")]
 
     def _publish(self, changed: _Version) -> None:

@@ -15,6 +15,8 @@ from demandcycles.sources.folder_table import FolderTable, Load
 
 # A table that is changed by appending is rewritten without its outdated rows after this many loads.
 COMPACT_EVERY = 20
+# The Bloom filter of the changed keys has at most this many words of 64 bits, however many keys there are.
+FILTER_WORDS = 1 << 20
 
 
 def same_key(keys: Sequence[str]) -> list[Column]:
@@ -33,8 +35,26 @@ def upsert(
     table.create_if_absent(rows.schema)
     changed = (rows if changed is None else changed).select(*keys)
     touched = table.partitions_of(changed)
-    kept = table.read(touched).alias("stored").join(changed.alias("changed"), same_key(keys), "left_anti")
-    table.replace(kept.unionByName(rows), touched, load)
+    table.replace(without_keys(table.read(touched), changed, keys).unionByName(rows), touched, load)
+
+
+def without_keys(stored: DataFrame, changed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Exactly the ``stored`` rows whose key is not in ``changed``; null equals null. Both are read twice.
+
+    A Bloom filter clears most unchanged rows where they lie. Only the others are shuffled to be compared in full.
+    """
+    digest = F.xxhash64(*(F.col(key).cast(stored.schema[key].dataType) for key in keys))
+    word = F.pmod(digest, F.lit(FILTER_WORDS))
+    first, second, third = (
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(digest, shift).bitwiseAND(63).cast("int"))
+        for shift in (40, 48, 56)
+    )
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    words = changed.groupBy(word.alias("filter_word")).agg(F.bit_or(bits).alias("filter_bits"))
+    screened = stored.join(F.broadcast(words), word == F.col("filter_word"), "left")
+    is_suspect = F.col("filter_bits").bitwiseAND(bits).eqNullSafe(bits)
+    cleared, suspects = (screened.where(side).drop(*words.columns) for side in (~is_suspect, is_suspect))
+    return cleared.unionByName(suspects.alias("stored").join(changed.alias("changed"), same_key(keys), "left_anti"))
 
 
 def upsert_by_appending(table: FolderTable, rows: DataFrame, keys: Sequence[str], load: Load) -> None:

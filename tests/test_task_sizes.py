@@ -1,15 +1,17 @@
 """What a task holds must not grow with the input. All rows here are made up for the tests."""
 
 import re
+from collections import Counter
 from datetime import date, datetime
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from demandcycles import runtime
 from demandcycles.queries import forecasts, sku_series, sku_similarity, sums
-from demandcycles.sources import schemas
-from tests.support import assert_same_rows, demand_row, week
+from demandcycles.sources import merge, schemas
+from tests.support import assert_same_rows, demand_row, rows_of, week
 
 N_SERIES, N_WEEKS, TASK_ROWS = 12, 150, 100
 START = week(-N_WEEKS, date(2021, 3, 15))
@@ -88,3 +90,21 @@ def test_seasonal_profiles_are_built_in_tasks_of_bounded_size(spark, folder, mon
     monkeypatch.setattr(runtime, "ROWS_PER_TASK", N_SERIES * N_WEEKS // 5)
     assert_same_rows(sku_similarity.sku_profile_clusters(spark, folder), expected)
     assert kmeans.call_args.args[0].rdd.getNumPartitions() == 5
+
+
+@pytest.mark.parametrize("n_words", [1, 1 << 20], ids=["full filter", "sparse filter"])
+def test_exactly_the_changed_keys_go_however_full_the_filter_is(spark, monkeypatch, n_words):
+    monkeypatch.setattr(merge, "FILTER_WORDS", n_words)
+    rows = [(number, name) for number in (None, *range(200)) for name in (None, "", "a")]
+    stored = spark.createDataFrame(2 * rows, "number long, name string")
+    changed = spark.createDataFrame([*rows[::2], *rows[::4], (900, "new")], "number int, name string")
+    assert Counter(rows_of(merge.without_keys(stored, changed, ["number", "name"]))) == Counter(2 * rows[1::2])
+
+
+def test_unchanged_rows_stay_in_their_tasks_when_the_changes_are_too_many_to_broadcast(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    stored = session.range(1000, numPartitions=4).withColumn("task", F.floor(F.col("id") / 250))
+    kept = merge.without_keys(stored, session.range(0, 1000, 10), ["id"])
+    tasks = kept.rdd.map(lambda row: row["task"]).glom().collect()
+    assert tasks[:4] == [[task] * 225 for task in range(4)]
