@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from demandcycles.runtime import materialize, new_folder
+from demandcycles.runtime import materialize, new_folder, unsorted_writes
 from demandcycles.sources.files import Folder
 from demandcycles.sources.storage_types import column_definition, quoted
 from demandcycles.sources.table import conform
@@ -57,7 +57,9 @@ class CatalogTable:
         is_new = not self.exists()
         self.create_if_absent(rows.schema)
         load = conform(rows, self.read().schema, self.name)
-        (load if is_new else materialize(load)).write.insertInto(self.name, overwrite=True)
+        load = load if is_new else materialize(load)
+        with unsorted_writes(rows.sparkSession):
+            load.write.insertInto(self.name, overwrite=True)
         if rows.sparkSession is not self.spark:
             self.spark.catalog.refreshTable(self.name)
 

@@ -6,10 +6,11 @@ from datetime import date, datetime
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from demandcycles import runtime
-from demandcycles.queries import forecasts, sku_series, sku_similarity, sums
+from demandcycles.queries import forecasts, inputs, sku_series, sku_similarity, sums
 from demandcycles.sources import merge, schemas
 from tests.support import assert_same_rows, demand_row, rows_of, week
 
@@ -108,3 +109,21 @@ def test_unchanged_rows_stay_in_their_tasks_when_the_changes_are_too_many_to_bro
     kept = merge.without_keys(stored, session.range(0, 1000, 10), ["id"])
     tasks = kept.rdd.map(lambda row: row["task"]).glom().collect()
     assert tasks[:4] == [[task] * 225 for task in range(4)]
+
+
+def open_files_during(method, spark, monkeypatch):
+    """A list that gets, for each write by this method, how many files a task may keep open instead of sorting."""
+    write, limits = getattr(DataFrameWriter, method), []
+
+    def watched(*arguments, **options):
+        limits.append(int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")))
+        write(*arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, method, watched)
+    return limits
+
+
+def test_weeks_are_staged_by_year_without_a_sort(spark, folder, monkeypatch):
+    limits = open_files_during("insertInto", spark, monkeypatch)
+    assert inputs.read_complete_weeks(spark, folder).count() == N_SERIES * N_WEEKS
+    assert limits == [runtime.OPEN_FILES] and spark.conf.get(runtime.OPEN_FILES_SETTING, None) is None
