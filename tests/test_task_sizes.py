@@ -10,9 +10,9 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from demandcycles import runtime
-from demandcycles.queries import forecasts, inputs, sku_series, sku_similarity, sums
+from demandcycles.queries import forecasts, inputs, sku_series, sku_similarity, sums, weekly_job, weekly_job_sql
 from demandcycles.sources import merge, schemas
-from tests.support import assert_same_rows, demand_row, rows_of, week
+from tests.support import assert_matches_sql, assert_same_rows, demand_row, rows_of, week
 
 N_SERIES, N_WEEKS, TASK_ROWS = 12, 150, 100
 START = week(-N_WEEKS, date(2021, 3, 15))
@@ -25,9 +25,13 @@ def folder(spark, tmp_path_factory):
     tables = {
         "sku_weeks": [(key, week(n, START), qty, n % 20 < 17, datetime(2021, 3, 15)) for key, n, qty in cells],
         "weekly_demand": [
-            demand_row(n, qty, n % 5, shop_id=key // 2, begin_of_week=week(n, START), category_level_2=levels[key % 2])
+            demand_row(n, qty, key, shop_id=key // 2, begin_of_week=week(n, START), category_level_2=levels[key % 2])
             for key, n, qty in cells
         ],
+        "demand_restatements": [
+            (n, n % 7, week(n, START), "Garden", levels[n % 2], 3.0, 3.0, 1, 2, n % 9 == 0, datetime(2021, 3, 16))
+            for n in range(N_WEEKS)
+        ],
         "sku_catalog": [(key, "Pot", "Garden", "Pots", None) for key in range(1, N_SERIES)],
         "recode_rules": [(1, "pots", "Planters")],
         "cluster_map": [("Planters", "Spring")],
@@ -127,3 +131,13 @@ def test_weeks_are_staged_by_year_without_a_sort(spark, folder, monkeypatch):
     limits = open_files_during("insertInto", spark, monkeypatch)
     assert inputs.read_complete_weeks(spark, folder).count() == N_SERIES * N_WEEKS
     assert limits == [runtime.OPEN_FILES] and spark.conf.get(runtime.OPEN_FILES_SETTING, None) is None
+
+
+def test_the_restated_curve_is_the_same_from_figures_summed_in_many_tasks(spark, folder, monkeypatch):
+    monkeypatch.setattr(runtime, "ROWS_PER_TASK", TASK_ROWS)
+    screen = Mock(wraps=merge.without_keys)
+    monkeypatch.setattr(merge, "without_keys", screen)
+    curve = weekly_job.restated_total_curve(spark, folder).toArrow()
+    assert_matches_sql(curve, weekly_job_sql.RESTATED_TOTAL_CURVE, folder)
+    writers = {re.search(r"part-(\d+)", name)[1] for name in screen.call_args.args[0].inputFiles()}
+    assert curve.num_rows and len(writers) == N_SERIES * N_WEEKS // TASK_ROWS
