@@ -15,7 +15,7 @@ from demandcycles.operators.smooth import CurveShape
 from demandcycles.plans.curves import total_curves, with_weekly_count
 from demandcycles.plans.demand import category_sums
 from demandcycles.plans.refresh import publish_total
-from demandcycles.runtime import cached, materialize
+from demandcycles.runtime import cached, materialize, spread
 from demandcycles.sources.extracts import bad_lines, good_rows, parse_lines
 from demandcycles.sources.folder_table import FolderTable, Load
 from demandcycles.sources.merge import accumulate
@@ -47,9 +47,9 @@ def store_typed(rows: DataFrame, table: Table, quarantine: Table) -> None:
 def quality_report(demand: DataFrame, run_date: date) -> DataFrame:
     """Per shop, the rows that a refresh on ``run_date`` would lose, count twice or be distorted by."""
     is_late = F.datediff(F.to_date("loaded_at"), WEEK) >= LATE_AFTER_DAYS
-    distinct = demand.groupBy(*DEMAND_FIGURES.names).agg(
-        F.count("*").alias("copies"), F.count_if(is_late).alias("late")
-    )
+    # Spark normalises doubles before it groups by them, and would shuffle rows that were dealt by them again.
+    dealt = spread(demand, SHOP, WEEK, *LEVELS, "num_sold_items", "num_instock_items")
+    distinct = dealt.groupBy(*DEMAND_FIGURES.names).agg(F.count("*").alias("copies"), F.count_if(is_late).alias("late"))
 
     def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("copies")).otherwise(0))

@@ -141,3 +141,7 @@ def test_the_restated_curve_is_the_same_from_figures_summed_in_many_tasks(spark,
     assert_matches_sql(curve, weekly_job_sql.RESTATED_TOTAL_CURVE, folder)
     writers = {re.search(r"part-(\d+)", name)[1] for name in screen.call_args.args[0].inputFiles()}
     assert curve.num_rows and len(writers) == N_SERIES * N_WEEKS // TASK_ROWS
+
+
+def test_repeated_rows_are_counted_in_tasks_of_bounded_size(assert_spread):
+    assert_spread(inputs.demand_quality_report, n_shuffles=2)
