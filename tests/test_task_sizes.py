@@ -145,3 +145,7 @@ def test_the_restated_curve_is_the_same_from_figures_summed_in_many_tasks(spark,
 
 def test_repeated_rows_are_counted_in_tasks_of_bounded_size(assert_spread):
     assert_spread(inputs.demand_quality_report, n_shuffles=2)
+
+
+def test_strengths_are_scored_in_tasks_of_bounded_size(assert_spread):
+    assert_spread(sku_series.seasonal_strength, n_shuffles=1)
