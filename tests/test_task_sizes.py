@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from demandcycles import runtime
 from demandcycles.queries import forecasts, inputs, sku_series, sku_similarity, sums, weekly_job, weekly_job_sql
 from demandcycles.sources import merge, schemas
+from demandcycles.sources.folder_table import BY_YEAR, FolderTable
 from tests.support import assert_matches_sql, assert_same_rows, demand_row, rows_of, week
 
 N_SERIES, N_WEEKS, TASK_ROWS = 12, 150, 100
@@ -149,3 +150,12 @@ def test_repeated_rows_are_counted_in_tasks_of_bounded_size(assert_spread):
 
 def test_strengths_are_scored_in_tasks_of_bounded_size(assert_spread):
     assert_spread(sku_series.seasonal_strength, n_shuffles=1)
+
+
+@pytest.mark.parametrize("n_years", [3, 40], ids=["all files open", "more years than files"])
+def test_loads_are_split_by_year_into_open_files(spark, monkeypatch, n_years):
+    rows = spark.createDataFrame([demand_row(53 * (n % n_years), n) for n in range(120)], schemas.WEEKLY_DEMAND)
+    table, limits = FolderTable.fresh(spark, "loads", BY_YEAR), open_files_during("parquet", spark, monkeypatch)
+    table.replace(rows)
+    assert limits == [runtime.OPEN_FILES] and len(table.partitions()) == n_years
+    assert rows_of(table.read()) == rows_of(rows)
