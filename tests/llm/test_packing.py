@@ -1,4 +1,5 @@
 import math
+import os
 import zlib
 from collections import Counter, defaultdict
 
@@ -68,6 +69,22 @@ def test_windows_hold_the_best_unused_neighbours_of_the_whole_corpus(spark, monk
     assert not unused
 
 
+def test_the_search_starts_no_second_set_of_python_workers(spark, monkeypatch, tmp_path):
+    def noting_its_daemon(method):
+        def noted(*arguments):
+            (tmp_path / f"{method.__name__}.{os.getppid()}").touch()
+            return method(*arguments)
+
+        return noted
+
+    for name in ("store", "terms_of", "scores"):
+        monkeypatch.setattr(ShardIndex, name, noting_its_daemon(getattr(ShardIndex, name)))
+    docs = documents(spark, [(number, prose(30, number)) for number in range(40)])
+    pack_by_retrieval(docs, vocabulary_file(), 2, window=256, shard_bytes=3000)
+    assert {path.stem for path in tmp_path.iterdir()} == {"store", "terms_of", "scores"}
+    assert len({path.suffix for path in tmp_path.iterdir()}) == 1
+
+
 def search_by(scores):
     def search(seeds, depths, unused):
         ranked = (np.argsort(-np.array(scores[seed]), kind="stable") for seed in seeds)
