@@ -1,3 +1,4 @@
+import gc
 import zlib
 
 import numpy as np
@@ -33,6 +34,8 @@ def test_documents_and_sequences_come_back_exactly(spark, tmp_path, name, end_id
     assert sum(mask.false_count > 0 for _, mask in sequences) <= 3
 
     fresh = TokenSequences(folder)
+    # Arrow buffers left over from earlier work must not be freed in the middle of the measurement.
+    gc.collect()
     allocated = pa.total_allocated_bytes()
     ids, _ = fresh[-1]
     assert pa.total_allocated_bytes() == allocated and not ids.flags.owndata and not ids.flags.writeable
