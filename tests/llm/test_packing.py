@@ -1,5 +1,6 @@
 import math
 import os
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from demandcycles.llm import packing, queries
+from demandcycles.llm import packing, queries, retrieval
 from demandcycles.llm.bm25 import CorpusStatistics, Queries, ShardIndex
 from demandcycles.llm.packing import assemble_sequences, fill_windows, pack_by_retrieval
 from tests.llm.corpus import documents, in_order, odd_documents, prose, sample_rows, vocabulary_file
@@ -47,6 +48,37 @@ def test_a_shard_scores_by_the_bm25_of_the_whole_corpus(spark):
         np.testing.assert_allclose(scores, expected, rtol=1e-5)
 
 
+def test_millions_of_matches_of_rare_terms_are_scored_without_holding_them_all(spark):
+    # Made-up texts of 250 different words each, so that all weights of a term are its inverse frequency.
+    random = np.random.default_rng(0)
+    words = np.array([random.choice(8000, 250, replace=False) for _ in range(1500)])
+    texts = [" ".join(f"w{word}" for word in row) for row in words]
+    index = ShardIndex.of(pa.chunked_array([texts]), CorpusStatistics.of(documents(spark, enumerate(texts))))
+    terms, bounds = index.terms_of(np.arange(400))
+
+    tracemalloc.start()
+    [scores] = index.scores(Queries.of(terms, np.diff(bounds)), [(0, 400)], np.ones(1500, bool))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+
+    holds = np.zeros((1500, len(index.terms)), np.float32)
+    holds[index.docs, np.repeat(np.arange(len(index.terms)), index.lengths)] = 1
+    np.testing.assert_allclose(scores, holds[:400] * index.idf @ holds.T, rtol=1e-5)
+    assert peak < 35e6
+
+
+@pytest.mark.parametrize("depth", [1, 7, 150])
+def test_only_scores_that_can_be_among_the_best_become_hits(monkeypatch, depth):
+    as_hits, sizes = retrieval._hits, []
+    monkeypatch.setattr(retrieval, "_hits", lambda scores, docs: sizes.append(scores.size) or as_hits(scores, docs))
+    random, best = np.random.default_rng(0), retrieval.BestHits(9, depth)
+    scores = random.integers(0, 200, (9, 6000)).astype(np.float32)
+    for docs in np.split(random.permutation(6000), [0, 3, *range(100, 6000, 100), 6000]):
+        best.add_scores(scores[:, docs], docs)
+    np.testing.assert_array_equal(best.documents(), np.argsort(-scores, kind="stable")[:, :depth])
+    assert sum(sizes) < scores.size / 5
+
+
 @pytest.mark.parametrize("hits_per_search", [1 << 22, 900], ids=["one search", "many searches"])
 def test_windows_hold_the_best_unused_neighbours_of_the_whole_corpus(spark, monkeypatch, hits_per_search):
     monkeypatch.setattr(packing, "HITS_PER_SEARCH", hits_per_search)
