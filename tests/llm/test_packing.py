@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from demandcycles.llm import packing, queries, retrieval
+from demandcycles.llm import batches, packing, queries, retrieval
 from demandcycles.llm.bm25 import CorpusStatistics, Queries, ShardIndex
 from demandcycles.llm.packing import assemble_sequences, fill_windows, pack_by_retrieval
 from tests.llm.corpus import documents, in_order, odd_documents, prose, sample_rows, vocabulary_file
@@ -117,6 +117,26 @@ def test_the_search_starts_no_second_set_of_python_workers(spark, monkeypatch, t
     assert len({path.suffix for path in tmp_path.iterdir()}) == 1
 
 
+def test_workers_hand_back_freed_memory_after_indexing_searching_and_cutting(spark, monkeypatch, tmp_path):
+    def noting(function):
+        def noted(*arguments):
+            with open(tmp_path / str(os.getpid()), "a") as calls:
+                print(function.__name__, file=calls)
+            return function(*arguments)
+
+        return noted
+
+    for owner, name in [(ShardIndex, "store"), (ShardIndex, "scores"), (packing, "pack"), (batches, "release_memory")]:
+        monkeypatch.setattr(owner, name, noting(getattr(owner, name)))
+    docs = documents(spark, [(number, prose(30, number)) for number in range(40)])
+    pack_by_retrieval(docs, vocabulary_file(), 2, window=256, shard_bytes=3000).collect()
+    workers = [path.read_text().split() for path in tmp_path.iterdir()]
+    turns = {(one, other) for calls in workers for one, other in zip(calls, [*calls[1:], "idle"]) if one != other}
+    assert {turn for turn in turns if turn[0] != "release_memory"} == {
+        (name, "release_memory") for name in ("store", "scores", "pack")
+    }
+
+
 def search_by(scores):
     def search(seeds, depths, unused):
         ranked = (np.argsort(-np.array(scores[seed]), kind="stable") for seed in seeds)
