@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from demandcycles.llm import batches, packing, queries, retrieval
-from demandcycles.llm.bm25 import CorpusStatistics, Queries, ShardIndex
+from demandcycles.llm.bm25 import TERM_BITS, CorpusStatistics, Queries, ShardIndex, Terms
 from demandcycles.llm.packing import assemble_sequences, fill_windows, pack_by_retrieval
 from tests.llm.corpus import documents, in_order, odd_documents, prose, sample_rows, vocabulary_file
 from tests.support import data_folder, rows_of
@@ -101,6 +101,44 @@ def test_windows_hold_the_best_unused_neighbours_of_the_whole_corpus(spark, monk
     assert not unused
 
 
+@pytest.mark.parametrize(
+    ("n_languages", "scores_per_group", "group_sizes"),
+    [(1, 1 << 22, [300]), (3, 1 << 22, [100, 100, 100]), (1, 1000, [150, 150])],
+    ids=["one language", "three languages", "little room"],
+)
+def test_seeds_are_scored_by_language_and_find_the_best_of_all_languages(
+    spark, monkeypatch, tmp_path, n_languages, scores_per_group, group_sizes
+):
+    # Made-up languages with a word ending each. All use the same rare words, and each pair of texts shares a passage.
+    texts = [
+        f"{prose(40 + number % 30, number, vocabulary=60)} ".replace(" ", f"{number % n_languages} ")
+        + prose(20, f"passage {number // 2}")
+        for number in range(600)
+    ]
+    counts = [Counter(text.split()) for text in texts]
+    vocabulary = sorted(set().union(*counts))
+    matrix = np.array([[words[term] for words in counts] for term in vocabulary]).T
+    # Document frequencies are counted per hashed slot, and a few of these words share one.
+    slots = (Terms.of(pa.array(vocabulary)).hashes >> (64 - TERM_BITS)).astype(int)
+    n_with, sizes = np.bincount(slots, (matrix > 0).sum(axis=0))[slots], matrix.sum(axis=1, keepdims=True)
+    idf = np.log(1 + (len(texts) - n_with + 0.5) / (n_with + 0.5))
+    scores = (matrix > 0) @ (idf * matrix * 2.2 / (matrix + 1.2 * (0.25 + 0.75 * sizes / sizes.mean()))).T
+
+    statistics, bounds = CorpusStatistics.of(documents(spark, enumerate(texts))), np.arange(0, 601, 200)
+    shards = [ShardIndex.of(pa.chunked_array([texts[first : first + 200]]), statistics) for first in bounds[:-1]]
+    index = retrieval.CorpusIndex(spark, str(tmp_path), [shard.store(str(tmp_path)) for shard in shards], bounds)
+    queries_of, seen = Queries.of, []
+    monkeypatch.setattr(Queries, "of", lambda terms, lengths: seen.append(len(lengths)) or queries_of(terms, lengths))
+    monkeypatch.setattr(retrieval, "SCORES_PER_GROUP", scores_per_group)
+
+    seeds, depths = np.arange(0, 600, 2), np.repeat([10, 40, 250], 100)
+    unused = np.arange(600) % 2 == 1
+    for seed, depth, found in zip(seeds, depths, index.neighbours(seeds, depths, unused), strict=True):
+        assert unused[found].all() and len(set(found)) == depth
+        np.testing.assert_allclose(scores[seed, found], np.sort(scores[seed, unused])[::-1][:depth], rtol=1e-5)
+    assert seen == group_sizes
+
+
 def test_the_search_starts_no_second_set_of_python_workers(spark, monkeypatch, tmp_path):
     def noting_its_daemon(method):
         def noted(*arguments):
