@@ -1,8 +1,10 @@
 import math
 import os
+import time
 import tracemalloc
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -175,6 +177,41 @@ def test_workers_hand_back_freed_memory_after_indexing_searching_and_cutting(spa
     }
 
 
+@pytest.mark.parametrize(("n_terms", "depth"), [(2000, 4), (20, 1500)], ids=["long seeds", "deep search"])
+def test_the_process_that_starts_a_search_holds_few_of_its_terms_and_hits(spark, monkeypatch, tmp_path, n_terms, depth):
+    # A made-up index of 1,500 texts with the same terms, in which a higher number means a lower score.
+    docs, terms = np.arange(1500, dtype=np.uint16), np.arange(n_terms, dtype=np.uint64) << TERM_BITS
+    postings = np.tile(docs, n_terms)
+    idf, damping = np.ones(n_terms, np.float32), docs.astype(np.float32)
+    shard = ShardIndex(terms, idf, np.full(n_terms, 1500), postings, np.ones_like(postings), damping)
+    index = retrieval.CorpusIndex(spark, str(tmp_path), [shard.store(str(tmp_path))], np.array([0, 1500]))
+    monkeypatch.setattr(retrieval, "SCORES_PER_GROUP", 500 * 1500)
+
+    tracemalloc.start()
+    found = index.neighbours(np.arange(1500), np.full(1500, depth), np.ones(1500, bool))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+
+    np.testing.assert_array_equal(found, np.tile(np.arange(depth), (1500, 1)))
+    assert peak < 32e6
+
+
+def test_the_shuffles_and_queries_of_a_packing_do_not_pile_up_on_disk(spark):
+    blocks = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+    folders, shared = list(map(Path, blocks.localDirsString())), Path(spark.conf.get("spark.checkpoint.dir"))
+
+    def working_files():
+        return {*(path for folder in folders for path in folder.glob("*/shuffle_*")), *shared.glob("search-*")}
+
+    docs = spark.createDataFrame([(number, prose(30, number)) for number in range(40)], "doc_id long, text string")
+    before = working_files()
+    pack_by_retrieval(docs, vocabulary_file(), 2, window=256, shard_bytes=3000)
+    deadline = time.monotonic() + 10
+    while working_files() - before and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not working_files() - before
+
+
 def search_by(scores):
     def search(seeds, depths, unused):
         ranked = (np.argsort(-np.array(scores[seed]), kind="stable") for seed in seeds)
