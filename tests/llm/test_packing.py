@@ -212,6 +212,24 @@ def test_the_shuffles_and_queries_of_a_packing_do_not_pile_up_on_disk(spark):
     assert not working_files() - before
 
 
+def test_a_search_looks_up_only_the_terms_of_unused_documents(spark, monkeypatch, tmp_path):
+    # Made-up texts with one word in common, and 50 or more of their own.
+    texts = [" ".join(["common", *(f"w{number}x{word}" for word in range(50 + number))]) for number in range(30)]
+    statistics, bounds = CorpusStatistics.of(documents(spark, enumerate(texts))), np.arange(0, 31, 10)
+    shards = [ShardIndex.of(pa.chunked_array([texts[first : first + 10]]), statistics) for first in bounds[:-1]]
+    index = retrieval.CorpusIndex(spark, str(tmp_path), [shard.store(str(tmp_path)) for shard in shards], bounds)
+    scores = ShardIndex.scores
+
+    def noting_its_terms(shard, *arguments):
+        (tmp_path / f"{len(shard.terms)}.terms").touch()
+        return scores(shard, *arguments)
+
+    monkeypatch.setattr(ShardIndex, "scores", noting_its_terms)
+    [found] = index.neighbours(np.array([15]), np.array([3]), np.isin(np.arange(30), [2, 7, 25]))
+    assert found.tolist() == [2, 7, 25]
+    assert {int(path.stem) for path in tmp_path.glob("*.terms")} == {1 + 52 + 57, 1 + 75}
+
+
 def search_by(scores):
     def search(seeds, depths, unused):
         ranked = (np.argsort(-np.array(scores[seed]), kind="stable") for seed in seeds)
