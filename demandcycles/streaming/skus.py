@@ -25,6 +25,7 @@ from demandcycles.streaming.feed import Feed
 
 # A sku's state: its weekly sales from its first Monday on, which is given in days since 1970.
 _SERIES = "first_day int, values array<double>"
+_CHANGED_COLUMNS = pd.Index([SKU, "first_day", "values"])
 
 
 def start_holt_winters(
@@ -42,9 +43,9 @@ def start_holt_winters(
         fitted = fit_on_grid(packed, [weights]).withColumn("next_forecast", predicted(1))
         upsert_by_appending(models, fitted, [SKU], load)
 
-    rows = _usable_rows(feed, run_date).select(
-        SKU, F.unix_date(WEEK).alias("day"), finite_or_zero(F.col("qty")).alias("qty")
-    )
+    # Spark searches every integer column for nulls once per sku as it hands the rows to pandas, but no double.
+    day = F.unix_date(WEEK).cast("double")
+    rows = _usable_rows(feed, run_date).select(SKU, day.alias("day"), finite_or_zero(F.col("qty")).alias("qty"))
     by_sku = rows.mapInArrow(_summed_per_week, rows.schema).groupBy(SKU)
     changes = by_sku.applyInPandasWithState(
         _add_sales, f"{SKU} long, {_SERIES}", _SERIES, "update", GroupStateTimeout.NoTimeout
@@ -92,11 +93,14 @@ def _summed_per_week(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
 
 
 def _add_sales(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Add rows to a sku's series. It runs once per sku, so frames come and go as one array, not column by column."""
     first_day, values = state.get if state.exists else (0, [])
     for frame in frames:
-        days = np.append(first_day + 7 * np.arange(len(values)), frame["day"])
+        _, new_days, qty = frame.to_numpy().T
+        days = np.append(first_day + 7 * np.arange(len(values)), new_days.astype(int))
         first_day = int(days.min())
-        values = np.bincount((days - first_day) // 7, np.append(values, frame["qty"]))
-    state.update((first_day, values.tolist()))
+        values = np.bincount((days - first_day) // 7, np.append(values, qty))
+    series = (first_day, values.tolist())
+    state.update(series)
     if len(values) >= 2 * CYCLE:
-        yield pd.DataFrame({SKU: key, "first_day": first_day, "values": [values]})
+        yield pd.DataFrame(np.array([(*key, *series)], dtype=object), columns=_CHANGED_COLUMNS, dtype=object)

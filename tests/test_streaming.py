@@ -1,7 +1,10 @@
 from dataclasses import replace
 from datetime import date
+from math import inf, nan
 from pathlib import Path
+from unittest.mock import Mock
 
+import pandas as pd
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -124,6 +127,31 @@ def test_models_run_on_with_new_weeks_and_are_repaired_by_late_ones(feed, table,
     assert rows_of(skus.current_models(table("models")), "sku_id", "n_weeks", "last_week", "next_forecast") == expected
 
 
+def test_models_take_odd_keys_and_quantities(feed, table):
+    keys, odd = (None, -1, 7), [None, nan, inf, -inf, -2.5, 4.0, 4.0]
+    rows = [(sku, day, qty, None, None) for sku in keys for day in (week(0), week(103), None) for qty in odd]
+    for delivery in (rows, [], rows):
+        land(feed, delivery, SKU_WEEKS)
+        skus.start_holt_winters(feed, table("models")).awaitTermination()
+
+    y = [11, *[0] * 102, 11]
+    next_week = brute_force.holt_winters(y, DEFAULT_WEIGHTS, *brute_force.simple_start(y), horizon=1)[-1]
+    models = rows_of(skus.current_models(table("models")), "sku_id", "n_weeks", "next_forecast")
+    assert models == [(sku, 104, pytest.approx(next_week)) for sku in keys]
+
+
+def test_sales_are_added_without_work_per_column(monkeypatch):
+    sku, state = 2**62 + 1, Mock(exists=True, get=(11, [1.0, 2.0]))
+    frames = [pd.DataFrame({"sku_id": sku, "day": [4.0, 18.0, 4.0 + 7 * 103], "qty": [5.0, 0.5, 3.0]})]
+    with monkeypatch.context() as patch:
+        patch.setattr(pd.DataFrame, "__getitem__", Mock(side_effect=AssertionError("a column was taken out")))
+        (changed,) = skus._add_sales((sku,), iter(frames), state)
+
+    series = (4, [5.0, 1.0, 2.5, *[0.0] * 100, 3.0])
+    state.update.assert_called_once_with(series)
+    assert (changed.dtypes == "object").all() and changed.to_numpy().tolist() == [[sku, *series]]
+
+
 def test_a_batch_touches_only_the_skus_that_it_has_rows_for(feed, table):
     lives = {sku: range(0 if sku < 20 else 100, 105) for sku in range(40)}
     land(feed, [row for sku, life in lives.items() for row in sku_rows(sku, dict.fromkeys(life, 1))], SKU_WEEKS)
