demand_quality_report: shuffle narrower rows to count repeats

Symptom: The report shuffled six times as many bytes as it read.
Evidence: On 0.06 GB, one exchange moved all 8.9 million rows with both category texts and the load timestamp, 366 MB in all.
Fix: Rows now carry a late flag and a short code of their category levels. One more scan of the two level columns proves the codes distinct; if two clash, the texts travel as before, so counts stay exact. Nothing is broadcast.
Effect: at 1 GB of input CPU 651 -> 637 s, shuffle 3.79 -> 2.04 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.74 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 202 -> 168 MB; at 6 GB of input CPU 3283 -> 2932 s, shuffle 23.98 -> 13.36 GB, spill 0.00 -> 0.00 GB, read 3.62 -> 4.42 GB, longest task 31 -> 19 s, peak JVM execution memory of a task 805 -> 604 MB; with hot keys, at 1 GB of input CPU 706 -> 611 s, shuffle 3.76 -> 2.02 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.79 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 202 -> 168 MB.

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandcycles.columns import CATEGORY, CLUSTER, LEVELS
@@ -94,6 +94,18 @@ def audit_rules(rows: DataFrame, rules: DataFrame, measure: str = "qty_capped")
     return rules.select("rule_no", "new_category").join(per_rule, "rule_no", "left").fillna(0, per_rule.columns[1:])
 
 
+def short_code(texts: DataFrame) -> Column:
+    """What to shuffle in place of the columns of ``texts``: equal for exactly those of its rows that are equal.
+
+    This is their hash, unless a pass over ``texts`` finds two different rows that share one. Then it is
+    the columns themselves. Null equals null.
+    """
+    # The hash skips nulls, so it is told where they are.
+    code = F.hash(*texts.columns, *map(F.isnull, texts.columns))
+    clashes = texts.distinct().groupBy(code).count().where(F.col("count") > 1)
+    return code if clashes.isEmpty() else F.struct(*texts.columns)
+
+
 def attach_clusters(rows: DataFrame, mapping: DataFrame, keep_unmapped: bool = False) -> DataFrame:
     """Add ``cluster_name`` by exact ``category_level``; unmapped rows drop, or get null if kept.
 

@@ -7,9 +7,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from demandcycles.columns import CATEGORY, LEVELS, SALES_AND_STOCK, SHOP, WEEK
+from demandcycles.columns import CATEGORY, LEVELS, MEASURES, SALES_AND_STOCK, SHOP, WEEK
 from demandcycles.functions.measures import finite_or_null, nan_to_null
 from demandcycles.functions.weeks import calendar_parts, is_monday, monday_of
+from demandcycles.operators.categories import short_code
 from demandcycles.operators.series import complete_weeks, finished_mondays, weekly_sums
 from demandcycles.operators.smooth import CurveShape
 from demandcycles.plans.curves import total_curves, with_weekly_count
@@ -47,9 +48,14 @@ def store_typed(rows: DataFrame, table: Table, quarantine: Table) -> None:
 def quality_report(demand: DataFrame, run_date: date) -> DataFrame:
     """Per shop, the rows that a refresh on ``run_date`` would lose, count twice or be distorted by."""
     is_late = F.datediff(F.to_date("loaded_at"), WEEK) >= LATE_AFTER_DAYS
+    # Every row is shuffled to meet its copies, so it leaves its texts and its timestamp behind.
+    levels = short_code(demand.select(*LEVELS))
+    narrow = demand.select(SHOP, WEEK, *MEASURES, levels.alias("levels"), is_late.alias("is_late"))
     # Spark normalises doubles before it groups by them, and would shuffle rows that were dealt by them again.
-    dealt = spread(demand, SHOP, WEEK, *LEVELS, "num_sold_items", "num_instock_items")
-    distinct = dealt.groupBy(*DEMAND_FIGURES.names).agg(F.count("*").alias("copies"), F.count_if(is_late).alias("late"))
+    dealt = spread(narrow, SHOP, WEEK, "levels", "num_sold_items", "num_instock_items")
+    distinct = dealt.groupBy(SHOP, WEEK, "levels", *MEASURES).agg(
+        F.count("*").alias("copies"), F.count_if("is_late").alias("late")
+    )
 
     def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("copies")).otherwise(0))

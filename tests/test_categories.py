@@ -1,6 +1,6 @@
 import pytest
 
-from demandcycles.operators.categories import attach_clusters, audit_rules, normalize_categories
+from demandcycles.operators.categories import attach_clusters, audit_rules, normalize_categories, short_code
 from demandcycles.sources.presets import beauty_cluster_map, beauty_rules
 from demandcycles.sources.schemas import RECODE_RULES
 from tests.support import rows_of
@@ -66,3 +66,17 @@ def test_the_audit_shows_what_a_higher_rule_takes_away(spark):
         (2, "H", 1, 1, 1, 4.0),
         (3, "N", 0, 0, 0, 0.0),
     ]
+
+
+@pytest.mark.parametrize(
+    ("rows", "kind"),
+    [
+        ([("Tea", None), (None, "Tea"), ("Tea", ""), ("tea", ""), (None, None)], "int"),
+        ([("Garden", "Pots 53605"), ("Garden", "Pots 117572"), (None, None)], "struct"),
+    ],
+    ids=["different hashes", "texts with one hash"],
+)
+def test_short_codes_are_equal_only_for_equal_texts(spark, rows, kind):
+    texts = spark.createDataFrame(2 * rows, LEVELS)
+    codes = texts.select(short_code(texts).alias("code"))
+    assert codes.dtypes[0][1].startswith(kind) and codes.distinct().count() == len(rows)

@@ -68,6 +68,26 @@ def test_the_quality_report_counts_each_fault(spark, folder_of):
     assert rows_of(report) == [(1, 5, 1, 1, 2, 1, 4, 1, 1, 1), (2, 1, 0, 0, 0, 0, 0, 0, 0, 0)]
 
 
+@pytest.mark.parametrize(
+    "levels",
+    [
+        [(None, None), ("", None), (None, ""), ("", ""), ("a", None), (None, "a"), ("A", None), ("a ", None)],
+        [("Garden", "Pots 53605"), ("Garden", "Pots 117572"), ("Garden", None), (None, None)],
+        [],
+    ],
+    ids=["nulls and near twins", "texts with one hash", "no rows"],
+)
+def test_the_quality_report_takes_only_equal_rows_for_repeats(spark, folder_of, levels):
+    rows = [
+        demand_row(0, sales, shop_id=None, category_level_1=upper, category_level_2=lower, loaded_at=None)
+        for upper, lower in levels
+        for sales in (0.0, -0.0, nan, nan, None, None, 1)
+    ]
+    report = inputs.demand_quality_report(spark, folder_of(weekly_demand=rows), **RUN)
+    expected = [(None, len(rows), 3 * len(levels), 0)] if rows else []
+    assert rows_of(report, "shop_id", "n_rows", "n_repeats", "n_late") == expected
+
+
 def test_a_cap_applies_to_a_skus_whole_week(spark, folder_of):
     sunday = (1, week(0) + timedelta(days=6), 4.0, False, None)
     rows = [sku_row(1, 0, 4), sunday, sku_row(2, 0, 9, None), sku_row(3, 0, -2), sku_row(3, 0, inf), sku_row(1, 104, 1)]

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from demandcycles import runtime
+from demandcycles.columns import LEVELS
 from demandcycles.queries import forecasts, inputs, sku_series, sku_similarity, sums, weekly_job, weekly_job_sql
 from demandcycles.sources import merge, schemas
 from demandcycles.sources.folder_table import BY_YEAR, FolderTable
@@ -61,6 +62,18 @@ def assert_spread(spark, folder, monkeypatch, capsys):
     return check
 
 
+@pytest.fixture
+def dealt_columns(spark, folder, monkeypatch, capsys):
+    def columns(query):
+        """The columns of the rows that the query deals out to its tasks."""
+        monkeypatch.setattr(runtime, "ROWS_PER_TASK", TASK_ROWS)
+        query(spark, folder).explain("formatted")
+        (dealt,) = re.findall(r"Exchange\nInput (.*)\n.*REPARTITION_BY_NUM", capsys.readouterr().out)
+        return set(re.findall(r"(\w+)#", dealt))
+
+    return columns
+
+
 def test_stock_outs_are_found_in_tasks_of_bounded_size(assert_spread):
     assert_spread(forecasts.stockout_lost_sales, n_shuffles=1)
 
@@ -148,6 +161,10 @@ def test_repeated_rows_are_counted_in_tasks_of_bounded_size(assert_spread):
     assert_spread(inputs.demand_quality_report, n_shuffles=2)
 
 
+def test_rows_meet_their_copies_without_texts_or_timestamps(dealt_columns):
+    assert not {*LEVELS, "loaded_at"} & dealt_columns(inputs.demand_quality_report)
+
+
 def test_strengths_are_scored_in_tasks_of_bounded_size(assert_spread):
     assert_spread(sku_series.seasonal_strength, n_shuffles=1)
 
