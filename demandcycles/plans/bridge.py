@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from demandcycles.columns import CATEGORY, CLUSTER, SHOP, WEEK
 from demandcycles.functions.weeks import CYCLE, add_weeks
-from demandcycles.operators.categories import attach_clusters
+from demandcycles.operators.categories import attach_clusters, short_code
 from demandcycles.operators.series import countable, spread_by_phase
 from demandcycles.plans.refresh import ALL_CLUSTERS, CLUSTERS, TOTAL
 
@@ -20,21 +20,23 @@ def rate_bridge(rows: DataFrame, mapping: DataFrame) -> DataFrame:
     what the shift of stock among them adds, and ``range_effect`` the rest, from those that came or went.
     A group has no row for a week unless it has stock both then and a cycle earlier.
     """
-    offered = spread_by_phase(rows, [SHOP, CATEGORY]).select(
+    # Every row is shuffled to meet its other year, so a code stands for the category, in the mapping too.
+    code = short_code(rows.select(CATEGORY).union(mapping.select(CATEGORY)))
+    coded_mapping = mapping.dropna(subset=CATEGORY).withColumn(CATEGORY, code)
+    narrow = rows.select(
         SHOP,
-        CATEGORY,
-        "phase",
         WEEK,
+        code.alias("code"),
         countable(rows, "qty_capped").alias("sales"),
         countable(rows, "num_instock_items").alias("stock"),
-        F.explode(F.lit([0, CYCLE])).alias("lag"),
     )
+    offered = spread_by_phase(narrow, [SHOP, "code"]).withColumn("lag", F.explode(F.lit([0, CYCLE])))
     sides = {
         prefix + name: F.sum(F.when(F.col("lag") == lag, F.col(name)))
         for prefix, lag in (("", 0), ("old_", CYCLE))
         for name in ("sales", "stock")
     }
-    cells = offered.groupBy(SHOP, CATEGORY, "phase", add_weeks(WEEK, F.col("lag")).alias(WEEK)).agg(
+    cells = offered.groupBy(SHOP, "code", "phase", add_weeks(WEEK, F.col("lag")).alias(WEEK)).agg(
         *(total.alias(name) for name, total in sides.items())
     )
 
@@ -44,7 +46,7 @@ def rate_bridge(rows: DataFrame, mapping: DataFrame) -> DataFrame:
     in_total = F.col("curve") == TOTAL
     is_comparable = (F.col("stock") > 0) & (F.col("old_stock") > 0)
     sums = (
-        attach_clusters(cells, mapping, keep_unmapped=True)
+        attach_clusters(cells.withColumnRenamed("code", CATEGORY), coded_mapping, keep_unmapped=True)
         .withColumn("curve", F.explode(F.lit([TOTAL, CLUSTERS])))
         .where(in_total | F.col(CLUSTER).isNotNull())
         .groupBy("curve", F.when(in_total, ALL_CLUSTERS).otherwise(F.col(CLUSTER)).alias(CLUSTER), WEEK)

@@ -218,6 +218,27 @@ def test_the_bridge_separates_demand_mix_and_range(spark, folder_of):
     )
 
 
+@pytest.mark.parametrize(
+    ("sold", "mapped"),
+    [("Seeds", "Bulbs"), ("Pots 172372", "Bulbs"), ("Seeds", "Pots 172372")],
+    ids=["different hashes", "a sold category shares the hash", "a mapped category shares the hash"],
+)
+def test_the_bridge_keeps_cells_apart_and_takes_odd_rows(spark, folder_of, sold, mapped):
+    figures = [(0, 2, 1), (0, 2, 1), (52, 3, 1), (52, nan, None), (52, None, 0)]
+    rows = [demand_row(*figure, shop_id=None, category_level_2="Pots 137338") for figure in figures]
+    rows += [demand_row(52, 6, shop_id=None, category_level_2=sold), demand_row(52, 7, begin_of_week=None)]
+    rows += [demand_row(52, 9, category_level_1=None, category_level_2=None)]
+    mapping = [("Garden_Pots 137338", "POTS"), *2 * [(f"Garden_{mapped}", "OTHER")], (None, "OTHER")]
+    assert rows_of(sums.sales_per_item_bridge(spark, folder_of(weekly_demand=rows, cluster_map=mapping))) == near(
+        ("cluster", "POTS", week(52), 1, 3 - 2, 1, 0, 0),
+        ("total", "ALL", week(52), 1, 6 - 2, 1, 0, 3),
+    )
+
+
+def test_the_bridge_of_no_rows_is_empty(spark, folder_of):
+    assert rows_of(sums.sales_per_item_bridge(spark, folder_of(cluster_map=[]))) == []
+
+
 def test_a_stockout_in_the_peak_costs_more(spark, folder_of):
     rows = [sku_row(1, 40, 900), *[sku_row(1, n, 4) for n in range(41, 54)], sku_row(1, 53, None, False)]
     rows += [sku_row(1, 61, 1, False), sku_row(1, 62, 0, False), sku_row(1, 63, 5, None), sku_row(1, 64, 9, False)]

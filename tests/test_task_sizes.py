@@ -10,7 +10,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from demandcycles import runtime
-from demandcycles.columns import LEVELS
+from demandcycles.columns import CATEGORY, LEVELS
 from demandcycles.queries import forecasts, inputs, sku_series, sku_similarity, sums, weekly_job, weekly_job_sql
 from demandcycles.sources import merge, schemas
 from demandcycles.sources.folder_table import BY_YEAR, FolderTable
@@ -94,6 +94,10 @@ def test_the_bridge_pairs_its_cells_in_tasks_of_bounded_size(assert_spread):
     assert_spread(sums.sales_per_item_bridge, n_shuffles=2)
 
 
+def test_the_bridge_pairs_its_cells_without_their_texts(dealt_columns):
+    assert not {*LEVELS, CATEGORY} & dealt_columns(sums.sales_per_item_bridge)
+
+
 def test_years_are_aligned_in_tasks_of_bounded_size(assert_spread):
     assert_spread(sums.align_year_over_year, n_shuffles=1)
 
